@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from mailclock.functions.numbers import quotient
 from mailclock.settings import HOURS
 
 
@@ -21,7 +22,7 @@ def highest(score: Column, *candidate: Column | str) -> Column:
 
 def truncated_mean(column: str) -> Column:
     """The mean of an integer column, cut toward zero; null if it has no values."""
-    return F.call_function("div", F.sum(column), F.nullifzero(F.count(column))).cast("int")
+    return quotient(F.sum(column), F.nullifzero(F.count(column))).cast("int")
 
 
 def hour_histogram(hour: Column) -> Column:

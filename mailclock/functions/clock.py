@@ -6,11 +6,13 @@ around its summer-time changes. Everything here uses intervals instead and ignor
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from mailclock.functions.numbers import quotient
+
 EPOCH = datetime(1970, 1, 1)
 MICROS_PER_SECOND = 1_000_000
 
@@ -50,6 +52,11 @@ def seconds_between(start: Column, end: Column) -> Column:
     return (end - start).cast("decimal(20,6)")
 
 
+def whole_periods(start: Column, end: Column, period: timedelta) -> Column:
+    """How many whole periods lie between two times."""
+    return quotient(end - start, F.lit(period))
+
+
 def clock_distance(hour: Column, other: Column) -> Column:
     """Hours between two hours of the day, the short way: 23 and 1 are 2 apart."""
     gap = F.abs(hour - other)
@@ -63,5 +70,5 @@ def summable_micros(time: Column) -> Column:
 
 def mean_time(total_micros: Column, count: Column) -> Column:
     """The exact mean of ``count`` times from their :func:`summable_micros` total, floored."""
-    micros = F.call_function("div", total_micros - F.pmod(total_micros, count), count)
+    micros = quotient(total_micros - F.pmod(total_micros, count), count)
     return instant(EPOCH) + F.expr("INTERVAL 1 MICROSECOND") * micros

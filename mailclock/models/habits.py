@@ -1,47 +1,95 @@
-"""Grouping users by the hours of the day at which they read, with k-means."""
+"""Grouping users by the hours of the day at which they read.
+
+This is k-means (Lloyd, 1982) with one aggregation per pass. It starts from the 24 groups of users
+who share a busiest hour, merged by Ward's rule, and adds shares up as whole numbers. Unlike a random
+start, that gives the same groups however the log is partitioned, and it needs only a few passes.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+from itertools import combinations
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mailclock.models.profiles import hourly_profiles, summed_shares
-from mailclock.sources.scratch import checkpoint
+from mailclock.functions.numbers import bigint_array, position_of_largest
+from mailclock.models.profiles import SHARE_UNITS, hourly_profiles, summed_shares
+from mailclock.sources.scratch import materialize
+
+_MAX_PASSES = 50
+
+# Passes stop once the mean squared distance from a user to their group improves by less than this.
+_TOLERANCE = 1e-5
+
+
+@dataclass(frozen=True, eq=False)
+class _Group:
+    users: int
+    mean: np.ndarray
+
+
+def _summarize(profiles: DataFrame, label: Column) -> dict[int, _Group]:
+    """The size and mean profile of each label's users: at most 24 rows of 24 numbers."""
+    totals = profiles.withColumn("label", label).groupBy("label").agg(F.count("*"), summed_shares()).collect()
+    return {label: _Group(users, np.array(shares) / SHARE_UNITS / users) for label, users, shares in sorted(totals)}
+
+
+def _merge_cost(pair: tuple[_Group, _Group]) -> float:
+    one, other = pair
+    return one.users * other.users / (one.users + other.users) * float(((one.mean - other.mean) ** 2).sum())
+
+
+def _merge_down(groups: list[_Group], wanted: int) -> list[_Group]:
+    while len(groups) > wanted:
+        pair = min(combinations(groups, 2), key=_merge_cost)
+        users = sum(group.users for group in pair)
+        merged = _Group(users, sum(group.users * group.mean for group in pair) / users)
+        groups = [*(group for group in groups if group not in pair), merged]
+    return sorted(groups, key=lambda group: group.mean.argmax())
+
+
+def _nearest(groups: list[_Group]) -> Column:
+    """The place in ``groups`` of the mean that is closest to a user's shares."""
+
+    def closeness(mean: np.ndarray) -> str:
+        overlap = " + ".join(f"by_hour[{hour}] * {share:.17e}" for hour, share in enumerate(mean))
+        return f"{overlap} - opens * {mean @ mean / 2:.17e}"
 
-_USERS_PER_PARTITION = 500_000
-_MIN_PARTITIONS = 8
+    return position_of_largest([F.expr(closeness(group.mean)) for group in groups])
 
 
-def _in_fixed_layout(profiles: DataFrame, users: int) -> DataFrame:
-    """k-means draws its start by position, so positions must depend on the users alone."""
-    partitions = max(_MIN_PARTITIONS, users // _USERS_PER_PARTITION)
-    return profiles.repartition(partitions, "userid").sortWithinPartitions("userid")
+def _fit_of(groups: list[_Group]) -> float:
+    """Rises by as much as the mean squared distance from users to their group's mean falls."""
+    return sum(group.users * float(group.mean @ group.mean) for group in groups) / sum(group.users for group in groups)
 
 
-def cluster_open_habits(activity: DataFrame, habits: int = 6, min_opens: int = 5, seed: int = 0) -> DataFrame:
+def cluster_open_habits(activity: DataFrame, habits: int = 6, min_opens: int = 5) -> DataFrame:
     """Put each user with enough opens into one of at most ``habits`` groups with a similar day.
 
     A user is described by the share of their opens in each hour, so light and heavy readers weigh
-    the same.
+    the same. There are never more groups than hours that are somebody's busiest.
 
     Returns:
         ``userid``, their ``opens``, their ``habit`` from 0, and the ``peak_hour`` at which that
         group's mean profile is highest.
     """
-    profiles = checkpoint(hourly_profiles(activity).where(F.col("opens") >= min_opens))
-    users = profiles.count()
-    if users == 0:
+    if habits < 1:
+        raise ValueError(f"habits must be at least 1, not {habits}")
+    profiles = materialize(hourly_profiles(activity).where(F.col("opens") >= min_opens))
+    by_busiest_hour = _summarize(profiles, F.array_position("by_hour", F.array_max("by_hour")))
+    groups = _merge_down(list(by_busiest_hour.values()), habits)
+    if not groups:
         return profiles.select("userid", "opens", F.lit(0).alias("habit"), F.lit(0).alias("peak_hour"))
 
-    shares = F.transform("by_hour", lambda opens: opens / F.col("opens"))
-    points = checkpoint(_in_fixed_layout(profiles, users).withColumn("features", array_to_vector(shares)))
-    model = KMeans(k=habits, seed=seed, maxIter=60, predictionCol="habit").fit(points)
-    grouped = model.transform(points)
+    for _ in range(_MAX_PASSES):
+        habit, earlier_fit = _nearest(groups), _fit_of(groups)
+        members = _summarize(profiles, habit)
+        groups = list(members.values())
+        if _fit_of(groups) - earlier_fit < _TOLERANCE:
+            break
 
-    mean_profile = summed_shares()
-    peak_hour = F.array_position(mean_profile, F.array_max(mean_profile)) - 1
-    peaks = grouped.groupBy("habit").agg(peak_hour.cast("int").alias("peak_hour"))
-    # The broadcast has one row per habit.
-    return grouped.join(F.broadcast(peaks), "habit").select("userid", "opens", "habit", "peak_hour")
+    peaks = bigint_array(int(members[label].mean.argmax()) if label in members else 0 for label in range(habits))
+    labelled = profiles.select("userid", "opens", habit.alias("habit"))
+    return labelled.withColumn("peak_hour", peaks[F.col("habit")].cast("int"))

@@ -25,7 +25,7 @@ from mailclock.operators.activity import campaign_kinds, during
 from mailclock.operators.mails import MAIL, first_opens
 from mailclock.operators.skew import join_dimension, join_facts
 from mailclock.settings import HOURS
-from mailclock.sources.scratch import checkpoint
+from mailclock.sources.scratch import checkpoint, materialize
 
 # A mail counts as opened if that happens within this time, so its outcome is settled afterwards.
 OPEN_WINDOW = timedelta(days=7)
@@ -127,7 +127,7 @@ def predict_opens(activity: DataFrame, campaigns: DataFrame, cutoff: datetime, u
     Returns:
         ``userid, campaignid, sent_dt``, the real outcome ``opened`` and the predicted ``probability``.
     """
-    mails = checkpoint(labelled_mails(during(activity, until=until + OPEN_WINDOW), campaigns))
+    mails = materialize(labelled_mails(during(activity, until=until + OPEN_WINDOW), campaigns))
     settled_until = cutoff - OPEN_WINDOW
     training_start = settled_until - TRAINING_PERIOD
 

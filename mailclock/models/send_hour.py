@@ -8,10 +8,11 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mailclock.functions.numbers import position_of_largest
 from mailclock.models.profiles import SHARE_UNITS, hourly_profiles, summed_shares
 from mailclock.operators.skew import join_dimension
 from mailclock.settings import HOURS, SENDING_HOURS
-from mailclock.sources.scratch import checkpoint
+from mailclock.sources.scratch import checkpoint, materialize
 
 # How much an open supports sending at an hour that lies this many hours from it.
 _NEARBY_HOURS = {-2: 1, -1: 3, 0: 4, 1: 3, 2: 1}
@@ -33,8 +34,7 @@ def _best_hour(day: Column, window: range) -> Column:
     def support(hour: int) -> Column:
         return reduce(add, (weight * day[(hour + gap) % len(HOURS)] for gap, weight in _NEARBY_HOURS.items()))
 
-    supports = F.array(*map(support, window))
-    return (F.array_position(supports, F.array_max(supports)) - 1 + window[0]).cast("int")
+    return window[0] + position_of_largest(map(support, window))
 
 
 def recommend_send_hour(
@@ -50,7 +50,7 @@ def recommend_send_hour(
         ``userid``, the ``history_opens`` that they have in ``activity``, and the ``hour``.
     """
     countries = locales.groupBy("userid").agg(F.min("myscountryid").alias("country"))
-    readers = checkpoint(
+    readers = materialize(
         users.select(F.col("id").alias("userid"))
         .join(hourly_profiles(activity), "userid", "left")
         .join(countries, "userid", "left")

@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mailclock.functions.clock import EPOCH, instant, seconds_between
+from mailclock.functions.clock import EPOCH, instant, whole_periods
 from mailclock.functions.codes import is_open, is_send
 from mailclock.operators.mails import MAIL, mail_events
 from mailclock.operators.skew import split_crowded
 
 LONGEST_DELAY_HOURS = 168
-_SLICE_SECONDS = 300
+_SLICE = timedelta(minutes=5)
 
 
 def _latest_send(within: Sequence[str], *order: Column | str) -> Column:
@@ -34,8 +35,7 @@ def _attribute_whole_mails(events: DataFrame) -> DataFrame:
 
 def _attribute_in_slices(events: DataFrame) -> DataFrame:
     """Cut each mail's timeline into short slices, and hand each slice the last send before it."""
-    time_slice = F.floor(seconds_between(instant(EPOCH), F.col("dt")) / _SLICE_SECONDS).cast("bigint")
-    sliced = events.withColumn("slice", time_slice)
+    sliced = events.withColumn("slice", whole_periods(instant(EPOCH), F.col("dt"), _SLICE))
     piece = [*MAIL, "slice"]
 
     earlier = Window.partitionBy(*MAIL).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
@@ -76,7 +76,7 @@ def open_delay_by_send_hour(activity: DataFrame) -> DataFrame:
     A delay of :data:`LONGEST_DELAY_HOURS` stands for a week or more. Both are null for opens
     without an earlier send.
     """
-    waited = F.call_function("div", seconds_between(F.col("sent_dt"), F.col("dt")), F.lit(3600))
+    waited = whole_periods(F.col("sent_dt"), F.col("dt"), timedelta(hours=1))
     delay = F.when(waited > LONGEST_DELAY_HOURS, LONGEST_DELAY_HOURS).otherwise(waited).cast("int")
     groups = attribute_opens(activity).groupBy(F.hour("sent_dt").alias("send_hour"), delay.alias("delay_hours"))
     return groups.agg(F.sum("opens").alias("opens"))

@@ -18,19 +18,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailclock.functions.codes import present
+from mailclock.functions.numbers import bigint_array, quotient
+from mailclock.functions.slots import SLOTS_IN_WEEK, slot_number, slot_parts
 from mailclock.operators.numbering import number_rows
 from mailclock.operators.preferences import usable_cells
-from mailclock.settings import HOURS, SENDING_HOURS, WEEKDAYS
+from mailclock.settings import SENDING_HOURS, WEEKDAYS
 from mailclock.sources.scratch import checkpoint
 
-_SLOTS_IN_WEEK = len(WEEKDAYS) * len(HOURS)
 _NO_CUTOFF = 2**63 - 1
 
 
 def _wish_lists(counts: DataFrame, window: range) -> DataFrame:
     """Per user, their candidate ``slot`` numbers in order, each with the user's ``place`` in its queue."""
     sendable = F.col("weekday").between(WEEKDAYS[0], WEEKDAYS[-1]) & F.col("hour").between(window[0], window[-1])
-    slot = (F.col("weekday") - 1) * len(HOURS) + F.col("hour")
+    slot = slot_number(F.col("weekday"), F.col("hour"))
     candidates = (
         usable_cells(counts)
         .where(sendable)
@@ -45,7 +46,7 @@ def _wish_lists(counts: DataFrame, window: range) -> DataFrame:
 
 def _applications(wish_lists: DataFrame, cutoffs: Mapping[int, int]) -> DataFrame:
     """Each user's first wish that meets its slot's cutoff; nulls if none does."""
-    limits = F.expr(f"array({', '.join(f'{cutoffs.get(slot, _NO_CUTOFF)}L' for slot in range(_SLOTS_IN_WEEK))})")
+    limits = bigint_array(cutoffs.get(slot, _NO_CUTOFF) for slot in range(SLOTS_IN_WEEK))
     admitted = F.transform("wishes", lambda wish: wish["place"] <= limits[wish["slot"]])
     chosen = wish_lists.withColumn("choice_rank", F.nullifzero(F.array_position(admitted, True)).cast("int"))
     wish = F.get("wishes", F.col("choice_rank") - 1)
@@ -58,7 +59,7 @@ def _tighter_cutoffs(applications: DataFrame, capacity: int, block_size: int) ->
     A slot's applicants are never sorted together. They are counted in blocks of neighbouring
     places, and only the block in which the slot fills up is ranked.
     """
-    block = F.call_function("div", F.col("place"), F.lit(block_size))
+    block = quotient(F.col("place"), block_size)
     applicants = applications.where(present("slot")).select("slot", "place", block.alias("block"))
     in_slot = Window.partitionBy("slot")
     filling = (
@@ -104,9 +105,4 @@ def balance_slots(counts: DataFrame, capacity: int | None = None, window: range
     while tighter := _tighter_cutoffs(_applications(wish_lists, cutoffs), capacity, isqrt(wishes) + 1):
         cutoffs.update(tighter)
 
-    return _applications(wish_lists, cutoffs).select(
-        "userid",
-        (F.floor(F.col("slot") / len(HOURS)) + 1).cast("int").alias("weekday"),
-        (F.col("slot") % len(HOURS)).alias("hour"),
-        "choice_rank",
-    )
+    return _applications(wish_lists, cutoffs).select("userid", *slot_parts(F.col("slot")), "choice_rank")

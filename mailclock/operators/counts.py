@@ -20,7 +20,7 @@ from mailclock.operators.numbering import last_id, number_rows
 from mailclock.operators.skew import join_facts
 from mailclock.settings import STANDARD_RULES, Rules
 from mailclock.sources.schemas import COUNTS, shaped_like
-from mailclock.sources.scratch import checkpoint
+from mailclock.sources.scratch import materialize
 
 MEMBER = ("userid", "listid")
 SLOT = ("for_weekday", "for_hourofday")
@@ -101,7 +101,7 @@ def upsert_counts(counts: DataFrame, fresh: DataFrame, as_of: datetime) -> DataF
     Every stored row with a fresh cell's key takes that count, replaced and not added, and is
     stamped as modified. Other fresh cells become rows with higher ids. Stale rows stay.
     """
-    fresh = checkpoint(fresh)
+    fresh = materialize(fresh)
     matched = join_facts(counts, fresh.select(*CELL, F.col("count_opens").alias("_fresh")), CELL)
     updated = matched.withColumns(
         {

@@ -10,16 +10,16 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mailclock.functions.aggregates import highest
 from mailclock.functions.clock import clock_distance, instant
 from mailclock.functions.codes import is_open, present
+from mailclock.functions.slots import SLOTS_IN_WEEK, slot_number, slot_parts
 from mailclock.operators.activity import during, look_back, look_back_from, restrict_campaigns
 from mailclock.operators.counts import MEMBER, SLOT, by_cell, count_cells, reactions
 from mailclock.operators.mails import mail_outcomes, open_rate_columns
 from mailclock.operators.preferences import default_times, preferred_times
 from mailclock.operators.skew import join_facts
 from mailclock.settings import STANDARD_RULES, Rules
-from mailclock.sources.scratch import checkpoint
+from mailclock.sources.scratch import materialize
 
 
 def _in_look_back(as_of: datetime, days: int) -> Column:
@@ -29,21 +29,19 @@ def _in_look_back(as_of: datetime, days: int) -> Column:
 def _strongest_per_period(events: DataFrame, owner: Sequence[str], periods: Sequence[Column]) -> DataFrame:
     """Each owner's strongest slot in several overlapping periods, from one pass over the events.
 
-    The array ``slots`` holds a ``weekday, hour, opens`` struct per period, or null without events.
+    Per period, the array ``opens`` holds the owner's total and ``slots`` the slot number, if any.
     """
-    cells = by_cell(events, owner).agg(F.array(*map(F.count_if, periods)).alias("counts"))
+    cells = by_cell(events, owner).agg(*[F.count_if(inside).alias(f"period_{n}") for n, inside in enumerate(periods)])
+    counts = [F.col(f"period_{n}") for n in range(len(periods))]
 
-    def strongest(period: int) -> Column:
-        count = F.col("counts")[period]
-        slot, opens = highest(count, *SLOT), F.sum(count)
-        fields = (slot["for_weekday"].alias("weekday"), slot["for_hourofday"].alias("hour"), opens.alias("opens"))
-        return F.when(opens > 0, F.struct(*fields))
+    def strongest(count: Column) -> Column:
+        # One number ranks by count and then by slot, which keeps this a plain hash aggregation.
+        rank = slot_number(*map(F.col, SLOT)) - F.nullifzero(count) * SLOTS_IN_WEEK
+        return F.pmod(F.min(rank), F.lit(SLOTS_IN_WEEK))
 
-    return cells.groupBy(*owner).agg(F.array(*map(strongest, range(len(periods)))).alias("slots"))
-
-
-def _same_slot(one: Column, other: Column) -> Column:
-    return (one["weekday"] == other["weekday"]) & (one["hour"] == other["hour"])
+    return cells.groupBy(*owner).agg(
+        F.array(*map(strongest, counts)).alias("slots"), F.array(*map(F.sum, counts)).alias("opens")
+    )
 
 
 def past_preferences(activity: DataFrame, run_times: Sequence[datetime], rules: Rules = STANDARD_RULES) -> DataFrame:
@@ -57,16 +55,16 @@ def past_preferences(activity: DataFrame, run_times: Sequence[datetime], rules:
     chosen = _strongest_per_period(events, MEMBER, [_in_look_back(as_of, days) for as_of in run_times])
     as_of = F.array(*map(instant, run_times))[F.col("run")]
     return (
-        chosen.select(*MEMBER, F.posexplode("slots").alias("run", "slot"))
+        chosen.select(*MEMBER, "opens", F.posexplode("slots").alias("run", "slot"))
         .where(present("slot"))
-        .select(as_of.alias("as_of"), *MEMBER, "slot.*")
+        .select(as_of.alias("as_of"), *MEMBER, *slot_parts(F.col("slot")), F.col("opens")[F.col("run")].alias("opens"))
     )
 
 
 def flag_slot_changes(snapshots: DataFrame, interval: timedelta = timedelta(days=7)) -> DataFrame:
     """Add ``changed``: the slot differs from the one ``interval`` earlier; null if there was none."""
     before = F.lag(F.struct("as_of", "weekday", "hour")).over(Window.partitionBy(*MEMBER).orderBy("as_of"))
-    moved = ~_same_slot(before, F.struct("weekday", "hour"))
+    moved = (before["weekday"] != F.col("weekday")) | (before["hour"] != F.col("hour"))
     return snapshots.withColumn("changed", F.when(F.col("as_of") - before["as_of"] == F.lit(interval), moved))
 
 
@@ -101,7 +99,7 @@ def lookback_sensitivity(
 
     def outcome(days: int, viewed_over: int) -> Column:
         slot = personal_slot(days, viewed_over)
-        unmoved = _same_slot(slot, personal_slot(rules.lookback_days, rules.viewed_over))
+        unmoved = slot == personal_slot(rules.lookback_days, rules.viewed_over)
         return F.struct(
             F.lit(days).alias("days"),
             F.lit(viewed_over).alias("viewed_over"),
@@ -124,7 +122,7 @@ def backtest_preferences(activity: DataFrame, chosen_at: datetime, rules: Rules
     """
     events = look_back(reactions(activity, rules), chosen_at, rules.lookback_days)
     known = F.col("dt") <= instant(chosen_at)
-    cells = checkpoint(
+    cells = materialize(
         by_cell(events, ["userid"]).agg(
             F.count_if(known).alias("count_opens"), F.count_if(~known & is_open()).alias("later_opens")
         )

@@ -6,16 +6,21 @@ reactions from then on belong to it. Lists, resends and repeated rows make no di
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mailclock.functions.clock import seconds_between, slot_of
+from mailclock.functions.clock import slot_of, whole_periods
 from mailclock.functions.codes import holds, is_click, is_open, is_send, present
 from mailclock.operators.activity import campaign_kinds
 from mailclock.operators.skew import join_dimension
 
 MAIL = ("userid", "campaignid")
 
+# No person opens a mail this soon after it was sent.
+SCANNER_DELAY = timedelta(seconds=10)
+
 # The opens of one mail are spread over this many tasks before adaptive execution splits them further.
 _OPEN_SALTS = 32
 
@@ -103,13 +108,10 @@ def send_slot_open_rate(activity: DataFrame, campaigns: DataFrame) -> DataFrame:
     return mails.groupBy("kind", *slot_of("sent_dt")).agg(*open_rate_columns())
 
 
-def _open_delay() -> Column:
-    return seconds_between(F.col("sent_dt"), F.col("first_open_dt"))
-
-
 def open_delay_quantiles(activity: DataFrame) -> DataFrame:
     """Per campaign, its ``opened`` mails and estimated quantiles of the seconds to their first open."""
-    quantiles = F.percentile_approx(F.floor(_open_delay()).cast("bigint"), list(_QUANTILES.values()), _QUANTILE_ACCURACY)
+    delay = whole_periods(F.col("sent_dt"), F.col("first_open_dt"), timedelta(seconds=1))
+    quantiles = F.percentile_approx(delay, list(_QUANTILES.values()), _QUANTILE_ACCURACY)
     return (
         first_opens(activity)
         .where(present("first_open_dt"))
@@ -118,8 +120,8 @@ def open_delay_quantiles(activity: DataFrame) -> DataFrame:
     )
 
 
-def machine_open_suspects(activity: DataFrame, within_seconds: int = 10, min_opened: int = 3) -> DataFrame:
-    """Users who opened most of their opened mails within seconds, as a scanner would.
+def machine_open_suspects(activity: DataFrame, within: timedelta = SCANNER_DELAY, min_opened: int = 3) -> DataFrame:
+    """Users whose first opens mostly follow the send ``within`` a moment, as a scanner's do.
 
     Returns:
         Their ``mails``, how many were ``opened``, and how many of those were ``instant``.
@@ -130,7 +132,7 @@ def machine_open_suspects(activity: DataFrame, within_seconds: int = 10, min_ope
         .agg(
             F.count("*").alias("mails"),
             F.count("first_open_dt").alias("opened"),
-            F.count_if(_open_delay() <= within_seconds).alias("instant"),
+            F.count_if(F.col("first_open_dt") - F.col("sent_dt") <= F.lit(within)).alias("instant"),
         )
         .where((F.col("opened") >= min_opened) & (2 * F.col("instant") > F.col("opened")))
     )

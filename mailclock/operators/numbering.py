@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import accumulate
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mailclock.sources.scratch import checkpoint
+from mailclock.functions.numbers import bigint_array
+from mailclock.sources.scratch import materialize
 
 
 def last_id(table: DataFrame) -> int:
@@ -21,28 +20,20 @@ def number_rows(rows: DataFrame, after: int = 0, order_by: Sequence[Column | str
     """Set ``id`` to consecutive numbers that start one above ``after``.
 
     Each partition numbers its own rows and is then shifted by the sizes of those before it. The
-    positions are checkpointed first, so a lost executor cannot change them between the two steps.
+    positions are written down first, so a lost executor cannot change them between the two steps.
 
     With ``order_by``, the ids follow that order and a rerun repeats them, at the cost of a sort.
     Without it, the rows are not shuffled.
     """
     if order_by:
         rows = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
-    placed = checkpoint(
-        rows.withColumns({"_partition": F.spark_partition_id(), "id": F.monotonically_increasing_id()})
-    )
+    placed = materialize(rows.withColumns({"_partition": F.spark_partition_id(), "id": F.monotonically_increasing_id()}))
 
     # One row per partition, however many rows the table has.
     spans = sorted(placed.groupBy("_partition").agg(F.min("id"), F.count("*")).collect())
-    starts = accumulate((size for _, _, size in spans), initial=after + 1)
-    shifts = pa.table(
-        {
-            "_partition": pa.array([partition for partition, _, _ in spans], pa.int32()),
-            "_shift": pa.array([start - first for (_, first, _), start in zip(spans, starts)], pa.int64()),
-        }
-    )
-    return (
-        placed.join(F.broadcast(rows.sparkSession.createDataFrame(shifts)), "_partition")
-        .withColumn("id", F.col("id") + F.col("_shift"))
-        .drop("_partition", "_shift")
-    )
+    shifts, start = {}, after + 1
+    for partition, first, size in spans:
+        shifts[partition] = start - first
+        start += size
+    shift = bigint_array(shifts.get(partition, 0) for partition in range(max(shifts, default=0) + 1))
+    return placed.withColumn("id", F.col("id") + shift[F.col("_partition")]).drop("_partition")

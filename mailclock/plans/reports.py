@@ -13,7 +13,7 @@ from mailclock.operators.activity import look_back
 from mailclock.operators.audience import customers_in, users_with_locale_in
 from mailclock.sources.published import TableSet
 from mailclock.sources.schemas import COUNTS, Source
-from mailclock.sources.scratch import checkpoint
+from mailclock.sources.scratch import checkpoint, materialize
 
 
 def build_reports(source: Source, as_of: datetime, country: int, userid: int) -> dict[str, DataFrame]:
@@ -23,7 +23,7 @@ def build_reports(source: Source, as_of: datetime, country: int, userid: int) ->
     last_days = look_back(activity, as_of, open_reports.CAMPAIGN_REPORT_DAYS)
     last_weeks = look_back(activity, as_of, open_reports.HEATMAP_DAYS)
     hours = checkpoint(open_reports.campaign_hours(last_days, campaigns))
-    user_slots = checkpoint(open_reports.user_slot_opens(last_weeks, campaigns))
+    user_slots = materialize(open_reports.user_slot_opens(last_weeks, campaigns).drop("run_micros"))
     return {
         "campaign_hourly_opens": open_reports.campaign_hourly_opens(hours),
         "campaign_hourly_mean_run": open_reports.campaign_hourly_mean_run(hours),

@@ -32,11 +32,12 @@ class EventStore:
     def add(self, events: DataFrame) -> None:
         """Append one copy of each event whose id is not stored yet."""
         dated = events.select(*self._schema.names, F.col("dt").cast("date").alias("event_date"))
-        unseen = dated.distinct()
+        unseen = dated.dropDuplicates(["id"])
         if files.exists(self.spark, self.path):
             unseen = unseen.join(self._stored_ids_among(dated), "id", "left_anti")
         # Rebalancing gives a quiet day one file and splits a busy day over many tasks.
-        unseen.hint("rebalance", "event_date").write.partitionBy("event_date").parquet(self.path, "append")
+        by_date = unseen.hint("rebalance", "event_date").sortWithinPartitions("event_date", "id")
+        by_date.write.partitionBy("event_date").parquet(self.path, mode="append")
 
     def _stored_ids_among(self, dated: DataFrame) -> DataFrame:
         span = dated.agg(

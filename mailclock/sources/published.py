@@ -101,9 +101,6 @@ class Draft:
 
     def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> _Table:
         folder = self._new_folder()
-        if partition_by:
-            # Few files per folder, while a large folder is still written by many tasks.
-            rows = rows.hint("rebalance", *partition_by)
         rows.write.partitionBy(*partition_by).parquet(f"{self._root}/{name}/{folder}")
         return _Table(dict(rows.dtypes), [folder])
 

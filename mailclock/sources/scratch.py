@@ -28,6 +28,17 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and keep them in the shared folder, for several steps to read."""
+    """Compute the rows once and keep them in the shared folder, partition by partition and in order."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once and keep them as a Parquet table in the shared folder.
+
+    This suits large results better than :func:`checkpoint`: later steps read only the columns that
+    they need, and Spark plans their joins by the table's true size.
+    """
+    folder = new_folder(rows.sparkSession, "table")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

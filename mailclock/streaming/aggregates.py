@@ -1,6 +1,6 @@
 """Running totals of the event feed.
 
-Each job is a streaming aggregation whose state has a fixed size per key. Events are combined before
+Each job is a streaming aggregation whose state has a bounded size per key. Events are combined before
 the shuffle, so a very active user or campaign loads no single task, and a batch writes only the rows
 that it changed.
 """
@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from mailclock.functions.codes import is_open, present
+from mailclock.functions.numbers import quotient
+from mailclock.functions.slots import slot_number, slot_parts
 from mailclock.operators.activity import launched_campaigns
 from mailclock.operators.counts import CELL, MEMBER, by_cell, counted_users, recent_reactions
 from mailclock.operators.open_reports import opens_per_campaign_hour
 from mailclock.operators.skew import join_dimension
-from mailclock.settings import HOURS, STANDARD_RULES, WEEKDAYS, Rules
+from mailclock.settings import STANDARD_RULES, WEEKDAYS, Rules
 from mailclock.sources.published import TableSet
 from mailclock.streaming.feed import start_job
 
@@ -26,8 +28,6 @@ LIVE_COUNTS = "live_counts"
 LIVE_PREFERENCES = "live_preferences"
 LIVE_CAMPAIGN_HOURS = "live_campaign_hours"
 
-_SLOTS_IN_WEEK = len(WEEKDAYS) * len(HOURS)
-
 
 def start_slot_counts(
     events: DataFrame,
@@ -76,47 +76,37 @@ def start_campaign_hours(
 def _campaigns_opened(exact_up_to: int) -> Column:
     """The number of different campaigns opened. A theta sketch is exact until it is full."""
     log_size = max(4, exact_up_to.bit_length() + 1)
-    return F.theta_sketch_estimate(F.theta_sketch_agg("opened_campaign", log_size))
+    return F.theta_sketch_estimate(F.theta_sketch_agg(F.when(is_open(), F.col("campaignid")), log_size))
 
 
 def start_preferences(
     events: DataFrame, output: str, as_of: datetime, rules: Rules = STANDARD_RULES, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the table :data:`LIVE_PREFERENCES`: each user's strongest times on each list.
+    """Keep the table :data:`LIVE_PREFERENCES`: the times of each user's largest cell on each list.
 
     A user appears once they have opened more campaigns than ``rules.viewed_over``, and what they
     did before then counts too. Counting starts one look-back before ``as_of``.
     """
     tables = TableSet(events.sparkSession, output)
-    reactions = (
+    weekday, hour = F.dayofweek("dt"), F.hour("dt")
+    # The largest cell is the most frequent slot. Its state is a count for each of at most 168 slots,
+    # and ties take the lowest number, so numbering by hour first gives the any-day hour.
+    best_by_day = F.mode(slot_number(weekday, hour), deterministic=True)
+    best_by_hour = F.mode(hour * len(WEEKDAYS) + weekday - 1, deterministic=True)
+    users = (
         recent_reactions(events, None, as_of, rules)
         .where(present(*MEMBER))
-        .select(
-            *MEMBER,
-            ((F.dayofweek("dt") - 1) * len(HOURS) + F.hour("dt")).alias("slot"),
-            F.when(is_open(), F.col("campaignid")).alias("opened_campaign"),
+        .groupBy(*MEMBER)
+        .agg(
+            *slot_parts(best_by_day),
+            quotient(best_by_hour, len(WEEKDAYS)).cast("int").alias("any_day_hour"),
+            F.count("*").alias("opens"),
+            _campaigns_opened(rules.viewed_over).alias("viewed"),
         )
     )
-    week = F.expr(f"array({', '.join(f'count_if(slot = {slot})' for slot in range(_SLOTS_IN_WEEK))})")
-    users = reactions.groupBy(*MEMBER).agg(
-        week.alias("week"), F.count("*").alias("opens"), _campaigns_opened(rules.viewed_over).alias("viewed")
-    )
 
     def merge(changed: DataFrame) -> None:
-        slots = F.sequence(F.lit(0), F.lit(_SLOTS_IN_WEEK - 1))
-        chosen = (
-            changed.where(F.col("viewed") > rules.viewed_over)
-            .withColumn("peak", F.array_max("week"))
-            .withColumn("best", F.filter(slots, lambda slot: F.col("week")[slot] == F.col("peak")))
-            .select(
-                *MEMBER,
-                (F.floor(F.col("best")[0] / len(HOURS)) + 1).cast("int").alias("weekday"),
-                (F.col("best")[0] % len(HOURS)).alias("hour"),
-                F.array_min(F.transform("best", lambda slot: slot % len(HOURS))).alias("any_day_hour"),
-                "opens",
-            )
-        )
         with tables.publishing() as draft:
-            draft.upsert(LIVE_PREFERENCES, chosen, MEMBER)
+            draft.upsert(LIVE_PREFERENCES, changed.where(F.col("viewed") > rules.viewed_over).drop("viewed"), MEMBER)
 
     return start_job(users, merge, output, LIVE_PREFERENCES, every)

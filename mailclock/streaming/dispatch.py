@@ -10,7 +10,7 @@ from mailclock.functions.codes import present
 from mailclock.operators.recipients import SEND_KEY, match_keys, trigger_keys, user_keys
 from mailclock.operators.triggers import FIRING, with_parameters
 from mailclock.sources.published import TableSet
-from mailclock.sources.scratch import checkpoint
+from mailclock.sources.scratch import materialize
 from mailclock.streaming.feed import start_job
 
 OUTBOX = "outbox"
@@ -54,5 +54,5 @@ def start_dispatch(
     Triggers whose payload cannot be read go to the table :data:`UNREADABLE` and stop nothing.
     """
     tables = TableSet(triggers.sparkSession, output)
-    users = checkpoint(user_keys(classification))
+    users = materialize(user_keys(classification))
     return start_job(triggers, lambda batch: dispatch(tables, batch, users), output, OUTBOX, every)

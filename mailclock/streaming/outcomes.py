@@ -10,7 +10,7 @@ from mailclock.functions.codes import holds, is_open
 from mailclock.operators.mails import MAIL, first_opens, mail_events
 from mailclock.operators.skew import join_facts
 from mailclock.sources.published import TableSet
-from mailclock.sources.scratch import checkpoint
+from mailclock.sources.scratch import materialize
 from mailclock.streaming.feed import start_job
 
 MAIL_OUTCOMES = "mail_outcomes"
@@ -39,8 +39,8 @@ def merge_outcomes(tables: TableSet, batch: DataFrame) -> None:
     arrived = mail_events(batch).select(*MAIL, "probeid", "dt")
     events = arrived
     if tables.has(MAIL_OUTCOMES):
-        events = events.unionByName(checkpoint(_remembered_events(tables, arrived.select(*MAIL).distinct())))
-    outcomes = checkpoint(first_opens(events))
+        events = events.unionByName(materialize(_remembered_events(tables, arrived.select(*MAIL).distinct())))
+    outcomes = materialize(first_opens(events))
 
     opens = join_facts(arrived.where(is_open()), outcomes.select(*MAIL, "sent_dt"), MAIL)
     waiting = opens.where(~holds(F.col("dt") >= F.col("sent_dt"))).drop("sent_dt").distinct()
