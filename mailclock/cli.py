@@ -24,9 +24,11 @@ from mailclock.plans.tenants import list_id_of
 from mailclock.queries.catalog import ready_made_queries
 from mailclock.session import LARGE_STATE_SETTINGS, build_session
 from mailclock.settings import STANDARD_RULES, WEEKLY, Rules, Schedule, Tenant
+from mailclock.sources import files
 from mailclock.sources.database import Database
 from mailclock.sources.export import Export
-from mailclock.sources.schemas import CLASSIFICATION, TRIGGERS
+from mailclock.sources.published import Layered, TableSet
+from mailclock.sources.schemas import CLASSIFICATION, TRIGGERS, Source
 from mailclock.streaming import aggregates, dispatch, enrolment, ingest, outcomes
 from mailclock.streaming.feed import read_feed
 
@@ -51,22 +53,24 @@ def _job(*options: Option) -> Callable[[Job], Job]:
     return register
 
 
+def _id_or_name(text: str) -> int | str:
+    return int(text) if text.isdecimal() else text
+
+
+_EXPORT = _option("--input", "folder of the Parquet export", required=True)
 _INPUT = (
-    _option("--input", "folder of the Parquet export", required=True),
+    _EXPORT,
+    _option("--published", "output of an earlier job, whose tables take the place of the export's", action="append"),
     _option("--table", "read one table from elsewhere", nargs=2, action="append", metavar=("NAME", "PATH")),
 )
 _OUTPUT = _option("--output", "folder in which tables are published", required=True)
 _NOW = _option("--now", "run time in UTC, such as 2024-01-31T00:00 (default: the clock)", type=datetime.fromisoformat)
-_TENANT = (
-    _option("--tenant", "id of the list, or name of its user table", required=True),
-    _option("--country", "country codes that the tenant mails to", type=int, nargs="+", required=True),
-)
+_LIST = _option("--tenant", "id of the list, or name of its user table", type=_id_or_name, required=True)
+_TENANT = (_LIST, _option("--country", "country codes that the tenant mails to", type=int, nargs="+", required=True))
 _COUNTRY = _option("--country", "country code", type=int, required=True)
-_COUNTING = (
-    _option("--lookback-days", "days of activity that count", type=int, default=STANDARD_RULES.lookback_days),
-    _option("--opens-only", "do not count clicks", action="store_true"),
-)
-_ENGAGEMENT = _option("--viewed-over", "viewed mails that a user must exceed", type=int, default=STANDARD_RULES.viewed_over)
+_LOOKBACK = _option("--lookback-days", "days of activity that count", type=int, default=STANDARD_RULES.lookback_days)
+_COUNTING = (_LOOKBACK, _option("--opens-only", "do not count clicks", action="store_true"))
+_ENGAGEMENT = _option("--viewed-over", "viewed mails to exceed", type=int, default=STANDARD_RULES.viewed_over)
 _RULES = (
     *_COUNTING,
     _ENGAGEMENT,
@@ -87,12 +91,17 @@ _FEED = (
 )
 
 
-def _export(spark: SparkSession, args: Namespace) -> Export:
-    return Export(spark, args.input, dict(args.table or ()))
+def _source(spark: SparkSession, args: Namespace) -> Source:
+    source: Source = Export(spark, args.input, dict(args.table or ()))
+    for root in args.published or ():
+        if not files.exists(spark, root):
+            raise FileNotFoundError(root)
+        source = Layered(TableSet(spark, root), source)
+    return source
 
 
 def _tenant(args: Namespace) -> Tenant:
-    return Tenant(int(args.tenant) if args.tenant.isdecimal() else args.tenant, tuple(args.country))
+    return Tenant(args.tenant, tuple(args.country))
 
 
 def _rules(args: Namespace) -> Rules:
@@ -110,14 +119,15 @@ def _feed(spark: SparkSession, args: Namespace, table: str) -> DataFrame:
 @_job(*_INPUT, _OUTPUT, *_TENANT, _NOW, *_RULES)
 def rebuild(spark: SparkSession, args: Namespace) -> DataFrame:
     """Replace one tenant's counts and classification from the raw inputs."""
-    tables = rebuild_send_times(_export(spark, args), args.output, _tenant(args), args.now, _rules(args))
+    tables = rebuild_send_times(_source(spark, args), args.output, _tenant(args), args.now, _rules(args))
     return tables.read(CLASSIFICATION).groupBy("has_default").count()
 
 
 @_job(*_INPUT, _OUTPUT, _NOW, *_RULES, _option("--only", "ids of the lists to rebuild", type=int, nargs="+"))
 def rebuild_all(spark: SparkSession, args: Namespace) -> None:
     """Rebuild every tenant in one pass over the inputs."""
-    for listid, tables in rebuild_all_tenants(_export(spark, args), args.output, args.now, _rules(args), args.only).items():
+    tenants = rebuild_all_tenants(_source(spark, args), args.output, args.now, _rules(args), args.only)
+    for listid, tables in tenants.items():
         print(f"list {listid}: {tables.root}")
 
 
@@ -132,7 +142,7 @@ def rebuild_all(spark: SparkSession, args: Namespace) -> None:
 )
 def resume(spark: SparkSession, args: Namespace) -> DataFrame:
     """Start or continue a rebuild that keeps each finished step."""
-    source, tenant = _export(spark, args), _tenant(args)
+    source, tenant = _source(spark, args), _tenant(args)
     journal = resumable_rebuild(source, args.output, tenant, args.run_id, args.now, _rules(args), args.stop_after)
     return journal.drop("settings")
 
@@ -140,13 +150,13 @@ def resume(spark: SparkSession, args: Namespace) -> DataFrame:
 @_job(*_INPUT, *_TENANT, _NOW, *_RULES)
 def preview(spark: SparkSession, args: Namespace) -> DataFrame:
     """Count the users whom a rebuild would add, remove, move or leave alone."""
-    return preview_rebuild(_export(spark, args), _tenant(args), args.now, _rules(args)).groupBy("outcome").count()
+    return preview_rebuild(_source(spark, args), _tenant(args), args.now, _rules(args)).groupBy("outcome").count()
 
 
 @_job(*_INPUT, _OUTPUT, *_TENANT, _NOW, *_RULES)
 def refresh(spark: SparkSession, args: Namespace) -> DataFrame:
     """Update one tenant's counts and classification without emptying them."""
-    refreshed = Refresh(_export(spark, args), args.output, _tenant(args), args.now, _rules(args)).run()
+    refreshed = Refresh(_source(spark, args), args.output, _tenant(args), args.now, _rules(args)).run()
     return refreshed.groupBy("has_default").count()
 
 
@@ -162,7 +172,7 @@ def refresh(spark: SparkSession, args: Namespace) -> DataFrame:
 )
 def run_campaigns(spark: SparkSession, args: Namespace) -> DataFrame:
     """Rebuild a tenant, queue the requested campaigns and write their send lists."""
-    source = _export(spark, args)
+    source = _source(spark, args)
     tables = campaigns.run_campaigns(
         source,
         args.output,
@@ -180,21 +190,22 @@ def run_campaigns(spark: SparkSession, args: Namespace) -> DataFrame:
 @_job(*_INPUT, _OUTPUT, *_SCHEDULE, _option("--only-missing", "skip firings that are queued", action="store_true"))
 def queue_triggers(spark: SparkSession, args: Namespace) -> DataFrame:
     """Append the requested campaigns' hourly triggers to the queue."""
-    source = _export(spark, args)
-    queued = campaigns.queue_triggers(source, args.output, source.read("campaign_starts"), _schedule(args), args.only_missing)
+    source = _source(spark, args)
+    requests = source.read("campaign_starts")
+    queued = campaigns.queue_triggers(source, args.output, requests, _schedule(args), args.only_missing)
     return queued.groupBy("campaignid").count()
 
 
 @_job(*_INPUT, _OUTPUT, _NOW, _COUNTRY, _option("--user", "user whose profile is shown", type=int, required=True))
 def reports(spark: SparkSession, args: Namespace) -> DataFrame:
     """Publish the nine standard reports."""
-    return publish_reports(_export(spark, args), args.output, args.now, args.country, args.user)
+    return publish_reports(_source(spark, args), args.output, args.now, args.country, args.user)
 
 
 @_job(*_INPUT, _OUTPUT, _NOW)
 def load(spark: SparkSession, args: Namespace) -> DataFrame:
     """Store an export of the event log by date, and quarantine unusable events."""
-    return load_activity(_export(spark, args), args.output, args.now).orderBy("event_date", ascending=False)
+    return load_activity(_source(spark, args), args.output, args.now).orderBy("event_date", ascending=False)
 
 
 @_job(
@@ -208,51 +219,53 @@ def load(spark: SparkSession, args: Namespace) -> DataFrame:
 )
 def segment(spark: SparkSession, args: Namespace) -> DataFrame:
     """Set every user's segment counter to their recent opens in one slot."""
-    users = members.update_segment(_export(spark, args), args.output, args.now, args.weekday, args.hour, args.country, args.days)
+    source = _source(spark, args)
+    users = members.update_segment(source, args.output, args.now, args.weekday, args.hour, args.country, args.days)
     return users.groupBy("segment1_count").count().orderBy("segment1_count")
 
 
-@_job(*_INPUT, _OUTPUT, _NOW, _COUNTING[0], _ENGAGEMENT)
+@_job(*_INPUT, _OUTPUT, _NOW, _LOOKBACK, _ENGAGEMENT)
 def taxonomy(spark: SparkSession, args: Namespace) -> DataFrame:
     """Recompute the engagement roll-up."""
-    return members.refresh_taxonomy(_export(spark, args), args.output, args.now, _rules(args)).groupBy("crossed").count()
+    compared = members.refresh_taxonomy(_source(spark, args), args.output, args.now, _rules(args))
+    return compared.groupBy("crossed").count()
 
 
 @_job(*_INPUT, _OUTPUT, _option("--last-active-state", "highest state that stays", type=int, default=LAST_ACTIVE_STATE))
 def prune(spark: SparkSession, args: Namespace) -> DataFrame:
     """Publish the user, counts and classification tables without the members who left."""
-    return members.prune_members(_export(spark, args), args.output, args.last_active_state)
+    return members.prune_members(_source(spark, args), args.output, args.last_active_state)
 
 
 @_job(*_INPUT, _OUTPUT, _NOW, *_COUNTING)
 def start_counts(spark: SparkSession, args: Namespace) -> DataFrame:
     """Count everyone's look-back in full, as the start for roll-counts."""
-    tables = history.start_rolling_counts(_export(spark, args), args.output, args.now, _rules(args))
+    tables = history.start_rolling_counts(_source(spark, args), args.output, args.now, _rules(args))
     return tables.read(history.ROLLING_POSITION)
 
 
 @_job(*_INPUT, _OUTPUT, _NOW)
 def roll_counts(spark: SparkSession, args: Namespace) -> DataFrame:
     """Move the counts on, reading only the days that enter or leave the look-back."""
-    return history.roll_counts_forward(_export(spark, args), args.output, args.now).groupBy("action").count()
+    return history.roll_counts_forward(_source(spark, args), args.output, args.now).groupBy("action").count()
 
 
-@_job(*_INPUT, _OUTPUT, *_COUNTING, _option("run_times", "past run times in UTC", type=datetime.fromisoformat, nargs="+"))
+@_job(*_INPUT, _OUTPUT, *_COUNTING, _option("run_times", "past times in UTC", type=datetime.fromisoformat, nargs="+"))
 def backfill(spark: SparkSession, args: Namespace) -> DataFrame:
     """Write a snapshot of everyone's slot for each past run time."""
-    history.backfill_preferences(_export(spark, args), args.output, args.run_times, _rules(args))
+    history.backfill_preferences(_source(spark, args), args.output, args.run_times, _rules(args))
     return history.preference_history(spark, args.output).groupBy("as_of", "changed").count().orderBy("as_of")
 
 
 @_job(*_INPUT, _OUTPUT, _option("--since", "first date to summarize again (default: all)", type=date.fromisoformat))
 def reach(spark: SparkSession, args: Namespace) -> DataFrame:
     """Update the daily summaries of openers, and show the rolling reach."""
-    summaries = history.summarize_reach(_export(spark, args), args.output, args.since)
+    summaries = history.summarize_reach(_source(spark, args), args.output, args.since)
     return rolling_reach(summaries).orderBy("end_date", ascending=False)
 
 
 @_job(
-    _option("--database", "JSON file with the url and, optionally, options, tables and connections", type=Path, required=True),
+    _option("--database", "JSON file with the url, and any options, tables and connections", type=Path, required=True),
     *_TENANT,
     _NOW,
     *_RULES,
@@ -271,16 +284,16 @@ def stream_ingest(spark: SparkSession, args: Namespace) -> None:
     ingest.start_activity_ingest(_feed(spark, args, "activity"), args.output, args.every).awaitTermination()
 
 
-@_job(*_FEED, *_INPUT, *_TENANT, _NOW, *_COUNTING, _ENGAGEMENT)
+@_job(*_FEED, *_INPUT, _LIST, _NOW, *_COUNTING, _ENGAGEMENT)
 def stream_counts(spark: SparkSession, args: Namespace) -> None:
     """Keep one tenant's slot counts current from the event feed."""
-    source = _export(spark, args)
+    source = _source(spark, args)
     aggregates.start_slot_counts(
         _feed(spark, args, "activity"),
         source.read("taxonomy"),
         source.read(CLASSIFICATION),
         args.output,
-        list_id_of(source, _tenant(args)),
+        list_id_of(source, args.tenant),
         args.now,
         _rules(args),
         args.every,
@@ -297,7 +310,7 @@ def stream_preferences(spark: SparkSession, args: Namespace) -> None:
 @_job(*_FEED, *_INPUT)
 def stream_campaigns(spark: SparkSession, args: Namespace) -> None:
     """Keep opens per campaign and hour current from the event feed."""
-    events, known = _feed(spark, args, "activity"), _export(spark, args).read("campaigns")
+    events, known = _feed(spark, args, "activity"), _source(spark, args).read("campaigns")
     aggregates.start_campaign_hours(events, known, args.output, args.every).awaitTermination()
 
 
@@ -310,20 +323,20 @@ def stream_outcomes(spark: SparkSession, args: Namespace) -> None:
 @_job(*_FEED, *_INPUT, *_TENANT)
 def stream_enrolment(spark: SparkSession, args: Namespace) -> None:
     """Enrol users as their opt-ins arrive."""
-    optins, source = _feed(spark, args, "optins"), _export(spark, args)
+    optins, source = _feed(spark, args, "optins"), _source(spark, args)
     enrolment.start_enrolment(optins, source, args.output, _tenant(args), every=args.every).awaitTermination()
 
 
 @_job(*_FEED, *_INPUT)
 def stream_dispatch(spark: SparkSession, args: Namespace) -> None:
     """Turn triggers into outbox rows as they are queued."""
-    triggers, classification = _feed(spark, args, TRIGGERS), _export(spark, args).read(CLASSIFICATION)
+    triggers, classification = _feed(spark, args, TRIGGERS), _source(spark, args).read(CLASSIFICATION)
     dispatch.start_dispatch(triggers, classification, args.output, args.every).awaitTermination()
 
 
 @_job(
     _option("name", "one of: %(choices)s", choices=list(ready_made_queries()), metavar="NAME"),
-    _INPUT[0],
+    _EXPORT,
     _option("--save", "new folder to which the whole result is written as Parquet"),
 )
 def query(spark: SparkSession, args: Namespace) -> DataFrame:

@@ -41,6 +41,9 @@ _TIMING_PRIOR = 4.0
 
 _MIN_EXAMPLES_PER_OUTCOME = 50
 
+# Digits beyond these depend on the order in which Spark adds up the gradient.
+_WEIGHT_DIGITS = 4
+
 
 @dataclass(frozen=True)
 class OpenModel:
@@ -88,13 +91,14 @@ def with_signals(targets: DataFrame, history: DataFrame) -> DataFrame:
         )
     )
 
-    nearby = reduce(add, (F.col("by_hour")[F.pmod(F.hour("sent_dt") + gap, F.lit(len(HOURS)))] for gap in _NEARBY_HOURS))
+    hours = [F.pmod(F.hour("sent_dt") + gap, F.lit(len(HOURS))) for gap in _NEARBY_HOURS]
+    nearby = F.zeroifnull(reduce(add, (F.col("by_hour")[hour] for hour in hours)))
     even_share = len(_NEARBY_HOURS) / len(HOURS)
     return join_dimension(join_facts(targets, users, ["userid"]), kinds, ["kind"], "left").select(
         *targets.columns,
         _log_odds("user_opened", "user_mails", _USER_PRIOR, base_rate).alias("user_odds"),
         _log_odds("kind_opened", "kind_mails", _KIND_PRIOR, base_rate).alias("kind_odds"),
-        ((F.zeroifnull(nearby) + _TIMING_PRIOR * even_share) / (F.zeroifnull("user_opened") + _TIMING_PRIOR)).alias("timing"),
+        ((nearby + _TIMING_PRIOR * even_share) / (F.zeroifnull("user_opened") + _TIMING_PRIOR)).alias("timing"),
     )
 
 
@@ -107,18 +111,15 @@ def fit_open_model(examples: DataFrame) -> OpenModel:
     """
     steps = {"user_odds": 0.1, "kind_odds": 0.05, "timing": 0.05}
     point = F.array(*[F.rint(F.col(signal) / steps[signal]) * steps[signal] for signal in _SIGNALS])
-    grid = checkpoint(
-        examples.groupBy(point.alias("point"), F.col("opened").cast("double").alias("label"))
-        .count()
-        .repartition(1)
-        .sortWithinPartitions("point", "label")
-    )
+    counted = examples.groupBy(point.alias("point"), F.col("opened").cast("double").alias("label")).count()
+    grid = checkpoint(counted.orderBy("point", "label"))
     outcomes = [size for _, size in grid.groupBy("label").sum("count").collect()]
     if len(outcomes) < 2 or min(outcomes) < _MIN_EXAMPLES_PER_OUTCOME:
         return OpenModel()
     regression = LogisticRegression(weightCol="count", regParam=1e-3, maxIter=50)
     fitted = regression.fit(grid.withColumn("features", array_to_vector("point")))
-    return OpenModel(fitted.intercept, tuple(map(float, fitted.coefficients.toArray())))
+    intercept, *weights = (round(float(value), _WEIGHT_DIGITS) for value in (fitted.intercept, *fitted.coefficients))
+    return OpenModel(intercept, tuple(weights))
 
 
 def predict_opens(activity: DataFrame, campaigns: DataFrame, cutoff: datetime, until: datetime) -> DataFrame:

@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailclock.functions.clock import EPOCH, instant, whole_periods
-from mailclock.functions.codes import is_open, is_send
-from mailclock.operators.mails import MAIL, mail_events
+from mailclock.functions.codes import holds, is_open, is_send
+from mailclock.operators.activity import look_back
+from mailclock.operators.counts import by_cell
+from mailclock.operators.mails import MAIL, SCANNER_DELAY, mail_events
 from mailclock.operators.skew import split_crowded
+from mailclock.settings import STANDARD_RULES, Rules
 
 LONGEST_DELAY_HOURS = 168
 _SLICE = timedelta(minutes=5)
@@ -80,3 +83,18 @@ def open_delay_by_send_hour(activity: DataFrame) -> DataFrame:
     delay = F.when(waited > LONGEST_DELAY_HOURS, LONGEST_DELAY_HOURS).otherwise(waited).cast("int")
     groups = attribute_opens(activity).groupBy(F.hour("sent_dt").alias("send_hour"), delay.alias("delay_hours"))
     return groups.agg(F.sum("opens").alias("opens"))
+
+
+def count_human_opens(
+    activity: DataFrame, as_of: datetime, rules: Rules = STANDARD_RULES, scanner_delay: timedelta = SCANNER_DELAY
+) -> DataFrame:
+    """Each user's cells over all lists, without the opens that follow a send within ``scanner_delay``.
+
+    A scanner opens every mail on arrival, which would make the user's best time whenever they happen
+    to be mailed. Dropping only those opens keeps what the person behind it did.
+    """
+    # The look-back's first opens can follow sends from just before it.
+    attributed = attribute_opens(look_back(activity, as_of - scanner_delay, rules.lookback_days))
+    by_scanner = holds(F.col("dt") - F.col("sent_dt") <= F.lit(scanner_delay))
+    human = look_back(attributed, as_of, rules.lookback_days).where(~by_scanner)
+    return by_cell(human, ["userid"]).agg(F.sum("opens").alias("count_opens"))

@@ -6,7 +6,7 @@ Each slot has a cutoff, each user applies to their best slot whose cutoff they m
 overfull slot tightens its cutoff to its last applicant that fits, until none is overfull.
 
 The cutoffs are the only state between passes: one number per slot. A pass reads the same
-checkpointed table and shuffles little more than block counts, so lineage never grows.
+written table and shuffles little more than block counts, so lineage never grows.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from mailclock.functions.slots import SLOTS_IN_WEEK, slot_number, slot_parts
 from mailclock.operators.numbering import number_rows
 from mailclock.operators.preferences import usable_cells
 from mailclock.settings import SENDING_HOURS, WEEKDAYS
-from mailclock.sources.scratch import checkpoint
+from mailclock.sources.scratch import materialize
 
 _NO_CUTOFF = 2**63 - 1
 
@@ -95,7 +95,7 @@ def balance_slots(counts: DataFrame, capacity: int | None = None, window: range
     """
     if capacity is not None and capacity < 1:
         raise ValueError(f"capacity must be at least 1, not {capacity}")
-    wish_lists = checkpoint(_wish_lists(counts, window))
+    wish_lists = materialize(_wish_lists(counts, window))
     users, wishes = wish_lists.agg(F.count("*"), F.zeroifnull(F.sum(F.size("wishes")))).first()
     if capacity is None:
         slots = len(WEEKDAYS) * len(window)

@@ -75,7 +75,7 @@ def exploration_slots(
             ((F.sum("opened") + 1) / (F.sum("mails") + 2)).alias("usual_rate"),
         )
     )
-    users = _distinct_users(audience).join(history, "userid", "left")
+    users = _distinct_users(audience).join(history, "userid", "left").fillna({"usual_rate": 0.5})
     trials = F.coalesce("trials", F.array())
     hours = users.withColumn("hour", F.explode(F.lit(list(window)))).withColumn(
         "in_hour", F.filter(trials, lambda trial: trial["hour"] == F.col("hour"))
@@ -91,7 +91,7 @@ def exploration_slots(
     rate, weight = F.col("expected_rate"), F.col("weight")
     posteriors = (
         slots.withColumn("weight", evidence("mails") + _PRIOR_MAILS)
-        .withColumn("expected_rate", (evidence("opened") + _PRIOR_MAILS * F.coalesce("usual_rate", F.lit(0.5))) / weight)
+        .withColumn("expected_rate", (evidence("opened") + _PRIOR_MAILS * F.col("usual_rate")) / weight)
         .withColumn("uncertainty", F.sqrt(rate * (1 - rate) / (weight + 1)))
     )
     candidate = F.struct(

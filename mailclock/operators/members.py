@@ -80,4 +80,5 @@ def deletion_report(before: DataFrame, after: DataFrame) -> DataFrame:
     """Per ``listid`` of a table, how many rows a deletion took and left."""
     rows = before.select("listid", F.lit(False).alias("kept")).union(after.select("listid", F.lit(True)))
     kept = F.count_if("kept")
-    return rows.groupBy("listid").agg((F.count_if(~F.col("kept")) - kept).alias("deleted_rows"), kept.alias("kept_rows"))
+    deleted = F.count_if(~F.col("kept")) - kept
+    return rows.groupBy("listid").agg(deleted.alias("deleted_rows"), kept.alias("kept_rows"))

@@ -27,7 +27,8 @@ def number_rows(rows: DataFrame, after: int = 0, order_by: Sequence[Column | str
     """
     if order_by:
         rows = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
-    placed = materialize(rows.withColumns({"_partition": F.spark_partition_id(), "id": F.monotonically_increasing_id()}))
+    positions = {"_partition": F.spark_partition_id(), "id": F.monotonically_increasing_id()}
+    placed = materialize(rows.withColumns(positions))
 
     # One row per partition, however many rows the table has.
     spans = sorted(placed.groupBy("_partition").agg(F.min("id"), F.count("*")).collect())

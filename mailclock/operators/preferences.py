@@ -61,6 +61,26 @@ def preferred_times(
     return chosen.select(*by, "slot.weekday", "slot.hour", "any_day_hour", "opens")
 
 
+def preference_margins(counts: DataFrame) -> DataFrame:
+    """How clearly each user's strongest slot won. Most cells hold one open, so many win by the tie rule.
+
+    Returns:
+        Per ``userid``, their number of ``slots``, the largest cell as ``top_opens``, the ``tied_slots``
+        that reach it, and its ``margin`` over the next slot, which is null if there is none.
+    """
+    slots = usable_cells(counts).groupBy("userid", "weekday", "hour").agg(F.max("count_opens").alias("score"))
+    # A user's list holds one score per slot.
+    users = slots.groupBy("userid").agg(F.sort_array(F.collect_list("score"), asc=False).alias("scores"))
+    top = F.col("scores")[0]
+    return users.select(
+        "userid",
+        F.size("scores").alias("slots"),
+        top.alias("top_opens"),
+        F.size(F.filter("scores", lambda score: score == top)).alias("tied_slots"),
+        (top - F.get("scores", 1)).alias("margin"),
+    )
+
+
 def slot_support(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The number of ``cells`` and of ``opens`` in each slot of each ``by`` group."""
     slots = usable_cells(counts).groupBy(*by, "weekday", "hour")

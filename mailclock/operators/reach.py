@@ -23,10 +23,19 @@ def _summarize(activity: DataFrame, *group: Column | str) -> DataFrame:
     return opens.agg(F.count("*").alias("opens"), F.hll_sketch_agg("userid", _LOG_REGISTERS).alias("sketch"))
 
 
+def _openers(sketch: Column) -> Column:
+    """An estimate that depends on the set of users alone.
+
+    A sketch that was never merged also draws on the order in which its users arrived, so that
+    repeated or reordered rows would move the estimate. Merging it with itself drops that history.
+    """
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
 def slot_reach(activity: DataFrame) -> DataFrame:
     """Exact ``opens`` and estimated ``openers`` per list, weekday and hour."""
     slots = _summarize(activity, "listid", *slot_of("dt"))
-    return slots.withColumn("openers", F.hll_sketch_estimate("sketch")).drop("sketch")
+    return slots.withColumn("openers", _openers(F.col("sketch"))).drop("sketch")
 
 
 def daily_reach_summaries(activity: DataFrame) -> DataFrame:
@@ -43,7 +52,7 @@ def rolling_reach(summaries: DataFrame, windows: Sequence[int] = (5, 20, 90)) ->
 
     def reach(days: int) -> Column:
         period = by_date.rangeBetween(1 - days, Window.currentRow)
-        openers = F.hll_sketch_estimate(F.hll_union_agg("sketch").over(period))
+        openers = _openers(F.hll_union_agg("sketch").over(period))
         return F.struct(F.lit(days).alias("days"), F.sum("opens").over(period).alias("opens"), openers.alias("openers"))
 
     reached = summaries.withColumn("reach", F.array(*map(reach, windows)))

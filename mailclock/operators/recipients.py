@@ -93,13 +93,11 @@ def recipients(
     return match_keys(trigger_keys(triggers, schedules), user_keys(classification, schedules))
 
 
-def hourly_send_load(triggers: DataFrame, classification: DataFrame) -> DataFrame:
-    """Per firing time: its ``campaigns``, ``mails``, ``users`` and ``colliding_users``.
+def _cohort_matches(firings: DataFrame, classification: DataFrame) -> DataFrame:
+    """The distinct firings that reach each cohort: the ``members`` who share a set of send ``keys``.
 
-    A colliding user is hit by several campaigns at once. Recipients are never listed: users with
-    the same send keys get the same mails, so each such cohort is matched once and weighted by size.
+    A cohort's members all get the same mails, so they can be counted without ever being listed.
     """
-    firings = checkpoint(trigger_keys(triggers))
     queued = firings.select(*SEND_KEY).distinct()
     cohorts = (
         # Keeping only queued keys bounds each user's set, however many rows the user has.
@@ -109,21 +107,47 @@ def hourly_send_load(triggers: DataFrame, classification: DataFrame) -> DataFram
         .groupBy("keys")
         .agg(F.count("*").alias("members"))
     )
-    hits = (
-        cohorts.select("keys", "members", F.inline("keys"))
-        .join(firings, list(SEND_KEY))
-        .groupBy("start_dt", "keys", "members")
-        .agg(F.count_distinct("campaignid").alias("hits"))
-    )
-    load = hits.groupBy("start_dt").agg(
-        F.sum(F.col("members") * F.col("hits")).alias("mails"),
-        F.sum("members").alias("users"),
-        F.sum(F.when(F.col("hits") > 1, F.col("members"))).alias("colliding_users"),
+    matches = cohorts.select("keys", "members", F.inline("keys")).join(firings, list(SEND_KEY))
+    return matches.select(*FIRING, "keys", "members").distinct()
+
+
+def _load_per(firings: DataFrame, classification: DataFrame, by: str) -> DataFrame:
+    """For each value of ``by``: its ``mails``, its ``users``, and the ``repeat_users`` who get several."""
+    members, mails = F.col("members"), F.col("count")
+    return (
+        _cohort_matches(firings, classification)
+        .groupBy(by, "keys", "members")
+        .count()
+        .groupBy(by)
+        .agg(
+            F.sum(members * mails).alias("mails"),
+            F.sum(members).alias("users"),
+            F.sum(F.when(mails > 1, members)).alias("repeat_users"),
+        )
     )
+
+
+def hourly_send_load(triggers: DataFrame, classification: DataFrame) -> DataFrame:
+    """Per firing time: its ``campaigns``, ``mails`` and ``users``, and the ``colliding_users`` hit by several."""
+    firings = checkpoint(trigger_keys(triggers))
     times = firings.groupBy("start_dt").agg(F.count_distinct("campaignid").alias("campaigns"))
+    load = _load_per(firings, classification, "start_dt").withColumnRenamed("repeat_users", "colliding_users")
     return times.join(load, "start_dt", "left").fillna(0)
 
 
+def campaign_coverage(triggers: DataFrame, classification: DataFrame) -> DataFrame:
+    """How well each campaign's live triggers cover the enrolled users, who should each get one mail.
+
+    Returns:
+        Its ``firings``, ``mails`` and mailed ``users``, the ``repeat_users`` who would get it more than
+        once, and the ``missed_users`` who would not get it at all.
+    """
+    firings = checkpoint(trigger_keys(triggers))
+    campaigns = firings.groupBy("campaignid").agg(F.count_distinct("start_dt").alias("firings"))
+    covered = campaigns.join(_load_per(firings, classification, "campaignid"), "campaignid", "left").fillna(0)
+    return covered.withColumn("missed_users", classification.agg(F.count_distinct("userid")).scalar() - F.col("users"))
+
+
 def unreachable_users(classification: DataFrame, window: range = SENDING_HOURS) -> DataFrame:
     """The users whom a weekly or a daily schedule over the sending window would never mail."""
     weekly = _is_text_of("preferred_weekday", WEEKDAYS) & _is_text_of("preferred_hour", window)

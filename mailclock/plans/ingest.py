@@ -46,7 +46,8 @@ def load_activity(source: Source, output: str, as_of: datetime) -> DataFrame:
         store.add(raw.where(belongs))
         # A table's growth per date comes from the files' row counts; no column is read.
         for sign, rows in ((-1, before), (1, store.read())):
-            tallies = tallies.unionByName(rows.select("event_date", F.lit(sign).alias(figure)), allowMissingColumns=True)
+            signed = rows.select("event_date", F.lit(sign).alias(figure))
+            tallies = tallies.unionByName(signed, allowMissingColumns=True)
 
     total, rejected, loaded = (F.zeroifnull(F.sum(name)) for name in ("raw_rows", "rejected_rows", "loaded_rows"))
     return (

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from mailclock.operators import members
 from mailclock.settings import STANDARD_RULES, Rules
-from mailclock.sources.published import TableSet
+from mailclock.sources.published import Layered, TableSet
 from mailclock.sources.schemas import CLASSIFICATION, COUNTS, Source
 
 
@@ -47,7 +47,7 @@ def prune_members(source: Source, output: str, last_active_state: int = members.
     leavers = members.leavers(users, last_active_state)
     versions = {"mail_users": (users, members.stayers(users, last_active_state))}
     for name in (CLASSIFICATION, COUNTS):
-        rows = tables.read_or(source, name)
+        rows = Layered(tables, source).read(name)
         versions[name] = (rows, members.without_users(rows, leavers))
 
     with tables.publishing() as draft:

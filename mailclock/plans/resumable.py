@@ -53,7 +53,7 @@ def resumable_rebuild(
         The journal: each finished ``step`` with its ``attempt``, ``row_count``, ``as_of`` and ``settings``.
     """
     require_one_of("stop_after", stop_after, None, *STEPS)
-    listid = list_id_of(source, tenant)
+    listid = list_id_of(source, tenant.mail_list)
     tables = tenant_tables(source.spark, output, listid)
     work = TableSet(source.spark, f"{tables.root}/runs/{run_id}")
     settings = f"countries {sorted(tenant.countries)}, {rules}"

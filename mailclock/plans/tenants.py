@@ -7,16 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from mailclock.operators.audience import resolve_list_id, select_audience
-from mailclock.settings import STANDARD_RULES, Rules, Tenant
+from mailclock.settings import STANDARD_RULES, Rules
 from mailclock.sources.published import TableSet
 from mailclock.sources.schemas import Source
 
 
-def list_id_of(source: Source, tenant: Tenant) -> int:
-    """The tenant's list id. Raises ``LookupError`` unless a name matches exactly one list."""
-    if isinstance(tenant.mail_list, str):
-        return resolve_list_id(source.read("mail_lists"), tenant.mail_list)
-    return tenant.mail_list
+def list_id_of(source: Source, mail_list: int | str) -> int:
+    """A list's id, given that or its name. Raises ``LookupError`` unless a name matches exactly one list."""
+    return resolve_list_id(source.read("mail_lists"), mail_list) if isinstance(mail_list, str) else mail_list
 
 
 def tenant_tables(spark: SparkSession, output: str, listid: int) -> TableSet:

@@ -91,6 +91,21 @@ SELECT start_dt, campaigns, coalesce(sum(n), 0)::BIGINT AS mails, count(userid)
 FROM times LEFT JOIN hits USING (start_dt) GROUP BY ALL"""
 
 
+def campaign_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """For each queued campaign, how many enrolled users it would mail, mail twice, or miss."""
+    return recipients.campaign_coverage(*_queue_and_users(spark, folder))
+
+
+CAMPAIGN_COVERAGE_SQL = f"""
+WITH {MATCHED},
+queued AS (SELECT campaignid, count(DISTINCT start_dt) AS firings FROM live GROUP BY campaignid),
+hits AS (SELECT campaignid, userid, count(*) AS n FROM matched GROUP BY ALL)
+SELECT campaignid, firings, coalesce(sum(n), 0)::BIGINT AS mails, count(userid) AS users,
+       count(*) FILTER (n > 1) AS repeat_users,
+       (SELECT count(DISTINCT userid) FROM stored_classification) - count(userid) AS missed_users
+FROM queued LEFT JOIN hits USING (campaignid) GROUP BY campaignid, firings"""
+
+
 def unreachable_users(spark: SparkSession, folder: str) -> DataFrame:
     """The enrolled users whom a weekly or daily schedule from 9 to 21 would never mail."""
     return recipients.unreachable_users(Export(spark, folder).read(CLASSIFICATION))

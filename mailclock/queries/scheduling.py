@@ -114,7 +114,8 @@ FROM (SELECT *, count(*) AS copies FROM parsed GROUP BY ALL)"""
 
 def _run(spark: SparkSession, folder: str, schedule: Schedule) -> DataFrame:
     export = Export(spark, folder)
-    tables = run_campaigns(export, new_folder(spark, "campaigns"), TENANT, export.read("campaign_starts"), NOW, schedule)
+    requests = export.read("campaign_starts")
+    tables = run_campaigns(export, new_folder(spark, "campaigns"), TENANT, requests, NOW, schedule)
     return tables.read(SEND_LISTS).drop("send_date")
 
 

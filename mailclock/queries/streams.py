@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from mailclock.functions.codes import is_open, is_send
 from mailclock.operators.numbering import last_id
 from mailclock.plans.tenants import tenant_tables
 from mailclock.queries.presets import LIST_ID, NOW, TENANT
-from mailclock.queries.sql_parts import AUDIENCE, EVENTS, FRESH_COUNTS, LAUNCHED_OPENS, MAILS, MATCHED, STRONGEST
+from mailclock.queries.sql_parts import AUDIENCE, EVENTS, FRESH_COUNTS, LAUNCHED_OPENS, MAILS, MATCHED
 from mailclock.sources.event_store import EventStore
 from mailclock.sources.export import Export
 from mailclock.sources.published import TableSet
@@ -41,7 +42,11 @@ def stream_slot_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the per-user slot counts current from the event feed, and show the final table."""
     export, output = Export(spark, folder), new_folder(spark, "live-counts")
     taxonomy, enrolled = export.read("taxonomy"), export.read(CLASSIFICATION)
-    replay(export, "activity", lambda events: aggregates.start_slot_counts(events, taxonomy, enrolled, output, LIST_ID, NOW))
+
+    def start(events: DataFrame) -> StreamingQuery:
+        return aggregates.start_slot_counts(events, taxonomy, enrolled, output, LIST_ID, NOW)
+
+    replay(export, "activity", start)
     return TableSet(spark, output).read(aggregates.LIVE_COUNTS)
 
 
@@ -59,7 +64,8 @@ STREAM_PREFERENCES_SQL = f"""
 WITH {EVENTS},
 used AS (SELECT * FROM slotted WHERE probeid <> 0 AND dt > TIMESTAMP '2023-11-02'),
 engaged AS (SELECT userid, listid FROM used WHERE probeid < 0 GROUP BY ALL HAVING count(DISTINCT campaignid) > 2),
-cells AS (SELECT userid, listid, weekday, hour, count(*) AS n FROM used JOIN engaged USING (userid, listid) GROUP BY ALL)
+cells AS (
+    SELECT userid, listid, weekday, hour, count(*) AS n FROM used JOIN engaged USING (userid, listid) GROUP BY ALL)
 SELECT userid, listid,
        first(weekday ORDER BY n DESC, weekday, hour) AS weekday,
        first(hour ORDER BY n DESC, weekday, hour) AS hour,

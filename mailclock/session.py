@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A rebuild generates more classes than the default cache holds, and compiles them again otherwise.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the call site of every Column costs several trips to the JVM per expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -7,16 +7,16 @@ every write here goes to a new folder, and a small release file says which folde
     <root>/_releases/000000002.json
 
 Readers never see half a run, and a failed run leaves the last release as it was. Nothing is ever
-deleted: folders that the newest release file does not name are left to the storage's retention
-rules. A root is meant to have one writer at a time; a writer that is overtaken fails to publish.
+deleted; :meth:`TableSet.superseded` lists what may go. A root is meant to have one writer at a time,
+and a writer that is overtaken fails to publish.
 """
 
 from __future__ import annotations
 
+import dataclasses
 import json
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,11 +25,11 @@ from pyspark.sql import functions as F
 from mailclock.sources import files
 from mailclock.sources.schemas import SchemaError, Source
 
-# An upserted table is rewritten as one folder once its changes are spread over this many.
-MAX_UPSERT_FOLDERS = 16
+# A table that a live job reads back is rewritten once it is spread over this many folders.
+MAX_FOLDERS = 16
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class _Table:
     columns: Mapping[str, str]
     folders: Sequence[str]
@@ -40,6 +40,14 @@ class _Table:
         return ", ".join(f"`{name}` {kind}" for name, kind in self.columns.items())
 
 
+def _release_file(root: str, number: int) -> str:
+    return f"{root}/_releases/{number:09d}.json"
+
+
+def _folder_prefix(number: int) -> str:
+    return f"release={number:09d}-"
+
+
 def _scan(spark: SparkSession, home: str, table: _Table) -> DataFrame:
     reader = spark.read.schema(f"{table.schema}, release string").option("basePath", home)
     rows = reader.parquet(*[f"{home}/{folder}" for folder in table.folders])
@@ -61,26 +69,28 @@ class Draft:
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's whole contents, creating it if absent. Returns them as written."""
         self._tables[name] = self._write(name, rows)
-        return _scan(self._spark, f"{self._root}/{name}", self._tables[name])
+        return self._read(name, self._tables[name])
 
     def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Add ``rows`` to the table, leaving its other rows alone. Returns them as written."""
         earlier = self._folders_for(name, rows)
         added = self._write(name, rows, partition_by)
         self._tables[name] = _Table(added.columns, [*earlier, *added.folders])
-        return _scan(self._spark, f"{self._root}/{name}", added)
+        return self._read(name, added)
 
     def upsert(self, name: str, changes: DataFrame, keys: Sequence[str]) -> None:
         """Let each row of ``changes`` take the place of the row with its key, or be added.
 
         Only the changes are written; reading takes each key's newest row.
         """
-        earlier = self._folders_for(name, changes)
-        added = self._write(name, changes)
-        table = _Table(added.columns, [*earlier, *added.folders], list(keys))
-        if len(table.folders) >= MAX_UPSERT_FOLDERS:
-            table = self._write(name, _scan(self._spark, f"{self._root}/{name}", table))
-        self._tables[name] = table
+        self.append(name, changes)
+        self._tables[name] = dataclasses.replace(self._tables[name], keys=list(keys))
+        self.compact(name)
+
+    def compact(self, name: str) -> None:
+        """Rewrite a table as one folder, if it has grown to :data:`MAX_FOLDERS`."""
+        if len(self._tables[name].folders) >= MAX_FOLDERS:
+            self.replace(name, self._read(name, self._tables[name]))
 
     def adopt(self, name: str, written: str, columns: Mapping[str, str]) -> None:
         """Make a just-written folder the table's whole contents. No folder means no rows."""
@@ -93,11 +103,14 @@ class Draft:
 
     def publish(self) -> None:
         """Show every write at once. Raises ``FileExistsError`` if another writer got there first."""
-        listing = json.dumps({name: asdict(table) for name, table in self._tables.items()}, indent=2)
+        listing = json.dumps({name: dataclasses.asdict(table) for name, table in self._tables.items()}, indent=2)
         files.create_text(self._spark, _release_file(self._root, self._number), listing)
 
     def _new_folder(self) -> str:
-        return f"release={self._number:09d}-{uuid4().hex[:8]}"
+        return _folder_prefix(self._number) + uuid4().hex[:8]
+
+    def _read(self, name: str, table: _Table) -> DataFrame:
+        return _scan(self._spark, f"{self._root}/{name}", table)
 
     def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> _Table:
         folder = self._new_folder()
@@ -113,10 +126,6 @@ class Draft:
         return table.folders
 
 
-def _release_file(root: str, number: int) -> str:
-    return f"{root}/_releases/{number:09d}.json"
-
-
 class TableSet:
     """The published tables under one root folder. It can be the ``Source`` of a later job."""
 
@@ -134,14 +143,19 @@ class TableSet:
         """The table as published now. Later releases do not change the returned rows."""
         return _scan(self.spark, f"{self.root}/{name}", self._table(name))
 
-    def read_or(self, source: Source, name: str) -> DataFrame:
-        """The table as an earlier run published it here, or else as ``source`` has it."""
-        return self.read(name) if self.has(name) else source.read(name)
-
     def locations(self, name: str) -> list[str]:
         """The Parquet folders that hold the table, oldest first."""
         return [f"{self.root}/{name}/{folder}" for folder in self._table(name).folders]
 
+    def superseded(self) -> list[str]:
+        """Folders of earlier or failed releases. They can go once no job still reads an old release."""
+        return [
+            f"{self.root}/{name}/{folder}"
+            for name, table in self._current().items()
+            for folder in sorted(files.list_names(self.spark, f"{self.root}/{name}"))
+            if _folder_prefix(0) < folder < _folder_prefix(self._number + 1) and folder not in table.folders
+        ]
+
     @contextmanager
     def publishing(self) -> Iterator[Draft]:
         """A draft that is published if the block ends without an error."""
@@ -187,6 +201,19 @@ class TableSet:
         return self._tables
 
 
+class Layered:
+    """A source that serves a table as it was published, or else as the underlying source has it."""
+
+    def __init__(self, published: TableSet, underlying: Source):
+        self.spark = underlying.spark
+        self._published = published
+        self._underlying = underlying
+
+    def read(self, name: str) -> DataFrame:
+        """The newest rows of one table."""
+        return (self._published if self._published.has(name) else self._underlying).read(name)
+
+
 def publish_apart(
     tables: Mapping[str, DataFrame], label: Column, targets: Mapping[str, TableSet], staging: str
 ) -> None:

@@ -40,10 +40,13 @@ def dispatch(tables: TableSet, triggers: DataFrame, users: DataFrame) -> None:
     rows, so a repeated trigger is dropped before it is matched with anyone.
     """
     unreadable = with_parameters(triggers).where(~F.col("readable")).select(*triggers.columns)
+    addressed = trigger_keys(triggers).where(present(*SEND_KEY))
     with tables.publishing() as draft:
         draft.append(UNREADABLE, _not_yet_in(tables, UNREADABLE, unreadable))
-        firings = draft.append(DISPATCHED, _not_yet_in(tables, DISPATCHED, trigger_keys(triggers).where(present(*SEND_KEY))))
+        firings = draft.append(DISPATCHED, _not_yet_in(tables, DISPATCHED, addressed))
         draft.append(OUTBOX, _not_yet_mailed(tables, firings, match_keys(firings, users)))
+        draft.compact(UNREADABLE)
+        draft.compact(DISPATCHED)
 
 
 def start_dispatch(

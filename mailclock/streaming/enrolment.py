@@ -32,7 +32,7 @@ def start_enrolment(
     Args:
         as_of: the creation time of new rows; by default the time at which their batch is handled.
     """
-    listid = list_id_of(source, tenant)
+    listid = list_id_of(source, tenant.mail_list)
     users, locales = source.read("mail_users"), source.read("locales")
     tables = tenant_tables(source.spark, output, listid)
     tables.create_if_absent(CLASSIFICATION, source.read(CLASSIFICATION))
@@ -42,5 +42,6 @@ def start_enrolment(
         with tables.publishing() as draft:
             new = newcomers(tables.read(CLASSIFICATION), audience, as_of or datetime.now(timezone.utc))
             draft.append(CLASSIFICATION, new)
+            draft.compact(CLASSIFICATION)
 
     return start_job(optins, enroll, tables.root, "enrolment", every)

@@ -15,7 +15,8 @@ from mailclock.sources.scratch import new_folder
 
 def read_feed(spark: SparkSession, inbox: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """A stream of the Parquet files that land anywhere under ``inbox``, with the table's schema."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", True)
+    # By default Spark would skip a file that is a week older than the newest one it has seen.
+    reader = spark.readStream.schema(SCHEMAS[table]).options(recursiveFileLookup=True, maxFileAge="36500d")
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(inbox)

@@ -39,7 +39,9 @@ def merge_outcomes(tables: TableSet, batch: DataFrame) -> None:
     arrived = mail_events(batch).select(*MAIL, "probeid", "dt")
     events = arrived
     if tables.has(MAIL_OUTCOMES):
-        events = events.unionByName(materialize(_remembered_events(tables, arrived.select(*MAIL).distinct())))
+        # Once the batch's true size is known, a small one is broadcast and the tables are only scanned.
+        touched = materialize(arrived.select(*MAIL).distinct())
+        events = events.unionByName(materialize(_remembered_events(tables, touched)))
     outcomes = materialize(first_opens(events))
 
     opens = join_facts(arrived.where(is_open()), outcomes.select(*MAIL, "sent_dt"), MAIL)
@@ -47,6 +49,7 @@ def merge_outcomes(tables: TableSet, batch: DataFrame) -> None:
     with tables.publishing() as draft:
         draft.upsert(MAIL_OUTCOMES, outcomes, MAIL)
         draft.append(WAITING_OPENS, waiting)
+        draft.compact(WAITING_OPENS)
 
 
 def start_mail_outcomes(events: DataFrame, output: str, every: str | None = None) -> StreamingQuery:

@@ -11,6 +11,7 @@ from tests.support import NOW, payload
 
 _LIMITS = [NOW - timedelta(days=days) for days in (0, 5, 7, 14, 20, 21, 28, 30, 60, 90, 97, 118)]
 _CLOCK_CHANGES = [datetime(2023, 10, 29, 0, 30), datetime(2023, 10, 29, 1, 30), datetime(2024, 3, 10, 2, 30)]
+_KINDS = ("newsletter", " Newsletter ", "WELCOME", "promo", "")
 _TICK = timedelta(microseconds=1)
 
 
@@ -30,7 +31,8 @@ class _Dice(random.Random):
         if self.random() < 0.15:
             return self.choice(_LIMITS + _CLOCK_CHANGES) + self.choice((-1, 0, 0, 1)) * _TICK
         day = NOW - timedelta(days=self.choice((self.randrange(-2, 125), self.randrange(25))))
-        return day + timedelta(hours=self.choice((0, 8, 9, 12, 15, 21, 23)), seconds=self.choice((0, 4, 10, 10.003, 3599)))
+        hours, seconds = self.choice((0, 8, 9, 12, 15, 21, 23)), self.choice((0, 4, 10, 10.003, 3599))
+        return day + timedelta(hours=hours, seconds=seconds)
 
     def hour_text(self) -> str | None:
         return self.one_of("9", "9", "9", "12", "12", "21", "22", "0", "8", "09", " 9", "25", "n/a", "")
@@ -44,7 +46,11 @@ class _Dice(random.Random):
         return repeated
 
     def payload(self) -> str | None:
-        values = {"preferred_weekday": self.weekday_text(), "preferred_hour": self.hour_text(), "perfect_hour": self.hour_text()}
+        values = {
+            "preferred_weekday": self.weekday_text(),
+            "preferred_hour": self.hour_text(),
+            "perfect_hour": self.hour_text(),
+        }
         names = self.choice((["preferred_weekday", "preferred_hour"], ["perfect_hour"], list(values)[::-1], []))
         text = payload(**{name: values[name] for name in names if values[name] is not None})
         plain = text.replace("<![CDATA[", "").replace("]]>", "")
@@ -85,7 +91,9 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         return number, user(), maybe(time()), maybe(time()), *slot, one_of(None, time()), None, *rest
 
     repeatable = {
-        "activity": [(n, user(), some_list(), campaign(), one_of(-2, -1, -1, 0, 0, 3), maybe(time())) for n in range(2500)],
+        "activity": [
+            (n, user(), some_list(), campaign(), one_of(-2, -1, -1, 0, 0, 3), maybe(time())) for n in range(2500)
+        ],
         "locales": [(user(), country(), one_of(10, 11)) for _ in range(220)],
         "optins": [(user(), one_of(1, 2, 3, 3)) for _ in range(260)],
         "taxonomy": [(user(), one_of(1, 2, 3, 3, 5, 6)) for _ in range(140)],
@@ -100,10 +108,7 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         "mail_lists": [(1, "Demo_USERS  ", 22), (2, " demo_users", 156), (3, None, None), (4, "unused", 61)],
         "mail_users": [(userid, some_list(), one_of(1, 18, 19), one_of(0, 7)) for userid in dice.users],
         "crm_customers": [(userid, country()) for userid in [*dice.users[:50], 900]],
-        "campaigns": [
-            (n, run_time(), some_list(), one_of("newsletter", " Newsletter ", "WELCOME", "promo", ""), one_of("Été", ""))
-            for n in range(12)
-        ],
+        "campaigns": [(n, run_time(), some_list(), one_of(*_KINDS), one_of("Été", "")) for n in range(12)],
         "stored_counts": [count_row(3 * n) for n in range(160)],
         "stored_classification": [member_row(2 * n) for n in range(70)],
     }

@@ -18,7 +18,6 @@ def spark() -> Iterator[SparkSession]:
         "spark.master": "local[*]",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "America/New_York",
-        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
     }

@@ -57,7 +57,11 @@ def cell(userid: int | None, weekday: int | None, hour: int | None, opens: int |
 
 
 def member(
-    userid: int | None, weekday: str | None = None, hour: str | None = None, any_day: str | None = None, **others: object
+    userid: int | None,
+    weekday: str | None = None,
+    hour: str | None = None,
+    any_day: str | None = None,
+    **others: object,
 ) -> dict:
     """A classification row with a fresh id, on list 1 unless told otherwise."""
     times = {"preferred_weekday": weekday, "preferred_hour": hour, "perfect_hour": any_day}

@@ -14,7 +14,8 @@ def people(spark):
     users = table(spark, "mail_users", [*[(userid, 1, 30) for userid in range(1, 9)], (9, 2)])
     locales = [(1, 22, 10), (2, 22, 10), (3, 22, 10), (4, 22, 10), (5, 22, 10), (6, 22, 10), (6, 22, 11), (7, 156, 12)]
     optins = [(1, 1), (1, 2), (2, 3), (3, 3), (3, 1), (5, None), (6, 1), (7, 1), (8, 1), (9, 1), (None, 1)]
-    return users, table(spark, "locales", [*locales, (9, 22, 10), (9, 61, 14), (None, 22, 10)]), table(spark, "optins", optins)
+    locales += [(9, 22, 10), (9, 61, 14), (None, 22, 10)]
+    return users, table(spark, "locales", locales), table(spark, "optins", optins)
 
 
 def test_audience_needs_a_locale_and_one_qualifying_preference(people):
@@ -22,7 +23,8 @@ def test_audience_needs_a_locale_and_one_qualifying_preference(people):
 
 
 def test_a_second_country_adds_only_its_own_users(people):
-    assert rows(select_audience(*people, 1, [22, 156]), "userid", "myslocaleid") == [(1, 10), (3, 10), (6, 10), (6, 11), (7, 12)]
+    audience = select_audience(*people, 1, [22, 156])
+    assert rows(audience, "userid", "myslocaleid") == [(1, 10), (3, 10), (6, 10), (6, 11), (7, 12)]
 
 
 def test_the_excluded_preference_is_a_rule(people):
@@ -45,7 +47,8 @@ def test_enrolling_keeps_stored_rows_and_adds_each_absent_user_once(spark, peopl
 
     assert rows(once.where("id <= 17")) == rows(stored)
     assert rows(once, "id") == [(4,), (17,), (18,), (19,), (20,)]
-    assert rows(once.where("id > 17"), "userid", "myslocaleid", "created_dt") == [(3, 10, NOW), (6, 10, NOW), (6, 11, NOW)]
+    added = rows(once.where("id > 17"), "userid", "myslocaleid", "created_dt")
+    assert added == [(3, 10, NOW), (6, 10, NOW), (6, 11, NOW)]
     assert rows(enroll_audience(once, audience, NOW)) == rows(once)
 
 

@@ -21,6 +21,7 @@ TABLES = {
 }
 TENANT, NOW = "--tenant shop_users --country 22 61", "--now 2024-01-31T00:00"
 FOLDERS = "--input {input} --output {output}"
+EVENTS = "--inbox {feeds}/activity"
 
 
 @pytest.fixture
@@ -35,7 +36,8 @@ def run(spark, tmp_path):
 def test_a_rebuild_takes_its_tenant_countries_and_rules(spark, run, tmp_path):
     run(f"rebuild {FOLDERS} {TENANT} {NOW} --pick weakest --weight opens")
     classification = TableSet(spark, f"{tmp_path}/output/list_1").read("stored_classification")
-    assert rows(classification, "userid", "perfect_hour", "created_dt") == [(1, "20", at("2024-01-31")), (2, "10", at("2024-01-31"))]
+    assert rows(classification, "userid", "perfect_hour") == [(1, "20"), (2, "10")]
+    assert rows(classification, "created_dt") == [(at("2024-01-31"),)] * 2
 
 
 @pytest.mark.parametrize(
@@ -52,9 +54,9 @@ def test_a_rebuild_takes_its_tenant_countries_and_rules(spark, run, tmp_path):
         (f"prune {FOLDERS}", "mail_users", 1),
         (f"backfill {FOLDERS} 2024-01-30", "as_of_2024-01-30T000000/preferences", 1),
         (f"reach {FOLDERS}", "daily_reach", 1),
-        (f"stream-counts --inbox {{feeds}}/activity {FOLDERS} {TENANT} {NOW}", "live_counts", 2),
-        (f"stream-preferences --inbox {{feeds}}/activity --output {{output}} {NOW} --viewed-over 0", "live_preferences", 1),
-        (f"stream-campaigns --inbox {{feeds}}/activity {FOLDERS}", "live_campaign_hours", 2),
+        (f"stream-counts {EVENTS} {FOLDERS} --tenant shop_users {NOW}", "live_counts", 2),
+        (f"stream-preferences {EVENTS} --output {{output}} {NOW} --viewed-over 0", "live_preferences", 1),
+        (f"stream-campaigns {EVENTS} {FOLDERS}", "live_campaign_hours", 2),
         ("stream-outcomes --inbox {feeds}/activity --output {output} --files-per-batch 1", "mail_outcomes", 1),
         (f"stream-enrolment --inbox {{feeds}}/optins {FOLDERS} {TENANT}", "list_1/stored_classification", 2),
         (f"stream-dispatch --inbox {{feeds}}/stored_triggers {FOLDERS}", "outbox", 1),
@@ -67,7 +69,7 @@ def test_each_job_publishes_its_table(spark, run, tmp_path, line, written, size)
     assert TableSet(spark, str(folder.parent)).read(folder.name).count() == size
 
 
-@pytest.mark.parametrize("loader", [f"load {FOLDERS} {NOW}", "stream-ingest --inbox {feeds}/activity --output {output}"])
+@pytest.mark.parametrize("loader", [f"load {FOLDERS} {NOW}", f"stream-ingest {EVENTS} --output {{output}}"])
 def test_counts_roll_forward_over_a_log_stored_by_date(spark, run, tmp_path, loader):
     run(loader)
     by_date = f"{FOLDERS} --table activity {{output}}/activity"
@@ -76,6 +78,13 @@ def test_counts_roll_forward_over_a_log_stored_by_date(spark, run, tmp_path, loa
     assert rows(TableSet(spark, f"{tmp_path}/output").read("rolling_changes")) == [(1, 1, 2, 20, 0, 1, "insert")]
 
 
+def test_a_job_can_read_what_an_earlier_one_published(run, capsys):
+    run(f"rebuild {FOLDERS} {TENANT} {NOW}")
+    run(f"preview --input {{input}} --published {{output}}/list_1 {TENANT} {NOW}")
+    printed = capsys.readouterr().out
+    assert "same" in printed and "added" not in printed
+
+
 def test_previews_and_queries_print_their_result(run, capsys):
     run(f"preview --input {{input}} {TENANT} {NOW}")
     run("query audit_stored_triggers --input {input} --save {output}")

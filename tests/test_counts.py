@@ -48,7 +48,8 @@ def test_a_run_time_with_a_zone_means_the_same_moment(inputs):
 
 def test_merging_replaces_matches_inserts_new_keys_and_keeps_stale_cells(spark, inputs):
     old = at("2023-08-01")
-    earlier = [cell(1, 1, 9, 7, id=1), cell(1, 1, 9, 8, id=2), cell(1, 2, 8, 4, id=5), cell(1, 1, 9, 6, id=7, listid=None)]
+    twice = [cell(1, 1, 9, 7, id=1), cell(1, 1, 9, 8, id=2)]
+    earlier = [*twice, cell(1, 2, 8, 4, id=5), cell(1, 1, 9, 6, id=7, listid=None)]
     stored = table(spark, "stored_counts", [{**row, "created_dt": old} for row in earlier])
     fresh = counts.count_opens(*inputs, 1, NOW)
     merged = counts.upsert_counts(stored, fresh, NOW)
@@ -65,7 +66,7 @@ def test_merging_replaces_matches_inserts_new_keys_and_keeps_stale_cells(spark,
 
 
 def test_a_mail_first_opened_before_the_look_back_never_counts(spark):
-    opens = [("2023-10-05 10:00", 1), ("2024-01-08 10:00", 1), ("2024-01-09 11:00", 2), ("2024-01-09 11:00", 2), ("2024-01-10", 2)]
+    opens = [("2023-10-05 10:00", 1), ("2024-01-08 10:00", 1), *[("2024-01-09 11:00", 2)] * 2, ("2024-01-10", 2)]
     activity = table(spark, "activity", [event(1, OPEN, dt, campaignid=campaign) for dt, campaign in opens])
     assert rows(counts.count_first_opens(activity, NOW)) == [(1, 1, 3, 11, 1)]
 
@@ -89,9 +90,11 @@ def test_rolled_counts_equal_a_full_count_even_across_a_gap_longer_than_the_look
 
 def test_ordered_ids_follow_the_key_across_partitions(spark):
     shuffled = spark.range(0, 5000, numPartitions=7).select((F.col("id") * 7919 % 5000).alias("key"))
-    assert rows(number_rows(shuffled, after=40, order_by=["key"]), "key", "id") == [(key, key + 41) for key in range(5000)]
+    numbered = number_rows(shuffled, after=40, order_by=["key"])
+    assert rows(numbered, "key", "id") == [(key, key + 41) for key in range(5000)]
 
 
 def test_ids_have_no_gaps_although_partitions_are_empty_and_rows_are_equal(spark):
-    sparse = spark.range(0, 1000, numPartitions=10).where("id BETWEEN 250 AND 399 OR id >= 950").select(F.lit(0).alias("key"))
+    numbers = spark.range(0, 1000, numPartitions=10)
+    sparse = numbers.where("id BETWEEN 250 AND 399 OR id >= 950").select(F.lit(0).alias("key"))
     assert rows(number_rows(sparse), "id") == [(number,) for number in range(1, 201)]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from mailclock.functions.clock import instant
 from mailclock.operators.mails import open_delay_quantiles
-from mailclock.operators.reach import daily_reach_summaries, rolling_reach
+from mailclock.operators.reach import daily_reach_summaries, rolling_reach, slot_reach
 from mailclock.queries.mails import approx_open_delay_quantiles
 from mailclock.queries.reach import approx_rolling_reach, approx_slot_reach
 from mailclock.queries.sql_parts import MAILS
@@ -60,7 +60,7 @@ def test_open_delay_quantiles(spark, folder):
         FROM mails WHERE first_open_dt IS NOT NULL GROUP BY campaignid"""
     delays = dict(database_over(folder).sql(exact).fetchall())
     estimated = rows(approx_open_delay_quantiles(spark, folder))
-    assert [(campaign, opened) for campaign, opened, *_ in estimated] == sorted((key, len(delays[key])) for key in delays)
+    assert [row[:2] for row in estimated] == sorted((campaign, len(delays[campaign])) for campaign in delays)
     for campaign, _, *estimates in estimated:
         assert_quantiles_are_close(estimates, delays[campaign])
 
@@ -79,6 +79,15 @@ def test_reach_holds_when_there_are_far_more_users_than_registers(spark):
     assert_reach_is_close(estimated, [(31, 200_000, 200_000), (1, 400_000, 250_001)])
 
 
+def test_repeating_and_reordering_rows_does_not_move_an_estimate(spark):
+    opens = spark.range(6000, numPartitions=1).select(
+        F.lit(1).alias("listid"), F.col("id").alias("userid"), F.lit(OPEN).alias("probeid"), instant(NOW).alias("dt")
+    )
+    repeated = opens.union(opens).repartition(7, "userid")
+    for reach in (slot_reach, lambda activity: rolling_reach(daily_reach_summaries(activity))):
+        assert rows(reach(repeated), "openers") == rows(reach(opens), "openers")
+
+
 def test_quantiles_hold_for_a_campaign_far_larger_than_the_summary(spark):
     mails = spark.range(60_000, numPartitions=6).select(F.col("id").alias("userid"), F.lit(1).alias("campaignid"))
     sends = mails.withColumns({"probeid": F.lit(SEND), "dt": instant(NOW)})

@@ -24,10 +24,11 @@ def assert_near_even_share(sizes, people):
 
 
 def test_random_slots_are_even_and_independent_between_issues(spark):
-    drawn = {(user, issue): (weekday, hour) for user, issue, weekday, hour in rows(random_slots(users(spark, 20_000), [1, 2, 3]))}
+    drawn = {row[:2]: row[2:] for row in rows(random_slots(users(spark, 20_000), [1, 2, 3]))}
     assert set(drawn.values()) == set(SENDABLE)
     assert_near_even_share(Counter((issue, slot) for (_, issue), slot in drawn.items()).values(), 20_000)
-    repeats = [sum(drawn[user, one] == drawn[user, other] for user in range(20_000)) for one, other in combinations((1, 2, 3), 2)]
+    pairs = combinations((1, 2, 3), 2)
+    repeats = [sum(drawn[user, one] == drawn[user, other] for user in range(20_000)) for one, other in pairs]
     assert_near_even_share(repeats, 20_000)
 
 

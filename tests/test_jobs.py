@@ -77,7 +77,7 @@ def test_an_export_without_tenants_rebuilds_nothing(spark, tmp_path):
     assert ready_made_queries()["classify_all_tenants"].run(spark, write_export(tmp_path)).isEmpty()
 
 
-def test_a_resumed_rebuild_needs_no_inputs_again_and_equals_an_uninterrupted_one(spark, source, output, rebuilt, empty_export):
+def test_a_resumed_rebuild_rereads_nothing_and_equals_an_unbroken_one(spark, source, output, rebuilt, empty_export):
     tables = tenant_tables(spark, output, 1)
     resumable_rebuild(source, output, TENANT, "night", NOW, stop_after="count")
     emptied = Export(spark, empty_export)
@@ -133,7 +133,8 @@ def test_a_campaign_run_files_everything_and_a_rerun_mails_nobody_twice(source,
 
     days = {(campaign, start.date()) for campaign, start in rows(accepted)}
     (folder,) = map(Path, tables.locations(campaigns.SEND_LISTS))
-    assert days and set(folder.glob("*/*")) == {folder / f"campaignid={campaign}" / f"send_date={day}" for campaign, day in days}
+    written = {str(path.relative_to(folder)) for path in folder.glob("*/*")}
+    assert days and written == {f"campaignid={campaign}/send_date={day}" for campaign, day in days}
     mailed, queue = rows(tables.read(campaigns.SEND_LISTS)), rows(tables.read(TRIGGERS))
     assert len(queue) == 13 * len(days)
     assert len(mailed) == len(days) * tables.read(CLASSIFICATION).select("userid").distinct().count()
@@ -142,11 +143,12 @@ def test_a_campaign_run_files_everything_and_a_rerun_mails_nobody_twice(source,
     assert (rows(tables.read(campaigns.SEND_LISTS)), rows(tables.read(TRIGGERS))) == (mailed, queue)
 
 
-def test_published_reports_hold_each_reports_rows_and_are_replaced_by_a_rerun(spark, source, output, awkward_export, empty_export):
+def test_reports_are_published_whole_and_replaced_by_a_rerun(spark, source, output, awkward_export, empty_export):
     names = [row.report for row in publish_reports(source, output, NOW, 156, 1560).collect()]
     tables, database = TableSet(spark, output), database_over(awkward_export)
     for name in names:
-        assert as_bag(tables.read(name).toArrow()) == as_bag(database.sql(ready_made_queries()[name].sql).to_arrow_table())
+        expected = database.sql(ready_made_queries()[name].sql).to_arrow_table()
+        assert as_bag(tables.read(name).toArrow()) == as_bag(expected)
 
     publish_reports(Export(spark, empty_export), output, NOW, 156, 1560)
     assert len(names) == 9 and all(spark.read.parquet(*tables.locations(name)).isEmpty() for name in names)
@@ -162,12 +164,13 @@ def test_loading_quarantines_with_a_reason_and_a_reload_adds_nothing(spark, tmp_
     assert rows(load_activity(export, output, NOW)) == [(None, 1, 1, 0, 0), (first, 1, 1, 0, 0), (last, 6, 6, 0, 0)]
     assert rows(spark.read.parquet(f"{output}/activity/event_date={first}")) == [tuple(late.values())]
     reasons = rows(EventStore(spark, f"{output}/quarantine", QUARANTINE_SCHEMA).read(), "id", "reason")
-    assert [reason for _, reason in reasons] == ["missing userid", "missing probeid", "missing dt", "dated in the future"]
+    assert list(dict(reasons).values()) == ["missing userid", "missing probeid", "missing dt", "dated in the future"]
 
 
 def test_pruning_leaves_kept_rows_unchanged_and_pruning_again_deletes_nothing(spark, source, output):
     members.prune_members(source, output)
-    pruned, leavers = TableSet(spark, output), {row.id for row in source.read("mail_users").where("flow_state > 18").collect()}
+    pruned = TableSet(spark, output)
+    leavers = {row.id for row in source.read("mail_users").where("flow_state > 18").collect()}
     for name, owner in (("mail_users", 0), (CLASSIFICATION, 1), (COUNTS, 1)):
         assert rows(pruned.read(name)) == [row for row in rows(source.read(name)) if row[owner] not in leavers]
     assert members.prune_members(pruned, output).where("deleted_rows > 0").isEmpty()
@@ -201,7 +204,8 @@ def test_redoing_one_backfilled_run_time_replaces_only_its_snapshot(spark, sourc
     complete = rows(history.preference_history(spark, output))
 
     history.backfill_preferences(Export(spark, empty_export), output, [NOW - WEEK])
-    assert rows(history.preference_history(spark, output)) == [(*row[:-1], None) for row in complete if row[0] != NOW - WEEK]
+    others = [(*row[:-1], None) for row in complete if row[0] != NOW - WEEK]
+    assert rows(history.preference_history(spark, output)) == others
 
     history.backfill_preferences(source, output, [NOW - WEEK])
     assert rows(history.preference_history(spark, output)) == complete

@@ -5,7 +5,7 @@ from collections import Counter
 from datetime import timedelta
 
 from mailclock.operators import mails
-from mailclock.operators.attribution import attribute_opens, open_delay_by_send_hour
+from mailclock.operators.attribution import attribute_opens, count_human_opens, open_delay_by_send_hour
 from tests.support import CLICK, NOW, OPEN, SEND, at, event, executed_plan, rows, table
 
 
@@ -17,9 +17,10 @@ def test_only_reactions_from_the_first_send_on_belong_to_a_mail(spark):
         4: [(OPEN, 9)],
     }
     events = [event(user, probe, NOW.replace(hour=hour)) for user, steps in timelines.items() for probe, hour in steps]
-    activity, nine = table(spark, "activity", events), NOW.replace(hour=9)
-    assert rows(mails.first_opens(activity)) == [(1, 1, nine, NOW.replace(hour=10)), (2, 1, nine, None), (3, 1, nine, nine)]
-    assert rows(mails.mail_outcomes(activity), "userid", "opened", "clicked") == [(1, True, False), (2, False, True), (3, True, False)]
+    activity, nine, ten = table(spark, "activity", events), NOW.replace(hour=9), NOW.replace(hour=10)
+    assert rows(mails.first_opens(activity)) == [(1, 1, nine, ten), (2, 1, nine, None), (3, 1, nine, nine)]
+    outcomes = rows(mails.mail_outcomes(activity), "userid", "opened", "clicked")
+    assert outcomes == [(1, True, False), (2, False, True), (3, True, False)]
 
 
 def test_a_suspect_needs_more_than_half_of_three_opens_within_ten_seconds(spark):
@@ -41,6 +42,12 @@ def test_delays_run_from_the_latest_send_and_stop_at_a_week(spark):
     assert rows(delays) == [(None, None, 1), (9, 1, 1), (15, 0, 1), (15, 168, 1)]
 
 
+def test_scanner_opens_are_dropped_even_when_their_send_precedes_the_look_back(spark):
+    sends = [event(1, SEND, dt) for dt in ("2023-11-01 23:59:55", "2024-01-08 09:00")]
+    opens = [event(1, OPEN, dt) for dt in ("2023-11-02 00:00:05", "2024-01-08 09:00:10", "2024-01-08 20:00")]
+    assert rows(count_human_opens(table(spark, "activity", sends + opens), NOW)) == [(1, 2, 20, 1)]
+
+
 def test_attribution_agrees_with_enumeration_when_one_mail_holds_a_third_of_the_log(spark):
     dice, start = random.Random(5), at("1969-12-31 20:00")
     events = [

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from mailclock.operators.classification import apply_defaults, apply_preferences, apply_send_times
-from mailclock.operators.preferences import TIMES, default_times, preferred_times
+from mailclock.operators.preferences import TIMES, default_times, preference_margins, preferred_times
 from mailclock.settings import Rules, Schedule, Tenant
 from tests.support import NOW, cell, member, rows, table
 
@@ -63,6 +63,10 @@ def test_every_ranking_agrees_with_enumeration(spark, cells, rules):
     assert rows(preferred_times(counts, rules), "userid", *TIMES) == expected
 
 
+def test_margins_show_which_choices_rest_on_a_tie(counts):
+    assert rows(preference_margins(counts)) == [(1, 5, 5, 1, 1), (2, 2, 2, 2, 0), (3, 2, 12, 1, 11)]
+
+
 @pytest.mark.parametrize(("weight", "expected"), [("cells", (3, 10, 10)), ("opens", (7, 23, 23))])
 def test_the_fallback_follows_cells_or_opens(counts, weight, expected):
     assert rows(default_times(counts, Rules(weight=weight))) == [expected]
@@ -76,7 +80,8 @@ def test_the_fallback_hour_need_not_be_the_busiest_slots(spark):
 def test_the_single_join_equals_the_two_steps(enrolled, counts):
     together = apply_send_times(enrolled, counts, NOW)
     assert rows(together) == rows(apply_defaults(apply_preferences(enrolled, counts, NOW), counts, NOW))
-    assert rows(together, *CHOICES) == [(None, "3", "10", "10", 1), *[(1, "2", "9", "9", 0)] * 2, (4, "3", "10", "10", 1)]
+    personal, fallback = ("2", "9", "9", 0), ("3", "10", "10", 1)
+    assert rows(together, *CHOICES) == [(None, *fallback), (1, *personal), (1, *personal), (4, *fallback)]
 
 
 def test_without_any_cells_everyone_stays_and_loses_their_times(spark, enrolled):

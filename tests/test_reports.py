@@ -44,7 +44,7 @@ def test_a_weekdays_mean_hour_is_truncated(spark):
 
 
 def test_the_top_slot_breaks_ties_by_time_with_nulls_last(spark):
-    counts = table(spark, "stored_counts", [cell(1, None, 1, 1), cell(1, 2, None, 1), cell(1, 2, 7, 1), cell(1, 3, 0, 9)])
+    counts = table(spark, "stored_counts", [cell(1, *slot, 1) for slot in ((None, 1), (2, None), (2, 7), (3, 0))])
     assert rows(slot_reports.top_slot(counts)) == [(1, 2, 7)]
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from mailclock.operators.activity import look_back
 from mailclock.sources import published, scratch
+from mailclock.sources.catalog import Catalog
 from mailclock.sources.event_store import EventStore
 from mailclock.sources.export import Export
 from mailclock.sources.published import TableSet
@@ -21,7 +22,8 @@ def viewed(spark, *records):
 
 
 def test_every_missing_or_mistyped_column_is_named(spark, tmp_path):
-    table(spark, "activity").drop("listid").withColumn("dt", F.lit("today")).write.parquet(f"{tmp_path}/activity.parquet")
+    misshapen = table(spark, "activity").drop("listid").withColumn("dt", F.lit("today"))
+    misshapen.write.parquet(f"{tmp_path}/activity.parquet")
     with pytest.raises(SchemaError, match="listid is missing; dt is string instead of timestamp_ntz"):
         Export(spark, str(tmp_path)).read("activity")
 
@@ -53,6 +55,26 @@ def test_a_failed_write_publishes_none_of_its_tables(spark, tmp_path):
     assert rows(tables.replace("views", viewed(spark, (3, 3)))) == [(3, 3)]
 
 
+def test_superseded_folders_exclude_the_current_ones_and_a_draft_in_progress(spark, tmp_path):
+    tables = TableSet(spark, str(tmp_path))
+    tables.replace("views", viewed(spark, (1, 1)))
+    first = tables.locations("views")
+    tables.replace("views", viewed(spark, (2, 2)))
+    with tables.publishing() as draft:
+        draft.append("views", viewed(spark, (3, 3)))
+        assert tables.superseded() == first
+    assert tables.superseded() == first
+
+
+def test_a_catalog_serves_each_tenant_its_own_tables(spark):
+    viewed(spark, (1, 1)).createOrReplaceTempView("north_taxonomy")
+    viewed(spark, (2, 2)).createOrReplaceTempView("engagement")
+    assert rows(Catalog(spark, prefix="north_").read("taxonomy")) == [(1, 1)]
+    assert rows(Catalog(spark, prefix="south_", tables={"taxonomy": "engagement"}).read("taxonomy")) == [(2, 2)]
+    with pytest.raises(SchemaError):
+        Catalog(spark, tables={"optins": "engagement"}).read("optins")
+
+
 def test_an_overtaken_writer_fails_instead_of_undoing_the_other(spark, tmp_path):
     with pytest.raises(FileExistsError), TableSet(spark, str(tmp_path)).publishing() as slow:
         slow.replace("views", viewed(spark, (1, 1)))
@@ -68,7 +90,7 @@ def test_rows_of_another_shape_cannot_be_appended(spark, tmp_path):
 
 
 def test_the_newest_row_of_a_key_wins_before_and_after_folding(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(published, "MAX_UPSERT_FOLDERS", 3)
+    monkeypatch.setattr(published, "MAX_FOLDERS", 3)
     tables, expected = TableSet(spark, str(tmp_path)), {}
     for changes in ({1: 1, 2: 1}, {2: None, 3: 2}, {1: 3}, {3: 4}):
         with tables.publishing() as draft:

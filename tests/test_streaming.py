@@ -1,5 +1,7 @@
 """The live jobs, fed by hand so that order, lateness and stops are under the test's control."""
 
+import os
+from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -40,7 +42,7 @@ def output(tmp_path):
 
 @pytest.fixture
 def deliver(spark, tmp_path, monkeypatch):
-    """Drops one file into the inbox and starts the job afresh to handle it.
+    """Drops a file into the inbox, dated a month before the last one, and starts the job afresh.
 
     With ``crash_after``, a class and a method name, the first try fails right after that method has
     done its writing, so the batch is handled a second time.
@@ -49,7 +51,10 @@ def deliver(spark, tmp_path, monkeypatch):
     inbox.mkdir()
 
     def run(start, name, records, crash_after=None):
-        pq.write_table(arrow_table(name, records), inbox / f"{len(list(inbox.iterdir()))}.parquet")
+        number = len(list(inbox.iterdir()))
+        pq.write_table(arrow_table(name, records), inbox / f"{number}.parquet")
+        written = (NOW - timedelta(days=30 * number)).timestamp()
+        os.utime(inbox / f"{number}.parquet", (written, written))
         if crash_after:
             write = getattr(*crash_after)
 
@@ -80,12 +85,14 @@ def test_ingest_stores_each_event_once(spark, deliver, output):
 
 
 def test_slot_counts_write_only_changed_cells_and_never_recount(spark, deliver, output):
-    taxonomy, enrolled = table(spark, "taxonomy", [(1, 3), (2, 2)]), table(spark, CLASSIFICATION, map(member, (1, 1, 2)))
+    taxonomy = table(spark, "taxonomy", [(1, 3), (2, 2)])
+    enrolled = table(spark, CLASSIFICATION, map(member, (1, 1, 2)))
 
     def start(events):
         return aggregates.start_slot_counts(events, taxonomy, enrolled, output, 1, NOW)
 
-    deliver(start, "activity", [event(1, OPEN, "2024-01-28 09:30"), event(1, OPEN, "2024-01-29 10:00"), event(2, OPEN, NOW)])
+    first = [event(1, OPEN, "2024-01-28 09:30"), event(1, OPEN, "2024-01-29 10:00"), event(2, OPEN, NOW)]
+    deliver(start, "activity", first)
     deliver(start, "activity", [event(1, CLICK, "2023-11-05 09:00")], crash_after=PUBLISHING)
     tables = TableSet(spark, output)
     assert rows(tables.read(aggregates.LIVE_COUNTS)) == [
@@ -119,7 +126,8 @@ def test_a_late_open_corrects_its_own_hour(spark, deliver, output):
     def start(events):
         return aggregates.start_campaign_hours(events, table(spark, "campaigns", [(1, launched), (2, None)]), output)
 
-    deliver(start, "activity", [event(1, OPEN, "2020-01-02 03:59"), event(1, OPEN, NOW), event(1, OPEN, NOW, campaignid=2)])
+    first = [event(1, OPEN, "2020-01-02 03:59"), event(1, OPEN, NOW), event(1, OPEN, NOW, campaignid=2)]
+    deliver(start, "activity", first)
     deliver(start, "activity", [event(None, OPEN, "2020-01-02 03:00")], crash_after=PUBLISHING)
     report = TableSet(spark, output).read(aggregates.LIVE_CAMPAIGN_HOURS)
     assert rows(report) == [(1, at("2020-01-02 03:00"), 2, launched), (1, NOW, 1, launched)]

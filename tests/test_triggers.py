@@ -46,7 +46,8 @@ def test_a_reversed_range_gives_no_triggers(spark, schedule):
     ],
 )
 def test_old_dates_are_right_only_late_in_a_leap_year(spark, start, weekly_days, daily_day):
-    mornings = rows(legacy_trigger_times(request(spark, start)).where("hour(start_dt) = 9"), "weekday_label", "start_dt")
+    firings = legacy_trigger_times(request(spark, start))
+    mornings = rows(firings.where("hour(start_dt) = 9"), "weekday_label", "start_dt")
     assert [(label, time.day) for label, time in mornings] == [(None, daily_day), *enumerate(weekly_days, 1)]
 
 
