@@ -45,14 +45,13 @@ def prune_members(source: Source, output: str, last_active_state: int = members.
     tables = TableSet(source.spark, output)
     users = source.read("mail_users")
     leavers = members.leavers(users, last_active_state)
-    versions = {"mail_users": (users, members.stayers(users, last_active_state))}
-    for name in (CLASSIFICATION, COUNTS):
-        rows = Layered(tables, source).read(name)
-        versions[name] = (rows, members.without_users(rows, leavers))
-
+    before = {name: Layered(tables, source).read(name) for name in (CLASSIFICATION, COUNTS)}
+    pruned = {name: members.without_users(rows, leavers) for name, rows in before.items()}
+    before["mail_users"], pruned["mail_users"] = users, members.stayers(users, last_active_state)
     with tables.publishing() as draft:
-        reports = [
-            members.deletion_report(before, draft.replace(name, after)).select(F.lit(name).alias("table_name"), "*")
-            for name, (before, after) in versions.items()
-        ]
-    return reduce(DataFrame.unionByName, reports)
+        after = draft.replace_all(pruned)
+
+    def report(name: str) -> DataFrame:
+        return members.deletion_report(before[name], after[name]).select(F.lit(name).alias("table_name"), "*")
+
+    return reduce(DataFrame.unionByName, map(report, after))

@@ -55,5 +55,5 @@ def publish_reports(source: Source, output: str, as_of: datetime, country: int,
     """
     reports = build_reports(source, as_of, country, userid)
     with TableSet(source.spark, output).publishing() as draft:
-        written = [_describe(name, draft.replace(name, report)) for name, report in reports.items()]
-    return reduce(DataFrame.unionByName, written)
+        written = draft.replace_all(reports)
+    return reduce(DataFrame.unionByName, (_describe(name, report) for name, report in written.items()))

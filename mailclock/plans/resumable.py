@@ -90,8 +90,8 @@ def resumable_rebuild(
     # The marker keeps a repeat of a finished run from undoing a newer rebuild.
     finished = f"{work.root}/_FINISHED"
     if not files.exists(source.spark, finished):
+        classification = work.read("prefer").unionByName(work.read("default"))
         with tables.publishing() as draft:
-            draft.replace(COUNTS, work.read("count"))
-            draft.replace(CLASSIFICATION, work.read("prefer").unionByName(work.read("default")))
+            draft.replace_all({COUNTS: work.read("count"), CLASSIFICATION: classification})
         files.create_text(source.spark, finished, "")
     return work.read(JOURNAL)

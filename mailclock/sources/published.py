@@ -16,9 +16,11 @@ from __future__ import annotations
 import dataclasses
 import json
 from collections.abc import Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from uuid import uuid4
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +30,8 @@ from mailclock.sources.schemas import SchemaError, Source
 # A table that a live job reads back is rewritten once it is spread over this many folders.
 MAX_FOLDERS = 16
 
+_PARALLEL_WRITES = 4
+
 
 @dataclasses.dataclass(frozen=True)
 class _Table:
@@ -71,6 +75,15 @@ class Draft:
         self._tables[name] = self._write(name, rows)
         return self._read(name, self._tables[name])
 
+    def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """:meth:`replace` several tables side by side, so that small ones leave no executors idle."""
+        with ThreadPoolExecutor(_PARALLEL_WRITES) as pool:
+            writes = {
+                name: pool.submit(inheritable_thread_target(self._spark)(self.replace), name, rows)
+                for name, rows in tables.items()
+            }
+        return {name: write.result() for name, write in writes.items()}
+
     def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Add ``rows`` to the table, leaving its other rows alone. Returns them as written."""
         earlier = self._folders_for(name, rows)
