@@ -49,4 +49,4 @@ def parse_payload(payload: Column) -> Column:
         parsed = pa.array([parameters_of(text) for text in distinct.dictionary.to_pylist()], shape)
         return parsed.take(distinct.indices)
 
-    return parse(payload)
+    return parse(F.try_validate_utf8(payload))

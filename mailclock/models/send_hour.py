@@ -24,13 +24,26 @@ _COUNTRY_OPENS = 3.0
 _EVERYONE_READERS = 20
 
 
-def _blend(own: Column, prior: Column, weight: float) -> Column:
-    """24 amounts: ``own`` (zeros if null) plus ``weight`` spread in the proportions of ``prior``."""
-    total = F.greatest(reduce(add, (prior[hour] for hour in HOURS)), F.lit(1))
-    return F.array(*[F.zeroifnull(own[hour]) + weight * prior[hour] / total for hour in HOURS])
+def _proportions(day: Column) -> Column:
+    total = F.greatest(F.aggregate(day, F.lit(0.0), lambda so_far, amount: so_far + amount), F.lit(1.0))
+    return F.transform(day, lambda amount: amount / total)
 
 
-def _best_hour(day: Column, window: range) -> Column:
+def _typical_days(readers: DataFrame) -> DataFrame:
+    """Per ``country``, the ``typical`` share of a reader's opens in each hour."""
+    by_country = checkpoint(readers.groupBy("country").agg(summed_shares().alias("day")))
+    overall = by_country.agg(F.array(*[F.sum(F.col("day")[hour]) for hour in HOURS]).alias("day"))
+    weight = _EVERYONE_READERS * SHARE_UNITS
+    return (
+        by_country.withColumn("everyone", overall.select(_proportions(F.col("day"))).scalar())
+        .withColumn("day", F.zip_with("day", "everyone", lambda own, prior: own + weight * prior))
+        .select("country", _proportions(F.col("day")).alias("typical"))
+    )
+
+
+def _best_hour(window: range) -> Column:
+    day = [F.zeroifnull(F.col("by_hour")[hour]) + _COUNTRY_OPENS * F.col("typical")[hour] for hour in HOURS]
+
     def support(hour: int) -> Column:
         return reduce(add, (weight * day[(hour + gap) % len(HOURS)] for gap, weight in _NEARBY_HOURS.items()))
 
@@ -49,18 +62,12 @@ def recommend_send_hour(
     Returns:
         ``userid``, the ``history_opens`` that they have in ``activity``, and the ``hour``.
     """
-    countries = locales.groupBy("userid").agg(F.min("myscountryid").alias("country"))
+    countries = locales.groupBy("userid").agg(F.min("myscountryid").cast("string").alias("country"))
     readers = materialize(
         users.select(F.col("id").alias("userid"))
         .join(hourly_profiles(activity), "userid", "left")
         .join(countries, "userid", "left")
+        .fillna({"country": "unknown", "opens": 0})
     )
-    by_country = checkpoint(readers.groupBy("country").agg(summed_shares().alias("country_day")))
-    everyone = by_country.agg(F.array(*[F.sum(F.col("country_day")[hour]) for hour in HOURS]))
-    return (
-        join_dimension(readers, by_country, ["country"], "left")
-        .withColumn("everyone", everyone.scalar())
-        .withColumn("typical", _blend(F.col("country_day"), F.col("everyone"), float(_EVERYONE_READERS * SHARE_UNITS)))
-        .withColumn("day", _blend(F.col("by_hour"), F.col("typical"), _COUNTRY_OPENS))
-        .select("userid", F.zeroifnull("opens").alias("history_opens"), _best_hour(F.col("day"), window).alias("hour"))
-    )
+    informed = join_dimension(readers, checkpoint(_typical_days(readers)), ["country"])
+    return informed.select("userid", F.col("opens").alias("history_opens"), _best_hour(window).alias("hour"))

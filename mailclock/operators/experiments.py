@@ -44,8 +44,46 @@ def random_slots(
     )
 
 
-def _total(trials: Column, field: str) -> Column:
-    return F.aggregate(trials[field], F.lit(0).cast("bigint"), lambda total, value: total + value)
+def _trials_per_user(newsletter_activity: DataFrame) -> DataFrame:
+    """Each user's ``usual_rate``, and a map of at most 24 hours to the mails and opens in them."""
+    on_day = [F.col("weekday") == weekday for weekday in WEEKDAYS]
+    hours = (
+        mail_outcomes(newsletter_activity)
+        .select("userid", "opened", *slot_of("sent_dt"))
+        .groupBy("userid", "hour")
+        .agg(
+            F.count("*").alias("mails"),
+            F.count_if("opened").alias("opens"),
+            F.array(*[F.count_if(day) for day in on_day]).alias("mails_by_day"),
+            F.array(*[F.count_if(day & F.col("opened")) for day in on_day]).alias("opens_by_day"),
+        )
+    )
+    entry = F.struct("hour", F.struct("mails", "opens", "mails_by_day", "opens_by_day"))
+    return hours.groupBy("userid").agg(
+        F.map_from_entries(F.collect_list(entry)).alias("trials"),
+        ((F.sum("opens") + 1) / (F.sum("mails") + 2)).alias("usual_rate"),
+    )
+
+
+def _posterior(weekday: int, seed: int) -> Column:
+    """A slot in the row's ``hour``, as a struct that sorts by uncertainty and then by a hash."""
+
+    def in_slot(field: str) -> Column:
+        return F.zeroifnull(F.col("tried")[f"{field}_by_day"][WEEKDAYS.index(weekday)])
+
+    def evidence(field: str) -> Column:
+        return in_slot(field) + _OTHER_WEEKDAY_WEIGHT * (F.zeroifnull(F.col("tried")[field]) - in_slot(field))
+
+    weight = evidence("mails") + _PRIOR_MAILS
+    rate = (evidence("opens") + _PRIOR_MAILS * F.col("usual_rate")) / weight
+    return F.struct(
+        F.sqrt(rate * (1 - rate) / (weight + 1)).alias("uncertainty"),
+        F.xxhash64(F.lit(seed), "userid", F.lit(weekday), "hour").alias("lot"),
+        F.lit(weekday).alias("weekday"),
+        "hour",
+        in_slot("mails").alias("mails_sent"),
+        rate.alias("expected_rate"),
+    )
 
 
 def exploration_slots(
@@ -64,51 +102,17 @@ def exploration_slots(
     """
     if not 1 <= issues <= len(window):
         raise ValueError(f"issues must be from 1 to {len(window)}, the number of sending hours")
-    # A user's list holds at most one entry per slot of the week.
-    history = (
-        mail_outcomes(newsletter_activity)
-        .groupBy("userid", *slot_of("sent_dt"))
-        .agg(F.count("*").alias("mails"), F.count_if("opened").alias("opened"))
-        .groupBy("userid")
-        .agg(
-            F.collect_list(F.struct("weekday", "hour", "mails", "opened")).alias("trials"),
-            ((F.sum("opened") + 1) / (F.sum("mails") + 2)).alias("usual_rate"),
-        )
-    )
-    users = _distinct_users(audience).join(history, "userid", "left").fillna({"usual_rate": 0.5})
-    trials = F.coalesce("trials", F.array())
-    hours = users.withColumn("hour", F.explode(F.lit(list(window)))).withColumn(
-        "in_hour", F.filter(trials, lambda trial: trial["hour"] == F.col("hour"))
-    )
-    slots = hours.withColumn("weekday", F.explode(F.lit(list(WEEKDAYS)))).withColumn(
-        "in_slot", F.filter("in_hour", lambda trial: trial["weekday"] == F.col("weekday"))
-    )
-
-    def evidence(field: str) -> Column:
-        own = _total(F.col("in_slot"), field)
-        return own + _OTHER_WEEKDAY_WEIGHT * (_total(F.col("in_hour"), field) - own)
-
-    rate, weight = F.col("expected_rate"), F.col("weight")
-    posteriors = (
-        slots.withColumn("weight", evidence("mails") + _PRIOR_MAILS)
-        .withColumn("expected_rate", (evidence("opened") + _PRIOR_MAILS * F.col("usual_rate")) / weight)
-        .withColumn("uncertainty", F.sqrt(rate * (1 - rate) / (weight + 1)))
-    )
-    candidate = F.struct(
-        "uncertainty",
-        F.xxhash64(F.lit(seed), "userid", "weekday", "hour").alias("lot"),
-        "weekday",
-        "hour",
-        _total(F.col("in_slot"), "mails").alias("mails_sent"),
-        "expected_rate",
-    )
-    # The rows are still partitioned by user, so neither aggregation shuffles.
-    ranked = (
-        posteriors.groupBy("userid", "hour")
-        .agg(F.max(candidate).alias("candidate"))
-        .groupBy("userid")
-        .agg(F.slice(F.sort_array(F.collect_list("candidate"), asc=False), 1, issues).alias("chosen"))
+    candidates = (
+        _distinct_users(audience)
+        .join(_trials_per_user(newsletter_activity), "userid", "left")
+        .fillna({"usual_rate": 0.5})
+        .withColumn("hour", F.explode(F.lit(list(window))))
+        .withColumn("tried", F.try_element_at("trials", "hour"))
+        .select("userid", F.greatest(*[_posterior(weekday, seed) for weekday in WEEKDAYS]).alias("candidate"))
     )
+    # One candidate per sending hour. The rows are still partitioned by user, so this does not shuffle.
+    widest = F.slice(F.sort_array(F.collect_list("candidate"), asc=False), 1, issues)
+    ranked = candidates.groupBy("userid").agg(widest.alias("chosen"))
     return ranked.select("userid", F.posexplode("chosen").alias("position", "slot")).select(
         "userid",
         (F.col("position") + 1).alias("issue"),

@@ -8,22 +8,20 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailclock.functions.clock import slot_of, whole_periods
 from mailclock.functions.codes import holds, is_click, is_open, is_send, present
 from mailclock.operators.activity import campaign_kinds
-from mailclock.operators.skew import join_dimension
+from mailclock.operators.skew import join_dimension, split_crowded
+from mailclock.sources.scratch import checkpoint
 
 MAIL = ("userid", "campaignid")
 
 # No person opens a mail this soon after it was sent.
 SCANNER_DELAY = timedelta(seconds=10)
 
-# The opens of one mail are spread over this many tasks before adaptive execution splits them further.
-_OPEN_SALTS = 32
-
 # Estimated quantiles are off by at most one part in this many of a campaign's mails.
 _QUANTILE_ACCURACY = 2000
 _QUANTILES = {"p50_seconds": 0.5, "p90_seconds": 0.9, "p99_seconds": 0.99}
@@ -53,36 +51,25 @@ def mail_outcomes(activity: DataFrame) -> DataFrame:
     )
 
 
+def _first_open_from_send(events: DataFrame) -> DataFrame:
+    first = F.min(_time_of(is_open() & (F.col("dt") >= F.col("sent_dt"))))
+    return events.where(present("sent_dt")).groupBy(*MAIL, "sent_dt").agg(first.alias("first_open_dt"))
+
+
 def first_opens(activity: DataFrame) -> DataFrame:
     """Each mail's ``sent_dt`` and ``first_open_dt``, which is null if it was never opened.
 
-    One aggregation settles nearly every mail, because its earliest open follows the send. Only the
-    few with opens on both sides of the send, the work of wrong clocks, are joined back to their
-    opens. That join is salted, and no mail's opens are ever gathered in one place.
+    Wrong clocks date some opens before their send, so each open has to meet its mail's send time.
+    Ordinary mails do that in a single shuffle. For a mail with too many events for one task, the
+    send time is aggregated first and joined to the events wherever they lie.
     """
-    events = mail_events(activity)
-    spans = events.groupBy(*MAIL).agg(
-        F.min(_time_of(is_send())).alias("sent_dt"),
-        F.min(_time_of(is_open())).alias("earliest"),
-        F.max(_time_of(is_open())).alias("latest"),
-    )
-    mails = spans.where(present("sent_dt"))
-    sent = F.col("sent_dt")
-    straddles = holds((F.col("earliest") < sent) & (F.col("latest") >= sent))
-    settled = mails.where(~straddles).select(
-        *MAIL, "sent_dt", F.when(F.col("earliest") >= sent, F.col("earliest")).alias("first_open_dt")
-    )
-
-    opens = events.where(is_open()).select(*MAIL, "dt", F.pmod(F.hash("dt"), F.lit(_OPEN_SALTS)).alias("salt"))
-    resolved = (
-        mails.where(straddles)
-        .select(*MAIL, "sent_dt", F.explode(F.sequence(F.lit(0), F.lit(_OPEN_SALTS - 1))).alias("salt"))
-        .join(opens, [*MAIL, "salt"])
-        .where(F.col("dt") >= sent)
-        .groupBy(*MAIL, "sent_dt")
-        .agg(F.min("dt").alias("first_open_dt"))
-    )
-    return settled.unionByName(resolved)
+    ordinary, crowded = split_crowded(mail_events(activity).select(*MAIL, "probeid", "dt"), MAIL)
+    sent = F.min(_time_of(is_send()))
+    found = _first_open_from_send(ordinary.withColumn("sent_dt", sent.over(Window.partitionBy(*MAIL))))
+    if crowded is None:
+        return found
+    send_times = checkpoint(crowded.groupBy(*MAIL).agg(sent.alias("sent_dt")))
+    return found.unionByName(_first_open_from_send(join_dimension(crowded.distinct(), send_times, MAIL)))
 
 
 def open_rate_columns() -> list[Column]:

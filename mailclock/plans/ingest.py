@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +11,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from mailclock.functions.clock import instant
 from mailclock.functions.codes import present
-from mailclock.sources.event_store import EventStore
+from mailclock.sources.event_store import EventStore, date_folders, event_date
 from mailclock.sources.schemas import SCHEMAS, Source
 
 QUARANTINE_SCHEMA = StructType([*SCHEMAS["activity"].fields, StructField("reason", StringType())])
@@ -26,6 +27,14 @@ def rejection_reason(as_of: datetime) -> Column:
     )
 
 
+def _add_and_count(store: EventStore, events: DataFrame, folders: Collection[str], figure: str) -> DataFrame:
+    """Add the events, and return how much each date grew. That takes only the files' row counts."""
+    before = store.read(folders).select("event_date", F.lit(-1).alias(figure))
+    store.add(events)
+    after = store.read(folders).select("event_date", F.lit(1).alias(figure))
+    return before.unionByName(after).groupBy("event_date").agg(F.sum(figure).alias(figure))
+
+
 def load_activity(source: Source, output: str, as_of: datetime) -> DataFrame:
     """Add the source's usable events to ``<output>/activity`` and the others to ``<output>/quarantine``.
 
@@ -36,27 +45,19 @@ def load_activity(source: Source, output: str, as_of: datetime) -> DataFrame:
         ``rejected_rows`` that this run added and the ``repeated_rows`` that were copies or known.
     """
     raw = source.read("activity").withColumn("reason", rejection_reason(as_of))
-    tallies = raw.select(F.col("dt").cast("date").alias("event_date"), F.lit(1).alias("raw_rows"))
-    destinations = {
-        "loaded_rows": (EventStore(source.spark, f"{output}/activity"), ~present("reason")),
-        "rejected_rows": (EventStore(source.spark, f"{output}/quarantine", QUARANTINE_SCHEMA), present("reason")),
-    }
-    for figure, (store, belongs) in destinations.items():
-        before = store.read()
-        store.add(raw.where(belongs))
-        # A table's growth per date comes from the files' row counts; no column is read.
-        for sign, rows in ((-1, before), (1, store.read())):
-            signed = rows.select("event_date", F.lit(sign).alias(figure))
-            tallies = tallies.unionByName(signed, allowMissingColumns=True)
-
-    total, rejected, loaded = (F.zeroifnull(F.sum(name)) for name in ("raw_rows", "rejected_rows", "loaded_rows"))
+    folders = date_folders(raw)
+    log = EventStore(source.spark, f"{output}/activity")
+    quarantine = EventStore(source.spark, f"{output}/quarantine", QUARANTINE_SCHEMA)
+    loaded = _add_and_count(log, raw.where(~present("reason")), folders, "loaded_rows")
+    rejected = _add_and_count(quarantine, raw.where(present("reason")), folders, "rejected_rows")
+
+    tallies = raw.groupBy(event_date()).agg(F.count("*").alias("raw_rows"))
+    for growth in (loaded, rejected):
+        tallies = tallies.unionByName(growth, allowMissingColumns=True)
+    totals = [F.zeroifnull(F.sum(name)).alias(name) for name in ("raw_rows", "rejected_rows", "loaded_rows")]
     return (
         tallies.groupBy("event_date")
-        .agg(
-            total.alias("raw_rows"),
-            (total - rejected - loaded).alias("repeated_rows"),
-            rejected.alias("rejected_rows"),
-            loaded.alias("loaded_rows"),
-        )
-        .where("raw_rows > 0")
+        .agg(*totals)
+        .withColumn("repeated_rows", F.col("raw_rows") - F.col("rejected_rows") - F.col("loaded_rows"))
+        .select("event_date", "raw_rows", "repeated_rows", "rejected_rows", "loaded_rows")
     )

@@ -2,13 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from mailclock.sources import files
 from mailclock.sources.schemas import SCHEMAS
 
+# Spark's folder name for a null partition value.
+_NO_DATE = "__HIVE_DEFAULT_PARTITION__"
+
+
+def event_date() -> Column:
+    """The date under which an event is stored."""
+    return F.col("dt").cast("date").alias("event_date")
+
+
+def date_folders(events: DataFrame) -> set[str]:
+    """The names of the folders that the events belong in: one per calendar date."""
+    dates = events.select(event_date()).distinct().select(F.col("event_date").cast("string")).collect()
+    return {f"event_date={date or _NO_DATE}" for (date,) in dates}
+
 
 class EventStore:
     """A plain date-partitioned Parquet table that ignores events it already holds.
@@ -23,26 +39,25 @@ class EventStore:
         self.path = path
         self._schema = schema
 
-    def read(self) -> DataFrame:
-        """The events held right now, with their ``event_date``."""
-        dated = StructType([*self._schema.fields, StructField("event_date", DateType())])
-        folders = [self.path] if files.exists(self.spark, self.path) else []
-        return self.spark.read.schema(dated).parquet(*folders)
+    def read(self, folders: Collection[str] | None = None) -> DataFrame:
+        """The events held right now, with their ``event_date``.
+
+        Args:
+            folders: list and read only these :func:`date_folders`.
+        """
+        held = [name for name in files.list_names(self.spark, self.path) if name.startswith("event_date=")]
+        paths = [f"{self.path}/{name}" for name in held if folders is None or name in folders]
+        reader = self.spark.read.schema(StructType([*self._schema.fields, StructField("event_date", DateType())]))
+        return reader.option("basePath", self.path).parquet(*paths) if paths else reader.parquet()
 
     def add(self, events: DataFrame) -> None:
         """Append one copy of each event whose id is not stored yet."""
-        dated = events.select(*self._schema.names, F.col("dt").cast("date").alias("event_date"))
-        unseen = dated.dropDuplicates(["id"])
+        unseen = events.select(*self._schema.names).dropDuplicates(["id"])
         if files.exists(self.spark, self.path):
-            unseen = unseen.join(self._stored_ids_among(dated), "id", "left_anti")
+            # Narrowing the stored ids to the arriving ones lets a small batch be broadcast to them.
+            arriving = events.select("id").distinct()
+            known = self.read(date_folders(events)).select("id").join(arriving, "id", "left_semi")
+            unseen = unseen.join(known, "id", "left_anti")
         # Rebalancing gives a quiet day one file and splits a busy day over many tasks.
-        by_date = unseen.hint("rebalance", "event_date").sortWithinPartitions("event_date", "id")
-        by_date.write.partitionBy("event_date").parquet(self.path, mode="append")
-
-    def _stored_ids_among(self, dated: DataFrame) -> DataFrame:
-        span = dated.agg(
-            F.collect_set("event_date").alias("dates"), F.min("id").alias("first"), F.max("id").alias("last")
-        ).first()
-        same_day = F.col("event_date").isin(span.dates) | F.col("event_date").isNull()
-        nearby = self.read().where(same_day & F.col("id").between(span.first, span.last))
-        return nearby.select("id").join(dated.select("id").distinct(), "id", "left_semi")
+        by_date = unseen.select("*", event_date()).hint("rebalance", "event_date")
+        by_date.sortWithinPartitions("event_date", "id").write.partitionBy("event_date").parquet(self.path, "append")

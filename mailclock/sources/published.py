@@ -56,7 +56,8 @@ def _scan(spark: SparkSession, home: str, table: _Table) -> DataFrame:
     reader = spark.read.schema(f"{table.schema}, release string").option("basePath", home)
     rows = reader.parquet(*[f"{home}/{folder}" for folder in table.folders])
     if table.keys and len(table.folders) > 1:
-        values = [F.max_by(name, "release").alias(name) for name in table.columns if name not in table.keys]
+        number = F.substring_index("release", "-", 1).cast("int")
+        values = [F.max_by(name, number).alias(name) for name in table.columns if name not in table.keys]
         rows = rows.groupBy(*table.keys).agg(*values)
     return rows.select(*table.columns)
 

@@ -44,8 +44,8 @@ def merge_outcomes(tables: TableSet, batch: DataFrame) -> None:
         events = events.unionByName(materialize(_remembered_events(tables, touched)))
     outcomes = materialize(first_opens(events))
 
-    opens = join_facts(arrived.where(is_open()), outcomes.select(*MAIL, "sent_dt"), MAIL)
-    waiting = opens.where(~holds(F.col("dt") >= F.col("sent_dt"))).drop("sent_dt").distinct()
+    opens = join_facts(arrived.where(is_open()).distinct(), outcomes.select(*MAIL, "sent_dt"), MAIL)
+    waiting = opens.where(~holds(F.col("dt") >= F.col("sent_dt"))).drop("sent_dt")
     with tables.publishing() as draft:
         draft.upsert(MAIL_OUTCOMES, outcomes, MAIL)
         draft.append(WAITING_OPENS, waiting)

@@ -1,6 +1,7 @@
 """Making, checking and auditing triggers."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from mailclock.operators import triggers
 from mailclock.operators.legacy import legacy_trigger_times
@@ -97,3 +98,16 @@ def test_payloads_are_read_as_strict_xml(spark):
     assert rows(audited, "campaignid", "perfect_hour", "verdict", "copies") == [
         (number, hour, verdict, 2) for number, (_, hour, verdict) in enumerate(cases)
     ]
+
+
+def test_hostile_payloads_are_unreadable_and_do_not_fail_the_job(spark):
+    # Made up for this test: bytes that are no text, an entity that explodes, and one that names a file.
+    levels = "".join(f'<!ENTITY e{level + 1} "{f"&e{level};" * 10}">' for level in range(9))
+    bodies = [
+        b"<NONAME>\xff</NONAME>",
+        f'<!DOCTYPE NONAME [<!ENTITY e0 "9">{levels}]>{hour_element("&e9;")}'.encode(),
+        f'<!DOCTYPE NONAME [<!ENTITY file SYSTEM "file:///etc/hostname">]>{hour_element("&file;")}'.encode(),
+    ]
+    queue = spark.range(1).select(F.explode(F.array(*map(F.lit, bodies))).alias("bytes"))
+    parsed = triggers.with_parameters(queue.select(F.col("bytes").cast("string").alias("xml")))
+    assert rows(parsed, "readable", "perfect_hour") == [(False, None)] * 3
