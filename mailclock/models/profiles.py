@@ -21,5 +21,4 @@ def hourly_profiles(activity: DataFrame) -> DataFrame:
 
 def summed_shares() -> Column:
     """Aggregate profiles into 24 sums of shares, in :data:`SHARE_UNITS`. Each user weighs the same."""
-    units = [(F.col("by_hour")[hour] / F.col("opens") * SHARE_UNITS).cast("bigint") for hour in HOURS]
-    return F.array(*[F.zeroifnull(F.sum(share)) for share in units])
+    return F.array(*[F.expr(f"zeroifnull(sum(bigint(by_hour[{hour}] / opens * {SHARE_UNITS})))") for hour in HOURS])

@@ -37,9 +37,10 @@ def append_unseen_cells(source: Source, output: str, as_of: datetime, rules: Rul
     tables = TableSet(source.spark, output)
     cells = counts.count_cells(counts.reactions(source.read("activity"), rules))
     tables.create_if_absent(COUNTS, source.read(COUNTS))
-    stored = tables.read(COUNTS)
-    new = counts.as_count_rows(counts.unseen_cells(cells, stored), as_of, last_id(stored), in_key_order=True)
-    return tables.append(COUNTS, new)
+    with tables.publishing() as draft:
+        stored = tables.read(COUNTS)
+        new = counts.as_count_rows(counts.unseen_cells(cells, stored), as_of, last_id(stored), in_key_order=True)
+        return draft.append(COUNTS, new)
 
 
 def _write_rolling_counts(draft: Draft, cells: DataFrame, as_of: datetime, rules: Rules) -> None:
@@ -70,10 +71,9 @@ def roll_counts_forward(source: Source, output: str, as_of: datetime) -> DataFra
         The changed cells, with their old and new counts.
     """
     tables = TableSet(source.spark, output)
-    position = tables.read(ROLLING_POSITION).first()
-    rules = Rules(lookback_days=position.lookback_days, opens_only=position.opens_only)
-    cells = tables.read(ROLLING_COUNTS)
     with tables.publishing() as draft:
+        cells, position = tables.read(ROLLING_COUNTS), tables.read(ROLLING_POSITION).first()
+        rules = Rules(lookback_days=position.lookback_days, opens_only=position.opens_only)
         found = counts.count_changes(cells, source.read("activity"), position.as_of, as_utc(as_of), rules)
         changes = draft.replace(ROLLING_CHANGES, found)
         _write_rolling_counts(draft, counts.apply_count_changes(cells, changes), as_of, rules)

@@ -172,7 +172,10 @@ class TableSet:
 
     @contextmanager
     def publishing(self) -> Iterator[Draft]:
-        """A draft that is published if the block ends without an error."""
+        """A draft that is published if the block ends without an error.
+
+        Read the tables to be updated inside the block, so that another writer's change cannot be lost.
+        """
         tables = self._current()
         draft = Draft(self.spark, self.root, self._number + 1, tables)
         yield draft
@@ -183,11 +186,6 @@ class TableSet:
         with self.publishing() as draft:
             return draft.replace(name, rows)
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Publish further rows of one table and return them."""
-        with self.publishing() as draft:
-            return draft.append(name, rows)
-
     def create_if_absent(self, name: str, rows: DataFrame) -> None:
         """Start a table with ``rows``, unless it exists."""
         if not self.has(name):

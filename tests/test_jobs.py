@@ -19,7 +19,7 @@ from mailclock.sources.event_store import EventStore
 from mailclock.sources.export import Export
 from mailclock.sources.published import TableSet
 from mailclock.sources.schemas import CLASSIFICATION, COUNTS, SCHEMAS, TRIGGERS
-from tests.support import NOW, OPEN, as_bag, database_over, event, rows, write_export
+from tests.support import NOW, OPEN, as_bag, database_over, event, member, rows, table, write_export
 
 TENANT = Tenant("demo_users", (22,))
 WEEK = timedelta(days=7)
@@ -117,6 +117,20 @@ def test_a_refresh_keeps_ids_survives_a_failure_and_adds_nothing_when_repeated(s
     assert {name: rows(job.tables.read(name), "id", "userid") for name in owners} == owners
 
 
+def test_a_refresh_does_not_overwrite_users_who_were_enrolled_while_it_ran(spark, source, output, monkeypatch):
+    enroll, latecomer = refresh.enroll_audience, table(spark, CLASSIFICATION, [member(777)])
+
+    def enroll_and_be_overtaken(*arguments):
+        tenant_tables(spark, output, 1).replace(CLASSIFICATION, latecomer)
+        return enroll(*arguments)
+
+    monkeypatch.setattr(refresh, "enroll_audience", enroll_and_be_overtaken)
+    job = refresh.Refresh(source, output, TENANT, NOW)
+    with pytest.raises(FileExistsError):
+        job.enroll()
+    assert rows(job.tables.read(CLASSIFICATION)) == rows(latecomer)
+
+
 def test_missing_triggers_are_appended_once_and_the_queue_is_kept(spark, source, output):
     requests = source.read("campaign_starts")
     appended = campaigns.queue_triggers(source, output, requests, WEEKLY, only_missing=True)

@@ -34,7 +34,8 @@ def test_a_table_is_created_once_then_appended_to_replaced_and_emptied(spark, tm
         tables.read("views")
     tables.create_if_absent("views", viewed(spark, (1, 1)))
     tables.create_if_absent("views", viewed(spark, (9, 9)))
-    assert rows(tables.append("views", viewed(spark, (2, 2)))) == [(2, 2)]
+    with tables.publishing() as draft:
+        assert rows(draft.append("views", viewed(spark, (2, 2)))) == [(2, 2)]
 
     earlier = tables.read("views")
     tables.replace("views", earlier.withColumn("mails_viewed", F.col("mails_viewed") * 10))
