@@ -184,7 +184,8 @@ def run_campaigns(spark: SparkSession, args: Namespace) -> DataFrame:
         further_filter=args.where,
         clamp=args.clamp,
     )
-    return tables.read(campaigns.SEND_LISTS).groupBy("campaignid").count()
+    mails = tables.read(campaigns.SEND_LISTS).groupBy("campaignid").count().withColumnRenamed("count", "mails")
+    return tables.read(campaigns.REJECTED).unionByName(mails, allowMissingColumns=True)
 
 
 @_job(*_INPUT, _OUTPUT, *_SCHEDULE, _option("--only-missing", "skip firings that are queued", action="store_true"))

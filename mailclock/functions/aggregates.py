@@ -9,6 +9,11 @@ from mailclock.functions.numbers import quotient
 from mailclock.settings import HOURS
 
 
+def descending(score: Column) -> Column:
+    """A whole number that sorts the other way. Unlike negating, flipping the bits cannot overflow."""
+    return F.bitwise_not(score)
+
+
 def lowest(score: Column, *candidate: Column | str) -> Column:
     """A struct of the ``candidate`` columns with the lowest score; ties take the lowest candidate."""
     return F.min(F.struct(score.alias("rank"), *candidate))
@@ -16,8 +21,7 @@ def lowest(score: Column, *candidate: Column | str) -> Column:
 
 def highest(score: Column, *candidate: Column | str) -> Column:
     """As :func:`lowest`, for the highest whole-number score; ties still take the lowest candidate."""
-    # Flipping the bits reverses the order as negation does, but cannot overflow.
-    return lowest(F.bitwise_not(score), *candidate)
+    return lowest(descending(score), *candidate)
 
 
 def truncated_mean(column: str) -> Column:

@@ -17,6 +17,7 @@ from math import isqrt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from mailclock.functions.aggregates import descending
 from mailclock.functions.codes import present
 from mailclock.functions.numbers import bigint_array, quotient
 from mailclock.functions.slots import SLOTS_IN_WEEK, slot_number, slot_parts
@@ -36,7 +37,7 @@ def _wish_lists(counts: DataFrame, window: range) -> DataFrame:
         usable_cells(counts)
         .where(sendable)
         .groupBy("userid", slot.alias("slot"))
-        .agg(F.bitwise_not(F.max("count_opens")).alias("rank"))
+        .agg(descending(F.max("count_opens")).alias("rank"))
     )
     queued = number_rows(candidates, order_by=["slot", "rank", "userid"])
     # A list holds at most one entry per slot of the week.

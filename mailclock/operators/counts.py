@@ -123,8 +123,9 @@ def count_changes(
 ) -> DataFrame:
     """What turns ``cells``, the :func:`counts_at` of an earlier time, into those of a later one.
 
-    Only the days that enter or leave the look-back are read, so events of the earlier period must
-    all have arrived when ``cells`` was counted.
+    Only the days that enter or leave the look-back are read. That is exact if the earlier period's
+    events had all arrived when ``cells`` was counted. A later one is never added, and when it expires
+    it can take its cell no lower than zero.
 
     Returns:
         A row per changed cell with ``old_count``, ``new_count`` and an ``action``, which is
@@ -139,11 +140,10 @@ def count_changes(
     moves = by_cell(entering.unionByName(leaving)).agg(F.sum("_step").alias("_move")).where("_move != 0")
 
     old = F.zeroifnull("count_opens")
-    new = old + F.col("_move")
-    action = F.when(new <= 0, "delete").when(old == 0, "insert").otherwise("update")
-    return moves.join(cells, list(CELL), "left").select(
-        *CELL, old.alias("old_count"), new.alias("new_count"), action.alias("action")
-    )
+    new = F.greatest(old + F.col("_move"), F.lit(0))
+    action = F.when(new == 0, "delete").when(old == 0, "insert").otherwise("update")
+    changed = moves.join(cells, list(CELL), "left").where(old != new)
+    return changed.select(*CELL, old.alias("old_count"), new.alias("new_count"), action.alias("action"))
 
 
 def apply_count_changes(cells: DataFrame, changes: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mailclock.functions.aggregates import highest, lowest
+from mailclock.functions.aggregates import descending, highest, lowest
 from mailclock.functions.codes import present
 from mailclock.operators.counts import SLOT
 from mailclock.settings import STANDARD_RULES, Rules
@@ -18,6 +18,8 @@ from mailclock.settings import STANDARD_RULES, Rules
 TIMES = ("weekday", "hour", "any_day_hour")
 WEIGHTS = ("cells", "opens")
 
+_SCORES = ("slot_score", "day_score", "hour_score")
+
 
 def usable_cells(counts: DataFrame) -> DataFrame:
     """The rows with a user, a slot and a count, their slot named ``weekday`` and ``hour``."""
@@ -25,6 +27,24 @@ def usable_cells(counts: DataFrame) -> DataFrame:
     return usable.withColumnsRenamed({"for_weekday": "weekday", "for_hourofday": "hour"})
 
 
+def _with_scores(cells: DataFrame, rules: Rules, by: Sequence[str]) -> DataFrame:
+    """The cells with the score of their slot, of their weekday and of their hour."""
+    if (rules.pick, rules.score) == ("strongest", "peak"):
+        # The largest cell wins all three choices, so each cell can stand for its weekday and hour.
+        return cells.withColumns(dict.fromkeys(_SCORES, F.col("count_opens")))
+    combine = F.max if rules.score == "peak" else F.sum
+    slots = cells.groupBy(*by, "weekday", "hour").agg(
+        combine("count_opens").alias("slot_score"), F.sum("count_opens").alias("count_opens")
+    )
+    # One shuffle of at most 168 rows per user serves both windows and the aggregation after them.
+    return slots.repartition(*by).withColumns(
+        {
+            "day_score": combine("slot_score").over(Window.partitionBy(*by, "weekday")),
+            "hour_score": combine("slot_score").over(Window.partitionBy(*by, "hour")),
+        }
+    )
+
+
 def preferred_times(
     counts: DataFrame, rules: Rules = STANDARD_RULES, by: Sequence[str] = ("userid",)
 ) -> DataFrame:
@@ -34,28 +54,12 @@ def preferred_times(
         The ``by`` columns, the first-ranked ``weekday``, the first-ranked ``hour`` on that weekday,
         the first-ranked ``any_day_hour`` over all weekdays, and the sum of the cells as ``opens``.
     """
-    cells = usable_cells(counts)
-    if (rules.pick, rules.score) == ("strongest", "peak"):
-        # The largest cell decides all three choices, so one aggregation is enough.
-        slot_score = day_score = hour_score = F.col("count_opens")
-    else:
-        combine = F.max if rules.score == "peak" else F.sum
-        slots = cells.groupBy(*by, "weekday", "hour").agg(
-            combine("count_opens").alias("slot_score"), F.sum("count_opens").alias("count_opens")
-        )
-        # One shuffle of at most 168 rows per user serves both windows and the final aggregation.
-        cells = slots.repartition(*by).withColumns(
-            {
-                "day_score": combine("slot_score").over(Window.partitionBy(*by, "weekday")),
-                "hour_score": combine("slot_score").over(Window.partitionBy(*by, "hour")),
-            }
-        )
-        slot_score, day_score, hour_score = F.col("slot_score"), F.col("day_score"), F.col("hour_score")
-
-    first, slot_rank = (highest, F.bitwise_not(slot_score)) if rules.pick == "strongest" else (lowest, slot_score)
-    chosen = cells.groupBy(*by).agg(
-        first(day_score, "weekday", slot_rank.alias("slot_rank"), "hour").alias("slot"),
-        first(hour_score, "hour")["hour"].alias("any_day_hour"),
+    scores = [F.col(name) for name in _SCORES]
+    slot_rank, day_rank, hour_rank = map(descending, scores) if rules.pick == "strongest" else scores
+    users = _with_scores(usable_cells(counts), rules, by).groupBy(*by)
+    chosen = users.agg(
+        lowest(day_rank, "weekday", slot_rank.alias("slot_rank"), "hour").alias("slot"),
+        lowest(hour_rank, "hour")["hour"].alias("any_day_hour"),
         F.sum("count_opens").alias("opens"),
     )
     return chosen.select(*by, "slot.weekday", "slot.hour", "any_day_hour", "opens")

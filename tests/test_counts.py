@@ -88,6 +88,14 @@ def test_rolled_counts_equal_a_full_count_even_across_a_gap_longer_than_the_look
     assert rows(rolled) == rows(counts.counts_at(activity, NOW, rules))
 
 
+def test_an_expiring_event_that_came_too_late_to_be_counted_leaves_no_negative_cell(spark):
+    counted, late = event(1, OPEN, "2023-10-30 09:00"), [event(user, OPEN, "2023-10-30 09:30") for user in (1, 2)]
+    earlier = at("2024-01-24")
+    cells = counts.counts_at(table(spark, "activity", [counted]), earlier)
+    changes = counts.count_changes(cells, table(spark, "activity", [counted, *late]), earlier, NOW)
+    assert rows(changes) == [(1, 1, 2, 9, 1, 0, "delete")]
+
+
 def test_ordered_ids_follow_the_key_across_partitions(spark):
     shuffled = spark.range(0, 5000, numPartitions=7).select((F.col("id") * 7919 % 5000).alias("key"))
     numbered = number_rows(shuffled, after=40, order_by=["key"])

@@ -86,8 +86,8 @@ def test_an_overtaken_writer_fails_instead_of_undoing_the_other(spark, tmp_path)
 def test_rows_of_another_shape_cannot_be_appended(spark, tmp_path):
     tables = TableSet(spark, str(tmp_path))
     tables.replace("views", viewed(spark))
-    with pytest.raises(SchemaError):
-        tables.append("views", table(spark, "optins"))
+    with pytest.raises(SchemaError), tables.publishing() as draft:
+        draft.append("views", table(spark, "optins"))
 
 
 def test_the_newest_row_of_a_key_wins_before_and_after_folding(spark, tmp_path, monkeypatch):

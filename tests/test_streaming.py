@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from mailclock.plans.tenants import tenant_tables
 from mailclock.session import LARGE_STATE_SETTINGS
 from mailclock.settings import Tenant
+from mailclock.sources import published
 from mailclock.sources.event_store import EventStore
 from mailclock.sources.export import Export
 from mailclock.sources.published import Draft, TableSet
@@ -34,6 +35,8 @@ from tests.support import (
     write_export,
 )
 
+PUBLISHING = (Draft, "publish")
+
 
 @pytest.fixture
 def output(tmp_path):
@@ -70,7 +73,10 @@ def deliver(spark, tmp_path, monkeypatch):
     return run
 
 
-PUBLISHING = (Draft, "publish")
+@pytest.fixture
+def eager_compaction(monkeypatch):
+    """Rewrites the tables after every batch, as a job that has run for long does now and then."""
+    monkeypatch.setattr(published, "MAX_FOLDERS", 2)
 
 
 def test_ingest_stores_each_event_once(spark, deliver, output):
@@ -84,6 +90,23 @@ def test_ingest_stores_each_event_once(spark, deliver, output):
     assert Path(output, "activity", "event_date=2019-05-05").is_dir()
 
 
+def test_a_job_with_an_interval_keeps_running_between_deliveries(spark, tmp_path, output):
+    inbox = tmp_path / "feed"
+    inbox.mkdir()
+    job = ingest.start_activity_ingest(read_feed(spark, str(inbox), "activity"), output, every="100 milliseconds")
+    try:
+        for user in (1, 2):
+            pq.write_table(arrow_table("activity", [event(user, OPEN, NOW)]), tmp_path / "next.parquet")
+            (tmp_path / "next.parquet").rename(inbox / f"{user}.parquet")
+            # The first call can return on a poll that began before the file landed.
+            job.processAllAvailable()
+            job.processAllAvailable()
+        assert job.isActive
+    finally:
+        job.stop()
+    assert rows(EventStore(spark, f"{output}/activity").read(), "userid") == [(1,), (2,)]
+
+
 def test_slot_counts_write_only_changed_cells_and_never_recount(spark, deliver, output):
     taxonomy = table(spark, "taxonomy", [(1, 3), (2, 2)])
     enrolled = table(spark, CLASSIFICATION, map(member, (1, 1, 2)))
@@ -133,6 +156,7 @@ def test_a_late_open_corrects_its_own_hour(spark, deliver, output):
     assert rows(report) == [(1, at("2020-01-02 03:00"), 2, launched), (1, NOW, 1, launched)]
 
 
+@pytest.mark.usefixtures("eager_compaction")
 def test_waiting_opens_count_once_an_earlier_send_arrives(spark, deliver, output):
     def start(events):
         return outcomes.start_mail_outcomes(events, output)
@@ -152,6 +176,7 @@ def test_waiting_opens_count_once_an_earlier_send_arrives(spark, deliver, output
     assert current() == [(1, 5, 8), (2, 9, 10)]
 
 
+@pytest.mark.usefixtures("eager_compaction")
 def test_nobody_is_enrolled_twice(spark, deliver, output, tmp_path):
     folder = write_export(
         tmp_path / "export",
@@ -170,6 +195,7 @@ def test_nobody_is_enrolled_twice(spark, deliver, output, tmp_path):
     assert rows(enrolled, "id") == [(50,), (51,), (52,), (53,)]
 
 
+@pytest.mark.usefixtures("eager_compaction")
 def test_dispatch_never_repeats_a_recipient_and_sets_broken_payloads_aside(spark, deliver, output):
     users = table(spark, CLASSIFICATION, [member(1, "3", "9", "10"), member(2, "4", "9", "10")])
 
