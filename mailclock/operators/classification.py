@@ -22,15 +22,15 @@ def as_enrolled_rows(audience: DataFrame, as_of: datetime, after_id: int = 0) ->
     return shaped_like(number_rows(audience, after_id).withColumn("created_dt", instant(as_of)), CLASSIFICATION)
 
 
-def newcomers(classification: DataFrame, audience: DataFrame, as_of: datetime) -> DataFrame:
-    """Rows to add for the audience's users who are in no classification row, under any list."""
-    absent = join_facts(audience, classification.select("userid").distinct(), ["userid"], "left_anti")
-    return as_enrolled_rows(absent, as_of, last_id(classification))
+def newcomers(classification: DataFrame, audience: DataFrame) -> DataFrame:
+    """The audience rows whose user is in no classification row, under any list."""
+    return join_facts(audience, classification.select("userid").distinct(), ["userid"], "left_anti")
 
 
 def enroll_audience(classification: DataFrame, audience: DataFrame, as_of: datetime) -> DataFrame:
-    """The classification with its :func:`newcomers` added and its other rows untouched."""
-    return classification.unionByName(newcomers(classification, audience, as_of), allowMissingColumns=True)
+    """The classification with its :func:`newcomers` added under higher ids, and its other rows untouched."""
+    added = as_enrolled_rows(newcomers(classification, audience), as_of, last_id(classification))
+    return classification.unionByName(added, allowMissingColumns=True)
 
 
 def _set_times(rows: DataFrame, where: Column, times: Column, has_default: Column, as_of: datetime) -> DataFrame:

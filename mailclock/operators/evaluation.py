@@ -10,7 +10,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mailclock.functions.clock import clock_distance, instant
+from mailclock.functions.clock import EPOCH, clock_distance, instant, whole_periods
 from mailclock.functions.codes import is_open, present
 from mailclock.functions.slots import SLOTS_IN_WEEK, slot_number, slot_parts
 from mailclock.operators.activity import during, look_back, look_back_from, restrict_campaigns
@@ -50,6 +50,7 @@ def past_preferences(activity: DataFrame, run_times: Sequence[datetime], rules:
     Returns:
         ``as_of, userid, listid, weekday, hour`` and the user's total ``opens``.
     """
+    rules.require_largest_cell()
     days = rules.lookback_days
     events = during(reactions(activity, rules), min(run_times) - timedelta(days=days), max(run_times))
     chosen = _strongest_per_period(events, MEMBER, [_in_look_back(as_of, days) for as_of in run_times])
@@ -63,9 +64,10 @@ def past_preferences(activity: DataFrame, run_times: Sequence[datetime], rules:
 
 def flag_slot_changes(snapshots: DataFrame, interval: timedelta = timedelta(days=7)) -> DataFrame:
     """Add ``changed``: the slot differs from the one ``interval`` earlier; null if there was none."""
-    before = F.lag(F.struct("as_of", "weekday", "hour")).over(Window.partitionBy(*MEMBER).orderBy("as_of"))
-    moved = (before["weekday"] != F.col("weekday")) | (before["hour"] != F.col("hour"))
-    return snapshots.withColumn("changed", F.when(F.col("as_of") - before["as_of"] == F.lit(interval), moved))
+    step = interval // timedelta.resolution
+    by_time = Window.partitionBy(*MEMBER).orderBy(whole_periods(instant(EPOCH), F.col("as_of"), timedelta.resolution))
+    slot = slot_number(F.col("weekday"), F.col("hour"))
+    return snapshots.withColumn("changed", slot != F.max(slot).over(by_time.rangeBetween(-step, -step)))
 
 
 def lookback_sensitivity(
@@ -84,6 +86,7 @@ def lookback_sensitivity(
         Per pair, ``personal_users``, ``default_users``, and the ``same_slot_users`` whose strongest
         slot is the one they have under ``rules``.
     """
+    rules.require_largest_cell()
     spans = sorted({*lookbacks, rules.lookback_days})
     events = look_back(reactions(activity, rules), as_of, max(spans)).where(F.col("listid") == listid)
     periods = [F.col("dt") > instant(as_of - timedelta(days=days)) for days in spans]

@@ -29,7 +29,7 @@ def usable_cells(counts: DataFrame) -> DataFrame:
 
 def _with_scores(cells: DataFrame, rules: Rules, by: Sequence[str]) -> DataFrame:
     """The cells with the score of their slot, of their weekday and of their hour."""
-    if (rules.pick, rules.score) == ("strongest", "peak"):
+    if rules.by_largest_cell:
         # The largest cell wins all three choices, so each cell can stand for its weekday and hour.
         return cells.withColumns(dict.fromkeys(_SCORES, F.col("count_opens")))
     combine = F.max if rules.score == "peak" else F.sum

@@ -63,6 +63,16 @@ class Rules:
         require_one_of("score", self.score, "peak", "total")
         require_one_of("weight", self.weight, "cells", "opens")
 
+    @property
+    def by_largest_cell(self) -> bool:
+        """Whether a user's largest cell alone decides their times."""
+        return (self.pick, self.score) == ("strongest", "peak")
+
+    def require_largest_cell(self) -> None:
+        """Raise ``ValueError`` for a ranking that a job built on the largest cell cannot honour."""
+        if not self.by_largest_cell:
+            raise ValueError(f"only the strongest peak is supported here, not the {self.pick} {self.score}")
+
 
 @dataclass(frozen=True)
 class Schedule:

@@ -22,6 +22,7 @@ from mailclock.operators.open_reports import opens_per_campaign_hour
 from mailclock.operators.skew import join_dimension
 from mailclock.settings import STANDARD_RULES, WEEKDAYS, Rules
 from mailclock.sources.published import TableSet
+from mailclock.sources.scratch import materialize
 from mailclock.streaming.feed import start_job
 
 LIVE_COUNTS = "live_counts"
@@ -47,11 +48,12 @@ def start_slot_counts(
     cells = by_cell(recent_reactions(events, listid, as_of, rules)).agg(
         F.count("*").alias("count_opens"), F.max("dt").alias("last_dt")
     )
-    counted = counted_users(enrolled, taxonomy, rules)
+    counted = materialize(counted_users(enrolled, taxonomy, rules))
 
     def merge(changed: DataFrame) -> None:
         with tables.publishing() as draft:
-            draft.upsert(LIVE_COUNTS, changed.join(counted, "userid", "left_semi"), CELL)
+            # With both sizes known, a small batch is broadcast and the users are only scanned.
+            draft.upsert(LIVE_COUNTS, materialize(changed).join(counted, "userid"), CELL)
 
     return start_job(cells, merge, output, LIVE_COUNTS, every)
 
@@ -87,6 +89,7 @@ def start_preferences(
     A user appears once they have opened more campaigns than ``rules.viewed_over``, and what they
     did before then counts too. Counting starts one look-back before ``as_of``.
     """
+    rules.require_largest_cell()
     tables = TableSet(events.sparkSession, output)
     weekday, hour = F.dayofweek("dt"), F.hour("dt")
     # The largest cell is the most frequent slot. Its state is a count for each of at most 168 slots,

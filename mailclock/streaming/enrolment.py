@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from mailclock.operators.audience import select_audience
-from mailclock.operators.classification import newcomers
+from mailclock.operators.classification import as_enrolled_rows, newcomers
+from mailclock.operators.numbering import last_id
+from mailclock.operators.skew import join_dimension
 from mailclock.plans.tenants import list_id_of, tenant_tables
 from mailclock.settings import STANDARD_RULES, Rules, Tenant
 from mailclock.sources.schemas import CLASSIFICATION, Source
@@ -38,10 +40,15 @@ def start_enrolment(
     tables.create_if_absent(CLASSIFICATION, source.read(CLASSIFICATION))
 
     def enroll(batch: DataFrame) -> None:
-        audience = select_audience(users, locales, batch, listid, tenant.countries, rules)
+        # Narrowing the user tables to the batch first means that a small batch shuffles none of them.
+        arrived = batch.select("userid").distinct()
+        their_locales = join_dimension(locales, arrived, ["userid"], "left_semi")
+        audience = select_audience(users, their_locales, batch, listid, tenant.countries, rules)
         with tables.publishing() as draft:
-            new = newcomers(tables.read(CLASSIFICATION), audience, as_of or datetime.now(timezone.utc))
-            draft.append(CLASSIFICATION, new)
+            enrolled = tables.read(CLASSIFICATION)
+            absent = newcomers(join_dimension(enrolled, arrived, ["userid"], "left_semi"), audience)
+            created = as_of or datetime.now(timezone.utc)
+            draft.append(CLASSIFICATION, as_enrolled_rows(absent, created, last_id(enrolled)))
             draft.compact(CLASSIFICATION)
 
     return start_job(optins, enroll, tables.root, "enrolment", every)
