@@ -25,6 +25,7 @@ from mailclock.queries.catalog import ready_made_queries
 from mailclock.session import LARGE_STATE_SETTINGS, build_session
 from mailclock.settings import STANDARD_RULES, WEEKLY, Rules, Schedule, Tenant
 from mailclock.sources import files
+from mailclock.sources.catalog import Catalog
 from mailclock.sources.database import Database
 from mailclock.sources.export import Export
 from mailclock.sources.published import Layered, TableSet
@@ -57,9 +58,9 @@ def _id_or_name(text: str) -> int | str:
     return int(text) if text.isdecimal() else text
 
 
-_EXPORT = _option("--input", "folder of the Parquet export", required=True)
+_CATALOG = "catalog:"
 _INPUT = (
-    _EXPORT,
+    _option("--input", f"folder of the Parquet export, or {_CATALOG}PREFIX for Spark's catalog", required=True),
     _option("--published", "output of an earlier job, whose tables take the place of the export's", action="append"),
     _option("--table", "read one table from elsewhere", nargs=2, action="append", metavar=("NAME", "PATH")),
 )
@@ -92,7 +93,8 @@ _FEED = (
 
 
 def _source(spark: SparkSession, args: Namespace) -> Source:
-    source: Source = Export(spark, args.input, dict(args.table or ()))
+    kind = Catalog if args.input.startswith(_CATALOG) else Export
+    source: Source = kind(spark, args.input.removeprefix(_CATALOG), dict(args.table or ()))
     for root in args.published or ():
         if not files.exists(spark, root):
             raise FileNotFoundError(root)
@@ -279,6 +281,13 @@ def sync(spark: SparkSession, args: Namespace) -> DataFrame:
     return sync_campaign_database(database, _tenant(args), args.now, _schedule(args), _rules(args), args.rebuild)
 
 
+@_job(_OUTPUT)
+def superseded(spark: SparkSession, args: Namespace) -> None:
+    """List the folders that old releases left behind, without deleting them."""
+    for folder in TableSet(spark, args.output).superseded():
+        print(folder)
+
+
 @_job(*_FEED)
 def stream_ingest(spark: SparkSession, args: Namespace) -> None:
     """Land the event feed in a table by date, each event once."""
@@ -337,7 +346,7 @@ def stream_dispatch(spark: SparkSession, args: Namespace) -> None:
 
 @_job(
     _option("name", "one of: %(choices)s", choices=list(ready_made_queries()), metavar="NAME"),
-    _EXPORT,
+    _option("--input", "folder of the Parquet export", required=True),
     _option("--save", "new folder to which the whole result is written as Parquet"),
 )
 def query(spark: SparkSession, args: Namespace) -> DataFrame:

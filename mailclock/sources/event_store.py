@@ -20,10 +20,11 @@ def event_date() -> Column:
     return F.col("dt").cast("date").alias("event_date")
 
 
-def date_folders(events: DataFrame) -> set[str]:
-    """The names of the folders that the events belong in: one per calendar date."""
-    dates = events.select(event_date()).distinct().select(F.col("event_date").cast("string")).collect()
-    return {f"event_date={date or _NO_DATE}" for (date,) in dates}
+def date_folders(events: DataFrame) -> dict[str, tuple[int, int]]:
+    """The folders that the events belong in, one per calendar date, with the lowest and highest id."""
+    spans = events.groupBy(event_date()).agg(F.min("id"), F.max("id"))
+    named = spans.withColumn("event_date", F.col("event_date").cast("string")).collect()
+    return {f"event_date={date or _NO_DATE}": (lowest, highest) for date, lowest, highest in named}
 
 
 class EventStore:
@@ -54,10 +55,14 @@ class EventStore:
         """Append one copy of each event whose id is not stored yet."""
         unseen = events.select(*self._schema.names).dropDuplicates(["id"])
         if files.exists(self.spark, self.path):
-            # Narrowing the stored ids to the arriving ones lets a small batch be broadcast to them.
-            arriving = events.select("id").distinct()
-            known = self.read(date_folders(events)).select("id").join(arriving, "id", "left_semi")
-            unseen = unseen.join(known, "id", "left_anti")
+            unseen = unseen.join(self._stored_ids_among(events), "id", "left_anti")
         # Rebalancing gives a quiet day one file and splits a busy day over many tasks.
         by_date = unseen.select("*", event_date()).hint("rebalance", "event_date")
         by_date.sortWithinPartitions("event_date", "id").write.partitionBy("event_date").parquet(self.path, "append")
+
+    def _stored_ids_among(self, events: DataFrame) -> DataFrame:
+        """Files are sorted by id, so the range skips most of them, and a small batch is broadcast to the rest."""
+        folders = date_folders(events)
+        ends = [end for span in folders.values() for end in span] or [0]
+        nearby = self.read(folders).where(F.col("id").between(min(ends), max(ends)))
+        return nearby.select("id").join(events.select("id").distinct(), "id", "left_semi")

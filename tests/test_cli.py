@@ -1,11 +1,15 @@
 """The command line reaches the jobs with the options that it is given."""
 
+import re
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
-from mailclock.cli import main
+from mailclock.cli import build_parser, main
+from mailclock.queries.catalog import ready_made_queries
 from mailclock.sources.published import TableSet
-from tests.support import OPEN, SEND, arrow_table, at, event, member, payload, rows, trigger, write_export
+from tests.support import OPEN, SEND, arrow_table, at, event, member, payload, rows, table, trigger, write_export
 
 TABLES = {
     "mail_lists": [(1, "shop_users", 22)],
@@ -85,6 +89,24 @@ def test_a_job_can_read_what_an_earlier_one_published(run, capsys):
     assert "same" in printed and "added" not in printed
 
 
+def test_a_job_can_read_the_catalog_and_old_releases_can_be_listed(spark, run, capsys):
+    table(spark, "activity", TABLES["activity"]).createOrReplaceTempView("shop_activity")
+    for _ in range(2):
+        run("reach --input catalog:shop_ --output {output}")
+    assert "2024-01-29" in capsys.readouterr().out
+    run("superseded --output {output}")
+    (folder,) = capsys.readouterr().out.splitlines()
+    assert "daily_reach/release=000000001-" in folder
+
+
+def test_the_documents_name_every_job_and_query():
+    root = Path(__file__).parents[1]
+    documents = (root / "README.md").read_text() + (root / "docs" / "queries.md").read_text()
+    jobs = re.findall(r"(?m)^    ([a-z-]+)", build_parser().format_help())
+    assert "rebuild" in jobs
+    assert [name for name in (*jobs, *ready_made_queries()) if f"`{name}`" not in documents] == []
+
+
 def test_previews_and_queries_print_their_result(run, capsys):
     run(f"preview --input {{input}} {TENANT} {NOW}")
     run("query audit_stored_triggers --input {input} --save {output}")
