@@ -27,16 +27,18 @@ from pyspark.sql import functions as F
 from mailclock.sources import files
 from mailclock.sources.schemas import SchemaError, Source
 
-# A table that a live job reads back is rewritten once it is spread over this many folders.
-MAX_FOLDERS = 16
+# Compacting merges this many of a table's folders at a time.
+FOLDERS_PER_MERGE = 8
 
 _PARALLEL_WRITES = 4
 
 
 @dataclasses.dataclass(frozen=True)
 class _Table:
+    """Its columns' types, its folders (oldest first) with the number of writes in each, and any upsert keys."""
+
     columns: Mapping[str, str]
-    folders: Sequence[str]
+    folders: Mapping[str, int]
     keys: Sequence[str] = ()
 
     @property
@@ -89,7 +91,7 @@ class Draft:
         """Add ``rows`` to the table, leaving its other rows alone. Returns them as written."""
         earlier = self._folders_for(name, rows)
         added = self._write(name, rows, partition_by)
-        self._tables[name] = _Table(added.columns, [*earlier, *added.folders])
+        self._tables[name] = _Table(added.columns, {**earlier, **added.folders})
         return self._read(name, added)
 
     def upsert(self, name: str, changes: DataFrame, keys: Sequence[str]) -> None:
@@ -102,9 +104,19 @@ class Draft:
         self.compact(name)
 
     def compact(self, name: str) -> None:
-        """Rewrite a table as one folder, if it has grown to :data:`MAX_FOLDERS`."""
-        if len(self._tables[name].folders) >= MAX_FOLDERS:
-            self.replace(name, self._read(name, self._tables[name]))
+        """Keep a table that grows batch by batch in few folders.
+
+        The newest folders are merged when they all hold equally many writes. A row is thus rewritten
+        once each time the table grows :data:`FOLDERS_PER_MERGE`-fold, and not with every merge.
+        """
+        while True:
+            table = self._tables[name]
+            folders = list(table.folders.items())
+            older, newest = dict(folders[:-FOLDERS_PER_MERGE]), dict(folders[-FOLDERS_PER_MERGE:])
+            if len(newest) < FOLDERS_PER_MERGE or len(set(newest.values())) > 1:
+                return
+            (merged,) = self._write(name, self._read(name, dataclasses.replace(table, folders=newest))).folders
+            self._tables[name] = dataclasses.replace(table, folders={**older, merged: sum(newest.values())})
 
     def adopt(self, name: str, written: str, columns: Mapping[str, str]) -> None:
         """Make a just-written folder the table's whole contents. No folder means no rows."""
@@ -113,7 +125,7 @@ class Draft:
             files.move(self._spark, written, f"{self._root}/{name}/{folder}")
         else:
             files.make_folder(self._spark, f"{self._root}/{name}/{folder}")
-        self._tables[name] = _Table(columns, [folder])
+        self._tables[name] = _Table(columns, {folder: 1})
 
     def publish(self) -> None:
         """Show every write at once. Raises ``FileExistsError`` if another writer got there first."""
@@ -129,12 +141,12 @@ class Draft:
     def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> _Table:
         folder = self._new_folder()
         rows.write.partitionBy(*partition_by).parquet(f"{self._root}/{name}/{folder}")
-        return _Table(dict(rows.dtypes), [folder])
+        return _Table(dict(rows.dtypes), {folder: 1})
 
-    def _folders_for(self, name: str, rows: DataFrame) -> Sequence[str]:
+    def _folders_for(self, name: str, rows: DataFrame) -> Mapping[str, int]:
         table = self._tables.get(name)
         if table is None:
-            return []
+            return {}
         if table.columns != dict(rows.dtypes):
             raise SchemaError(f"table {name} has the columns {table.columns}, not {dict(rows.dtypes)}")
         return table.folders

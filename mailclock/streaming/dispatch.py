@@ -45,8 +45,8 @@ def dispatch(tables: TableSet, triggers: DataFrame, users: DataFrame) -> None:
         draft.append(UNREADABLE, _not_yet_in(tables, UNREADABLE, unreadable))
         firings = draft.append(DISPATCHED, _not_yet_in(tables, DISPATCHED, addressed))
         draft.append(OUTBOX, _not_yet_mailed(tables, firings, match_keys(firings, users)))
-        draft.compact(UNREADABLE)
-        draft.compact(DISPATCHED)
+        for name in (UNREADABLE, DISPATCHED, OUTBOX):
+            draft.compact(name)
 
 
 def start_dispatch(

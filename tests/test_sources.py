@@ -90,15 +90,17 @@ def test_rows_of_another_shape_cannot_be_appended(spark, tmp_path):
         draft.append("views", table(spark, "optins"))
 
 
-def test_the_newest_row_of_a_key_wins_before_and_after_folding(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(published, "MAX_FOLDERS", 3)
-    tables, expected = TableSet(spark, str(tmp_path)), {}
-    for changes in ({1: 1, 2: 1}, {2: None, 3: 2}, {1: 3}, {3: 4}):
+def test_the_newest_row_of_a_key_wins_while_folders_of_like_size_are_merged(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(published, "FOLDERS_PER_MERGE", 2)
+    tables, expected, folders = TableSet(spark, str(tmp_path)), {}, []
+    for changes in ({1: 1, 2: 1}, {2: None, 3: 2}, {1: 3}, {3: 4, 1: 4}, {1: 5}, {}, {1: 7, 2: 7}):
         with tables.publishing() as draft:
             draft.upsert("views", viewed(spark, *changes.items()), ["userid"])
         expected |= changes
         assert rows(tables.read("views")) == sorted(expected.items())
-    assert len(tables.locations("views")) == 2
+        folders.append(tables.locations("views"))
+    assert list(map(len, folders)) == [1, 1, 2, 1, 2, 2, 3]
+    assert folders[-1][0] == folders[3][0]
 
 
 def test_the_event_store_keeps_one_copy_whenever_copies_arrive(spark, tmp_path):

@@ -75,8 +75,8 @@ def deliver(spark, tmp_path, monkeypatch):
 
 @pytest.fixture
 def eager_compaction(monkeypatch):
-    """Rewrites the tables after every batch, as a job that has run for long does now and then."""
-    monkeypatch.setattr(published, "MAX_FOLDERS", 2)
+    """Merges folders after every second batch, as a job that has run for long does now and then."""
+    monkeypatch.setattr(published, "FOLDERS_PER_MERGE", 2)
 
 
 def test_ingest_stores_each_event_once(spark, deliver, output):
