@@ -45,8 +45,9 @@ def dispatch(tables: TableSet, triggers: DataFrame, users: DataFrame) -> None:
         draft.append(UNREADABLE, _not_yet_in(tables, UNREADABLE, unreadable))
         firings = draft.append(DISPATCHED, _not_yet_in(tables, DISPATCHED, addressed))
         draft.append(OUTBOX, _not_yet_mailed(tables, firings, match_keys(firings, users)))
-        for name in (UNREADABLE, DISPATCHED, OUTBOX):
-            draft.compact(name)
+        # The outbox keeps its folders: a mailer that picks up each new one would resend a merged folder.
+        draft.compact(UNREADABLE)
+        draft.compact(DISPATCHED)
 
 
 def start_dispatch(

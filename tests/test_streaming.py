@@ -209,4 +209,5 @@ def test_dispatch_never_repeats_a_recipient_and_sets_broken_payloads_aside(spark
     deliver(start, TRIGGERS, [weekly, broken, {**weekly, "xml": payload(perfect_hour=10)}], crash_after=PUBLISHING)
     tables = TableSet(spark, output)
     assert rows(tables.read(dispatch.OUTBOX), "campaignid", "userid") == [(7, 1), (7, 2)]
+    assert rows(spark.read.parquet(f"{output}/{dispatch.OUTBOX}"), "userid") == [(1,), (2,)]
     assert rows(tables.read(dispatch.UNREADABLE), "xml") == [(broken["xml"],)]
