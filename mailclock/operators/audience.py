@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailclock.functions.codes import present
-from mailclock.operators.skew import join_dimension, join_facts
+from mailclock.operators.skew import join_dimension, join_salted
 from mailclock.settings import STANDARD_RULES, Rules
 
 
@@ -69,8 +69,8 @@ def select_audience(
     purpose, so that opens of welcome mails count.
     """
     subscribers = _subscribers(users.where(F.col("listid") == listid), optins, rules)
-    local = locales.where(F.col("myscountryid").isin(*countries))
-    return join_facts(local, subscribers, ["userid"], "inner").select("userid", "myslocaleid", "listid")
+    local = locales.where(F.col("myscountryid").isin(*countries)).select("userid", "myslocaleid")
+    return join_salted(local, subscribers, ["userid"], "inner")
 
 
 def select_all_audiences(
@@ -79,5 +79,5 @@ def select_all_audiences(
     """:func:`select_audience` for every list at once, each in its own country."""
     countries = lists.select(F.col("id").alias("listid"), F.col("country_id").alias("myscountryid"))
     subscribers = join_dimension(_subscribers(users, optins, rules), countries, ["listid"])
-    audience = join_facts(locales, subscribers, ["userid", "myscountryid"], "inner")
-    return audience.select("userid", "myslocaleid", "listid")
+    keys = ["userid", "myscountryid"]
+    return join_salted(locales.select(*keys, "myslocaleid"), subscribers, keys, "inner").drop("myscountryid")

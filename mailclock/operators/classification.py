@@ -11,10 +11,10 @@ from mailclock.functions.clock import instant
 from mailclock.functions.codes import present
 from mailclock.operators.numbering import last_id, number_rows
 from mailclock.operators.preferences import TIMES, default_times, preferred_times, usable_cells
-from mailclock.operators.skew import join_dimension, join_facts
+from mailclock.operators.skew import join_dimension, join_salted
 from mailclock.settings import STANDARD_RULES, Rules
 from mailclock.sources.schemas import CLASSIFICATION, shaped_like
-from mailclock.sources.scratch import checkpoint
+from mailclock.sources.scratch import checkpoint, materialize
 
 
 def as_enrolled_rows(audience: DataFrame, as_of: datetime, after_id: int = 0) -> DataFrame:
@@ -24,7 +24,7 @@ def as_enrolled_rows(audience: DataFrame, as_of: datetime, after_id: int = 0) ->
 
 def newcomers(classification: DataFrame, audience: DataFrame) -> DataFrame:
     """The audience rows whose user is in no classification row, under any list."""
-    return join_facts(audience, classification.select("userid").distinct(), ["userid"], "left_anti")
+    return join_salted(materialize(audience), classification.select("userid").distinct(), ["userid"], "left_anti")
 
 
 def enroll_audience(classification: DataFrame, audience: DataFrame, as_of: datetime) -> DataFrame:
@@ -48,7 +48,7 @@ def _set_times(rows: DataFrame, where: Column, times: Column, has_default: Colum
 
 def _with_personal(classification: DataFrame, counts: DataFrame, rules: Rules) -> DataFrame:
     personal = preferred_times(counts, rules).select("userid", F.struct(*TIMES).alias("_personal"))
-    return join_facts(classification, personal, ["userid"])
+    return join_salted(classification, personal, ["userid"])
 
 
 def _with_fallback(rows: DataFrame, counts: DataFrame, rules: Rules, per_list: bool = False) -> DataFrame:
@@ -75,7 +75,7 @@ def apply_defaults(
     If there are no cells at all, every row stays and its times become null.
     """
     with_cells = usable_cells(counts).select("userid", F.lit(True).alias("_personal")).distinct()
-    rows = _with_fallback(join_facts(classification, with_cells, ["userid"]), counts, rules)
+    rows = _with_fallback(join_salted(classification, with_cells, ["userid"]), counts, rules)
     return _set_times(rows, ~present("_personal"), F.col("_fallback"), F.lit(True), as_of)
 
 

@@ -17,7 +17,7 @@ from mailclock.functions.codes import is_open, is_reaction, present
 from mailclock.operators.activity import during, look_back, look_back_from
 from mailclock.operators.audience import engaged_users
 from mailclock.operators.numbering import last_id, number_rows
-from mailclock.operators.skew import join_facts
+from mailclock.operators.skew import join_salted
 from mailclock.settings import STANDARD_RULES, Rules
 from mailclock.sources.schemas import COUNTS, shaped_like
 from mailclock.sources.scratch import materialize
@@ -102,7 +102,7 @@ def upsert_counts(counts: DataFrame, fresh: DataFrame, as_of: datetime) -> DataF
     stamped as modified. Other fresh cells become rows with higher ids. Stale rows stay.
     """
     fresh = materialize(fresh)
-    matched = join_facts(counts, fresh.select(*CELL, F.col("count_opens").alias("_fresh")), CELL)
+    matched = join_salted(counts, fresh.select(*CELL, F.col("count_opens").alias("_fresh")), CELL)
     updated = matched.withColumns(
         {
             "count_opens": F.coalesce("_fresh", "count_opens"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from mailclock.functions.codes import holds, is_open, present
 from mailclock.operators.activity import look_back
 from mailclock.operators.audience import customers_in
-from mailclock.operators.skew import join_facts
+from mailclock.operators.skew import join_salted
 from mailclock.settings import STANDARD_RULES, Rules
 
 SEGMENT_DAYS = 20
@@ -73,7 +73,7 @@ def stayers(users: DataFrame, last_active_state: int = LAST_ACTIVE_STATE) -> Dat
 
 def without_users(table: DataFrame, users: DataFrame) -> DataFrame:
     """The rows that belong to none of the given users. Rows without a user stay."""
-    return join_facts(table, users, ["userid"], "left_anti")
+    return join_salted(table, users, ["userid"], "left_anti")
 
 
 def deletion_report(before: DataFrame, after: DataFrame) -> DataFrame:

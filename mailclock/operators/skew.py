@@ -3,15 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailclock.functions.codes import present
+from mailclock.functions.numbers import bigint_array
 
 BROADCAST_SETTING = "spark.mailclock.maxBroadcastBytes"
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
+# A table below this size is read by a single task anyway, so there is nothing to spread.
+SALTING_SETTING = "spark.mailclock.minSaltedBytes"
+MIN_SALTED_BYTES = 1024 * 1024
+
 # A hash bucket is crowded when it holds this many times the rows of an average one.
 CROWDING = 8
 MIN_BUCKETS = 1024
@@ -29,7 +35,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def join_facts(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join rows that may pile up on one key to ``facts`` that have one row per key.
+    """Join rows that may pile up on one key to ``facts`` that have one row per key, reading each once.
 
     Adaptive execution splits an oversized join partition only if both sides come straight from a
     shuffle, which facts that were just aggregated on the keys do not. Comparing null-safely gives
@@ -63,21 +69,54 @@ def join_on_few_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str], spr
     return salted.join(repeated.hint("merge"), [*keys, "_salt"]).drop("_salt")
 
 
-def split_crowded(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
-    """Separate the rows of keys that may be too large for one task.
+def _pieces_per_bucket(rows: DataFrame, keys: Sequence[str]) -> tuple[Column, list[int]]:
+    """The hash bucket of a key, and for each bucket the number of tasks that its rows should occupy.
+
+    Counting in a fixed number of buckets takes one scan of the keys and next to no shuffle. A piece
+    is never larger than an even share of one shuffle partition.
+    """
+    buckets = max(MIN_BUCKETS, CROWDING * _shuffle_partitions(rows))
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets))
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    piece = CROWDING * max(sum(sizes.values()) / buckets, 1)
+    return bucket, [ceil(sizes.get(number, 1) / piece) for number in range(buckets)]
+
+
+def _is_worth_salting(rows: DataFrame) -> bool:
+    limit = int(rows.sparkSession.conf.get(SALTING_SETTING, str(MIN_SALTED_BYTES)))
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() >= limit
 
-    Rows are counted in a fixed number of hash buckets of the key, which takes one scan and next to
-    no shuffle. A key's rows always stay together.
+
+def join_salted(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join a stored table to ``facts`` that have one row per key, salting only its crowded keys.
+
+    Unlike :func:`join_facts`, this counts rows. It therefore also splits a pile of identical rows,
+    which compress too well for adaptive execution to notice, but it reads the table's keys twice.
+    The facts grow by about an eighth at most, and without crowded keys this is a plain join.
+    """
+    columns = rows.columns
+    if _is_worth_salting(rows):
+        bucket, pieces = _pieces_per_bucket(rows, keys)
+        if max(pieces) > 1:
+            salts = bigint_array(pieces)[bucket]
+            # Copies differ only in where they lie, and a retried task finds them in the same partition.
+            rows = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), salts))
+            same_types = {key: F.col(key).try_cast(rows.select(key).schema[0].dataType) for key in keys}
+            facts = facts.withColumns(same_types).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+            keys = [*keys, "_salt"]
+    joined = rows.join(facts, list(keys), how)
+    return joined.select(*columns, *[name for name in joined.columns if name not in rows.columns])
+
+
+def split_crowded(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """Separate the rows of keys that may be too large for one task. A key's rows stay together.
 
     Returns:
         The ordinary rows, in which no key exceeds an even share of one shuffle partition, and the
         crowded rows, or ``None`` if there are none.
     """
-    buckets = max(MIN_BUCKETS, CROWDING * _shuffle_partitions(rows))
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets))
-    sizes = dict(rows.groupBy(bucket).count().collect())
-    threshold = CROWDING * max(sum(sizes.values()) / buckets, 1)
-    crowded = [number for number, size in sizes.items() if size > threshold]
+    bucket, pieces = _pieces_per_bucket(rows, keys)
+    crowded = [number for number, needed in enumerate(pieces) if needed > 1]
     if not crowded:
         return rows, None
     return rows.where(~bucket.isin(crowded)), rows.where(bucket.isin(crowded))
