@@ -18,9 +18,8 @@ from mailclock.functions.numbers import bigint_array, position_of_largest
 from mailclock.models.profiles import SHARE_UNITS, hourly_profiles, summed_shares
 from mailclock.sources.scratch import materialize
 
-_MAX_PASSES = 50
-
 # Passes stop once the mean squared distance from a user to their group improves by less than this.
+# That distance is below 1, so they always stop.
 _TOLERANCE = 1e-5
 
 
@@ -83,7 +82,7 @@ def cluster_open_habits(activity: DataFrame, habits: int = 6, min_opens: int = 5
     if not groups:
         return profiles.select("userid", "opens", F.lit(0).alias("habit"), F.lit(0).alias("peak_hour"))
 
-    for _ in range(_MAX_PASSES):
+    while True:
         habit, earlier_fit = _nearest(groups), _fit_of(groups)
         members = _summarize(profiles, habit)
         groups = list(members.values())

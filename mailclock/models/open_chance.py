@@ -8,6 +8,7 @@ ever part of its own signals.
 
 from __future__ import annotations
 
+import warnings
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from functools import reduce
@@ -39,7 +40,9 @@ _USER_PRIOR = 2.0
 _KIND_PRIOR = 50.0
 _TIMING_PRIOR = 4.0
 
-_MIN_EXAMPLES_PER_OUTCOME = 50
+# The penalty on the weights is this plus the inverse of the number of examples, so few examples move them little.
+_LEAST_PENALTY = 1e-3
+_ITERATIONS_TO_GIVE_UP = 1000
 
 # Digits beyond these depend on the order in which Spark adds up the gradient.
 _WEIGHT_DIGITS = 4
@@ -103,7 +106,10 @@ def with_signals(targets: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def fit_open_model(examples: DataFrame) -> OpenModel:
-    """Fit the weights to rows of :func:`with_signals`; with too few of them, keep the defaults.
+    """Fit the weights to rows of :func:`with_signals`.
+
+    Nothing can be learned unless both opened and unopened mails are among them. That gives a warning
+    and the default weights.
 
     The examples are first counted on a grid of the signals. The regression then iterates over some
     thousands of weighted grid points, however many mails there are, and gives the same weights
@@ -114,23 +120,37 @@ def fit_open_model(examples: DataFrame) -> OpenModel:
     counted = examples.groupBy(point.alias("point"), F.col("opened").cast("double").alias("label")).count()
     grid = checkpoint(counted.orderBy("point", "label"))
     outcomes = [size for _, size in grid.groupBy("label").sum("count").collect()]
-    if len(outcomes) < 2 or min(outcomes) < _MIN_EXAMPLES_PER_OUTCOME:
+    if len(outcomes) < 2:
+        warnings.warn("the training period lacks opened or unopened mails; using each user's open rate", stacklevel=2)
         return OpenModel()
-    regression = LogisticRegression(weightCol="count", regParam=1e-3, maxIter=50)
+    penalty = _LEAST_PENALTY + 1 / sum(outcomes)
+    regression = LogisticRegression(weightCol="count", regParam=penalty, maxIter=_ITERATIONS_TO_GIVE_UP)
     fitted = regression.fit(grid.withColumn("features", array_to_vector("point")))
+    if fitted.summary.totalIterations >= _ITERATIONS_TO_GIVE_UP:
+        raise ArithmeticError("the regression did not converge")
     intercept, *weights = (round(float(value), _WEIGHT_DIGITS) for value in (fitted.intercept, *fitted.coefficients))
     return OpenModel(intercept, tuple(weights))
 
 
-def predict_opens(activity: DataFrame, campaigns: DataFrame, cutoff: datetime, until: datetime) -> DataFrame:
+def predict_opens(
+    activity: DataFrame,
+    campaigns: DataFrame,
+    cutoff: datetime,
+    until: datetime,
+    training_period: timedelta = TRAINING_PERIOD,
+) -> DataFrame:
     """Score the mails sent after ``cutoff``, up to ``until``, using only what was known at the cutoff.
 
+    Args:
+        training_period: the weights are fitted to all mails of this period, which ends one open window
+            before the cutoff. The mails before it supply the signals for that fit.
+
     Returns:
         ``userid, campaignid, sent_dt``, the real outcome ``opened`` and the predicted ``probability``.
     """
     mails = materialize(labelled_mails(during(activity, until=until + OPEN_WINDOW), campaigns))
     settled_until = cutoff - OPEN_WINDOW
-    training_start = settled_until - TRAINING_PERIOD
+    training_start = settled_until - training_period
 
     def sent_by(time: datetime) -> DataFrame:
         return mails.where(F.col("sent_dt") <= instant(time))
