@@ -91,10 +91,14 @@ def count_human_opens(
     """Each user's cells over all lists, without the opens that follow a send within ``scanner_delay``.
 
     A scanner opens every mail on arrival, which would make the user's best time whenever they happen
-    to be mailed. Dropping only those opens keeps what the person behind it did.
+    to be mailed. Dropping only those opens keeps what the person behind it did. An open without a
+    campaign follows no known send, and counts.
     """
     # The look-back's first opens can follow sends from just before it.
     attributed = attribute_opens(look_back(activity, as_of - scanner_delay, rules.lookback_days))
     by_scanner = holds(F.col("dt") - F.col("sent_dt") <= F.lit(scanner_delay))
+    unattributed = activity.where(is_open() & F.col("campaignid").isNull())
+    orphans = look_back(unattributed, as_of, rules.lookback_days).select("id", "userid", "dt").distinct()
     human = look_back(attributed, as_of, rules.lookback_days).where(~by_scanner)
+    human = human.unionByName(orphans.withColumn("opens", F.lit(1)), allowMissingColumns=True)
     return by_cell(human, ["userid"]).agg(F.sum("opens").alias("count_opens"))

@@ -10,8 +10,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mailclock.functions.clock import at_hour
+from mailclock.functions.clock import at_hour, slot_of
+from mailclock.functions.codes import is_open, present
+from mailclock.operators.activity import launched_campaigns
 from mailclock.operators.audience import opted_in_users
+from mailclock.operators.skew import join_dimension, join_facts
 from mailclock.operators.triggers import firing_times
 from mailclock.settings import DAILY, STANDARD_RULES, WEEKLY, Rules, Schedule
 
@@ -51,9 +54,20 @@ def legacy_trigger_times(requests: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, (_legacy_firings(requests, schedule) for schedule in (WEEKLY, DAILY)))
 
 
-def credit_events_to_their_id(activity: DataFrame) -> DataFrame:
-    """The log as the old locale heatmap read it, taking each event's own number for its user."""
-    return activity.withColumn("userid", F.col("id"))
+def legacy_locale_heatmap(activity: DataFrame, campaigns: DataFrame, users: DataFrame) -> DataFrame:
+    """The given users' opens per slot: the ``legacy_opens`` beside the ``intended_opens``.
+
+    The old heatmap took each event's own number for its user. A slot has a row if either is above 0.
+    """
+    launched = launched_campaigns(campaigns).select("campaignid")
+    opens = join_dimension(activity.where(is_open() & present("dt")), launched, ["campaignid"], "left_semi")
+    by_number = join_facts(opens, users.select(F.col("userid").alias("id")), ["id"], "left_semi")
+    by_user = opens.groupBy("userid", *slot_of("dt")).agg(F.count("*").alias("intended_opens"))
+    both = by_number.select(*slot_of("dt"), F.lit(1).alias("legacy_opens")).unionByName(
+        by_user.join(users, "userid", "left_semi"), allowMissingColumns=True
+    )
+    totals = [F.zeroifnull(F.sum(name)).alias(name) for name in ("legacy_opens", "intended_opens")]
+    return both.groupBy("weekday", "hour").agg(*totals)
 
 
 def two_country_overreach(
