@@ -14,6 +14,8 @@ from mailclock.sources.schemas import SCHEMAS
 # Spark's folder name for a null partition value.
 _NO_DATE = "__HIVE_DEFAULT_PARTITION__"
 
+_MAX_SCANS = 16
+
 
 def event_date() -> Column:
     """The date under which an event is stored."""
@@ -61,8 +63,15 @@ class EventStore:
         by_date.sortWithinPartitions("event_date", "id").write.partitionBy("event_date").parquet(self.path, "append")
 
     def _stored_ids_among(self, events: DataFrame) -> DataFrame:
-        """Files are sorted by id, so the range skips most of them, and a small batch is broadcast to the rest."""
-        folders = date_folders(events)
-        ends = [end for span in folders.values() for end in span] or [0]
-        nearby = self.read(folders).where(F.col("id").between(min(ends), max(ends)))
-        return nearby.select("id").join(events.select("id").distinct(), "id", "left_semi")
+        """Files are sorted by id, so a date's own range skips most of them, and a small batch is broadcast to the rest.
+
+        Each range takes a scan of its own. When very many dates arrive, neighbours share one.
+        """
+        ranges = sorted(date_folders(events).items())
+        step = len(ranges) // _MAX_SCANS + 1
+        nearby = self.read(()).select("id")
+        for start in range(0, len(ranges), step):
+            folders, spans = zip(*ranges[start : start + step])
+            lowest, highest = zip(*spans)
+            nearby = nearby.union(self.read(folders).where(F.col("id").between(min(lowest), max(highest))).select("id"))
+        return nearby.join(events.select("id").distinct(), "id", "left_semi")

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import dataclasses
 import json
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from uuid import uuid4
@@ -30,6 +30,9 @@ from mailclock.sources.schemas import SchemaError, Source
 # Compacting merges this many of a table's folders at a time.
 FOLDERS_PER_MERGE = 8
 
+# A table with this column is stored in one folder per value, so that a job can touch just the parts it needs.
+PART = "part"
+
 _PARALLEL_WRITES = 4
 
 
@@ -54,7 +57,18 @@ def _folder_prefix(number: int) -> str:
     return f"release={number:09d}-"
 
 
+def _is_among(folder: str, parts: Collection[str]) -> bool:
+    return folder.rpartition(f"/{PART}=")[2] in parts
+
+
+def parts_of(rows: DataFrame) -> set[str]:
+    """The parts that some rows belong to: one name per folder."""
+    return {part for (part,) in rows.select(PART).distinct().collect()}
+
+
 def _scan(spark: SparkSession, home: str, table: _Table) -> DataFrame:
+    if not table.folders:
+        return spark.read.schema(table.schema).parquet()
     reader = spark.read.schema(f"{table.schema}, release string").option("basePath", home)
     rows = reader.parquet(*[f"{home}/{folder}" for folder in table.folders])
     if table.keys and len(table.folders) > 1:
@@ -73,9 +87,9 @@ class Draft:
         self._number = number
         self._tables = dict(tables)
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the table's whole contents, creating it if absent. Returns them as written."""
-        self._tables[name] = self._write(name, rows)
+        self._tables[name] = self._write(name, rows, partition_by)
         return self._read(name, self._tables[name])
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -94,14 +108,24 @@ class Draft:
         self._tables[name] = _Table(added.columns, {**earlier, **added.folders})
         return self._read(name, added)
 
-    def upsert(self, name: str, changes: DataFrame, keys: Sequence[str]) -> None:
-        """Let each row of ``changes`` take the place of the row with its key, or be added.
+    def replace_parts(self, name: str, rows: DataFrame, parts: Collection[str]) -> DataFrame:
+        """Make ``rows`` the whole contents of the given parts, and leave the others alone. Returns them as written."""
+        (folder,) = self._write(name, rows).folders
+        inside = files.list_names(self._spark, f"{self._root}/{name}/{folder}")
+        added = _Table(dict(rows.dtypes), {f"{folder}/{part}": 1 for part in inside if part.startswith(PART)})
+        earlier = {folder: 1 for folder in self._folders_for(name, rows) if not _is_among(folder, parts)}
+        self._tables[name] = _Table(added.columns, {**earlier, **added.folders})
+        return self._read(name, added)
+
+    def upsert(self, name: str, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Let each row of ``changes`` take the place of the row with its key, or be added. Returns them as written.
 
         Only the changes are written; reading takes each key's newest row.
         """
-        self.append(name, changes)
+        written = self.append(name, changes)
         self._tables[name] = dataclasses.replace(self._tables[name], keys=list(keys))
         self.compact(name)
+        return written
 
     def compact(self, name: str) -> None:
         """Keep a table that grows batch by batch in few folders.
@@ -127,6 +151,10 @@ class Draft:
             files.make_folder(self._spark, f"{self._root}/{name}/{folder}")
         self._tables[name] = _Table(columns, {folder: 1})
 
+    def locations(self, name: str) -> list[str]:
+        """The Parquet folders that hold the table in this release, oldest first."""
+        return [f"{self._root}/{name}/{folder}" for folder in self._tables[name].folders]
+
     def publish(self) -> None:
         """Show every write at once. Raises ``FileExistsError`` if another writer got there first."""
         listing = json.dumps({name: dataclasses.asdict(table) for name, table in self._tables.items()}, indent=2)
@@ -140,6 +168,9 @@ class Draft:
 
     def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> _Table:
         folder = self._new_folder()
+        if partition_by := [PART] if PART in rows.columns else partition_by:
+            # Otherwise every task would write a file into every folder.
+            rows = rows.hint("rebalance", *partition_by)
         rows.write.partitionBy(*partition_by).parquet(f"{self._root}/{name}/{folder}")
         return _Table(dict(rows.dtypes), {folder: 1})
 
@@ -169,6 +200,12 @@ class TableSet:
         """The table as published now. Later releases do not change the returned rows."""
         return _scan(self.spark, f"{self.root}/{name}", self._table(name))
 
+    def read_parts(self, name: str, parts: Collection[str]) -> DataFrame:
+        """Some parts of a table that :meth:`Draft.replace_parts` wrote. The others are not even listed."""
+        table = self._table(name)
+        folders = {folder: 1 for folder in table.folders if _is_among(folder, parts)}
+        return _scan(self.spark, f"{self.root}/{name}", _Table(table.columns, folders))
+
     def locations(self, name: str) -> list[str]:
         """The Parquet folders that hold the table, oldest first."""
         return [f"{self.root}/{name}/{folder}" for folder in self._table(name).folders]
@@ -179,7 +216,8 @@ class TableSet:
             f"{self.root}/{name}/{folder}"
             for name, table in self._current().items()
             for folder in sorted(files.list_names(self.spark, f"{self.root}/{name}"))
-            if _folder_prefix(0) < folder < _folder_prefix(self._number + 1) and folder not in table.folders
+            if _folder_prefix(0) < folder < _folder_prefix(self._number + 1)
+            and not any(current.startswith(folder) for current in table.folders)
         ]
 
     @contextmanager
