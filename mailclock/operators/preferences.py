@@ -27,11 +27,27 @@ def usable_cells(counts: DataFrame) -> DataFrame:
     return usable.withColumnsRenamed({"for_weekday": "weekday", "for_hourofday": "hour"})
 
 
+def _times_of_largest_cell(cells: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The largest cell wins all three choices.
+
+    Ties are settled first, among the cells of each size. Both steps then compare plain numbers, so
+    Spark aggregates by hashing and sorts nothing. A weekday and hour of any value fit in one number.
+    """
+    slot = F.shiftleft(F.col("weekday").cast("bigint"), 32) + (F.col("hour").cast("bigint") + 2**31)
+    sizes = cells.groupBy(*by, "count_opens").agg(
+        F.min(slot).alias("slot"), F.min("hour").alias("hour"), F.sum("count_opens").alias("opens")
+    )
+    best = F.max_by("slot", "count_opens")
+    return sizes.groupBy(*by).agg(
+        F.shiftright(best, 32).cast("int").alias("weekday"),
+        (best.bitwiseAND(2**32 - 1) - 2**31).cast("int").alias("hour"),
+        F.max_by("hour", "count_opens").alias("any_day_hour"),
+        F.sum("opens").alias("opens"),
+    )
+
+
 def _with_scores(cells: DataFrame, rules: Rules, by: Sequence[str]) -> DataFrame:
     """The cells with the score of their slot, of their weekday and of their hour."""
-    if rules.by_largest_cell:
-        # The largest cell wins all three choices, so each cell can stand for its weekday and hour.
-        return cells.withColumns(dict.fromkeys(_SCORES, F.col("count_opens")))
     combine = F.max if rules.score == "peak" else F.sum
     slots = cells.groupBy(*by, "weekday", "hour").agg(
         combine("count_opens").alias("slot_score"), F.sum("count_opens").alias("count_opens")
@@ -54,6 +70,8 @@ def preferred_times(
         The ``by`` columns, the first-ranked ``weekday``, the first-ranked ``hour`` on that weekday,
         the first-ranked ``any_day_hour`` over all weekdays, and the sum of the cells as ``opens``.
     """
+    if rules.by_largest_cell:
+        return _times_of_largest_cell(usable_cells(counts), by)
     scores = [F.col(name) for name in _SCORES]
     slot_rank, day_rank, hour_rank = map(descending, scores) if rules.pick == "strongest" else scores
     users = _with_scores(usable_cells(counts), rules, by).groupBy(*by)
