@@ -7,20 +7,19 @@ a shared mailbox with a third of the log weighs no more in a join than anyone el
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from mailclock.functions.clock import instant, slot_of
 from mailclock.functions.codes import is_open, is_reaction, present
-from mailclock.operators.activity import during, look_back, look_back_from
+from mailclock.operators.activity import look_back, look_back_from
 from mailclock.operators.audience import engaged_users
-from mailclock.operators.numbering import last_id, number_rows
+from mailclock.operators.numbering import as_new_rows, last_id, number_rows
 from mailclock.operators.skew import join_salted
 from mailclock.settings import STANDARD_RULES, Rules
-from mailclock.sources.schemas import COUNTS, shaped_like
-from mailclock.sources.scratch import materialize
+from mailclock.sources.schemas import COUNTS
 
 MEMBER = ("userid", "listid")
 SLOT = ("for_weekday", "for_hourofday")
@@ -86,8 +85,7 @@ def count_first_opens(activity: DataFrame, as_of: datetime, rules: Rules = STAND
 
 def as_count_rows(cells: DataFrame, as_of: datetime, after_id: int = 0, in_key_order: bool = False) -> DataFrame:
     """Cells as new rows of the counts table, created at ``as_of`` and numbered above ``after_id``."""
-    numbered = number_rows(cells, after_id, CELL if in_key_order else ())
-    return shaped_like(numbered.withColumn("created_dt", instant(as_of)), COUNTS)
+    return as_new_rows(number_rows(cells, after_id, CELL if in_key_order else ()), COUNTS, as_of)
 
 
 def unseen_cells(fresh: DataFrame, counts: DataFrame) -> DataFrame:
@@ -101,15 +99,18 @@ def upsert_counts(counts: DataFrame, fresh: DataFrame, as_of: datetime) -> DataF
     Every stored row with a fresh cell's key takes that count, replaced and not added, and is
     stamped as modified. Other fresh cells become rows with higher ids. Stale rows stay.
     """
-    fresh = materialize(fresh)
-    matched = join_salted(counts, fresh.select(*CELL, F.col("count_opens").alias("_fresh")), CELL)
+    is_new = F.col("_stored").isNull()
+    marked = fresh.join(counts.select(*CELL, F.lit(True).alias("_stored")).distinct(), list(CELL), "left")
+    # Numbering writes the fresh cells down, once for both the updates and the inserts.
+    fresh = number_rows(marked, last_id(counts), only=is_new)
+    matched = join_salted(counts, fresh.where(~is_new).select(*CELL, F.col("count_opens").alias("_fresh")), CELL)
     updated = matched.withColumns(
         {
             "count_opens": F.coalesce("_fresh", "count_opens"),
             "modified_dt": F.when(present("_fresh"), instant(as_of)).otherwise(F.col("modified_dt")),
         }
     )
-    inserted = as_count_rows(unseen_cells(fresh, counts), as_of, last_id(counts))
+    inserted = as_new_rows(fresh.where(is_new), COUNTS, as_of)
     return updated.drop("_fresh").unionByName(inserted, allowMissingColumns=True)
 
 
@@ -118,31 +119,20 @@ def counts_at(activity: DataFrame, as_of: datetime, rules: Rules = STANDARD_RULE
     return count_cells(look_back_from(reactions(activity, rules), as_of, rules.lookback_days))
 
 
-def count_changes(
-    cells: DataFrame, activity: DataFrame, earlier: datetime, later: datetime, rules: Rules = STANDARD_RULES
-) -> DataFrame:
-    """What turns ``cells``, the :func:`counts_at` of an earlier time, into those of a later one.
-
-    Only the days that enter or leave the look-back are read. That is exact if the earlier period's
-    events had all arrived when ``cells`` was counted. A later one is never added, and when it expires
-    it can take its cell no lower than zero.
+def count_changes(cells: DataFrame, added: DataFrame, removed: DataFrame) -> DataFrame:
+    """What happens to ``cells`` when some counts are added to them and some that they include are removed.
 
     Returns:
         A row per changed cell with ``old_count``, ``new_count`` and an ``action``, which is
         ``insert``, ``update`` or ``delete``.
     """
-    if later < earlier:
-        raise ValueError(f"counts only roll forward, but {later} is before {earlier}")
-    span = timedelta(days=rules.lookback_days)
-    events = reactions(activity, rules)
-    entering = during(events, max(earlier, later - span), later).withColumn("_step", F.lit(1))
-    leaving = during(events, earlier - span, min(earlier, later - span)).withColumn("_step", F.lit(-1))
-    moves = by_cell(entering.unionByName(leaving)).agg(F.sum("_step").alias("_move")).where("_move != 0")
+    steps = added.unionByName(removed.withColumn("count_opens", -F.col("count_opens")))
+    moves = steps.groupBy(*CELL).agg(F.sum("count_opens").alias("_move")).where("_move != 0")
 
     old = F.zeroifnull("count_opens")
-    new = F.greatest(old + F.col("_move"), F.lit(0))
+    new = old + F.col("_move")
     action = F.when(new == 0, "delete").when(old == 0, "insert").otherwise("update")
-    changed = moves.join(cells, list(CELL), "left").where(old != new)
+    changed = moves.join(cells, list(CELL), "left")
     return changed.select(*CELL, old.alias("old_count"), new.alias("new_count"), action.alias("action"))
 
 

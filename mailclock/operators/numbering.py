@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from mailclock.functions.clock import instant
 from mailclock.functions.numbers import bigint_array
-from mailclock.sources.scratch import materialize
+from mailclock.operators.skew import join_dimension
+from mailclock.sources.schemas import shaped_like
+from mailclock.sources.scratch import checkpoint, materialize
 
 
 def last_id(table: DataFrame) -> int:
@@ -16,25 +20,46 @@ def last_id(table: DataFrame) -> int:
     return table.agg(F.max("id")).first()[0] or 0
 
 
-def number_rows(rows: DataFrame, after: int = 0, order_by: Sequence[Column | str] = ()) -> DataFrame:
+def as_new_rows(numbered: DataFrame, table: str, as_of: datetime) -> DataFrame:
+    """Numbered rows in the shape of a stored table, created at ``as_of``."""
+    return shaped_like(numbered.withColumn("created_dt", instant(as_of)), table)
+
+
+def _placed(rows: DataFrame) -> DataFrame:
+    """The rows with their positions written down, so that a lost executor cannot change them."""
+    return materialize(rows.withColumns({"_partition": F.spark_partition_id(), "id": F.monotonically_increasing_id()}))
+
+
+def number_rows(
+    rows: DataFrame, after: int = 0, order_by: Sequence[Column | str] = (), only: Column | None = None
+) -> DataFrame:
     """Set ``id`` to consecutive numbers that start one above ``after``.
 
-    Each partition numbers its own rows and is then shifted by the sizes of those before it. The
-    positions are written down first, so a lost executor cannot change them between the two steps.
+    Each partition numbers its own rows and is then shifted by the sizes of those before it.
 
     With ``order_by``, the ids follow that order and a rerun repeats them, at the cost of a sort.
-    Without it, the rows are not shuffled.
+    Without it, the rows are not shuffled. Rows that do not meet the condition ``only`` get null.
     """
+    numbered = F.lit(True) if only is None else only
     if order_by:
-        rows = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
-    positions = {"_partition": F.spark_partition_id(), "id": F.monotonically_increasing_id()}
-    placed = materialize(rows.withColumns(positions))
+        rows = rows.repartitionByRange(*order_by)
+    placed = _placed(rows.sortWithinPartitions(numbered.desc(), *order_by))
 
     # One row per partition, however many rows the table has.
-    spans = sorted(placed.groupBy("_partition").agg(F.min("id"), F.count("*")).collect())
+    spans = sorted(placed.where(numbered).groupBy("_partition").agg(F.min("id"), F.count("*")).collect())
     shifts, start = {}, after + 1
     for partition, first, size in spans:
         shifts[partition] = start - first
         start += size
     shift = bigint_array(shifts.get(partition, 0) for partition in range(max(shifts, default=0) + 1))
-    return placed.withColumn("id", F.col("id") + shift[F.col("_partition")]).drop("_partition")
+    return placed.withColumn("id", F.when(numbered, F.col("id") + shift[F.col("_partition")])).drop("_partition")
+
+
+def number_rows_within(rows: DataFrame, group: str) -> DataFrame:
+    """Set ``id`` to consecutive numbers from 1 for each value of a column without nulls."""
+    placed = _placed(rows.sortWithinPartitions(group))
+    spans = placed.groupBy(group, "_partition").agg(F.min("id").alias("first"), F.count("*").alias("size"))
+    start = F.sum("size").over(Window.partitionBy(group).orderBy("_partition")) - F.col("size") + 1
+    shifts = checkpoint(spans.select(group, "_partition", (start - F.col("first")).alias("_shift")))
+    shifted = join_dimension(placed, shifts, [group, "_partition"])
+    return shifted.withColumn("id", F.col("id") + F.col("_shift")).drop("_partition", "_shift")

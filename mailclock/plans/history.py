@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from datetime import date, datetime, time, timedelta
 
@@ -10,16 +11,18 @@ from pyspark.sql import functions as F
 
 from mailclock.functions.clock import as_utc, instant
 from mailclock.operators import counts
-from mailclock.operators.activity import during
+from mailclock.operators.activity import during, look_back_from
 from mailclock.operators.evaluation import flag_slot_changes, past_preferences
 from mailclock.operators.numbering import last_id
 from mailclock.operators.reach import daily_reach_summaries
 from mailclock.settings import STANDARD_RULES, Rules
 from mailclock.sources import files
-from mailclock.sources.published import Draft, TableSet, publish_apart, read_together
+from mailclock.sources.event_store import event_date
+from mailclock.sources.published import PART, Draft, TableSet, publish_apart, read_together
 from mailclock.sources.schemas import COUNTS, Source
 
 ROLLING_COUNTS = "rolling_counts"
+ROLLING_DAYS = "rolling_days"
 ROLLING_CHANGES = "rolling_changes"
 ROLLING_POSITION = "rolling_position"
 PREFERENCES = "preferences"
@@ -43,29 +46,61 @@ def append_unseen_cells(source: Source, output: str, as_of: datetime, rules: Rul
         return draft.append(COUNTS, new)
 
 
-def _write_rolling_counts(draft: Draft, cells: DataFrame, as_of: datetime, rules: Rules) -> None:
+def _edge_dates(as_of: datetime, rules: Rules) -> tuple[date, date]:
+    """The first and the last date that a look-back touches."""
+    return (as_utc(as_of) - timedelta(days=rules.lookback_days)).date(), as_utc(as_of).date()
+
+
+def _dated(activity: DataFrame, as_of: datetime, rules: Rules) -> DataFrame:
+    """All rows of the look-back's dates, with the date as their part."""
+    first, last = _edge_dates(as_of, rules)
+    if "event_date" not in activity.columns:
+        start, end = datetime.combine(first, time.min), datetime.combine(last, time.max)
+        activity = activity.where(F.col("dt").between(instant(start), instant(end))).select("*", event_date())
+    return activity.where(F.col("event_date").between(first, last)).withColumn(PART, F.col("event_date").cast("string"))
+
+
+def _rows_by_date(dated: DataFrame) -> dict[str, int]:
+    """On a log that is stored by date, this reads only the files' footers."""
+    return dict(dated.groupBy(PART).count().collect())
+
+
+def _recount_dates(draft: Draft, dated: DataFrame, dates: set[str], as_of: datetime, rules: Rules) -> DataFrame:
+    events = look_back_from(counts.reactions(dated, rules), as_of, rules.lookback_days)
+    daily = counts.count_cells(events.where(F.col(PART).isin(sorted(dates))), [PART, *counts.MEMBER])
+    return draft.replace_parts(ROLLING_DAYS, daily, dates)
+
+
+def _write_rolling_counts(draft: Draft, cells: DataFrame, sizes: dict[str, int], as_of: datetime, rules: Rules) -> None:
     position = draft.replace(ROLLING_COUNTS, cells).agg(
         instant(as_of).alias("as_of"),
         F.lit(rules.lookback_days).alias("lookback_days"),
         F.lit(rules.opens_only).alias("opens_only"),
         F.count("*").alias("cells"),
+        F.from_json(F.lit(json.dumps(sizes)), "map<string, bigint>").alias("rows_by_date"),
     )
     draft.replace(ROLLING_POSITION, position)
 
 
 def start_rolling_counts(source: Source, output: str, as_of: datetime, rules: Rules = STANDARD_RULES) -> TableSet:
-    """Count the look-back that ends at ``as_of`` in full, and record where the counts stand.
-
-    Run it again now and then to pick up events that arrived after their day had been counted.
-    """
+    """Count the look-back that ends at ``as_of`` in full, and record what each date contributed."""
     tables = TableSet(source.spark, output)
+    dated = _dated(source.read("activity"), as_of, rules)
+    sizes = _rows_by_date(dated)
     with tables.publishing() as draft:
-        _write_rolling_counts(draft, counts.counts_at(source.read("activity"), as_of, rules), as_of, rules)
+        earlier = tables.read(ROLLING_POSITION).first().rows_by_date if tables.has(ROLLING_DAYS) else {}
+        daily = _recount_dates(draft, dated, {*earlier, *sizes}, as_of, rules)
+        cells = daily.groupBy(*counts.CELL).agg(F.sum("count_opens").alias("count_opens"))
+        _write_rolling_counts(draft, cells, sizes, as_of, rules)
     return tables
 
 
 def roll_counts_forward(source: Source, output: str, as_of: datetime) -> DataFrame:
-    """Move the rolling counts on to ``as_of``, reading only the days that enter or leave the look-back.
+    """Move the rolling counts on to ``as_of``, so that they equal a full count at that time.
+
+    Only some dates are read: those at the look-back's edges, and those whose number of rows is not
+    what it was, because they are new or events came late. What these and the expired dates had
+    contributed is taken from the record, so nothing is subtracted that was never added.
 
     Returns:
         The changed cells, with their old and new counts.
@@ -73,10 +108,18 @@ def roll_counts_forward(source: Source, output: str, as_of: datetime) -> DataFra
     tables = TableSet(source.spark, output)
     with tables.publishing() as draft:
         cells, position = tables.read(ROLLING_COUNTS), tables.read(ROLLING_POSITION).first()
+        if as_utc(as_of) < position.as_of:
+            raise ValueError(f"counts only roll forward, but {as_of} is before {position.as_of}")
         rules = Rules(lookback_days=position.lookback_days, opens_only=position.opens_only)
-        found = counts.count_changes(cells, source.read("activity"), position.as_of, as_utc(as_of), rules)
+        dated = _dated(source.read("activity"), as_of, rules)
+        sizes = _rows_by_date(dated)
+        stale = {day for day, _ in sizes.items() ^ position.rows_by_date.items()}
+        stale |= {day.isoformat() for moment in (position.as_of, as_of) for day in _edge_dates(moment, rules)}
+
+        recounted = _recount_dates(draft, dated, stale, as_of, rules)
+        found = counts.count_changes(cells, recounted, tables.read_parts(ROLLING_DAYS, stale))
         changes = draft.replace(ROLLING_CHANGES, found)
-        _write_rolling_counts(draft, counts.apply_count_changes(cells, changes), as_of, rules)
+        _write_rolling_counts(draft, counts.apply_count_changes(cells, changes), sizes, as_of, rules)
     return changes
 
 

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from mailclock.operators import counts
 from mailclock.operators.activity import campaigns_of_kind, restrict_campaigns
 from mailclock.operators.numbering import number_rows
+from mailclock.plans import history
 from mailclock.settings import Rules
 from mailclock.sources.export import Export
-from tests.support import CLICK, NOW, OPEN, SEND, at, cell, event, member, rows, table
+from tests.support import CLICK, NOW, OPEN, SEND, at, cell, event, member, rows, table, write_export
 
 
 @pytest.fixture
@@ -79,21 +80,27 @@ def test_campaigns_can_be_allowed_or_excluded(spark):
     assert rows(restrict_campaigns(activity, excluded=promos), "campaignid") == [(None,), (2,), (3,), (4,)]
 
 
-@pytest.mark.parametrize("gap_days", [0, 7, 20, 45])
-def test_rolled_counts_equal_a_full_count_even_across_a_gap_longer_than_the_look_back(spark, awkward_export, gap_days):
-    activity, rules = Export(spark, awkward_export).read("activity"), Rules(lookback_days=20)
-    earlier = NOW - timedelta(days=gap_days)
-    cells = counts.counts_at(activity, earlier, rules)
-    rolled = counts.apply_count_changes(cells, counts.count_changes(cells, activity, earlier, NOW, rules))
-    assert rows(rolled) == rows(counts.counts_at(activity, NOW, rules))
+@pytest.mark.parametrize("gap_days", [0, 7.4, 20, 45])
+def test_rolled_counts_equal_a_full_count_even_across_a_long_gap(spark, awkward_export, tmp_path, gap_days):
+    source, rules = Export(spark, awkward_export), Rules(lookback_days=20)
+    tables = history.start_rolling_counts(source, str(tmp_path), NOW - timedelta(days=gap_days), rules)
+    history.roll_counts_forward(source, str(tmp_path), NOW)
+    assert rows(tables.read(history.ROLLING_COUNTS)) == rows(counts.counts_at(source.read("activity"), NOW, rules))
 
 
-def test_an_expiring_event_that_came_too_late_to_be_counted_leaves_no_negative_cell(spark):
-    counted, late = event(1, OPEN, "2023-10-30 09:00"), [event(user, OPEN, "2023-10-30 09:30") for user in (1, 2)]
-    earlier = at("2024-01-24")
-    cells = counts.counts_at(table(spark, "activity", [counted]), earlier)
-    changes = counts.count_changes(cells, table(spark, "activity", [counted, *late]), earlier, NOW)
-    assert rows(changes) == [(1, 1, 2, 9, 1, 0, "delete")]
+def test_late_events_on_counted_and_on_expiring_days_roll_exactly(spark, tmp_path):
+    on_time = [event(1, OPEN, "2023-12-04 09:00"), event(3, OPEN, "2023-12-05 09:00"), event(4, OPEN, "2023-10-30")]
+    late = [event(user, OPEN, "2023-10-30 09:30") for user in (1, 2)] + [event(3, OPEN, "2023-12-05 09:10")]
+    before = Export(spark, write_export(tmp_path / "before", activity=on_time))
+    after, output = Export(spark, write_export(tmp_path / "after", activity=on_time + late)), str(tmp_path / "output")
+
+    tables = history.start_rolling_counts(before, output, at("2024-01-24"))
+    days = set(tables.locations(history.ROLLING_DAYS))
+    changes = history.roll_counts_forward(after, output, NOW)
+    assert rows(changes) == [(3, 1, 3, 9, 1, 2, "update"), (4, 1, 2, 0, 1, 0, "delete")]
+    assert rows(tables.read(history.ROLLING_COUNTS)) == rows(counts.counts_at(after.read("activity"), NOW))
+    (untouched,) = days.intersection(tables.locations(history.ROLLING_DAYS))
+    assert untouched.endswith("2023-12-04")
 
 
 def test_ordered_ids_follow_the_key_across_partitions(spark):
