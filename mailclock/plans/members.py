@@ -1,4 +1,8 @@
-"""Jobs that maintain the per-user tables."""
+"""Jobs that maintain the per-user tables.
+
+A table that a job updates starts as the source's. From then on it is the one under ``output``, so
+that the jobs build on each other's results.
+"""
 
 from __future__ import annotations
 
@@ -24,9 +28,12 @@ def update_segment(
     days: int = members.SEGMENT_DAYS,
 ) -> DataFrame:
     """Publish and return the user table, its segment counter set to each user's recent opens in a slot."""
-    users, activity, customers = map(source.read, ("mail_users", "activity", "crm_customers"))
-    updated = members.segment_slot_count(users, activity, customers, as_of, weekday, hour, country, days)
-    return TableSet(source.spark, output).replace("mail_users", updated)
+    tables = TableSet(source.spark, output)
+    activity, customers = source.read("activity"), source.read("crm_customers")
+    with tables.publishing() as draft:
+        users = Layered(tables, source).read("mail_users")
+        updated = members.segment_slot_count(users, activity, customers, as_of, weekday, hour, country, days)
+        return draft.replace("mail_users", updated)
 
 
 def refresh_taxonomy(source: Source, output: str, as_of: datetime, rules: Rules = STANDARD_RULES) -> DataFrame:
@@ -43,9 +50,9 @@ def prune_members(source: Source, output: str, last_active_state: int = members.
         ``deleted_rows`` and ``kept_rows`` per ``table_name`` and ``listid``.
     """
     tables = TableSet(source.spark, output)
-    users = source.read("mail_users")
-    leavers = members.leavers(users, last_active_state)
     with tables.publishing() as draft:
+        users = Layered(tables, source).read("mail_users")
+        leavers = members.leavers(users, last_active_state)
         before = {name: Layered(tables, source).read(name) for name in (CLASSIFICATION, COUNTS)}
         pruned = {name: members.without_users(rows, leavers) for name, rows in before.items()}
         before["mail_users"], pruned["mail_users"] = users, members.stayers(users, last_active_state)
