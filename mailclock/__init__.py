@@ -1,6 +1,6 @@
 """Work out when to e-mail each recipient, from a log of sends, opens and clicks."""
 
-from mailclock.settings import Rules, Schedule, Tenant
+from mailclock.settings import CampaignList, Rules, Schedule, Tenant
 
-__all__ = ["Rules", "Schedule", "Tenant"]
-__version__ = "0.1.0"
+__all__ = ["CampaignList", "Rules", "Schedule", "Tenant"]
+__version__ = "0.2.0"

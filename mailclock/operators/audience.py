@@ -50,6 +50,17 @@ def customers_in(customers: DataFrame, countries: Sequence[int]) -> DataFrame:
     return customers.where(F.col("country_id").isin(*countries)).select(F.col("id").alias("userid"))
 
 
+def users_not_in(users: DataFrame, table: DataFrame) -> DataFrame:
+    """The rows of the user table whose id is no ``userid`` of another table."""
+    return users.join(table.select(F.col("userid").alias("id")).distinct(), "id", "left_anti")
+
+
+def with_locales(members: DataFrame, locales: DataFrame, countries: Sequence[int]) -> DataFrame:
+    """Each member once for every locale row that they have in the countries, with its ``myslocaleid``."""
+    local = locales.where(F.col("myscountryid").isin(*countries)).select("userid", "myslocaleid")
+    return join_salted(local, members, ["userid"], "inner")
+
+
 def _subscribers(users: DataFrame, optins: DataFrame, rules: Rules) -> DataFrame:
     members = users.select(F.col("id").alias("userid"), "listid")
     return members.join(opted_in_users(optins, rules), "userid", "left_semi")
@@ -68,9 +79,7 @@ def select_audience(
     A user with several such locale rows appears once for each. The workflow state is ignored on
     purpose, so that opens of welcome mails count.
     """
-    subscribers = _subscribers(users.where(F.col("listid") == listid), optins, rules)
-    local = locales.where(F.col("myscountryid").isin(*countries)).select("userid", "myslocaleid")
-    return join_salted(local, subscribers, ["userid"], "inner")
+    return with_locales(_subscribers(users.where(F.col("listid") == listid), optins, rules), locales, countries)
 
 
 def select_all_audiences(

@@ -9,17 +9,19 @@ from pyspark.sql import functions as F
 
 from mailclock.functions.clock import instant
 from mailclock.functions.codes import present
-from mailclock.operators.numbering import last_id, number_rows
+from mailclock.operators.numbering import as_new_rows, last_id, number_rows
 from mailclock.operators.preferences import TIMES, default_times, preferred_times, usable_cells
 from mailclock.operators.skew import join_dimension, join_salted
 from mailclock.settings import STANDARD_RULES, Rules
-from mailclock.sources.schemas import CLASSIFICATION, shaped_like
+from mailclock.sources.schemas import CLASSIFICATION
 from mailclock.sources.scratch import checkpoint, materialize
 
+CHOICES = ("preferred_weekday", "preferred_hour", "perfect_hour")
+
 
 def as_enrolled_rows(audience: DataFrame, as_of: datetime, after_id: int = 0) -> DataFrame:
     """Audience rows as new classification rows, numbered above ``after_id`` and still without times."""
-    return shaped_like(number_rows(audience, after_id).withColumn("created_dt", instant(as_of)), CLASSIFICATION)
+    return as_new_rows(number_rows(audience, after_id), CLASSIFICATION, as_of)
 
 
 def newcomers(classification: DataFrame, audience: DataFrame) -> DataFrame:
@@ -27,9 +29,16 @@ def newcomers(classification: DataFrame, audience: DataFrame) -> DataFrame:
     return join_salted(materialize(audience), classification.select("userid").distinct(), ["userid"], "left_anti")
 
 
-def enroll_audience(classification: DataFrame, audience: DataFrame, as_of: datetime) -> DataFrame:
-    """The classification with its :func:`newcomers` added under higher ids, and its other rows untouched."""
-    added = as_enrolled_rows(newcomers(classification, audience), as_of, last_id(classification))
+def enroll_audience(
+    classification: DataFrame, audience: DataFrame, as_of: datetime, all_new: bool = False
+) -> DataFrame:
+    """The classification with its :func:`newcomers` added under higher ids, and its other rows untouched.
+
+    Args:
+        all_new: the audience was selected from the users who are not enrolled, and needs no checking.
+    """
+    absent = audience if all_new else newcomers(classification, audience)
+    added = as_enrolled_rows(absent, as_of, last_id(classification))
     return classification.unionByName(added, allowMissingColumns=True)
 
 
@@ -94,6 +103,27 @@ def apply_send_times(
     return _set_times(rows, F.lit(True), F.coalesce("_personal", "_fallback"), ~present("_personal"), as_of)
 
 
+def choices_and_opens(classification: DataFrame, counts: DataFrame) -> DataFrame:
+    """Per ``userid`` of a rebuilt classification, their three ``choices`` and the sum of their cells as ``opens``."""
+    opens = counts.groupBy("userid").agg(F.sum("count_opens").alias("opens"))
+    choices = classification.select("userid", F.struct(*CHOICES).alias("choices")).distinct()
+    return choices.join(opens, "userid", "left").fillna(0, ["opens"])
+
+
+def compare_choices(classification: DataFrame, counts: DataFrame, baseline: DataFrame) -> DataFrame:
+    """A rebuild from fewer events beside the :func:`choices_and_opens` of one from all of them.
+
+    Returns:
+        The classification with each user's ``excluded_opens``, and whether a choice of theirs ``moved``.
+    """
+    opens = counts.groupBy("userid").agg(F.sum("count_opens").alias("permitted"))
+    return join_salted(classification, baseline.join(opens, "userid", "left"), ["userid"]).select(
+        *classification.columns,
+        (F.col("opens") - F.zeroifnull("permitted")).alias("excluded_opens"),
+        (F.struct(*CHOICES) != F.col("choices")).alias("moved"),
+    )
+
+
 def classification_changes(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
     """Each user's old and new weekly slot, and whether they are added, removed, moved or the same.
 

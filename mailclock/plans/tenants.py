@@ -5,9 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from mailclock.operators.audience import resolve_list_id, select_audience
-from mailclock.settings import STANDARD_RULES, Rules
+from mailclock.functions.numbers import bigint_array
+from mailclock.operators.activity import campaigns_of_kind, restrict_campaigns
+from mailclock.operators.audience import resolve_list_id, select_audience, users_not_in
+from mailclock.settings import STANDARD_RULES, CampaignList, Rules
 from mailclock.sources.published import TableSet
 from mailclock.sources.schemas import Source
 
@@ -22,7 +25,27 @@ def tenant_tables(spark: SparkSession, output: str, listid: int) -> TableSet:
     return TableSet(spark, f"{output}/list_{listid}")
 
 
-def read_audience(source: Source, listid: int, countries: Sequence[int], rules: Rules = STANDARD_RULES) -> DataFrame:
-    """The list's opted-in users in the countries, with their locales."""
+def read_audience(
+    source: Source,
+    listid: int,
+    countries: Sequence[int],
+    rules: Rules = STANDARD_RULES,
+    without: DataFrame | None = None,
+) -> DataFrame:
+    """The list's opted-in users in the countries, with their locales, except each ``userid`` in ``without``."""
     users, locales, optins = map(source.read, ("mail_users", "locales", "optins"))
+    if without is not None:
+        users = users_not_in(users, without)
     return select_audience(users, locales, optins, listid, countries, rules)
+
+
+def read_activity(source: Source, campaigns: CampaignList | None = None) -> DataFrame:
+    """The event log, or the events that a list of campaigns permits."""
+    activity = source.read("activity")
+    if campaigns is None:
+        return activity
+    by_id = source.spark.range(1).select(F.explode(bigint_array(campaigns.ids)).alias("campaignid"))
+    listed = campaigns_of_kind(source.read("campaigns"), campaigns.kinds).union(by_id) if campaigns.kinds else by_id
+    if campaigns.rule == "allow":
+        return restrict_campaigns(activity, allowed=listed)
+    return restrict_campaigns(activity, excluded=listed)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mailclock.plans.rebuild import preview_rebuild, rebuild_all_tenants, rebuild_send_times
+from mailclock.plans.rebuild import preview_rebuild, rebuild_all_tenants, rebuild_send_times, rebuild_under_lists
 from mailclock.plans.refresh import Refresh
 from mailclock.plans.resumable import resumable_rebuild
 from mailclock.queries.presets import MAILING_COUNTRY, NOW, TENANT, USER_TABLE, WEEK
@@ -17,7 +17,7 @@ from mailclock.queries.sql_parts import (
     STRONGEST,
     ranked_times,
 )
-from mailclock.settings import Rules, Tenant
+from mailclock.settings import CampaignList, Rules, Tenant
 from mailclock.sources.export import Export
 from mailclock.sources.published import read_together
 from mailclock.sources.schemas import CLASSIFICATION, SCHEMAS
@@ -51,6 +51,38 @@ WITH {AUDIENCE_CELLS}, {ranked_times("personal", "max(n)")}, {FALLBACK}, {CLASSI
 SELECT * EXCLUDE (listid) FROM classified"""
 
 
+def rebuild_with_campaign_lists(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild from newsletters and welcome mails alone, and from all but promotions, and show who moves."""
+    lists = {
+        new_folder(spark, "allowed"): CampaignList("allow", kinds=("newsletter", "welcome")),
+        new_folder(spark, "denied"): CampaignList("deny", kinds=("promo",)),
+    }
+    compared = rebuild_under_lists(Export(spark, folder), lists, Tenant(USER_TABLE, (MAILING_COUNTRY,)), NOW)
+    return compared.select("list_rule", "userid", "myslocaleid", *_CHOICES, "excluded_opens", "moved")
+
+
+def _rebuilt_from_sql(permitted: str) -> str:
+    return f"""
+WITH {AUDIENCE}, {COUNTED},
+cells AS (
+    SELECT userid, weekday, hour, count(*) AS n
+    FROM counted LEFT JOIN (SELECT id AS campaignid, lower(trim(kind, ' ')) AS kind FROM campaigns) USING (campaignid)
+    WHERE userid IN (SELECT userid FROM audience) AND {permitted} GROUP BY ALL),
+{STRONGEST}, {FALLBACK}, {CLASSIFIED}
+SELECT c.* EXCLUDE (listid), coalesce(opens, 0) AS opens FROM classified c LEFT JOIN personal USING (userid)"""
+
+
+REBUILD_WITH_CAMPAIGN_LISTS_SQL = f"""
+WITH restricted AS (
+    SELECT 'allow' AS list_rule, * FROM ({_rebuilt_from_sql("kind IN ('newsletter', 'welcome')")})
+    UNION ALL SELECT 'deny', * FROM ({_rebuilt_from_sql("kind IS DISTINCT FROM 'promo'")})),
+free AS (SELECT DISTINCT * EXCLUDE (myslocaleid) FROM ({_rebuilt_from_sql("true")}))
+SELECT r.* EXCLUDE (opens), f.opens - r.opens AS excluded_opens,
+       r.preferred_weekday IS DISTINCT FROM f.preferred_weekday OR r.preferred_hour IS DISTINCT FROM f.preferred_hour
+           OR r.perfect_hour IS DISTINCT FROM f.perfect_hour AS moved
+FROM restricted r JOIN free f USING (userid)"""
+
+
 def classify_all_tenants(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild every tenant's tables in one run, and show all their classifications."""
     tenants = list(rebuild_all_tenants(Export(spark, folder), new_folder(spark, "tenants"), NOW).values())

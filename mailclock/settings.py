@@ -74,6 +74,25 @@ class Rules:
             raise ValueError(f"only the strongest peak is supported here, not the {self.pick} {self.score}")
 
 
+@dataclass(frozen=True)
+class CampaignList:
+    """The campaigns whose opens may decide send times, so that timed promotions need not feed back.
+
+    Attributes:
+        rule: ``"allow"`` counts only the listed campaigns, ``"deny"`` everything else. An event with
+            no campaign, or an unknown one, is not listed unless its id is.
+        kinds: every campaign of these kinds is listed, ignoring case and outer spaces.
+        ids: further campaigns that are listed.
+    """
+
+    rule: Literal["allow", "deny"]
+    kinds: tuple[str, ...] = ()
+    ids: tuple[int, ...] = ()
+
+    def __post_init__(self) -> None:
+        require_one_of("rule", self.rule, "allow", "deny")
+
+
 @dataclass(frozen=True)
 class Schedule:
     """When a campaign's triggers fire. Ranges include both ends; a reversed range is empty.

@@ -15,6 +15,7 @@ from mailclock.plans.resumable import resumable_rebuild
 from mailclock.plans.tenants import tenant_tables
 from mailclock.queries.catalog import ready_made_queries
 from mailclock.settings import DAILY, WEEKLY, Rules, Tenant
+from mailclock.sources import scratch
 from mailclock.sources.event_store import EventStore
 from mailclock.sources.export import Export
 from mailclock.sources.published import TableSet
@@ -67,6 +68,9 @@ def test_rebuilding_all_tenants_equals_rebuilding_each_and_one_can_be_redone_alo
     assert sorted(tenants) == [1, 2, 4]
     assert contents(tenants[1]) == contents(rebuilt)
     assert contents(tenants[4]) == {COUNTS: [], CLASSIFICATION: []}
+    for listid, name in ((1, COUNTS), (1, CLASSIFICATION), (2, COUNTS), (2, CLASSIFICATION)):
+        ids = rows(tenants[listid].read(name), "id")
+        assert ids and ids == [(number,) for number in range(1, len(ids) + 1)]
 
     before = {listid: tables.locations(CLASSIFICATION) for listid, tables in tenants.items()}
     rebuild_all_tenants(source, output, NOW + WEEK, only=[2])
@@ -117,12 +121,19 @@ def test_a_refresh_keeps_ids_survives_a_failure_and_adds_nothing_when_repeated(s
     assert {name: rows(job.tables.read(name), "id", "userid") for name in owners} == owners
 
 
+def test_a_refresh_writes_only_two_scratch_tables(source, output, monkeypatch):
+    made, new_folder = [], scratch.new_folder
+    monkeypatch.setattr(scratch, "new_folder", lambda *arguments: made.append(arguments) or new_folder(*arguments))
+    refresh.Refresh(source, output, TENANT, NOW).run()
+    assert len(made) == 2
+
+
 def test_a_refresh_does_not_overwrite_users_who_were_enrolled_while_it_ran(spark, source, output, monkeypatch):
     enroll, latecomer = refresh.enroll_audience, table(spark, CLASSIFICATION, [member(777)])
 
-    def enroll_and_be_overtaken(*arguments):
+    def enroll_and_be_overtaken(*arguments, **options):
         tenant_tables(spark, output, 1).replace(CLASSIFICATION, latecomer)
-        return enroll(*arguments)
+        return enroll(*arguments, **options)
 
     monkeypatch.setattr(refresh, "enroll_audience", enroll_and_be_overtaken)
     job = refresh.Refresh(source, output, TENANT, NOW)
@@ -187,7 +198,10 @@ def test_pruning_leaves_kept_rows_unchanged_and_pruning_again_deletes_nothing(sp
     leavers = {row.id for row in source.read("mail_users").where("flow_state > 18").collect()}
     for name, owner in (("mail_users", 0), (CLASSIFICATION, 1), (COUNTS, 1)):
         assert rows(pruned.read(name)) == [row for row in rows(source.read(name)) if row[owner] not in leavers]
-    assert members.prune_members(pruned, output).where("deleted_rows > 0").isEmpty()
+    assert members.prune_members(source, output).where("deleted_rows > 0").isEmpty()
+
+    remaining = rows(pruned.read("mail_users"), "id")
+    assert rows(members.update_segment(source, output, NOW, weekday=3, hour=9, country=22), "id") == remaining
 
 
 def test_updating_a_segment_changes_no_other_column(spark, source, output):
