@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 from mailclock.functions.clock import slot_of
 from mailclock.functions.codes import present
 from mailclock.operators.mails import mail_outcomes
-from mailclock.settings import SENDING_HOURS, WEEKDAYS
+from mailclock.operators.skew import join_on_few_keys
+from mailclock.operators.triggers import firing_times
+from mailclock.settings import SENDING_HOURS, WEEKDAYS, Schedule
+from mailclock.sources.scratch import checkpoint
 
 # A user's overall open rate counts as this many mails in each of their slots.
 _PRIOR_MAILS = 2.0
@@ -44,6 +47,25 @@ def random_slots(
     )
 
 
+def random_firings(audience: DataFrame, issues: DataFrame, schedule: Schedule, seed: int = 0) -> DataFrame:
+    """Mail each member once in each issue of their list, at any of its firing times with equal chance.
+
+    As in :func:`random_slots`, the draw depends only on the seed, the campaign and the user.
+
+    Args:
+        issues: one row per ``campaignid``, with its ``listid`` and ``start_date``.
+
+    Returns:
+        ``campaignid``, ``start_dt`` and ``userid``.
+    """
+    times = F.sort_array(F.collect_list("start_dt")).alias("times")
+    timetables = checkpoint(firing_times(issues, schedule).groupBy("listid", "campaignid").agg(times))
+    members = audience.where(present("userid")).select("listid", "userid").distinct()
+    draw = F.pmod(F.xxhash64(F.lit(seed), "campaignid", "userid"), F.size("times"))
+    mails = join_on_few_keys(members, timetables, ["listid"], spread_by="userid")
+    return mails.select("campaignid", F.col("times")[draw].alias("start_dt"), "userid")
+
+
 def _trials_per_user(newsletter_activity: DataFrame) -> DataFrame:
     """Each user's ``usual_rate``, and a map of at most 24 hours to the mails and opens in them."""
     on_day = [F.col("weekday") == weekday for weekday in WEEKDAYS]

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from mailclock.functions.codes import holds, present
 from mailclock.operators.skew import join_dimension, join_on_few_keys
-from mailclock.operators.triggers import FIRING, is_live, with_parameters
-from mailclock.settings import HOURS, SENDING_HOURS, WEEKDAYS
+from mailclock.operators.triggers import FIRING, firing_times, is_live, payload_parameters, with_parameters
+from mailclock.settings import HOURS, SENDING_HOURS, WEEKDAYS, Schedule
 from mailclock.sources.scratch import checkpoint
 
 SEND_KEY = ("schedule", "weekday", "hour")
@@ -52,6 +52,8 @@ def match_keys(firings: DataFrame, users: DataFrame) -> DataFrame:
     firings = checkpoint(firings.where(present(*SEND_KEY)).withColumn("_keys", keys_of_firing))
     matches = join_on_few_keys(users, firings, SEND_KEY, spread_by="userid")
     single = matches.where("_keys = 1").select(*FIRING, "userid")
+    if firings.where("_keys > 1").isEmpty():
+        return single
     return single.unionByName(matches.where("_keys > 1").select(*FIRING, "userid").distinct())
 
 
@@ -86,11 +88,28 @@ def recipients(
             an ``OR`` in it cannot add anyone.
         clamp_to: sending hours into which users' hours are moved first; see :func:`clamp_hours`.
     """
+    users = user_keys(_addressed(classification, further_filter, clamp_to), schedules)
+    return match_keys(trigger_keys(triggers, schedules), users)
+
+
+def scheduled_recipients(
+    requests: DataFrame,
+    classification: DataFrame,
+    schedule: Schedule,
+    further_filter: Column | str | None = None,
+    clamp_to: range | None = None,
+) -> DataFrame:
+    """The :func:`recipients` of the triggers that some requests give, without writing or parsing a payload."""
+    parameters = {name: value.cast("string") for name, value in payload_parameters(schedule).items()}
+    firings = _send_keys(firing_times(requests, schedule).withColumns(parameters), FIRING, [schedule.kind])
+    users = user_keys(_addressed(classification, further_filter, clamp_to), [schedule.kind])
+    return join_on_few_keys(users, firings, SEND_KEY, spread_by="userid").select(*FIRING, "userid")
+
+
+def _addressed(classification: DataFrame, further_filter: Column | str | None, clamp_to: range | None) -> DataFrame:
     if further_filter is not None:
         classification = classification.where(further_filter)
-    if clamp_to:
-        classification = clamp_hours(classification, clamp_to)
-    return match_keys(trigger_keys(triggers, schedules), user_keys(classification, schedules))
+    return clamp_hours(classification, clamp_to) if clamp_to else classification
 
 
 def _cohort_matches(firings: DataFrame, classification: DataFrame) -> DataFrame:

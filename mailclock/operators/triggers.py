@@ -42,21 +42,24 @@ def firing_times(requests: DataFrame, schedule: Schedule) -> DataFrame:
     )
 
 
+def payload_parameters(schedule: Schedule) -> dict[str, Column]:
+    """Whom a row of :func:`firing_times` is for, by classification column."""
+    if schedule.kind == "weekly":
+        return {"preferred_weekday": F.dayofweek("start_dt"), "preferred_hour": F.col("hour")}
+    return {"perfect_hour": F.col("hour")}
+
+
 def make_triggers(requests: DataFrame, schedule: Schedule) -> DataFrame:
     """Queue rows for every request. Nothing is checked: a repeated request gives repeated rows.
 
     A weekly trigger's payload names the weekday and hour at which it fires, a daily one's the hour.
     """
-    if schedule.kind == "weekly":
-        payload = render_payload(preferred_weekday=F.dayofweek("start_dt"), preferred_hour=F.col("hour"))
-    else:
-        payload = render_payload(perfect_hour=F.col("hour"))
     return firing_times(requests, schedule).select(
         *FIRING,
         F.lit(1).alias("enabled"),
         F.lit(0).alias("reqconfirm"),
         F.lit(WAITING).alias("state"),
-        payload.alias("xml"),
+        render_payload(**payload_parameters(schedule)).alias("xml"),
     )
 
 

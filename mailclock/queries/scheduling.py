@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mailclock.operators.legacy import legacy_trigger_times
 from mailclock.operators.triggers import audit_triggers
-from mailclock.plans.campaigns import SEND_LISTS, queue_triggers, run_campaigns, screen_requests
+from mailclock.plans import campaigns
+from mailclock.plans.campaigns import SEND_LISTS, queue_triggers, run_campaigns, run_newsletters, screen_requests
 from mailclock.queries.presets import NOW, TENANT
-from mailclock.queries.sql_parts import PARSED_TRIGGERS, REBUILT
+from mailclock.queries.sql_parts import MATCHED, PARSED_TRIGGERS, REBUILT
 from mailclock.settings import DAILY, WEEKLY, Schedule
 from mailclock.sources.export import Export
 from mailclock.sources.schemas import TRIGGERS
@@ -141,3 +142,41 @@ WITH {REBUILT}, {_FIRINGS}
 SELECT DISTINCT campaignid, start_dt, userid
 FROM firings JOIN classified ON perfect_hour::INT = hour
 WHERE day = 1 AND {_ACCEPTED}"""
+
+
+def newsletter_campaign_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Take the valid requests to send lists that mail each member once at a random time, and show those lists."""
+    export = Export(spark, folder)
+    tables = run_newsletters(export, new_folder(spark, "newsletters"), TENANT, export.read("campaign_starts"), NOW)
+    return tables.read(SEND_LISTS).select("campaignid", "userid", "start_dt")
+
+
+def release_send_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish one final plan for all queued campaigns, and show why each mail is sent or withheld."""
+    return campaigns.release_send_plan(Export(spark, folder), new_folder(spark, "send-plan"), NOW)
+
+
+RELEASE_SEND_PLAN_SQL = f"""
+WITH RECURSIVE {MATCHED},
+turns AS MATERIALIZED (
+    SELECT *, row_number() OVER (PARTITION BY userid ORDER BY start_dt, campaignid) AS turn,
+           userid IN (SELECT id FROM mail_users) AS is_member,
+           (userid IN (SELECT userid FROM optins WHERE mysoptinprefid <> 3)) IS TRUE AS has_opted_in
+    FROM matched),
+decided AS (
+    SELECT NULL::BIGINT AS campaignid, NULL::TIMESTAMP AS start_dt, userid,
+           (SELECT max(dt) FROM activity a
+            WHERE a.userid = t.userid AND probeid = 0 AND dt <= TIMESTAMP '2024-01-31') AS previous_dt,
+           '' AS decision, 0::BIGINT AS turn, []::BIGINT[] AS mailed
+    FROM turns t WHERE turn = 1
+    UNION ALL
+    SELECT campaignid, start_dt, userid, previous_dt,
+           CASE WHEN NOT is_member THEN 'not_member' WHEN NOT has_opted_in THEN 'no_optin'
+                WHEN list_contains(mailed, campaignid) THEN 'repeat'
+                WHEN start_dt < previous_dt + INTERVAL 24 HOUR THEN 'too_soon' ELSE 'send' END,
+           turn, mailed
+    FROM (
+        SELECT t.*, if(d.decision = 'send', d.start_dt, d.previous_dt) AS previous_dt,
+               if(d.decision = 'send', list_append(d.mailed, d.campaignid), d.mailed) AS mailed
+        FROM decided d JOIN turns t ON t.userid = d.userid AND t.turn = d.turn + 1))
+SELECT * EXCLUDE (turn, mailed) FROM decided WHERE turn > 0"""
