@@ -1,7 +1,8 @@
-"""Publishing the standard set of reports."""
+"""Publishing the standard set of reports, and answers to callers' own requests."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 from functools import reduce
 
@@ -11,10 +12,13 @@ from pyspark.sql import functions as F
 from mailclock.operators import open_reports, slot_reports
 from mailclock.operators.activity import look_back
 from mailclock.operators.audience import customers_in, users_with_locale_in
-from mailclock.sources.published import TableSet
+from mailclock.operators.report_requests import ReportRequest, answer_requests
+from mailclock.sources.published import TableSet, publish_apart, read_together
 from mailclock.sources.schemas import COUNTS, Source
 from mailclock.sources.scratch import checkpoint, materialize
 
+ANSWER = "answer"
+
 
 def build_reports(source: Source, as_of: datetime, country: int, userid: int) -> dict[str, DataFrame]:
     """The nine reports by name. Each input is opened once, and reports on the same base share it."""
@@ -57,3 +61,15 @@ def publish_reports(source: Source, output: str, as_of: datetime, country: int,
     with TableSet(source.spark, output).publishing() as draft:
         written = draft.replace_all(reports)
     return reduce(DataFrame.unionByName, (_describe(name, report) for name, report in written.items()))
+
+
+def publish_answers(source: Source, output: str, requests: Sequence[ReportRequest]) -> DataFrame:
+    """Write each request's whole answer, an empty one too, to ``<output>/request_<id>``, and return them all.
+
+    Repeating a request replaces its own answer and no other.
+    """
+    answers = answer_requests(requests, *map(source.read, ("activity", "campaigns", "crm_customers")))
+    names = [str(request.request_id) for request in requests]
+    targets = {name: TableSet(source.spark, f"{output}/request_{name}") for name in names}
+    publish_apart({ANSWER: answers}, F.col("request_id"), targets, staging=f"{output}/_staging")
+    return read_together(list(targets.values()), ANSWER)

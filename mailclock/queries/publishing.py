@@ -1,11 +1,15 @@
 """Publishing the standard reports, and loading the event log by day."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
+from mailclock.operators.report_requests import ReportRequest
 from mailclock.plans import reports
 from mailclock.plans.ingest import load_activity
 from mailclock.queries import open_reports, slot_reports
-from mailclock.queries.presets import NOW, PROFILE_USER, REPORT_COUNTRY
+from mailclock.queries.presets import NOW, PROFILE_USER, REPORT_COUNTRY, WEEK
+from mailclock.queries.sql_parts import LAUNCHED_OPENS
 from mailclock.sources.export import Export
 from mailclock.sources.scratch import new_folder
 
@@ -32,6 +36,38 @@ PUBLISH_REPORTS_SQL = "\nUNION ALL\n".join(
 )
 
 
+def run_report_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish and show the answers to three questions about opens, each with its own time, country and grouping."""
+    requests = [
+        ReportRequest(1, NOW, days=60, country=22, group_by=("campaignid", "weekday", "hour")),
+        ReportRequest(2, datetime(2024, 1, 15, 12, 30), days=30, country=61, weekday=3, group_by=("hour",)),
+        ReportRequest(3, NOW - WEEK, days=10, country=156, hour=19, group_by=("campaignid",)),
+    ]
+    return reports.publish_answers(Export(spark, folder), new_folder(spark, "answers"), requests)
+
+
+RUN_REPORT_REQUESTS_SQL = f"""
+WITH {LAUNCHED_OPENS},
+opens AS (SELECT o.*, country_id FROM launched o JOIN crm_customers c ON c.id = o.userid),
+asked AS (
+    SELECT 1 AS request_id, campaignid, weekday, hour, run_dt FROM opens
+    WHERE country_id = 22 AND dt > TIMESTAMP '2023-12-02'
+    UNION ALL SELECT 2, NULL, NULL, hour, run_dt FROM opens
+    WHERE country_id = 61 AND dt > TIMESTAMP '2023-12-16 12:30' AND weekday = 3
+    UNION ALL SELECT 3, campaignid, NULL, NULL, run_dt FROM opens
+    WHERE country_id = 156 AND dt > TIMESTAMP '2024-01-14' AND hour = 19),
+answers AS (
+    SELECT request_id, campaignid, weekday, hour, count(*) AS opens,
+           TIMESTAMP '0001-01-01'
+               + to_microseconds((sum(date_diff('microsecond', TIMESTAMP '0001-01-01', run_dt)) // count(*))::BIGINT)
+               AS avgrundate
+    FROM asked GROUP BY ALL)
+SELECT *, (dayofweek(avgrundate) + 1)::INT AS run_weekday,
+       if(campaignid IS NULL, NULL, (SELECT count(*) FROM activity a WHERE a.campaignid = r.campaignid AND probeid = 0))
+           AS numbersent
+FROM answers r"""
+
+
 def load_activity_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """Store the usable events by date and quarantine the others, and account for each date's rows."""
     return load_activity(Export(spark, folder), new_folder(spark, "by-day"), NOW)
