@@ -1,5 +1,7 @@
 """The live jobs, each replayed over a stored table in several batches with a stop after each."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -8,13 +10,13 @@ from mailclock.functions.codes import is_open, is_send
 from mailclock.operators.numbering import last_id
 from mailclock.plans.tenants import tenant_tables
 from mailclock.queries.presets import LIST_ID, NOW, TENANT
-from mailclock.queries.sql_parts import AUDIENCE, EVENTS, FRESH_COUNTS, LAUNCHED_OPENS, MAILS, MATCHED
+from mailclock.queries.sql_parts import AUDIENCE, COUNTED, EVENTS, FRESH_COUNTS, LAUNCHED_OPENS, MAILS, MATCHED
 from mailclock.sources.event_store import EventStore
 from mailclock.sources.export import Export
-from mailclock.sources.published import TableSet
+from mailclock.sources.published import PART, TableSet
 from mailclock.sources.schemas import CLASSIFICATION, TRIGGERS
 from mailclock.sources.scratch import new_folder
-from mailclock.streaming import aggregates, dispatch, enrolment, ingest, outcomes
+from mailclock.streaming import aggregates, dispatch, enrolment, expiring, ingest, outcomes
 from mailclock.streaming.feed import replay
 
 
@@ -53,6 +55,24 @@ def stream_slot_counts(spark: SparkSession, folder: str) -> DataFrame:
 STREAM_SLOT_COUNTS_SQL = f"WITH {FRESH_COUNTS} SELECT * FROM fresh"
 
 
+def stream_expiring_slot_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep 90-day slot counts from the event feed while the clock moves on six weeks, and show the final table."""
+    export = Export(spark, folder)
+    times = [datetime(2024, 1, 1), datetime(2024, 1, 16), NOW, datetime(2024, 2, 14, 12, 30)]
+    job = expiring.ExpiringCounts(export, new_folder(spark, "expiring"), LIST_ID, clock=lambda: times.pop(0))
+    replay(export, "activity", job.start, deliveries=len(times) - 1)
+    job.expire()
+    return job.tables.read(expiring.EXPIRING_COUNTS).drop(PART)
+
+
+STREAM_EXPIRING_SLOT_COUNTS_SQL = f"""
+WITH {COUNTED}
+SELECT userid, listid, weekday AS for_weekday, hour AS for_hourofday,
+       count(*) AS count_opens, min(dt) AS oldest_dt, max(dt) AS last_dt
+FROM counted WHERE dt > TIMESTAMP '2023-11-16 12:30' AND userid IN (SELECT userid FROM stored_classification)
+GROUP BY ALL"""
+
+
 def stream_preferences(spark: SparkSession, folder: str) -> DataFrame:
     """Keep each user's best times current from the event feed, and show the final table."""
     output = new_folder(spark, "live-preferences")
@@ -90,7 +110,7 @@ def stream_mail_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """Pair sends with opens in the event feed, whichever comes first, and show each mail's outcome."""
     output = new_folder(spark, "outcomes")
     replay(Export(spark, folder), "activity", lambda events: outcomes.start_mail_outcomes(events, output))
-    return TableSet(spark, output).read(outcomes.MAIL_OUTCOMES)
+    return TableSet(spark, output).read(outcomes.MAIL_OUTCOMES).drop(PART)
 
 
 STREAM_MAIL_OUTCOMES_SQL = f"WITH {MAILS} SELECT * EXCLUDE (first_click_dt) FROM mails"

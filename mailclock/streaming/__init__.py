@@ -3,5 +3,6 @@
 Events can arrive late without bound, so no job has a watermark and none drops a row. Each keeps its
 progress under its output folder and resumes from there. Handling a batch twice changes nothing,
 which makes a stop at any moment safe. Tables other than the feed are taken as they are when a job
-starts; restart it to pick up newer ones.
+starts; restart it to pick up newer ones. A job whose state depends on its settings refuses to resume
+with others.
 """

@@ -7,6 +7,8 @@ that it changed.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import asdict
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -19,17 +21,42 @@ from mailclock.functions.slots import slot_number, slot_parts
 from mailclock.operators.activity import launched_campaigns
 from mailclock.operators.counts import CELL, MEMBER, by_cell, counted_users, recent_reactions
 from mailclock.operators.open_reports import opens_per_campaign_hour
-from mailclock.operators.skew import join_dimension
 from mailclock.settings import STANDARD_RULES, WEEKDAYS, Rules
 from mailclock.sources.published import TableSet
 from mailclock.sources.scratch import materialize
-from mailclock.streaming.feed import start_job
+from mailclock.streaming.feed import digest, first_start, pin_settings, start_job
 
 LIVE_COUNTS = "live_counts"
 LIVE_PREFERENCES = "live_preferences"
 LIVE_CAMPAIGN_HOURS = "live_campaign_hours"
 
 
+def _start_joined(
+    totals: DataFrame, keys: Sequence[str], known: DataFrame, output: str, name: str, every: str | None
+) -> StreamingQuery:
+    """Keep a table of the running totals whose first key is in ``known``.
+
+    The other totals are stored as well. If ``known`` has changed since the last start, the table is
+    made anew from them, so that someone who is added brings their earlier totals along.
+    """
+    spark, on = totals.sparkSession, keys[0]
+    tables, all_totals, joined_with = TableSet(spark, output), f"{name}_of_all", f"{name}_joined_with"
+    known = materialize(known)
+    current = digest(known)
+    if not tables.has(joined_with) or tables.read(joined_with).first().digest != current:
+        with tables.publishing() as draft:
+            draft.replace(joined_with, spark.range(1, numPartitions=1).select(F.lit(current).alias("digest")))
+            if tables.has(all_totals):
+                draft.replace(name, tables.read(all_totals).join(known, on))
+
+    def merge(changed: DataFrame) -> None:
+        with tables.publishing() as draft:
+            # With both sizes known, a small batch is broadcast and the other side is only scanned.
+            draft.upsert(name, draft.upsert(all_totals, changed, keys).join(known, on), keys)
+
+    return start_job(totals, merge, output, name, every)
+
+
 def start_slot_counts(
     events: DataFrame,
     taxonomy: DataFrame,
@@ -42,20 +69,15 @@ def start_slot_counts(
 ) -> StreamingQuery:
     """Keep the table :data:`LIVE_COUNTS`: enrolled, engaged users' cells, each with its ``last_dt``.
 
-    Counting starts one look-back before ``as_of``, and nothing expires while the job runs.
+    Counting starts one look-back before the ``as_of`` of the first start, and nothing expires. A
+    restart with another list or other rules is refused.
     """
-    tables = TableSet(events.sparkSession, output)
+    pin_settings(events.sparkSession, output, LIVE_COUNTS, listid=listid, **asdict(rules))
+    as_of = first_start(events.sparkSession, output, LIVE_COUNTS, as_of)
     cells = by_cell(recent_reactions(events, listid, as_of, rules)).agg(
         F.count("*").alias("count_opens"), F.max("dt").alias("last_dt")
     )
-    counted = materialize(counted_users(enrolled, taxonomy, rules))
-
-    def merge(changed: DataFrame) -> None:
-        with tables.publishing() as draft:
-            # With both sizes known, a small batch is broadcast and the users are only scanned.
-            draft.upsert(LIVE_COUNTS, materialize(changed).join(counted, "userid"), CELL)
-
-    return start_job(cells, merge, output, LIVE_COUNTS, every)
+    return _start_joined(cells, CELL, counted_users(enrolled, taxonomy, rules), output, LIVE_COUNTS, every)
 
 
 def start_campaign_hours(
@@ -65,14 +87,8 @@ def start_campaign_hours(
 
     A late open corrects the hour in which it happened.
     """
-    tables = TableSet(events.sparkSession, output)
-
-    def merge(changed: DataFrame) -> None:
-        with tables.publishing() as draft:
-            launched = join_dimension(changed, launched_campaigns(campaigns), ["campaignid"])
-            draft.upsert(LIVE_CAMPAIGN_HOURS, launched, ["campaignid", "hour_start"])
-
-    return start_job(opens_per_campaign_hour(events), merge, output, LIVE_CAMPAIGN_HOURS, every)
+    hours, launched = opens_per_campaign_hour(events), launched_campaigns(campaigns)
+    return _start_joined(hours, ["campaignid", "hour_start"], launched, output, LIVE_CAMPAIGN_HOURS, every)
 
 
 def _campaigns_opened(exact_up_to: int) -> Column:
@@ -87,9 +103,12 @@ def start_preferences(
     """Keep the table :data:`LIVE_PREFERENCES`: the times of each user's largest cell on each list.
 
     A user appears once they have opened more campaigns than ``rules.viewed_over``, and what they
-    did before then counts too. Counting starts one look-back before ``as_of``.
+    did before then counts too. Counting starts one look-back before the ``as_of`` of the first
+    start. A restart with other rules is refused.
     """
     rules.require_largest_cell()
+    pin_settings(events.sparkSession, output, LIVE_PREFERENCES, **asdict(rules))
+    as_of = first_start(events.sparkSession, output, LIVE_PREFERENCES, as_of)
     tables = TableSet(events.sparkSession, output)
     weekday, hour = F.dayofweek("dt"), F.hour("dt")
     # The largest cell is the most frequent slot. Its state is a count for each of at most 168 slots,

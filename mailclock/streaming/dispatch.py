@@ -44,7 +44,8 @@ def dispatch(tables: TableSet, triggers: DataFrame, users: DataFrame) -> None:
     with tables.publishing() as draft:
         draft.append(UNREADABLE, _not_yet_in(tables, UNREADABLE, unreadable))
         firings = draft.append(DISPATCHED, _not_yet_in(tables, DISPATCHED, addressed))
-        draft.append(OUTBOX, _not_yet_mailed(tables, firings, match_keys(firings, users)))
+        if not tables.has(OUTBOX) or not firings.isEmpty():
+            draft.append(OUTBOX, _not_yet_mailed(tables, firings, match_keys(firings, users)))
         # The outbox keeps its folders: a mailer that picks up each new one would resend a merged folder.
         draft.compact(UNREADABLE)
         draft.compact(DISPATCHED)

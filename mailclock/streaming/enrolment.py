@@ -5,17 +5,67 @@ from __future__ import annotations
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from mailclock.operators.audience import select_audience
-from mailclock.operators.classification import as_enrolled_rows, newcomers
+from mailclock.operators.audience import opted_in_users, users_not_in, with_locales
+from mailclock.operators.classification import as_enrolled_rows
 from mailclock.operators.numbering import last_id
-from mailclock.operators.skew import join_dimension
+from mailclock.operators.skew import join_salted
 from mailclock.plans.tenants import list_id_of, tenant_tables
 from mailclock.settings import STANDARD_RULES, Rules, Tenant
+from mailclock.sources.published import PART, TableSet, parts_of
 from mailclock.sources.schemas import CLASSIFICATION, Source
+from mailclock.sources.scratch import new_folder
 from mailclock.streaming.feed import start_job
 
+USERS_PER_PART = 100_000
+
+_ELIGIBLE = "eligible"
+
+
+class Enroller:
+    """Enrols batches of opt-ins without going back to the user tables or the classification.
+
+    The rows of the members who could still be enrolled are worked out once and stored by user
+    bucket. A batch reads and rewrites only its own users' buckets. They are worked out again only
+    if another job has changed the classification in between.
+    """
+
+    def __init__(self, source: Source, output: str, tenant: Tenant, rules: Rules = STANDARD_RULES):
+        listid = list_id_of(source, tenant.mail_list)
+        self._members = source.read("mail_users").where(F.col("listid") == listid)
+        self._locales, self._countries, self._rules = source.read("locales"), tenant.countries, rules
+        self._part = F.pmod(F.hash("userid"), self._members.count() // USERS_PER_PART + 1).cast("string")
+        self.tables = tenant_tables(source.spark, output, listid)
+        self.tables.create_if_absent(CLASSIFICATION, source.read(CLASSIFICATION))
+        self._work: TableSet | None = None
+        self._seen, self._last_id = [], 0
+
+    def enroll(self, optins: DataFrame, as_of: datetime) -> None:
+        """Add the rows of the batch's users who qualify and are not enrolled yet."""
+        arrived = opted_in_users(optins, self._rules)
+        parts = parts_of(arrived.withColumn(PART, self._part))
+        with self.tables.publishing() as draft:
+            if self.tables.locations(CLASSIFICATION) != self._seen:
+                self._catch_up()
+            nearby = self._work.read_parts(_ELIGIBLE, parts)
+            new = as_enrolled_rows(join_salted(nearby, arrived, ["userid"], "left_semi"), as_of, self._last_id)
+            added = draft.append(CLASSIFICATION, new).count()
+            draft.compact(CLASSIFICATION)
+        with self._work.publishing() as work:
+            work.replace_parts(_ELIGIBLE, join_salted(nearby, arrived, ["userid"], "left_anti"), parts)
+        self._seen, self._last_id = draft.locations(CLASSIFICATION), self._last_id + added
+
+    def _catch_up(self) -> None:
+        seen, enrolled = self.tables.locations(CLASSIFICATION), self.tables.read(CLASSIFICATION)
+        absent = users_not_in(self._members, enrolled).select(F.col("id").alias("userid"), "listid")
+        eligible = with_locales(absent, self._locales, self._countries)
+        self._work = TableSet(enrolled.sparkSession, new_folder(enrolled.sparkSession, "enrolment"))
+        with self._work.publishing() as work:
+            work.replace_parts(_ELIGIBLE, eligible.withColumn(PART, self._part), ())
+        self._seen, self._last_id = seen, last_id(enrolled)
+
 
 def start_enrolment(
     optins: DataFrame,
@@ -28,27 +78,15 @@ def start_enrolment(
 ) -> StreamingQuery:
     """Add each newly opted-in member to the tenant's classification, which starts as the source's.
 
-    The table itself says who is enrolled, so neither a further opt-in nor a repeated batch adds
-    anyone twice. The next refresh gives the new rows their times.
+    At each start the table itself says who is enrolled, so neither a further opt-in nor a repeated
+    batch adds anyone twice. The next refresh gives the new rows their times.
 
     Args:
         as_of: the creation time of new rows; by default the time at which their batch is handled.
     """
-    listid = list_id_of(source, tenant.mail_list)
-    users, locales = source.read("mail_users"), source.read("locales")
-    tables = tenant_tables(source.spark, output, listid)
-    tables.create_if_absent(CLASSIFICATION, source.read(CLASSIFICATION))
+    enroller = Enroller(source, output, tenant, rules)
 
     def enroll(batch: DataFrame) -> None:
-        # Narrowing the user tables to the batch first means that a small batch shuffles none of them.
-        arrived = batch.select("userid").distinct()
-        their_locales = join_dimension(locales, arrived, ["userid"], "left_semi")
-        audience = select_audience(users, their_locales, batch, listid, tenant.countries, rules)
-        with tables.publishing() as draft:
-            enrolled = tables.read(CLASSIFICATION)
-            absent = newcomers(join_dimension(enrolled, arrived, ["userid"], "left_semi"), audience)
-            created = as_of or datetime.now(timezone.utc)
-            draft.append(CLASSIFICATION, as_enrolled_rows(absent, created, last_id(enrolled)))
-            draft.compact(CLASSIFICATION)
+        enroller.enroll(batch, as_of or datetime.now(timezone.utc))
 
-    return start_job(optins, enroll, tables.root, "enrolment", every)
+    return start_job(optins, enroll, enroller.tables.root, "enrolment", every)

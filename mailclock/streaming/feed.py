@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from mailclock.functions.clock import as_utc
 from mailclock.sources import files
 from mailclock.sources.schemas import SCHEMAS, Source
 from mailclock.sources.scratch import new_folder
@@ -22,10 +25,42 @@ def read_feed(spark: SparkSession, inbox: str, table: str, files_per_batch: int
     return reader.parquet(inbox)
 
 
+def _as_first_given(spark: SparkSession, output: str, file: str, text: str) -> str:
+    """The text that a job's first start left beside its progress."""
+    path = f"{output}/_progress/{file}"
+    if not files.exists(spark, path):
+        files.create_text(spark, path, text)
+    return files.read_text(spark, path)
+
+
+def pin_settings(spark: SparkSession, output: str, name: str, **settings: object) -> None:
+    """Raise ``ValueError`` if a job was first started with other settings, which its state would contradict."""
+    wanted = json.dumps(settings, sort_keys=True)
+    if (first := _as_first_given(spark, output, f"{name}.settings", wanted)) != wanted:
+        raise ValueError(f"{name} was started with {first} and cannot continue with {wanted}")
+
+
+def first_start(spark: SparkSession, output: str, name: str, as_of: datetime) -> datetime:
+    """The ``as_of`` with which a job was first started."""
+    return datetime.fromisoformat(_as_first_given(spark, output, f"{name}.start", as_utc(as_of).isoformat()))
+
+
+def digest(rows: DataFrame) -> str:
+    """A short text that tells whether a table without repeated rows has changed."""
+    return "{}/{}".format(*rows.agg(F.count("*"), F.bit_xor(F.xxhash64("*"))).first())
+
+
 def start_job(
     stream: DataFrame, handle: Callable[[DataFrame], None], output: str, name: str, every: str | None
 ) -> StreamingQuery:
-    """Pass the new or changed rows of each batch to ``handle``, resuming where the job last stopped.
+    """:func:`start_numbered_job` for a job that may handle a batch twice without harm."""
+    return start_numbered_job(stream, lambda batch, _: handle(batch), output, name, every)
+
+
+def start_numbered_job(
+    stream: DataFrame, handle: Callable[[DataFrame, int], None], output: str, name: str, every: str | None
+) -> StreamingQuery:
+    """Pass each batch's new or changed rows and its number to ``handle``, resuming where the job last stopped.
 
     Args:
         every: an interval such as ``"5 minutes"``, or ``None`` to handle what has arrived and stop.
@@ -33,7 +68,7 @@ def start_job(
     writer = (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", f"{output}/_progress/{name}")
-        .foreachBatch(lambda batch, _: handle(batch))
+        .foreachBatch(handle)
     )
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 

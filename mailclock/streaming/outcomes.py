@@ -7,15 +7,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from mailclock.functions.codes import holds, is_open
+from mailclock.functions.numbers import quotient
 from mailclock.operators.mails import MAIL, first_opens, mail_events
-from mailclock.operators.skew import join_facts
-from mailclock.sources.published import TableSet
+from mailclock.operators.skew import join_salted
+from mailclock.sources.published import PART, TableSet, parts_of
 from mailclock.sources.scratch import materialize
-from mailclock.streaming.feed import start_job
+from mailclock.streaming.feed import pin_settings, start_job
 
 MAIL_OUTCOMES = "mail_outcomes"
 WAITING_OPENS = "waiting_opens"
 
+CAMPAIGNS_PER_PART = 100
+USER_BUCKETS = 2
+
 _SEND, _OPEN = 0, -1
 
 
@@ -23,40 +27,49 @@ def _event(probe: int, time: str) -> Column:
     return F.struct(F.lit(probe).alias("probeid"), F.col(time).alias("dt"))
 
 
-def _remembered_events(tables: TableSet, mails: DataFrame) -> DataFrame:
-    """All that is still needed of the given mails' earlier events: send, first open and waiting opens."""
-    outcomes = tables.read(MAIL_OUTCOMES).join(mails, list(MAIL), "left_semi")
-    settled = outcomes.select(*MAIL, F.inline(F.array(_event(_SEND, "sent_dt"), _event(_OPEN, "first_open_dt"))))
-    return settled.unionByName(join_facts(tables.read(WAITING_OPENS), mails, MAIL, "left_semi"))
+def mail_part(campaigns_per_part: int, user_buckets: int) -> Column:
+    """The part in which a mail is stored. Campaigns are numbered as they are made, so old parts fall idle."""
+    return F.concat_ws("_", quotient(F.col("campaignid"), campaigns_per_part), F.pmod(F.hash("userid"), user_buckets))
 
 
-def merge_outcomes(tables: TableSet, batch: DataFrame) -> None:
-    """Recompute the outcome of each mail that the batch touches.
+def merge_outcomes(tables: TableSet, batch: DataFrame, part: Column) -> None:
+    """Recompute the outcome of each mail that the batch touches, reading only those mails' parts.
 
     A send time can only move earlier, so an open after a mail's first open will never matter and is
-    forgotten. An open before any known send waits, because an earlier send may still arrive.
+    forgotten. An open before any known send waits, until an earlier send arrives and settles it.
     """
-    arrived = mail_events(batch).select(*MAIL, "probeid", "dt")
-    events = arrived
+    events = waiting = mail_events(batch).select(*MAIL, "probeid", "dt")
+    touched = materialize(events.select(*MAIL, part.alias(PART)).distinct())
+    parts = parts_of(touched)
     if tables.has(MAIL_OUTCOMES):
-        # Once the batch's true size is known, a small one is broadcast and the tables are only scanned.
-        touched = materialize(arrived.select(*MAIL).distinct())
-        events = events.unionByName(materialize(_remembered_events(tables, touched)))
-    outcomes = materialize(first_opens(events))
+        nearby = tables.read(MAIL_OUTCOMES).where(F.col(PART).isin(sorted(parts)))
+        known = F.inline(F.array(_event(_SEND, "sent_dt"), _event(_OPEN, "first_open_dt")))
+        settled = nearby.join(touched, list(MAIL), "left_semi").select(*MAIL, known)
+        stored = tables.read_parts(WAITING_OPENS, parts).drop(PART)
+        remembered = settled.unionByName(join_salted(stored, touched, MAIL, "left_semi"))
+        events, waiting = events.unionByName(materialize(remembered)), waiting.unionByName(stored)
 
-    opens = join_facts(arrived.where(is_open()).distinct(), outcomes.select(*MAIL, "sent_dt"), MAIL)
-    waiting = opens.where(~holds(F.col("dt") >= F.col("sent_dt"))).drop("sent_dt")
     with tables.publishing() as draft:
-        draft.upsert(MAIL_OUTCOMES, outcomes, MAIL)
-        draft.append(WAITING_OPENS, waiting)
-        draft.compact(WAITING_OPENS)
-
-
-def start_mail_outcomes(events: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
+        outcomes = draft.upsert(MAIL_OUTCOMES, first_opens(events).withColumn(PART, part), [*MAIL, PART])
+        opens = join_salted(waiting.where(is_open()), outcomes.select(*MAIL, "sent_dt"), MAIL)
+        unsettled = opens.where(~holds(F.col("dt") >= F.col("sent_dt"))).drop("sent_dt").distinct()
+        draft.replace_parts(WAITING_OPENS, unsettled.withColumn(PART, part), parts)
+
+
+def start_mail_outcomes(
+    events: DataFrame,
+    output: str,
+    every: str | None = None,
+    campaigns_per_part: int = CAMPAIGNS_PER_PART,
+    user_buckets: int = USER_BUCKETS,
+) -> StreamingQuery:
     """Keep the table :data:`MAIL_OUTCOMES`: each mail's ``sent_dt`` and ``first_open_dt``.
 
     The state is kept in tables and not in the state store, where all waiting opens of one mail
-    would have to fit in a single row.
+    would have to fit in a single row. A large list should use fewer ``campaigns_per_part`` and
+    more ``user_buckets``; neither can change after the first start.
     """
-    tables = TableSet(events.sparkSession, output)
-    return start_job(events, lambda batch: merge_outcomes(tables, batch), output, MAIL_OUTCOMES, every)
+    layout = {"campaigns_per_part": campaigns_per_part, "user_buckets": user_buckets}
+    pin_settings(events.sparkSession, output, MAIL_OUTCOMES, **layout)
+    tables, part = TableSet(events.sparkSession, output), mail_part(**layout)
+    return start_job(events, lambda batch: merge_outcomes(tables, batch, part), output, MAIL_OUTCOMES, every)

@@ -1,6 +1,7 @@
 """The live jobs, fed by hand so that order, lateness and stops are under the test's control."""
 
 import os
+from contextlib import contextmanager
 from datetime import timedelta
 from pathlib import Path
 
@@ -8,15 +9,17 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from mailclock.operators.skew import BROADCAST_SETTING
 from mailclock.plans.tenants import tenant_tables
 from mailclock.session import LARGE_STATE_SETTINGS
-from mailclock.settings import Tenant
+from mailclock.settings import STANDARD_RULES, Rules, Tenant
 from mailclock.sources import published
 from mailclock.sources.event_store import EventStore
 from mailclock.sources.export import Export
-from mailclock.sources.published import Draft, TableSet
+from mailclock.sources.published import PART, Draft, TableSet
 from mailclock.sources.schemas import CLASSIFICATION, TRIGGERS
-from mailclock.streaming import aggregates, dispatch, enrolment, ingest, outcomes
+from mailclock.sources.scratch import shared_folder
+from mailclock.streaming import aggregates, dispatch, enrolment, expiring, ingest, outcomes
 from mailclock.streaming.feed import read_feed
 from tests.support import (
     CLICK,
@@ -36,6 +39,7 @@ from tests.support import (
 )
 
 PUBLISHING = (Draft, "publish")
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1", BROADCAST_SETTING: "-1"}
 
 
 @pytest.fixture
@@ -48,7 +52,7 @@ def deliver(spark, tmp_path, monkeypatch):
     """Drops a file into the inbox, dated a month before the last one, and starts the job afresh.
 
     With ``crash_after``, a class and a method name, the first try fails right after that method has
-    done its writing, so the batch is handled a second time.
+    written to the output, so the batch is handled a second time.
     """
     inbox = tmp_path / "inbox"
     inbox.mkdir()
@@ -61,9 +65,10 @@ def deliver(spark, tmp_path, monkeypatch):
         if crash_after:
             write = getattr(*crash_after)
 
-            def write_and_stop(*args):
-                write(*args)
-                raise InterruptedError
+            def write_and_stop(writer, *args):
+                write(writer, *args)
+                if not getattr(writer, "_root", "").startswith(shared_folder(spark)):
+                    raise InterruptedError
 
             with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="InterruptedError"):
                 patch.setattr(*crash_after, write_and_stop)
@@ -125,6 +130,57 @@ def test_slot_counts_write_only_changed_cells_and_never_recount(spark, deliver,
     assert spark.read.parquet(tables.locations(aggregates.LIVE_COUNTS)[-1]).count() == 1
 
 
+def test_restarted_counts_keep_their_start_and_rules_and_catch_up_on_new_members(spark, deliver, output):
+    taxonomy, week = table(spark, "taxonomy", [(1, 3), (2, 3)]), timedelta(days=7)
+
+    def starter(users, as_of, rules=STANDARD_RULES):
+        enrolled = table(spark, CLASSIFICATION, map(member, users))
+        return lambda events: aggregates.start_slot_counts(events, taxonomy, enrolled, output, 1, as_of, rules)
+
+    deliver(starter([1], NOW), "activity", [event(user, OPEN, "2023-11-03 09:00") for user in (1, 2)])
+    deliver(starter([1, 2], NOW + week), "activity", [event(1, OPEN, "2023-11-03 09:00")])
+    assert rows(TableSet(spark, output).read(aggregates.LIVE_COUNTS), "userid", "count_opens") == [(1, 2), (2, 1)]
+    with pytest.raises(ValueError, match="cannot continue"):
+        deliver(starter([1], NOW, Rules(opens_only=True)), "activity", [])
+
+
+def test_restarted_preferences_keep_their_start_and_rules(spark, deliver, output):
+    def starter(as_of, viewed_over=0):
+        return lambda events: aggregates.start_preferences(events, output, as_of, Rules(viewed_over=viewed_over))
+
+    for as_of in (NOW, NOW + timedelta(days=7)):
+        deliver(starter(as_of), "activity", [event(1, OPEN, "2023-11-03 09:00")])
+    assert rows(TableSet(spark, output).read(aggregates.LIVE_PREFERENCES), "opens") == [(2,)]
+    with pytest.raises(ValueError, match="cannot continue"):
+        deliver(starter(NOW, viewed_over=50), "activity", [])
+
+
+def test_counts_expire_with_the_clock_and_not_with_the_events(spark, deliver, output, tmp_path):
+    def job(now, users=(1,)):
+        tables = {"taxonomy": [(1, 3), (2, 3)], CLASSIFICATION: map(member, users)}
+        source = Export(spark, write_export(tmp_path / f"export-{len(users)}", **tables))
+        return expiring.ExpiringCounts(source, output, 1, Rules(lookback_days=14), lambda: at(now))
+
+    def current():
+        found = rows(TableSet(spark, output).read(expiring.EXPIRING_COUNTS), "userid", "oldest_dt", "count_opens")
+        return [(user, str(oldest)[5:16], opens) for user, oldest, opens in found]
+
+    times = ("2024-01-01 09:10", "2024-01-01 09:40", "2024-01-02 20:00", "2024-01-08 09:00", "2024-06-01 05:00")
+    deliver(job("2024-01-10").start, "activity", [*(event(1, OPEN, time) for time in times), event(2, OPEN, times[4])])
+    assert current() == [(1, "01-01 09:10", 3), (1, "01-02 20:00", 1), (1, "06-01 05:00", 1)]
+
+    late = [event(1, CLICK, time) for time in ("2024-01-01 09:05", "2024-01-08 09:00")]
+    deliver(job("2024-01-15 09:10").start, "activity", late, crash_after=PUBLISHING)
+    assert current() == [(1, "01-01 09:40", 3), (1, "01-02 20:00", 1), (1, "06-01 05:00", 1)]
+
+    job("2024-01-17").expire()
+    assert current() == [(1, "01-08 09:00", 2), (1, "06-01 05:00", 1)]
+    assert TableSet(spark, output).read(expiring.UNEXPIRED_EVENTS).count() == 3
+
+    job("2024-01-12", users=(1, 2)).expire()
+    assert current() == [(1, "01-08 09:00", 2), (1, "06-01 05:00", 1), (2, "06-01 05:00", 1)]
+
+
 def test_preferences_start_with_the_third_opened_campaign_and_then_follow_the_user(spark, deliver, output):
     def start(events):
         return aggregates.start_preferences(events, output, NOW)
@@ -162,7 +218,7 @@ def test_waiting_opens_count_once_an_earlier_send_arrives(spark, deliver, output
         return outcomes.start_mail_outcomes(events, output)
 
     def current():
-        found = rows(TableSet(spark, output).read(outcomes.MAIL_OUTCOMES))
+        found = rows(TableSet(spark, output).read(outcomes.MAIL_OUTCOMES).drop(PART))
         return [(user, sent.hour, opened and opened.hour) for user, _, sent, opened in found]
 
     def events(*steps):
@@ -174,6 +230,42 @@ def test_waiting_opens_count_once_an_earlier_send_arrives(spark, deliver, output
     assert current() == [(1, 12, 15), (2, 9, 11)]
     deliver(start, "activity", events((1, SEND, 5), (2, OPEN, 10)))
     assert current() == [(1, 5, 8), (2, 9, 10)]
+    assert rows(TableSet(spark, output).read(outcomes.WAITING_OPENS), "userid", "dt") == [(1, NOW.replace(hour=3))]
+
+
+@contextmanager
+def unreadable(files):
+    """Corrupts files on purpose for the length of a block, so that a job that reads them fails."""
+    contents = {file: file.read_bytes() for file in files}
+    assert contents
+    for file in contents:
+        file.write_bytes(bytes(len(contents[file])))
+    yield
+    for file, data in contents.items():
+        file.write_bytes(data)
+
+
+def test_a_batch_of_outcomes_reads_only_its_own_parts(spark, output):
+    tables, part = TableSet(spark, output), outcomes.mail_part(campaigns_per_part=10, user_buckets=1)
+    old = [event(1, SEND, NOW, campaignid=5), event(2, OPEN, NOW, campaignid=5), event(1, OPEN, NOW, campaignid=15)]
+    outcomes.merge_outcomes(tables, table(spark, "activity", old), part)
+    with settings(spark, NO_BROADCASTS), unreadable(Path(output).glob("*/*/part=0_0/*.parquet")):
+        outcomes.merge_outcomes(tables, table(spark, "activity", [event(1, SEND, NOW, campaignid=15)]), part)
+    assert rows(tables.read(outcomes.MAIL_OUTCOMES).drop(PART)) == [(1, 5, NOW, None), (1, 15, NOW, NOW)]
+    assert rows(tables.read(outcomes.WAITING_OPENS), "userid", "campaignid") == [(2, 5)]
+
+
+def test_a_batch_of_opt_ins_reads_no_whole_table_until_another_job_enrols_someone(spark, output, tmp_path):
+    users = range(1, 6)
+    folder = write_export(tmp_path / "export", mail_users=[(n, 1) for n in users], locales=[(n, 22, 10) for n in users])
+    job = enrolment.Enroller(Export(spark, folder), output, Tenant(1, (22,)))
+    job.enroll(table(spark, "optins", [(1, 1)]), NOW)
+    with settings(spark, NO_BROADCASTS), unreadable(tmp_path.rglob("*.parquet")):
+        job.enroll(table(spark, "optins", [(1, 1), (2, 1)]), NOW)
+    with job.tables.publishing() as draft:
+        draft.append(CLASSIFICATION, table(spark, CLASSIFICATION, [member(3, id=9)]))
+    job.enroll(table(spark, "optins", [(3, 1), (4, 1)]), NOW)
+    assert rows(job.tables.read(CLASSIFICATION), "id", "userid") == [(1, 1), (2, 2), (9, 3), (10, 4)]
 
 
 @pytest.mark.usefixtures("eager_compaction")
