@@ -6,31 +6,33 @@ import json
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from mailclock.operators.members import LAST_ACTIVE_STATE, SEGMENT_DAYS
 from mailclock.operators.reach import rolling_reach
+from mailclock.operators.report_requests import GROUPINGS, ReportRequest
 from mailclock.plans import campaigns, history, members
+from mailclock.plans.analyses import ANALYSES, HELD_OUT_DAYS, Analyses, publish_analyses
 from mailclock.plans.database_sync import sync_campaign_database
 from mailclock.plans.ingest import load_activity
 from mailclock.plans.rebuild import preview_rebuild, rebuild_all_tenants, rebuild_send_times
 from mailclock.plans.refresh import Refresh
-from mailclock.plans.reports import publish_reports
+from mailclock.plans.reports import publish_answers, publish_reports
 from mailclock.plans.resumable import STEPS, resumable_rebuild
 from mailclock.plans.tenants import list_id_of
 from mailclock.queries.catalog import ready_made_queries
 from mailclock.session import LARGE_STATE_SETTINGS, build_session
-from mailclock.settings import STANDARD_RULES, WEEKLY, Rules, Schedule, Tenant
+from mailclock.settings import STANDARD_RULES, WEEKLY, CampaignList, Rules, Schedule, Tenant
 from mailclock.sources import files
 from mailclock.sources.catalog import Catalog
 from mailclock.sources.database import Database
 from mailclock.sources.export import Export
 from mailclock.sources.published import Layered, TableSet
 from mailclock.sources.schemas import CLASSIFICATION, TRIGGERS, Source
-from mailclock.streaming import aggregates, dispatch, enrolment, ingest, outcomes
+from mailclock.streaming import aggregates, dispatch, enrolment, expiring, ingest, outcomes
 from mailclock.streaming.feed import read_feed
 
 Job = Callable[[SparkSession, Namespace], DataFrame | None]
@@ -79,6 +81,10 @@ _RULES = (
     _option("--score", "score of a weekday or hour", choices=["peak", "total"], default=STANDARD_RULES.score),
     _option("--weight", "what decides the fallback", choices=["cells", "opens"], default=STANDARD_RULES.weight),
 )
+_CAMPAIGN_LIST = (
+    _option("--allow", "count only the campaigns of these kinds or ids", type=_id_or_name, nargs="*"),
+    _option("--deny", "count all but the campaigns of these kinds or ids", type=_id_or_name, nargs="*"),
+)
 _SCHEDULE = (
     _option("--schedule", "length of the campaigns", choices=["weekly", "daily"], default=WEEKLY.kind),
     _option("--hours", "firing hours in UTC", type=int, nargs=2, default=WEEKLY.hours, metavar=("FIRST", "LAST")),
@@ -110,6 +116,23 @@ def _rules(args: Namespace) -> Rules:
     return Rules(**{field.name: getattr(args, field.name) for field in fields(Rules) if field.name in args})
 
 
+def _campaign_list(args: Namespace) -> CampaignList | None:
+    given = [(rule, listed) for rule in ("allow", "deny") if (listed := getattr(args, rule)) is not None]
+    if len(given) > 1:
+        raise ValueError("give --allow or --deny, not both")
+    if not given:
+        return None
+    ((rule, listed),) = given
+    kinds, ids = (tuple(entry for entry in listed if isinstance(entry, kind)) for kind in (str, int))
+    return CampaignList(rule, kinds, ids)
+
+
+def _report_request(settings: Sequence[str], now: datetime) -> ReportRequest:
+    given = dict(setting.split("=", 1) for setting in settings)
+    parsers = {"now": datetime.fromisoformat, "group_by": lambda names: tuple(filter(None, names.split(",")))}
+    return ReportRequest(**{"now": now, **{name: parsers.get(name, int)(value) for name, value in given.items()}})
+
+
 def _schedule(args: Namespace) -> Schedule:
     return Schedule(args.schedule, tuple(args.hours), tuple(args.days))
 
@@ -118,17 +141,19 @@ def _feed(spark: SparkSession, args: Namespace, table: str) -> DataFrame:
     return read_feed(spark, args.inbox, table, args.files_per_batch)
 
 
-@_job(*_INPUT, _OUTPUT, *_TENANT, _NOW, *_RULES)
+@_job(*_INPUT, _OUTPUT, *_TENANT, _NOW, *_RULES, *_CAMPAIGN_LIST)
 def rebuild(spark: SparkSession, args: Namespace) -> DataFrame:
     """Replace one tenant's counts and classification from the raw inputs."""
-    tables = rebuild_send_times(_source(spark, args), args.output, _tenant(args), args.now, _rules(args))
+    source = _source(spark, args)
+    tables = rebuild_send_times(source, args.output, _tenant(args), args.now, _rules(args), _campaign_list(args))
     return tables.read(CLASSIFICATION).groupBy("has_default").count()
 
 
-@_job(*_INPUT, _OUTPUT, _NOW, *_RULES, _option("--only", "ids of the lists to rebuild", type=int, nargs="+"))
+@_job(*_INPUT, _OUTPUT, _NOW, *_RULES, *_CAMPAIGN_LIST, _option("--only", "list ids to rebuild", type=int, nargs="+"))
 def rebuild_all(spark: SparkSession, args: Namespace) -> None:
     """Rebuild every tenant in one pass over the inputs."""
-    tenants = rebuild_all_tenants(_source(spark, args), args.output, args.now, _rules(args), args.only)
+    source = _source(spark, args)
+    tenants = rebuild_all_tenants(source, args.output, args.now, _rules(args), args.only, _campaign_list(args))
     for listid, tables in tenants.items():
         print(f"list {listid}: {tables.root}")
 
@@ -149,17 +174,20 @@ def resume(spark: SparkSession, args: Namespace) -> DataFrame:
     return journal.drop("settings")
 
 
-@_job(*_INPUT, *_TENANT, _NOW, *_RULES)
+@_job(*_INPUT, *_TENANT, _NOW, *_RULES, *_CAMPAIGN_LIST, _option("--output", "folder in which to list the users too"))
 def preview(spark: SparkSession, args: Namespace) -> DataFrame:
     """Count the users whom a rebuild would add, remove, move or leave alone."""
-    return preview_rebuild(_source(spark, args), _tenant(args), args.now, _rules(args)).groupBy("outcome").count()
+    changes = preview_rebuild(_source(spark, args), _tenant(args), args.now, _rules(args), _campaign_list(args))
+    if args.output:
+        changes = TableSet(spark, args.output).replace("classification_changes", changes)
+    return changes.groupBy("outcome").count()
 
 
-@_job(*_INPUT, _OUTPUT, *_TENANT, _NOW, *_RULES)
+@_job(*_INPUT, _OUTPUT, *_TENANT, _NOW, *_RULES, *_CAMPAIGN_LIST)
 def refresh(spark: SparkSession, args: Namespace) -> DataFrame:
     """Update one tenant's counts and classification without emptying them."""
-    refreshed = Refresh(_source(spark, args), args.output, _tenant(args), args.now, _rules(args)).run()
-    return refreshed.groupBy("has_default").count()
+    job = Refresh(_source(spark, args), args.output, _tenant(args), args.now, _rules(args), _campaign_list(args))
+    return job.run().groupBy("has_default").count()
 
 
 @_job(
@@ -168,6 +196,7 @@ def refresh(spark: SparkSession, args: Namespace) -> DataFrame:
     *_TENANT,
     _NOW,
     *_RULES,
+    *_CAMPAIGN_LIST,
     *_SCHEDULE,
     _option("--where", "SQL condition that a classification row must also meet"),
     _option("--clamp", "mail early and late readers at the first or last hour", action="store_true"),
@@ -185,11 +214,32 @@ def run_campaigns(spark: SparkSession, args: Namespace) -> DataFrame:
         _rules(args),
         further_filter=args.where,
         clamp=args.clamp,
+        campaigns=_campaign_list(args),
     )
+    return _rejections_and_mails(tables)
+
+
+def _rejections_and_mails(tables: TableSet) -> DataFrame:
     mails = tables.read(campaigns.SEND_LISTS).groupBy("campaignid").count().withColumnRenamed("count", "mails")
     return tables.read(campaigns.REJECTED).unionByName(mails, allowMissingColumns=True)
 
 
+@_job(*_INPUT, _OUTPUT, *_TENANT, _NOW, *_SCHEDULE)
+def run_newsletters(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Queue the requested newsletters and mail each member once, at a random time."""
+    source, tenant = _source(spark, args), _tenant(args)
+    requests = source.read("campaign_starts")
+    tables = campaigns.run_newsletters(source, args.output, tenant, requests, args.now, _schedule(args))
+    return _rejections_and_mails(tables)
+
+
+@_job(*_INPUT, _OUTPUT, _NOW, _option("--gap-hours", "least time between a user's mails", type=float, default=24))
+def release_plan(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Turn all queued campaigns into one final send plan."""
+    plan = campaigns.release_send_plan(_source(spark, args), args.output, args.now, timedelta(hours=args.gap_hours))
+    return plan.groupBy("decision").count()
+
+
 @_job(*_INPUT, _OUTPUT, *_SCHEDULE, _option("--only-missing", "skip firings that are queued", action="store_true"))
 def queue_triggers(spark: SparkSession, args: Namespace) -> DataFrame:
     """Append the requested campaigns' hourly triggers to the queue."""
@@ -205,6 +255,43 @@ def reports(spark: SparkSession, args: Namespace) -> DataFrame:
     return publish_reports(_source(spark, args), args.output, args.now, args.country, args.user)
 
 
+@_job(
+    *_INPUT,
+    _OUTPUT,
+    _NOW,
+    _option(
+        "--request",
+        f"one request's request_id, days and country, and any of now, weekday, hour and group_by={','.join(GROUPINGS)}",
+        nargs="+",
+        action="append",
+        required=True,
+        metavar="NAME=VALUE",
+    ),
+)
+def answer(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Answer your own questions about opens, with sent counts and mean run dates."""
+    requests = [_report_request(settings, args.now) for settings in args.request]
+    return publish_answers(_source(spark, args), args.output, requests)
+
+
+@_job(
+    _option("names", "any of: %(choices)s", choices=ANALYSES, nargs="+", metavar="NAME"),
+    *_INPUT,
+    _OUTPUT,
+    *_TENANT,
+    _NOW,
+    *_RULES,
+    _option("--held-out-days", "last days on which evaluations are tested", type=int, default=HELD_OUT_DAYS),
+    _option("--zone", "time zone of the local heatmap", default="UTC"),
+)
+def analyze(spark: SparkSession, args: Namespace) -> None:
+    """Publish audits, backtests or models for your own time and tenant."""
+    held_out = timedelta(days=args.held_out_days)
+    analyses = Analyses(_source(spark, args), _tenant(args), args.now, _rules(args), held_out, args.zone)
+    for name, result in publish_analyses(analyses, args.output, args.names).items():
+        print(f"{name}: {result.count()} rows")
+
+
 @_job(*_INPUT, _OUTPUT, _NOW)
 def load(spark: SparkSession, args: Namespace) -> DataFrame:
     """Store an export of the event log by date, and quarantine unusable events."""
@@ -249,7 +336,7 @@ def start_counts(spark: SparkSession, args: Namespace) -> DataFrame:
 
 @_job(*_INPUT, _OUTPUT, _NOW)
 def roll_counts(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Move the counts on, reading only the days that enter or leave the look-back."""
+    """Move the counts on, recounting only the days that are new or got late events."""
     return history.roll_counts_forward(_source(spark, args), args.output, args.now).groupBy("action").count()
 
 
@@ -257,14 +344,17 @@ def roll_counts(spark: SparkSession, args: Namespace) -> DataFrame:
 def backfill(spark: SparkSession, args: Namespace) -> DataFrame:
     """Write a snapshot of everyone's slot for each past run time."""
     history.backfill_preferences(_source(spark, args), args.output, args.run_times, _rules(args))
-    return history.preference_history(spark, args.output).groupBy("as_of", "changed").count().orderBy("as_of")
+    snapshots = history.preference_history(spark, args.output)
+    compared = TableSet(spark, args.output).replace("preference_history", snapshots)
+    return compared.groupBy("as_of", "changed").count().orderBy("as_of")
 
 
 @_job(*_INPUT, _OUTPUT, _option("--since", "first date to summarize again (default: all)", type=date.fromisoformat))
 def reach(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Update the daily summaries of openers, and show the rolling reach."""
+    """Update the daily summaries of openers, and publish the rolling reach."""
     summaries = history.summarize_reach(_source(spark, args), args.output, args.since)
-    return rolling_reach(summaries).orderBy("end_date", ascending=False)
+    published = TableSet(spark, args.output).replace("rolling_reach", rolling_reach(summaries))
+    return published.orderBy("end_date", ascending=False)
 
 
 @_job(
@@ -272,13 +362,16 @@ def reach(spark: SparkSession, args: Namespace) -> DataFrame:
     *_TENANT,
     _NOW,
     *_RULES,
+    *_CAMPAIGN_LIST,
     *_SCHEDULE,
     _option("--rebuild", "start the tables from nothing", action="store_true"),
+    _option("--output", "folder in which the accepted and rejected requests are published"),
 )
 def sync(spark: SparkSession, args: Namespace) -> DataFrame:
     """Refresh the send times in the live database and queue its missing triggers."""
     database = Database(spark, **json.loads(args.database.read_text()))
-    return sync_campaign_database(database, _tenant(args), args.now, _schedule(args), _rules(args), args.rebuild)
+    options = {"rebuild": args.rebuild, "campaigns": _campaign_list(args), "output": args.output}
+    return sync_campaign_database(database, _tenant(args), args.now, _schedule(args), _rules(args), **options)
 
 
 @_job(_OUTPUT)
@@ -310,6 +403,21 @@ def stream_counts(spark: SparkSession, args: Namespace) -> None:
     ).awaitTermination()
 
 
+@_job(
+    *_FEED,
+    *_INPUT,
+    _LIST,
+    *_COUNTING,
+    _ENGAGEMENT,
+    _option("--clock", "a fixed time in UTC (default: the running clock)", type=datetime.fromisoformat),
+)
+def stream_expiring(spark: SparkSession, args: Namespace) -> None:
+    """Keep one tenant's slot counts current, expiring old events as the clock moves."""
+    clock = (lambda: args.clock) if args.clock else expiring.real_clock
+    job = expiring.ExpiringCounts(_source(spark, args), args.output, args.tenant, _rules(args), clock)
+    job.run(_feed(spark, args, "activity"), args.every)
+
+
 @_job(*_FEED, _NOW, *_COUNTING, _ENGAGEMENT)
 def stream_preferences(spark: SparkSession, args: Namespace) -> None:
     """Keep each user's best times current from the event feed."""
@@ -324,10 +432,15 @@ def stream_campaigns(spark: SparkSession, args: Namespace) -> None:
     aggregates.start_campaign_hours(events, known, args.output, args.every).awaitTermination()
 
 
-@_job(*_FEED)
+@_job(
+    *_FEED,
+    _option("--campaigns-per-part", "campaigns stored together", type=int, default=outcomes.CAMPAIGNS_PER_PART),
+    _option("--user-buckets", "parts into which their users are divided", type=int, default=outcomes.USER_BUCKETS),
+)
 def stream_outcomes(spark: SparkSession, args: Namespace) -> None:
     """Keep each mail's send time and first open current from the event feed."""
-    outcomes.start_mail_outcomes(_feed(spark, args, "activity"), args.output, args.every).awaitTermination()
+    events, layout = _feed(spark, args, "activity"), (args.campaigns_per_part, args.user_buckets)
+    outcomes.start_mail_outcomes(events, args.output, args.every, *layout).awaitTermination()
 
 
 @_job(*_FEED, *_INPUT, *_TENANT)

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from mailclock.cli import build_parser, main
+from mailclock.plans.analyses import ANALYSES
 from mailclock.queries.catalog import ready_made_queries
 from mailclock.sources.published import TableSet
 from tests.support import OPEN, SEND, arrow_table, at, event, member, payload, rows, table, trigger, write_export
@@ -17,6 +18,7 @@ TABLES = {
     "locales": [(1, 22, 10), (2, 61, 14)],
     "optins": [(1, 1), (2, 1)],
     "taxonomy": [(1, 5)],
+    "crm_customers": [(1, 22)],
     "activity": [event(1, SEND, "2024-01-29"), *[event(1, OPEN, f"2024-01-29 {hour}:00") for hour in (10, 10, 20)]],
     "campaigns": [(1, at("2024-01-29"))],
     "campaign_starts": [(1, at("2024-02-06"))],
@@ -51,6 +53,13 @@ def test_a_rebuild_takes_its_tenant_countries_and_rules(spark, run, tmp_path):
         (f"resume {FOLDERS} {TENANT} {NOW} --run-id a --stop-after enroll", "list_1/runs/a/enroll", 2),
         (f"refresh {FOLDERS} --tenant 1 --country 61 {NOW}", "list_1/stored_classification", 2),
         (f"run-campaigns {FOLDERS} {TENANT} {NOW} --schedule daily --where has_default=0", "list_1/send_lists", 1),
+        (f"rebuild {FOLDERS} {TENANT} {NOW} --deny promo 1", "list_1/stored_counts", 0),
+        (f"preview {FOLDERS} {TENANT} {NOW} --allow 1", "classification_changes", 2),
+        (f"run-newsletters {FOLDERS} {TENANT} {NOW}", "list_1/send_lists", 2),
+        (f"release-plan {FOLDERS} {NOW} --gap-hours 300", "withheld_sends", 1),
+        (f"answer {FOLDERS} {NOW} --request request_id=4 days=3 country=22 group_by=hour", "request_4/answer", 2),
+        (f"analyze {' '.join(ANALYSES)} {FOLDERS} {TENANT} {NOW} --zone Asia/Tokyo", "local_heatmap", 2),
+        (f"stream-expiring {EVENTS} {FOLDERS} --tenant 1 --clock 2024-04-28T12:00", "expiring_counts", 1),
         (f"queue-triggers {FOLDERS} --hours 10 11 --days 1 2 --only-missing", "stored_triggers", 4),
         (f"reports {FOLDERS} {NOW} --country 22 --user 1", "heatmap_by_locale", 2),
         (f"segment {FOLDERS} {NOW} --country 22 --weekday 2 --hour 10", "mail_users", 2),
@@ -95,8 +104,9 @@ def test_a_job_can_read_the_catalog_and_old_releases_can_be_listed(spark, run, c
         run("reach --input catalog:shop_ --output {output}")
     assert "2024-01-29" in capsys.readouterr().out
     run("superseded --output {output}")
-    (folder,) = capsys.readouterr().out.splitlines()
-    assert "daily_reach/release=000000001-" in folder
+    summaries, reach = capsys.readouterr().out.splitlines()
+    assert "daily_reach/release=000000001-" in summaries
+    assert "rolling_reach/release=000000002-" in reach
 
 
 def test_the_documents_name_every_job_and_query():
