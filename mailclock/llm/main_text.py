@@ -26,6 +26,7 @@ MARKUP = re.compile(
 )
 NAMING = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
 HIDING = re.compile(r"""\shidden(?:\s*$|=|\s+[\w-]+=)|display\s*:\s*none""", re.IGNORECASE)
+DESCRIBING = re.compile(r"\b(?:has|with|without|no|tag|category)[-_]\S+")
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 OVERLONG_REFERENCE = re.compile(r"&#[0-9]{16,}")
 
@@ -45,8 +46,9 @@ FURNITURE_NAMES = frozenset(
     "popup promo related replies share sidebar social sponsor sponsored subscribe widget".split()
 )
 
-# Text inside <article> or <main> counts this many times.
+# Text inside <article> or <main> counts this many times, and is set off from other text by this many blank lines.
 ARTICLE_WEIGHT = 10
+ARTICLE_GAP = 3
 
 
 class Line(NamedTuple):
@@ -63,11 +65,24 @@ class _Element(NamedTuple):
     in_furniture: bool = False
 
 
+def _marks_furniture(attributes: str) -> bool:
+    """Whether attributes hide an element or name it as furniture. A class like ``has-sidebar`` only describes it."""
+    names = NAME_PART.findall(DESCRIBING.sub("", " ".join(NAMING.findall(attributes))))
+    return bool(HIDING.search(attributes)) or not FURNITURE_NAMES.isdisjoint(map(str.lower, names))
+
+
+def _is_one_form(html: str) -> bool:
+    """Whether the first form holds a headline, as on sites that wrap each whole page in one."""
+    return "<h1" in html.lower().partition("<form")[2].partition("</form")[0]
+
+
 class _Stripper:
     """Reads a page into lines in one pass, closing the elements that its author left open."""
 
-    def __init__(self) -> None:
+    def __init__(self, furniture_tags: frozenset[str]):
+        self._furniture_tags = furniture_tags
         self._lines: list[Line] = []
+        self._last_weight = 1
         self._stack, self._open = [_Element("")], Counter()
         self._runs, self._links, self._link_length = [], 0, 0
         self._boxes_left = self._boxes_entered = self._paragraph_edge = 0
@@ -101,7 +116,9 @@ class _Stripper:
             if in_prose or 3 * self._link_length <= 2 * len(text):
                 moves = self._boxes_left + self._boxes_entered
                 weight = ARTICLE_WEIGHT if self._stack[-1].in_article else 1
-                self._lines += [Line()] * (moves and moves + self._paragraph_edge)
+                blanks = ARTICLE_GAP if weight != self._last_weight else moves and moves + self._paragraph_edge
+                self._lines += [Line()] * blanks
+                self._last_weight = weight
                 self._lines.append(Line(text, weight * max(len(text) - self._link_length, 1)))
                 self._boxes_left = self._boxes_entered = self._paragraph_edge = 0
         self._runs, self._links, self._link_length = [], 0, 0
@@ -112,11 +129,10 @@ class _Stripper:
         if tag in ("a", "li", "dd", "dt", "td", "th") and self._stack[-1].tag == tag:
             self._close(tag)
         outer = self._stack[-1]
-        names = (part.lower() for value in NAMING.findall(attributes) for part in NAME_PART.findall(value))
-        is_named = tag not in ("html", "body", "main") and not FURNITURE_NAMES.isdisjoint(names)
         # Whatever holds the main content is a wrapper, and an article's header holds its title.
         is_content = tag == "main" or (tag == "h1" and outer.in_article) or (tag == "article" and self._is_unread())
-        in_furniture = is_named or tag in FURNITURE_TAGS or bool(HIDING.search(attributes))
+        is_marked = bool(attributes) and tag not in ("html", "body", "main") and _marks_furniture(attributes)
+        in_furniture = is_marked or tag in self._furniture_tags
         is_box, in_article = tag in BOXES and not outer.in_article, outer.in_article or tag in ("article", "main")
         self._stack.append(_Element(tag, is_box, in_article, in_furniture or (outer.in_furniture and not is_content)))
         self._open[tag] += 1
@@ -157,7 +173,7 @@ def between_surge_and_dive(lengths: list[int], window: int, surge: float) -> sli
 
 def main_text(html: str, window: int = 3, surge: float = 0.4) -> str:
     """One page's main text: its blocks with references decoded and white space reduced, joined by blank lines."""
-    lines = _Stripper().strip(html)
+    lines = _Stripper(FURNITURE_TAGS - {"form"} if _is_one_form(html) else FURNITURE_TAGS).strip(html)
     kept = lines[between_surge_and_dive([line.length for line in lines], window, surge)]
     return "\n\n".join(line.text for line in kept if line.text)
 

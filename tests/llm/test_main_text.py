@@ -28,6 +28,7 @@ LAYOUTS = {
     "line breaks": f"<div>{'<br> <br/>'.join(BLOCKS)}</div>",
     "boxed paragraphs": "".join(f"<div>{block}</div>" for block in BLOCKS),
     "wrapped": f'<body class="has-sidebar"><form><div class="with-ads"><main>{BODY}</main>{ASIDE}</div></form>',
+    "page-wide form": f'<FORM><div class="post tag-social has-comments">{BODY}</div><div>{ASIDE}</div></FORM>',
     "titled": f"<article><header><h1>{BLOCKS[0]}</h1>by nobody</header>" + BODY.partition("</h1>")[2],
     "unclosed": f"<div class=ad>{ASIDE}</div><ARTICLE>" + BODY.replace("</p>", "<br>").replace("<p>", "<P><b>"),
 }
@@ -35,8 +36,8 @@ LAYOUTS = {
 
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_the_article_is_found(layout):
-    head = '<!DOCTYPE html><head><title>Name</title><style>p{}</style><script>a="</p><p>x";</script></head><!-- <p>x -->'
-    assert main_text(head + LAYOUTS[layout]) == ARTICLE
+    head = '<!DOCTYPE html><head><title>Name</title><style>p{}</style><script>a="</p><p>x";</script></head>'
+    assert main_text(f"{head}<!-- <p>x -->{LAYOUTS[layout]}") == ARTICLE
 
 
 def test_surges_and_dives():
@@ -48,7 +49,8 @@ def test_surges_and_dives():
 
 
 def test_inline_markup_references_and_white_space():
-    html = '<p title="a > b">un<i>broken</i> &lt;p&gt; &amp;amp; caf&#233;\n\t 1 < 2<br>x <a href=/y>link</a><span hidden>no'
+    html = '<p title="a > b">un<i>broken</i> &lt;p&gt; &amp;amp; caf&#233;\n\t 1 < 2<br>x '
+    html += "<a href=/y>link</a><span hidden>no"
     assert main_text(html) == "unbroken <p> &amp; café 1 < 2 x link"
 
 
@@ -65,7 +67,8 @@ def test_hostile_markup_is_read_in_one_pass(unit):
 
 def test_odd_rows(spark):
     long = [prose(20, seed) for seed in range(10_000)]
-    records = [(None, BODY), (1, None), (2, ""), (3, "<nav>menu</nav>"), (4, "bare"), (4, "bare"), (5, "<p>".join(long))]
+    records = [(None, BODY), (1, None), (2, ""), (3, "<nav>menu</nav>"), (4, "bare"), (4, "bare")]
+    records.append((5, "<p>".join(long)))
     pages = with_extras(spark.createDataFrame(records, "page_id long, html string"), "text")
     assert rows(extract_main_text(pages), "page_id", "text") == [
         (None, ARTICLE), (1, ""), (2, ""), (3, ""), (4, "bare"), (4, "bare"), (5, "\n\n".join(long)),
