@@ -164,7 +164,7 @@ def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return judged.select("doc_id", *Measures._fields, base_failed, "kept")
 
 
-TEXT_MEASURES_SQL = rf"""
+RULE_VERDICTS_SQL = rf"""
 WITH texts AS (
     SELECT doc_id, coalesce(text, '') AS whole, regexp_extract_all(whole, '{WORD}') AS word,
            [line FOR line IN string_split(whole, chr(10)) IF regexp_matches(line, '{WORD}')] AS lines
@@ -180,7 +180,11 @@ WITH texts AS (
 )
 SELECT doc_id, len(word) AS n_words, coalesce(length(array_to_string(word, '')), 0) AS word_chars,
        len(regexp_extract_all(whole, '[#*$%&|<>]')) AS n_symbols, len(lines) - len(list_distinct(lines)) AS n_dup_lines,
-       coalesce(covered.words, 0) AS n_repeat_words, n_words < 10 OR 100 * n_repeat_words > 20 * n_words AS base_failed
+       coalesce(covered.words, 0) AS n_repeat_words, n_words < 10 OR 100 * n_repeat_words > 20 * n_words AS base_failed,
+       NOT base_failed AND 2 * n_dup_lines <= len(string_split(whole, chr(10))) AND 5 * n_symbols <= n_words
+           AND word_chars BETWEEN 2 * n_words AND 15 * n_words
+           AND 2 * len(regexp_extract_all(whole, '\p{{Lu}}{{2,}}')) <= n_words
+           AND 2 * len(regexp_extract_all(whole, '\pL+')) >= n_words AS kept
 FROM texts LEFT JOIN covered USING (doc_id)
 """
 

@@ -75,7 +75,8 @@ def test_odd_rows(spark):
     documents = with_extras(corpus(spark, records), "kept", "verdicts", "count")
     rules = [*prose_rules(), Rule("undecided", F.lit(None).cast("boolean"))]
     judged = apply_cascade(documents, order_rules(documents, rules))
-    assert rows(judged, "doc_id", "kept", "count") == [(None, True, "mine")] * 2 + [(1, False, "mine"), (2, True, "mine")]
+    assert rows(judged, "doc_id", "kept") == [(None, True), (None, True), (1, False), (2, True)]
+    assert rows(judged, "count") == [("mine",)] * 4
     assert rows(apply_cascade(documents, order_rules(documents, [])), "kept") == [(True,)] * 4
     empty = corpus(spark, [])
     assert rows(apply_cascade(empty, order_rules(empty, rules))) == []

@@ -47,7 +47,7 @@ def test_near_duplicates_equal_their_sql(spark, sample_export, tables):
 
 def test_rule_verdicts_equal_their_sql_and_keep_good_texts(spark, sample_export, tables, quality):
     found = queries.rule_verdicts(spark, sample_export).toArrow()
-    assert as_bag(found.drop_columns("kept")) == as_bag(tables.sql(queries.TEXT_MEASURES_SQL).to_arrow_table())
+    assert as_bag(found) == as_bag(tables.sql(queries.RULE_VERDICTS_SQL).to_arrow_table())
     assert not any(row["kept"] and row["base_failed"] for row in found.to_pylist())
     judged = [row for row in found.to_pylist() if row["doc_id"] in quality and not row["base_failed"]]
     assert np.mean([row["kept"] == quality[row["doc_id"]] for row in judged]) > 0.98
@@ -82,8 +82,11 @@ def test_shards_describe_their_documents(spark, sample_export, texts):
 
 
 def test_piece_digests_equal_the_librarys(spark, sample_export, texts, pieces):
+    def digest(text):
+        return sha256(text.encode()).hexdigest()
+
     expected = [
-        (doc_id, len(ids), *(sha256(text.encode()).hexdigest() for text in (",".join(map(str, ids)), pieces.decode(ids))))
+        (doc_id, len(ids), digest(",".join(map(str, ids))), digest(pieces.decode(ids)))
         for doc_id, ids in zip(texts, pieces.encode(list(texts.values())))
     ]
     assert rows(queries.piece_round_trip(spark, sample_export)) == expected
