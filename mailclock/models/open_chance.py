@@ -16,7 +16,7 @@ from operator import add
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailclock.functions.aggregates import hour_histogram
@@ -40,8 +40,9 @@ _USER_PRIOR = 2.0
 _KIND_PRIOR = 50.0
 _TIMING_PRIOR = 4.0
 
-# The penalty on the weights is this plus the inverse of the number of examples, so few examples move them little.
-_LEAST_PENALTY = 1e-3
+# The fit starts as if this many mails had followed the default weights, so few examples move them little.
+_WEIGHT_PRIOR = 8.0
+_PENALTY = 1e-3
 _ITERATIONS_TO_GIVE_UP = 1000
 
 # Digits beyond these depend on the order in which Spark adds up the gradient.
@@ -105,11 +106,19 @@ def with_signals(targets: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
-def fit_open_model(examples: DataFrame) -> OpenModel:
-    """Fit the weights to rows of :func:`with_signals`.
+def _prior_grid(spark: SparkSession) -> DataFrame:
+    """Notional examples at the corners of the signals' usual range, opened as the default weights predict."""
+    corners = spark.range(1, numPartitions=1)
+    for signal, ends in zip(_SIGNALS, ([-1.0, 1.0], [-1.0, 1.0], [0.1, 0.3])):
+        corners = corners.withColumn(signal, F.explode(F.lit(ends)))
+    chance = F.when(F.col("label") == 1, OpenModel().probability()).otherwise(1 - OpenModel().probability())
+    weight = (chance * _WEIGHT_PRIOR / 2 ** len(_SIGNALS)).alias("count")
+    labelled = corners.withColumn("label", F.explode(F.lit([0.0, 1.0])))
+    return labelled.select(F.array(*_SIGNALS).alias("point"), "label", weight)
+
 
-    Nothing can be learned unless both opened and unopened mails are among them. That gives a warning
-    and the default weights.
+def fit_open_model(examples: DataFrame) -> OpenModel:
+    """Fit the weights to rows of :func:`with_signals`, however few. Warns if they lack one of the outcomes.
 
     The examples are first counted on a grid of the signals. The regression then iterates over some
     thousands of weighted grid points, however many mails there are, and gives the same weights
@@ -117,14 +126,11 @@ def fit_open_model(examples: DataFrame) -> OpenModel:
     """
     steps = {"user_odds": 0.1, "kind_odds": 0.05, "timing": 0.05}
     point = F.array(*[F.rint(F.col(signal) / steps[signal]) * steps[signal] for signal in _SIGNALS])
-    counted = examples.groupBy(point.alias("point"), F.col("opened").cast("double").alias("label")).count()
-    grid = checkpoint(counted.orderBy("point", "label"))
-    outcomes = [size for _, size in grid.groupBy("label").sum("count").collect()]
-    if len(outcomes) < 2:
-        warnings.warn("the training period lacks opened or unopened mails; using each user's open rate", stacklevel=2)
-        return OpenModel()
-    penalty = _LEAST_PENALTY + 1 / sum(outcomes)
-    regression = LogisticRegression(weightCol="count", regParam=penalty, maxIter=_ITERATIONS_TO_GIVE_UP)
+    counted = checkpoint(examples.groupBy(point.alias("point"), F.col("opened").cast("double").alias("label")).count())
+    if counted.select("label").distinct().count() < 2:
+        warnings.warn("the training period lacks opened or unopened mails; the weights rest on the prior", stacklevel=2)
+    grid = checkpoint(counted.unionByName(_prior_grid(examples.sparkSession)).orderBy("point", "label", "count"))
+    regression = LogisticRegression(weightCol="count", regParam=_PENALTY, maxIter=_ITERATIONS_TO_GIVE_UP)
     fitted = regression.fit(grid.withColumn("features", array_to_vector("point")))
     if fitted.summary.totalIterations >= _ITERATIONS_TO_GIVE_UP:
         raise ArithmeticError("the regression did not converge")
