@@ -17,7 +17,6 @@ from mailclock.operators.skew import split_crowded
 from mailclock.settings import STANDARD_RULES, Rules
 
 LONGEST_DELAY_HOURS = 168
-_SLICE = timedelta(minutes=5)
 
 
 def _latest_send(within: Sequence[str], *order: Column | str) -> Column:
@@ -37,16 +36,20 @@ def _attribute_whole_mails(events: DataFrame) -> DataFrame:
 
 
 def _attribute_in_slices(events: DataFrame) -> DataFrame:
-    """Cut each mail's timeline into short slices, and hand each slice the last send before it."""
-    sliced = events.withColumn("slice", whole_periods(instant(EPOCH), F.col("dt"), _SLICE))
-    piece = [*MAIL, "slice"]
-
-    earlier = Window.partitionBy(*MAIL).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        sliced.groupBy(*piece)
-        .agg(F.max("send").alias("send"))
-        .select(*piece, F.max("send").over(earlier).alias("carried"))
-    )
+    """Cut each mail's timeline into days and those into seconds, and hand each the last send before it.
+
+    However the events bunch, a task then sorts at most a day's seconds or a second's microseconds.
+    """
+    lengths = {"day": timedelta(days=1), "second": timedelta(seconds=1)}
+    sliced = events.withColumns({name: whole_periods(instant(EPOCH), F.col("dt"), lengths[name]) for name in lengths})
+    day, piece = [*MAIL, "day"], [*MAIL, "day", "second"]
+
+    def earlier_send(within: Sequence[str], order: str) -> Column:
+        return F.max("send").over(Window.partitionBy(*within).orderBy(order).rowsBetween(Window.unboundedPreceding, -1))
+
+    seconds = sliced.groupBy(*piece).agg(F.max("send").alias("send"))
+    days = seconds.groupBy(*day).agg(F.max("send").alias("send")).select(*day, earlier_send(MAIL, "day").alias("old"))
+    carried = seconds.join(days, day).select(*piece, F.coalesce(earlier_send(day, "second"), "old").alias("carried"))
     moments = sliced.groupBy(*piece, "dt").agg(F.max("send").alias("send"), F.count_distinct("id").alias("opens"))
     return (
         moments.join(carried, piece)

@@ -100,7 +100,8 @@ def join_salted(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str
         if max(pieces) > 1:
             salts = bigint_array(pieces)[bucket]
             # Copies differ only in where they lie, and a retried task finds them in the same partition.
-            rows = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), salts))
+            contents = F.hash(*(name for name, kind in rows.dtypes if "<" not in kind)).cast("bigint")
+            rows = rows.withColumn("_salt", F.pmod(contents + F.spark_partition_id(), salts))
             same_types = {key: F.col(key).try_cast(rows.select(key).schema[0].dataType) for key in keys}
             facts = facts.withColumns(same_types).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
             keys = [*keys, "_salt"]

@@ -71,4 +71,4 @@ def test_attribution_agrees_with_enumeration_when_one_mail_holds_a_third_of_the_
     for row in attributed.collect():
         found[row.userid, row.dt, row.sent_dt] += row.opens
     assert found == expected
-    assert "slice" in executed_plan(attributed)
+    assert "carried" in executed_plan(attributed)
