@@ -26,8 +26,9 @@ from mailclock.llm.pieces import PieceModel, encode_documents, piece_text
 from mailclock.llm.quality_rules import apply_cascade, order_rules, prose_rules
 from mailclock.llm.quality_votes import VotingModel, fit_voting_model, score_quality
 from mailclock.llm.sharding import Layout, assign_shards
+from mailclock.llm.text_encoder import TextEncoder
 from mailclock.llm.text_measures import Measures
-from mailclock.llm.token_files import TextEncoder, read_token_files, write_token_files
+from mailclock.llm.token_files import read_token_files, write_token_files
 from mailclock.sources.scratch import new_folder
 
 SOURCE_WEIGHTS = (5, 2, 1)

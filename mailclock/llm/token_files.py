@@ -14,77 +14,21 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from itertools import chain
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from mailclock.llm import simple8b
-from mailclock.llm.batches import (
-    as_binary,
-    as_lists,
-    bytes_of,
-    lengths_of,
-    map_slices,
-    offsets_from,
-    slices,
-    split_words,
-)
+from mailclock.llm.batches import as_binary, as_lists, bytes_of, lengths_of, map_slices, offsets_from, slices
 from mailclock.llm.columns import whole_text
 from mailclock.operators.skew import join_dimension
 
 TOKENS = "doc_id long, part int, offset long, n_tokens long, words binary, block_starts array<int>"
 PARTS = "part int, part_start long"
 ROW_GROUP_BYTES = 1 << 24
-TEXT_SLICE_BYTES = 1 << 22
-MAX_REMEMBERED_WORDS = 1 << 20
-
-# Encodes differently word by word if the tokenizer takes any notice of white space.
-PROBE = " Two  spaces,\ta tab\r\nand it's 12 lines . ! "
-
-
-class TextEncoder:
-    """Turns arrays of texts into ids with a ``tokenizers`` file, adding no special tokens.
-
-    If the tokenizer drops white space, a text's ids are those of its words. Each task then
-    remembers the words that it has seen, and asks the tokenizer only about new ones.
-    """
-
-    def __init__(self, path: str):
-        self._tokenizer = Tokenizer.from_str(Path(path).read_text(encoding="utf-8"))
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._by_word = self._encode(pa.array([PROBE])).flatten() == self._encode(pa.array(PROBE.split())).flatten()
-        self._known_words, self._known_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
-
-    def __call__(self, texts: pa.Array) -> pa.ListArray:
-        if not self._by_word:
-            return self._encode(texts)
-        words = split_words(texts.cast(pa.string()))
-        ids = self._ids_of_words(words.vocabulary).take(words.codes)
-        return as_lists(ids.flatten(), ids.offsets.to_numpy()[words.offsets])
-
-    def _ids_of_words(self, words: pa.Array) -> pa.ListArray:
-        wanted_as = pc.index_in(self._known_words, words).fill_null(-1).to_numpy()
-        places = np.full(len(words), -1)
-        places[wanted_as[wanted_as >= 0]] = np.flatnonzero(wanted_as >= 0)
-        new = words.filter(places < 0)
-        places[places < 0] = len(self._known_words) + np.arange(len(new))
-        ids = pa.concat_arrays([self._known_ids, self._encode(new)])
-        if len(ids) <= MAX_REMEMBERED_WORDS:
-            self._known_words, self._known_ids = pa.concat_arrays([self._known_words, new]), ids
-        return ids.take(places)
-
-    def _encode(self, texts: pa.Array) -> pa.ListArray:
-        parts = [pa.array([], pa.list_(pa.int32()))]
-        for part in slices(lengths_of(texts), size=1 << 18):
-            encodings = self._tokenizer.encode_batch_fast(texts[part].to_pylist(), add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in encodings], parts[0].type))
-        return pa.concat_arrays(parts)
+TEXT_SLICE_BYTES = 1 << 21
 
 
 def write_token_files(
