@@ -1,56 +1,52 @@
-"""A kd-tree that lists its points by distance from a query, reading no more leaves than are asked for."""
+"""A kd-tree that lists its leaves by distance, for many queries at once."""
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Iterator
 
 import numpy as np
 
 
+def box_distances(low: np.ndarray, high: np.ndarray, point: np.ndarray) -> np.ndarray:
+    """The squared distance from a point to each box, given one row of lower and of upper bounds per box."""
+    gaps = np.maximum(np.maximum(low - point, point - high), 0)
+    return np.einsum("...i,...i", gaps, gaps)
+
+
+def leaves_of(points: np.ndarray, axes: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """The leaf, numbered from 0, in which each point falls in a tree with these ``axes`` and ``cuts``."""
+    nodes = np.ones(len(points), np.int32)
+    for _ in range(len(axes).bit_length() - 1):
+        nodes = 2 * nodes + (points[np.arange(len(points)), axes[nodes]] >= cuts[nodes])
+    return nodes - len(axes)
+
+
 class KdTree:
-    """A balanced tree of bounding boxes. Node 1 is the root, and node ``n`` has children ``2n`` and ``2n + 1``."""
-
-    def __init__(self, points: np.ndarray, leaf_size: int = 128):
-        self._first_leaf = 1 << ((len(points) - 1) // leaf_size).bit_length()
-        self._low = np.zeros((2 * self._first_leaf, points.shape[1]))
-        self._high = self._low.copy()
-        self._points = points
-        self._rows = {1: np.arange(len(points))}
-        for node in range(1, 2 * self._first_leaf):
-            inside = points[self._rows[node]]
-            self._low[node], self._high[node] = inside.min(axis=0), inside.max(axis=0)
-            if node < self._first_leaf:
-                widest, half = np.argmax(self._high[node] - self._low[node]), len(inside) // 2
-                rows = self._rows.pop(node)[np.argpartition(inside[:, widest], half)]
-                self._rows[2 * node], self._rows[2 * node + 1] = rows[:half], rows[half:]
-
-    def nearest_first(self, query: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
-        """Yield batches of rows, their ascending squared distances, and a bound below all later distances.
-
-        Boxes are opened nearest first, twice as many leaves each time. A point is handed out once
-        no unopened box could hold a nearer one.
-        """
-        gaps = np.maximum(np.maximum(self._low - query, query - self._high), 0)
-        bounds = np.einsum("ij,ij->i", gaps, gaps).tolist()
-        frontier, leaves = [(bounds[1], 1)], 1
-        rows, distances = np.empty(0, np.int64), np.empty(0)
-        while frontier:
-            opened = []
-            while frontier and len(opened) < leaves:
-                _, node = heapq.heappop(frontier)
-                if node >= self._first_leaf:
-                    opened.append(self._rows[node])
-                else:
-                    heapq.heappush(frontier, (bounds[2 * node], 2 * node))
-                    heapq.heappush(frontier, (bounds[2 * node + 1], 2 * node + 1))
-            found = np.concatenate(opened)
-            steps = self._points.take(found, axis=0) - query
-            rows, distances = np.append(rows, found), np.append(distances, np.einsum("ij,ij->i", steps, steps))
-
-            horizon = frontier[0][0] if frontier else np.inf
-            is_ready = distances <= horizon
-            ready = np.flatnonzero(is_ready)
-            ready = ready[np.argsort(distances[ready])]
-            yield rows[ready], distances[ready], horizon
-            rows, distances, leaves = rows[~is_ready], distances[~is_ready], 2 * leaves
+    """Halves its points along their widest axis, again and again. Node ``n`` has the children ``2n`` and ``2n + 1``.
+
+    Attributes:
+        axes: For each inner node from the root, 1, the axis that it divides. ``cuts`` says where.
+        leaves: The rows of the points in each leaf.
+    """
+
+    def __init__(self, points: np.ndarray, leaf_size: int = 64):
+        inner = 1 << ((len(points) - 1) // leaf_size).bit_length()
+        self.axes, self.cuts = np.zeros(inner, np.int64), np.zeros(inner)
+        rows = {1: np.arange(len(points))}
+        for node in range(1, inner):
+            inside = points[rows[node]]
+            widest, half = np.argmax(np.ptp(inside, axis=0)), len(inside) // 2
+            ordered = rows.pop(node)[np.argpartition(inside[:, widest], half)]
+            rows[2 * node], rows[2 * node + 1] = ordered[:half], ordered[half:]
+            self.axes[node], self.cuts[node] = widest, points[ordered[half], widest]
+        self.leaves = list(rows.values())
+        self._low = np.array([points[leaf].min(axis=0) for leaf in self.leaves])
+        self._high = np.array([points[leaf].max(axis=0) for leaf in self.leaves])
+
+    def nearest_first(self, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Yield a row per query of its next nearest leaves, twice as many each time, and of their squared distances."""
+        distances = box_distances(self._low, self._high, queries[:, None])
+        order, start = np.argsort(distances, axis=1, kind="stable"), 0
+        while start < len(self.leaves):
+            leaves, start = order[:, start : 2 * start + 1], 2 * start + 1
+            yield leaves, np.take_along_axis(distances, leaves, axis=1)

@@ -2,24 +2,31 @@
 
 Vectors are padded to a common length, which makes the largest inner product the smallest distance,
 and projected onto a few Gaussian directions (Sun et al., 2014). Those are 2-stable: a projected
-squared distance is the true one times a chi-square variable. A kd-tree lists the projections by
-distance from the query's, and each is verified on its full vector. The search stops once a vector
-as near as the worst result so far would, with the wanted confidence, have come up already.
+squared distance is the true one times a chi-square variable. A kd-tree hands out the projections
+nearest to the query's, leaf by leaf, and they are verified on their full vectors. The search stops
+at the *reach*: the projected distance within which a vector as near as the worst result so far would
+lie with the wanted confidence.
 
-The vectors are dealt into shards and the queries into blocks, both of bounded size and by id, so
-that copies of one vector are spread too. A task searches one shard for one block.
+The top of the tree divides the vectors into cells, and tasks build the subtrees. A query searches
+its own cell first, and then only the cells that the stopping test cannot rule out. A crowded cell's
+vectors are dealt into shards and its queries into blocks, so a task meets one shard with one block.
 """
 
 from __future__ import annotations
 
-from math import ceil, erf, exp, lgamma, log, sqrt
+from collections.abc import Callable
+from dataclasses import dataclass
+from math import ceil, erf, exp, inf, lgamma, log, sqrt
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from mailclock.llm.kd_tree import KdTree
+from mailclock.functions.numbers import bigint_array
+from mailclock.llm.batches import lengths_of, map_slices, matrix_as_lists, offsets_from, positions_in_rows
+from mailclock.llm.kd_tree import KdTree, box_distances, leaves_of
 from mailclock.sources.scratch import materialize
 
 FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
@@ -27,6 +34,8 @@ FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.flo
 # Scores closer than this, relative to the vectors' lengths, may be a tie that rounding has split.
 ROUNDING = 1e-12
 
+SAMPLES_PER_CELL = 64
+
 
 def chi_square_cdf(value: float, degrees: int) -> float:
     """The chance that a chi-square variable is at most a positive ``value``."""
@@ -45,41 +54,94 @@ def chi_square_quantile(chance: float, degrees: int) -> float:
     return high
 
 
+@dataclass(frozen=True)
+class Projection:
+    """Maps vectors no longer than ``radius``, and queries, to points with a few ``dimensions``.
+
+    Attributes:
+        stop_ratio: The chi-square quantile of the wanted confidence.
+    """
+
+    radius: float
+    dimensions: int
+    stop_ratio: float
+    seed: int = 0
+
+    def of_vectors(self, vectors: np.ndarray) -> np.ndarray:
+        """The points of the rows of a matrix, once one more coordinate has put them on the unit sphere."""
+        scaled = vectors / self.radius
+        padding = np.sqrt(np.maximum(1 - np.einsum("ij,ij->i", scaled, scaled), 0))
+        return np.column_stack([padding, scaled]) @ self._directions(vectors.shape[1])
+
+    def of_queries(self, queries: np.ndarray) -> np.ndarray:
+        """The points of queries, whose length does not matter."""
+        return queries / np.linalg.norm(queries, axis=1, keepdims=True) @ self._directions(queries.shape[1])[1:]
+
+    def reach(self, score: np.ndarray | Column, query_length: np.ndarray | Column) -> np.ndarray | Column:
+        """The squared distance between points beyond which a vector with this score or more is unlikely."""
+        return self.stop_ratio * 2 * (1 + ROUNDING - score / query_length / self.radius)
+
+    def _directions(self, length: int) -> np.ndarray:
+        return np.random.default_rng(self.seed).standard_normal((length + 1, self.dimensions))
+
+
+class _Results:
+    """The best ``k`` so far of each of a block's queries: rows of ``asker``, ``ids`` and ``scores``, best first."""
+
+    def __init__(self, queries: int, k: int):
+        self._k = k
+        self.asker, self.ids, self.scores = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
+        self.worst_score, self.worst_id = np.full(queries, -inf), np.zeros(queries, np.int64)
+
+    def add(self, found: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> None:
+        asker, ids, scores = map(np.concatenate, zip((self.asker, self.ids, self.scores), *found))
+        order = np.lexsort((ids, -scores, asker))
+        rank = positions_in_rows(offsets_from(np.bincount(asker))) + 1
+        best, last = order[rank <= self._k], order[rank == self._k]
+        self.asker, self.ids, self.scores = asker[best], ids[best], scores[best]
+        self.worst_score[asker[last]], self.worst_id[asker[last]] = scores[last], ids[last]
+
+
 class ProjectionIndex:
-    """One shard's vectors, with a kd-tree over their projections."""
-
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, projections: int, confidence: float, seed: int):
-        squares = np.einsum("ij,ij->i", vectors, vectors)
-        self._ids, self._vectors, self._radius = ids, vectors, sqrt(squares.max())
-        self._directions = np.random.default_rng(seed).standard_normal((vectors.shape[1] + 1, projections))
-        self._stop_ratio = chi_square_quantile(confidence, projections)
-        on_sphere = np.column_stack([vectors, np.sqrt(squares.max() - squares)]) / self._radius
-        self._tree = KdTree(on_sphere @ self._directions)
+    """One shard's vectors, with a kd-tree over their points."""
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, projection: Projection):
+        self._ids, self._vectors, self._projection = ids, vectors, projection
+        self._points = projection.of_vectors(vectors)
+        self._tree = KdTree(self._points)
         self.verified = 0
 
-    def search(self, query: np.ndarray, k: int, excluded_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and inner products of the best ``k`` vectors found, best first and ties by id."""
-        length = np.linalg.norm(query)
-        unit = length * self._radius
-        best_rows, best_scores, reach, step = np.empty(0, np.int64), np.empty(0), np.inf, 2 * k
-        for rows, distances, horizon in self._tree.nearest_first(query / length @ self._directions[:-1]):
-            while count := min(step, np.searchsorted(distances, reach, "right")):
-                batch, rows, distances, step = rows[:count], rows[count:], distances[count:], step + count
-                batch = batch[self._ids[batch] != excluded_id]
-                self.verified += len(batch)
-                best_rows = np.append(best_rows, batch)
-                best_scores = np.append(best_scores, self._vectors.take(batch, axis=0) @ query)
-                if len(best_rows) >= k:
-                    worst = np.partition(best_scores, -k)[-k] - ROUNDING * unit
-                    best_rows, best_scores = best_rows[best_scores >= worst], best_scores[best_scores >= worst]
-                    reach = self._stop_ratio * (2 - 2 * worst / unit)
-            if horizon > reach:
+    def search(self, k: int, query_ids: np.ndarray, queries: np.ndarray, reach: np.ndarray) -> pa.Table:
+        """The best ``k`` vectors :data:`FOUND` for each query, looking no further than its first ``reach``."""
+        points, lengths = self._projection.of_queries(queries), np.linalg.norm(queries, axis=1)
+        results = _Results(len(queries), k)
+
+        def verify(rows: np.ndarray, asking: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            in_reach = _squared_distances(points[asking], self._points[rows]) <= reach[asking, None]
+            askers, wanted = in_reach.any(axis=1), in_reach.any(axis=0)
+            asking, rows, in_reach = asking[askers], rows[wanted], in_reach[askers][:, wanted]
+            self.verified += np.count_nonzero(in_reach)
+
+            ids, slack = self._ids[rows], ROUNDING * self._projection.radius * lengths[asking, None]
+            lead = queries[asking] @ self._vectors[rows].T - results.worst_score[asking, None]
+            is_better = (lead > slack) | ((lead >= -slack) & (ids < results.worst_id[asking, None]))
+            asker, row = np.nonzero(in_reach & is_better & (ids != query_ids[asking, None]))
+            # Summed again in order, so that equal vectors get equal scores wherever they lie.
+            scores = np.cumsum(queries[asking[asker]] * self._vectors[rows[row]], axis=1)[:, -1].copy()
+            return asking[asker], ids[row], scores
+
+        for leaves, distances in self._tree.nearest_first(points):
+            is_open = distances <= reach[:, None]
+            if not is_open.any():
                 break
+            askers, leaves = np.nonzero(is_open)[0], leaves[is_open]
+            results.add([verify(self._tree.leaves[leaf], askers[leaves == leaf]) for leaf in np.unique(leaves)])
+            reach = np.minimum(reach, self._projection.reach(results.worst_score, lengths))
+        return pa.table([query_ids[results.asker], results.ids, results.scores], FOUND)
+
 
-        # Summed in order, so that equal vectors get equal scores wherever they lie.
-        scores = np.cumsum(self._vectors[best_rows] * query, axis=1)[:, -1]
-        order = np.lexsort((self._ids[best_rows], -scores))[:k]
-        return self._ids[best_rows[order]], scores[order]
+def _squared_distances(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return (first * first).sum(axis=1)[:, None] + (second * second).sum(axis=1) - 2 * first @ second.T
 
 
 def nearest_neighbours(
@@ -90,13 +152,15 @@ def nearest_neighbours(
     confidence: float = 0.95,
     shard_rows: int = 16384,
     block_rows: int = 1024,
+    max_cells: int = 4096,
     seed: int = 0,
 ) -> DataFrame:
     """Find each query's ``k`` largest inner products, leaving out the vector with the query's own id.
 
     Each true neighbour is found with a chance of at least ``confidence``. Every vector is indexed
-    and candidates are not capped, so on data without close neighbours a search verifies much of a
-    shard. ``projections`` trades a deeper tree against fewer verifications.
+    and candidates are not capped, so on data without close neighbours a search verifies much of the
+    index. ``projections`` trades a deeper tree against fewer verifications. The top of the tree is
+    fitted to a sample of at most :data:`SAMPLES_PER_CELL` points for each of up to ``max_cells`` cells.
 
     Both frames have ``vec_id`` and ``embedding``; other columns are ignored. A row takes no part if
     its id is null, or its vector is null, empty, zero or has a null or non-finite component.
@@ -107,40 +171,121 @@ def nearest_neighbours(
         ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the exact inner product in double
         precision. Ties go to the smaller id.
     """
-    if min(k, projections, shard_rows, block_rows) < 1 or not 0 < confidence < 1:
+    if min(k, projections, shard_rows, block_rows, max_cells) < 1 or not 0 < confidence < 1:
         raise ValueError("sizes must be positive and confidence strictly between 0 and 1")
+    vectors, queries = _usable(vectors), _usable(queries)
+    count, radius = vectors.agg(F.count("*"), F.max("norm")).first()
+    projection = Projection(radius or 1.0, projections, chi_square_quantile(confidence, projections), seed)
+    top = _top_of_tree(vectors, count, min(ceil(count / shard_rows), max_cells), projection)
+    index = materialize(_located(vectors, projection.of_vectors, top))
+    queries = materialize(_located(queries, projection.of_queries, top))
+
+    bounds = (F.array(*(extreme(F.col("point")[axis]) for axis in range(projections))) for extreme in (F.min, F.max))
+    cells = [_Cell(*row) for row in index.groupBy("cell").agg(F.count("*"), *bounds).collect()]
+
+    def search(visits: DataFrame) -> DataFrame:
+        shards = {cell.number: ceil(cell.size / shard_rows) for cell in cells}
+        blocks = {number: ceil(size / block_rows) for number, size in visits.groupBy("cell").count().collect()}
+        return _search_cells(index, shards, visits, blocks, k, projection)
+
+    at_home = materialize(_best(search(queries.withColumn("reach", F.lit(inf))), k))
+    last = at_home.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), "score")
+    reach = F.coalesce(projection.reach(F.col("score"), F.col("norm")), F.lit(inf))
+    bounded = queries.join(last, "vec_id", "left").withColumn("reach", reach)
+    routed = materialize(bounded.withColumn("further", F.array_remove(_cells_in_reach(cells), F.col("cell"))))
+    return _best(at_home.drop("rank").unionByName(search(routed.withColumn("cell", F.explode("further")))), k)
+
+
+class _Cell(NamedTuple):
+    number: int
+    size: int
+    low: list[float]
+    high: list[float]
+
+
+def _usable(rows: DataFrame) -> DataFrame:
+    norm = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda total, value: total + value.cast("double") * value))
+    measured = rows.select(F.col("vec_id").cast("long"), "embedding", norm.alias("norm"))
+    return measured.where(F.col("vec_id").isNotNull() & (F.col("norm") > 0) & (F.col("norm") < inf))
+
+
+def _as_matrix(lists: pa.Array) -> np.ndarray:
+    return lists.flatten().to_numpy().astype(np.float64).reshape(len(lists), -1)
+
+
+def _point(project: Callable[[np.ndarray], np.ndarray]) -> Column:
+    def points(embeddings: pa.Array) -> pa.Array:
+        lengths = lengths_of(embeddings)
+        by_length = [project(_as_matrix(embeddings.filter(lengths == length))) for length in np.unique(lengths)]
+        return matrix_as_lists(np.vstack(by_length)[np.argsort(np.argsort(lengths, kind="stable"))])
+
+    return map_slices(points, F.col("embedding"), "array<double>")
+
+
+def _top_of_tree(vectors: DataFrame, count: int, cells: int, projection: Projection) -> KdTree:
+    wanted = SAMPLES_PER_CELL * cells
+    sample = vectors.where(F.pmod(F.xxhash64("vec_id"), F.lit(max(count, 1))) < wanted).orderBy("vec_id").limit(wanted)
+    points = sample.select(_point(projection.of_vectors)).toArrow()[0].combine_chunks()
+    return KdTree(_as_matrix(points) if len(points) else np.zeros((1, projection.dimensions)), SAMPLES_PER_CELL)
+
+
+def _located(rows: DataFrame, project: Callable[[np.ndarray], np.ndarray], top: KdTree) -> DataFrame:
+    """One row per id, with its ``point`` and the ``cell`` that holds it."""
+    axes, cuts = top.axes, top.cuts
+    cell = map_slices(lambda points: pa.array(leaves_of(_as_matrix(points), axes, cuts)), F.col("point"), "int")
+    single = rows.groupBy("vec_id").agg(F.min(F.struct("embedding", "norm")).alias("vector"))
+    return single.select("vec_id", "vector.*").withColumn("point", _point(project)).withColumn("cell", cell)
+
+
+def _cells_in_reach(cells: list[_Cell]) -> Column:
+    numbers = np.array([cell.number for cell in cells], np.int32)
+    low, high = np.array([cell.low for cell in cells]), np.array([cell.high for cell in cells])
+
+    def within(rows: pa.Array) -> pa.Array:
+        return pa.array([numbers[box_distances(low, high, row[:-1]) <= row[-1]] for row in _as_matrix(rows)])
+
+    return map_slices(within, F.array_append("point", F.col("reach")), "array<int>") if cells else F.array("cell")
+
+
+def _search_cells(
+    index: DataFrame, shards: dict[int, int], visits: DataFrame, blocks: dict[int, int], k: int, projection: Projection
+) -> DataFrame:
+    """The best ``k`` of each shard of each visit's cell, given the number of shards and blocks by cell."""
 
     def search_shard(block: pa.Table, shard: pa.Table) -> pa.Table:
         if not len(block) or not len(shard):
             return FOUND.empty_table()
-        index = ProjectionIndex(*_as_matrix(shard), projections, confidence, seed)
-        query_ids, points = _as_matrix(block)
-        ids, scores = zip(*(index.search(point, k, query_id) for query_id, point in zip(query_ids, points)))
-        return pa.table([np.repeat(query_ids, list(map(len, ids))), np.concatenate(ids), np.concatenate(scores)], FOUND)
-
-    vectors, queries = materialize(_usable(vectors)), materialize(_usable(queries))
-    counts = {"shard": ceil(vectors.count() / shard_rows) or 1, "block": ceil(queries.count() / block_rows) or 1}
-    tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-    def deal(rows: DataFrame, into: str, against: str) -> GroupedData:
-        tile = {into: F.pmod(F.xxhash64("vec_id", F.lit(into)), F.lit(counts[into])).cast("int")}
-        dealt = rows.withColumns(tile).withColumn(against, F.explode(F.sequence(F.lit(0), F.lit(counts[against] - 1))))
-        # A tile is much work for its size, so adaptive execution must not merge the partitions.
-        return dealt.repartition(tasks, "shard", "block", "length").groupBy("shard", "block", "length")
+        # In a fixed order, so that a task that is run again builds the same tree.
+        shard = shard.sort_by("vec_id")
+        vectors, queries = (_as_matrix(rows["embedding"].combine_chunks()) for rows in (shard, block))
+        subtree = ProjectionIndex(shard["vec_id"].to_numpy(), vectors, projection)
+        return subtree.search(k, block["vec_id"].to_numpy(), queries, block["reach"].to_numpy())
 
-    tiles = deal(queries, "block", "shard").cogroup(deal(vectors, "shard", "block"))
-    found = tiles.applyInArrow(search_shard, "query_id long, vec_id long, score double")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    numbers = range(max([0, *shards, *blocks]) + 1)
+    counts = {
+        name: bigint_array(by_cell.get(number, 0) for number in numbers)[F.col("cell")]
+        for name, by_cell in (("shard", shards), ("block", blocks))
+    }
+    tile = ("cell", "shard", "block", "length")
+    tasks = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
+    def deal(rows: DataFrame, into: str, against: str, *columns: str) -> GroupedData:
+        dealt = rows.where(counts[against] > 0).select(
+            "cell",
+            F.pmod(F.xxhash64("vec_id", F.lit(into)), counts[into]).alias(into),
+            F.explode(F.sequence(F.lit(0), counts[against] - 1)).alias(against),
+            F.size("embedding").alias("length"),
+            "vec_id",
+            "embedding",
+            *columns,
+        )
+        # A tile is much work for its size, so adaptive execution must not merge the partitions.
+        return dealt.repartition(tasks, *tile).groupBy(*tile)
 
-def _usable(rows: DataFrame) -> DataFrame:
-    finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
-    usable = rows.where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda value: value != 0))
-    single = usable.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(F.min("embedding").alias("embedding"))
-    return single.withColumn("length", F.size("embedding"))
+    tiles = deal(visits, "block", "shard", "reach").cogroup(deal(index, "shard", "block"))
+    return tiles.applyInArrow(search_shard, "query_id long, vec_id long, score double")
 
 
-def _as_matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    values = rows["embedding"].combine_chunks().flatten().to_numpy()
-    return rows["vec_id"].to_numpy(), values.astype(np.float64).reshape(len(rows), -1)
+def _best(found: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)

@@ -1,8 +1,9 @@
 import numpy as np
 import pytest
 
-from mailclock.llm.kd_tree import KdTree
-from mailclock.llm.neighbours import ProjectionIndex, chi_square_quantile, nearest_neighbours
+from mailclock.llm import neighbours
+from mailclock.llm.kd_tree import KdTree, leaves_of
+from mailclock.llm.neighbours import Projection, ProjectionIndex, chi_square_quantile, nearest_neighbours
 from tests.llm.corpus import with_extras
 from tests.support import rows
 
@@ -17,27 +18,44 @@ def test_chi_square_quantiles(chance, degrees, value):
 
 
 @pytest.mark.parametrize("count", [1, 9, 1000])
-def test_the_tree_lists_every_point_once_by_distance(count):
-    points = np.random.default_rng(count).integers(0, 6, (count, 3)).astype(float)
-    query, listed, bound = np.array([1.0, 2.5, 7.0]), [], 0
-    for found, distances, horizon in KdTree(points, leaf_size=8).nearest_first(query):
-        assert distances.tolist() == sorted(((points[found] - query) ** 2).sum(axis=1))
-        assert (distances >= bound).all() and (distances <= horizon).all()
-        listed, bound = [*listed, *found], horizon
-    assert sorted(listed) == list(range(count))
-
-
-def test_a_search_among_clusters_stops_early():
+def test_the_tree_lists_every_point_once_and_no_leaf_before_a_nearer_one(count):
+    points, query = np.random.default_rng(count).random((count, 3)), np.array([0.1, 0.5, 1.2])
+    tree = KdTree(points, leaf_size=8)
+    leaves, bounds = (np.hstack(parts)[0] for parts in zip(*tree.nearest_first(query[None])))
+    assert sorted(row for leaf in leaves for row in tree.leaves[leaf]) == list(range(count))
+    assert bounds.tolist() == sorted(bounds)
+    for leaf, bound in zip(leaves, bounds):
+        inside = points[tree.leaves[leaf]]
+        assert ((inside - query) ** 2).sum(axis=1).min() >= bound - 1e-12
+        assert (leaves_of(inside, tree.axes, tree.cuts) == leaf).all()
+
+
+@pytest.fixture(scope="module")
+def clustered():
     generator = np.random.default_rng(0)
     vectors = np.repeat(generator.standard_normal((200, 64)), 40, axis=0) + 0.15 * generator.standard_normal((8000, 64))
-    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    index, hits = ProjectionIndex(np.arange(8000), vectors, projections=12, confidence=0.95, seed=0), 0
-    for query in vectors[::80]:
-        hits += len(set(index.search(query, 10)[0]) & set(np.argsort(-vectors @ query)[:10]))
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+def test_a_search_among_clusters_stops_early(clustered):
+    index = ProjectionIndex(np.arange(8000), clustered, Projection(1.0, 12, chi_square_quantile(0.95, 12)))
+    found = index.search(10, np.arange(0, 8000, 80), clustered[::80], np.full(100, np.inf))
+    truth = np.argsort(-clustered[::80] @ clustered.T)[:, 1:11]
+    hits = sum(len(set(ids) & set(best)) for ids, best in zip(found["vec_id"].to_numpy().reshape(100, 10), truth))
     assert hits >= 0.95 * 1000
     assert index.verified < 0.02 * 100 * 8000
 
 
+def test_queries_among_clusters_visit_few_cells(spark, clustered, monkeypatch):
+    visits, search = [], neighbours._search_cells
+    monkeypatch.setattr(neighbours, "_search_cells", lambda *given: visits.append(given[2].count()) or search(*given))
+    frame = embeddings(spark, enumerate(clustered.tolist()))
+    found = rows(nearest_neighbours(frame, frame.where("vec_id % 80 = 0"), 10, shard_rows=125), "query_id", "vec_id")
+    truth = {(row, other) for row in range(0, 8000, 80) for other in np.argsort(-clustered @ clustered[row])[1:11]}
+    assert len(truth.intersection(found)) >= 0.95 * len(truth)
+    assert sum(visits) < 0.4 * 100 * 64
+
+
 @pytest.mark.parametrize("spread_of_lengths", [0, 0.5])
 def test_recall_against_brute_force_over_many_tiles(spark, spread_of_lengths):
     generator = np.random.default_rng(1)
