@@ -4,17 +4,19 @@ Documents that agree in a band of MinHash samples are candidates. Odd sketches v
 and only those that pass are confirmed on their full sets. A bucket's pairs are never listed:
 
 1. Documents with equal sets are reduced to one.
-2. Each is compared with the first document of each of its buckets, the *pivot*. That connects
-   nearly all of a group of near copies, however large, in work proportional to its size.
+2. Each is compared with the *pivot* of each of its buckets: the member that has most in common with
+   other documents, as the original of many near copies has. That connects nearly all of such a
+   group, however large, in work proportional to its size.
 3. Bucket mates that are still in different components are compared block against block, so no link
-   that would join two components is lost. A pair of blocks returns only a spanning forest.
+   that would join two components is lost. A pair of blocks returns only a spanning forest. Crowds
+   that merely share a passage are thinned out first, by a bound that loses nothing either.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailclock.llm.batches import lengths_of, offsets_from, row_numbers
@@ -27,6 +29,9 @@ from mailclock.sources.scratch import materialize
 DOCUMENT_LOAD = 2048
 SHINGLES_PER_PRODUCT = 4096
 
+# Two blocks of one pivot's followers that meet in a task.
+TILE = ("pivot", "left", "right")
+
 
 def near_duplicate_groups(
     documents: DataFrame, shingle_words: int = 5, min_percent: int = 80, bands: int = 64, block_load: int = 1 << 20
@@ -56,7 +61,7 @@ def near_duplicate_groups(
     linkable = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
     firsts = signatures.where(linkable).groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"))
     originals = signatures.join(firsts, ["doc_id", "fingerprint"], "left_semi")
-    candidates = materialize(_candidates(originals, signatures, min_percent))
+    candidates = materialize(_candidates(materialize(_shared_buckets(originals)), signatures, min_percent))
     sets = materialize(_full_sets(documents, candidates, shingle_words))
 
     around_pivots = connected_components(_pivot_links(candidates, sets, min_percent))
@@ -85,18 +90,26 @@ def _is_similar(shared: Column | np.ndarray, sizes: Column | np.ndarray, min_per
 def _with_both_sides(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
     """Give each pair the member's row of a table, and the pivot's value of one column as ``theirs``."""
     pivots = table.select(F.col("doc_id").alias("pivot"), F.col(column).alias("theirs"))
-    return pairs.join(table, "doc_id").join(pivots, "pivot")
+    return join_facts(pairs.join(table, "doc_id"), pivots, ["pivot"], "inner")
+
 
+def _shared_buckets(originals: DataFrame) -> DataFrame:
+    """Each ``doc_id`` and ``bucket`` that it is not alone in, with the bucket's ``size``."""
+    entries = originals.select("doc_id", F.explode("bands").alias("bucket"))
+    sizes = entries.groupBy("bucket").agg(F.count("*").alias("size"))
+    return join_facts(entries, sizes.where(F.col("size") > 1), ["bucket"], "inner")
 
-def _candidates(originals: DataFrame, signatures: DataFrame, min_percent: int) -> DataFrame:
+
+def _candidates(entries: DataFrame, signatures: DataFrame, min_percent: int) -> DataFrame:
     """Pair each document with its buckets' pivots.
 
     ``plausible`` is the sketches' verdict on the pair. ``has_mates`` says that a third document
     shares one of their buckets.
     """
-    entries = originals.select("doc_id", F.explode("bands").alias("bucket"))
-    buckets = entries.groupBy("bucket").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("size"))
-    members = join_facts(entries, buckets.where(F.col("size") > 1), ["bucket"], "inner").where("doc_id != pivot")
+    ranked = entries.withColumn("company", F.sum("size").over(Window.partitionBy("doc_id")))
+    most_central = F.min(F.struct(-F.col("company"), "doc_id"))["doc_id"]
+    pivots = ranked.groupBy("bucket").agg(most_central.alias("pivot"))
+    members = join_facts(entries, pivots, ["bucket"], "inner").where("doc_id != pivot")
     pairs = members.groupBy("pivot", "doc_id").agg((F.max("size") > 2).alias("has_mates"))
     sketched = _with_both_sides(pairs, signatures.select("doc_id", "n_shingles", "sketch"), "sketch")
     plausible = sketch_distance(F.col("sketch"), F.col("theirs")) <= max_distance(min_percent / 100)
@@ -114,51 +127,85 @@ def _pivot_links(candidates: DataFrame, sets: DataFrame, min_percent: int) -> Da
     pairs = _with_both_sides(candidates.where("plausible").select("pivot", "doc_id"), sets, "shingles")
     shared = F.size(F.array_intersect("shingles", "theirs")).cast("long")
     linked = pairs.where(_is_similar(shared, F.size("shingles") + F.size("theirs"), min_percent))
-    return linked.select(F.col("doc_id").alias("high"), F.col("pivot").alias("low"))
+    return linked.select(F.greatest("doc_id", "pivot").alias("high"), F.least("doc_id", "pivot").alias("low"))
 
 
 def _mate_links(mates: DataFrame, sets: DataFrame, min_percent: int, block_load: int) -> DataFrame:
     """Links between the components that the followers of one pivot fall into."""
 
+    def screen(tile: pa.Table) -> pa.Table:
+        return tile.take(np.union1d(*_plausible_rows(tile, min_percent)))
+
     def compare(tile: pa.Table) -> pa.Table:
         return _compare_blocks(tile, min_percent)
 
-    tiles = _tiles(mates, block_load).join(sets, "doc_id")
-    return tiles.groupBy("pivot", "left", "right").applyInArrow(compare, "high long, low long")
+    mates = mates.withColumn("side", F.col("component"))
+    crowded = materialize(_block_counts(mates, block_load).where(F.col("outer_blocks") > 1).select("pivot"))
+    if not crowded.isEmpty():
+        thinned = _thin_out(join_facts(mates, crowded, ["pivot"], "left_semi"), sets, min_percent)
+        mates = materialize(join_facts(mates, crowded, ["pivot"], "left_anti").unionByName(thinned))
+    tiles = _tiles(mates, block_load)
+    screened = tiles.groupBy(*TILE).applyInArrow(screen, tiles.schema.toNullable())
+    return screened.join(sets, "doc_id").groupBy(*TILE).applyInArrow(compare, "high long, low long")
 
 
-def _tiles(mates: DataFrame, block_load: int) -> DataFrame:
-    """Deal each pivot's followers into blocks, and repeat a block once for each block that it must meet.
+def _thin_out(mates: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
+    """Rule out pairs in a crowd, such as all documents with one passage, by the shingles that each has alone.
 
-    The largest component has blocks of its own, which need not meet each other. Followers that are
-    all in one component need no comparison at all.
+    A document with too many of those can link with nobody and leaves. Those with fewer, but still
+    too many to link with their like, form one ``side``, which is null.
     """
-    loads = mates.groupBy("pivot", "component").agg(F.sum(F.col("n_shingles") + DOCUMENT_LOAD).alias("load"))
-    groups = loads.groupBy("pivot").agg(
-        F.max(F.struct("load", "component"))["component"].alias("largest"),
+    members = sets.join(mates.select("doc_id").distinct(), "doc_id", "left_semi")
+    shingles = members.select("doc_id", F.explode("shingles").alias("shingle"))
+    owners = shingles.groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("owners"))
+    private = owners.where(F.col("owners") == 1).groupBy("doc_id").agg(F.count("*").alias("private"))
+    size = F.col("n_shingles")
+    common = size - F.zeroifnull("private")
+    hopeful = mates.join(private, "doc_id", "left").where(_is_similar(common, size + common, min_percent))
+    return hopeful.withColumn("side", F.when(_is_similar(common, 2 * size, min_percent), F.col("side"))).drop("private")
+
+
+def _block_counts(mates: DataFrame, block_load: int) -> DataFrame:
+    """Each pivot's ``largest`` side, the ``inner_blocks`` that it fills and the ``outer_blocks`` for the others."""
+    loads = mates.groupBy("pivot", "side").agg(F.sum(F.col("n_shingles") + DOCUMENT_LOAD).alias("load"))
+    return loads.groupBy("pivot").agg(
+        F.max(F.struct("load", "side"))["side"].alias("largest"),
         F.ceil(F.max("load") / block_load).alias("inner_blocks"),
         F.ceil((F.sum("load") - F.max("load")) / block_load).alias("outer_blocks"),
     )
+
+
+def _tiles(mates: DataFrame, block_load: int) -> DataFrame:
+    """Deal each pivot's followers into blocks, and repeat a block once for each block that it must meet.
+
+    Followers on one ``side`` need no comparison. The largest side has blocks of its own, which
+    therefore need not meet each other.
+    """
     inner, outer, spread = F.col("inner_blocks"), F.col("outer_blocks"), F.xxhash64("doc_id")
-    in_largest = F.col("component") == F.col("largest")
-    dealt = join_facts(mates, groups.where(outer > 0), ["pivot"], "inner").select(
-        *mates.columns,
+    in_largest = F.col("side").eqNullSafe(F.col("largest"))
+    dealt = join_facts(mates, _block_counts(mates, block_load).where(outer > 0), ["pivot"], "inner").select(
+        "*",
         F.when(in_largest, outer + F.pmod(spread, inner)).otherwise(F.pmod(spread, outer)).alias("block"),
         F.explode(F.sequence(F.lit(0), F.when(in_largest, outer).otherwise(outer + inner) - 1)).alias("partner"),
     )
-    return dealt.withColumns({"left": F.least("block", "partner"), "right": F.greatest("block", "partner")})
+    placed = dealt.withColumns({"left": F.least("block", "partner"), "right": F.greatest("block", "partner")})
+    return placed.select(*TILE, "block", "doc_id", "component", "sketch")
 
 
-def _compare_blocks(tile: pa.Table, min_percent: int) -> pa.Table:
-    """A spanning forest of the links between the components of a tile's left and right block."""
+def _plausible_rows(tile: pa.Table, min_percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of the left and of the right block whose sketch is close to one of another component across."""
     block, component = tile["block"].to_numpy(), tile["component"].to_numpy()
     left, right = (np.flatnonzero(block == tile[side][0].as_py()) for side in ("left", "right"))
     sketches = tile["sketch"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
     plausible = sketch_distances(sketches[left], sketches[right]) <= max_distance(min_percent / 100)
     plausible &= component[left, None] != component[right]
+    return left[plausible.any(axis=1)], right[plausible.any(axis=0)]
+
 
-    left, right = left[plausible.any(axis=1)], right[plausible.any(axis=0)]
-    sets = tile["shingles"].combine_chunks()
+def _compare_blocks(tile: pa.Table, min_percent: int) -> pa.Table:
+    """A spanning forest of the links between the components of a tile's left and right block."""
+    left, right = _plausible_rows(tile, min_percent)
+    component, sets = tile["component"].to_numpy(), tile["shingles"].combine_chunks()
     sizes = lengths_of(sets).astype(np.int64)
     shared = _intersection_sizes(sets, left, right)
     ours, theirs = np.nonzero(_is_similar(shared, sizes[left, None] + sizes[right], min_percent))

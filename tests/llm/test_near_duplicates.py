@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from mailclock.llm import odd_sketches
+from mailclock.llm import near_duplicates, odd_sketches
 from mailclock.llm.components import connected_components
 from mailclock.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from mailclock.operators.skew import BROADCAST_SETTING
@@ -48,6 +48,31 @@ def test_families_around_the_threshold_equal_brute_force(spark, shingle_words, e
     assert 3 < sum(kept for *_, kept in expected) < 200
 
 
+@pytest.fixture
+def dealt(monkeypatch):
+    """Receives the rows that are dealt out to be compared block against block."""
+    frames, tiles = [], near_duplicates._tiles
+    monkeypatch.setattr(near_duplicates, "_tiles", lambda *given: frames.append(tiles(*given)) or frames[0])
+    return frames
+
+
+def test_copies_that_resemble_only_their_original_need_no_comparison_with_each_other(spark, dealt):
+    original, generator = made_up_words(100, 1), random.Random(0)
+    texts = [*(edited(original, 5, generator) for _ in range(400)), " ".join(original)]
+    assert rows(near_duplicate_groups(corpus(spark, enumerate(texts)), 2), "component_id") == [(0,)] * 401
+    assert dealt[0].isEmpty()
+
+
+def test_a_crowd_that_shares_a_passage_is_not_compared_pairwise_and_loses_no_link(spark, dealt):
+    passage = prose(100, 1)
+    tails = [[f"own{number}-{place}" for place in range(13 + number % 20)] for number in range(600)]
+    tails += [tails[5][:-1], tails[19][:-1], tails[30][:11], ["short"] * 3, [f"few{place}" for place in range(10)]]
+    texts = [" ".join([passage, *tail]) for tail in tails]
+    found = near_duplicate_groups(corpus(spark, enumerate(texts)), 2, block_load=30_000)
+    assert rows(found) == brute_force(texts, 2)
+    assert dealt[0].count() < 3 * len(texts)
+
+
 def test_odd_texts_and_the_exact_threshold(spark):
     long = made_up_words(200_000, 1)
     numbered = [f"w{number}" for number in range(101)]
