@@ -139,4 +139,5 @@ def _draw_blocks(sources: DataFrame, shards: int, seed: int) -> DataFrame:
     tasks = int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spread = split_quotas(sources, shards, seed).repartition(tasks, "shard", "source_no")
     numbers = F.sequence(F.col("first"), F.col("first") + F.col("blocks") - 1)
-    return spread.select("shard", "source_no", F.explode(numbers).alias("draw_no"))
+    # These rows grow from the tree's single root, so Spark would take them for few and broadcast them.
+    return spread.select("shard", "source_no", F.explode(numbers).alias("draw_no")).hint("merge")
