@@ -1,8 +1,8 @@
 """Live slot counts whose look-back moves with the clock.
 
 A watermark cannot drive this, because events with wrong times would move it. The job instead keeps
-the unexpired events in a table beside the counts, both with a part for each of the week's 168
-slots. A step rewrites only the slots in which events arrived or the look-back's start moved.
+the unexpired events in a table beside the counts, both divided into parts by the time of the week.
+A step rewrites only the parts in which events arrived or the look-back's start moved.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from mailclock.functions.clock import as_utc, instant
 from mailclock.functions.codes import present
+from mailclock.functions.numbers import quotient
 from mailclock.functions.slots import SLOTS_IN_WEEK, slot_number
 from mailclock.operators.activity import look_back
 from mailclock.operators.counts import MEMBER, by_cell, counted_users, recent_reactions
@@ -39,9 +40,9 @@ def real_clock() -> datetime:
     return datetime.now(timezone.utc)
 
 
-def _slots_between(earlier: datetime, later: datetime) -> set[str]:
+def _slots_between(earlier: datetime, later: datetime) -> set[int]:
     first, last = ((time - _A_SUNDAY) // timedelta(hours=1) for time in (earlier, later))
-    return {str(hour % SLOTS_IN_WEEK) for hour in range(first, last + 1)[:SLOTS_IN_WEEK] if earlier < later}
+    return {hour % SLOTS_IN_WEEK for hour in range(first, last + 1)[:SLOTS_IN_WEEK] if earlier < later}
 
 
 class ExpiringCounts:
@@ -49,6 +50,7 @@ class ExpiringCounts:
 
     After each step the table is right for the ``clock``, which is never taken to go back. A late
     event counts unless it has expired. Each release records its batch, so none is counted twice.
+    Fewer ``hours_per_part`` mean less to rewrite in a step, and more files.
     """
 
     def __init__(
@@ -58,10 +60,12 @@ class ExpiringCounts:
         mail_list: int | str,
         rules: Rules = STANDARD_RULES,
         clock: Callable[[], datetime] = real_clock,
+        hours_per_part: int = 6,
     ):
         self._listid, self._rules, self._clock = list_id_of(source, mail_list), rules, clock
-        counting = {"lookback_days": rules.lookback_days, "opens_only": rules.opens_only}
-        pin_settings(source.spark, output, EXPIRING_COUNTS, listid=self._listid, **counting)
+        self._hours_per_part = hours_per_part
+        fixed = {"lookback_days": rules.lookback_days, "opens_only": rules.opens_only, "hours_per_part": hours_per_part}
+        pin_settings(source.spark, output, EXPIRING_COUNTS, listid=self._listid, **fixed)
         self._users = materialize(counted_users(source.read(CLASSIFICATION), source.read("taxonomy"), rules))
         self._users_digest = digest(self._users)
         self._stepping = Lock()
@@ -97,22 +101,22 @@ class ExpiringCounts:
                 slots = _slots_between(since - span, now - span)
                 batch, number = batch.where(F.lit(number > last.batch)), max(number, last.batch)
 
-            slot = slot_number(F.dayofweek("dt"), F.hour("dt")).cast("string").alias(PART)
+            part = quotient(slot_number(F.dayofweek("dt"), F.hour("dt")), self._hours_per_part).cast("string")
             arrived = recent_reactions(batch, self._listid, now, self._rules).where(present("userid"))
-            events = arrived.select(slot, *MEMBER, "dt", F.lit(1).cast("bigint").alias("events"))
-            slots |= parts_of(events)
+            events = arrived.select(part.alias(PART), *MEMBER, "dt", F.lit(1).cast("bigint").alias("events"))
+            parts = parts_of(events) | {str(slot // self._hours_per_part) for slot in slots}
             if last:
-                events = events.unionByName(self.tables.read_parts(UNEXPIRED_EVENTS, slots))
-            if slots or not last:
-                self._rewrite(events, slots, now, number)
+                events = events.unionByName(self.tables.read_parts(UNEXPIRED_EVENTS, parts))
+            if parts or not last:
+                self._rewrite(events, parts, now, number)
 
-    def _rewrite(self, events: DataFrame, slots: set[str], now: datetime, number: int) -> None:
+    def _rewrite(self, events: DataFrame, parts: set[str], now: datetime, number: int) -> None:
         unexpired = look_back(events, now, self._rules.lookback_days)
         moments = unexpired.groupBy(PART, *MEMBER, "dt").agg(F.sum("events").alias("events"))
         position = instant(now).alias("clock"), F.lit(number).alias("batch"), F.lit(self._users_digest).alias("users")
         with self.tables.publishing() as draft:
-            cells = by_cell(draft.replace_parts(UNEXPIRED_EVENTS, moments, slots), [*MEMBER, PART]).agg(
+            cells = by_cell(draft.replace_parts(UNEXPIRED_EVENTS, moments, parts), [*MEMBER, PART]).agg(
                 F.sum("events").alias("count_opens"), F.min("dt").alias("oldest_dt"), F.max("dt").alias("last_dt")
             )
-            draft.replace_parts(EXPIRING_COUNTS, cells.join(self._users, "userid", "left_semi"), slots)
+            draft.replace_parts(EXPIRING_COUNTS, cells.join(self._users, "userid", "left_semi"), parts)
             draft.replace(EXPIRING_POSITION, self.tables.spark.range(1, numPartitions=1).select(*position))
