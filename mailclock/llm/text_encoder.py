@@ -11,23 +11,24 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from mailclock.llm.batches import as_lists, split_words
+from mailclock.llm.batches import as_binary, as_lists, bytes_of, lengths_of, offsets_from, split_words
 
 IDS = pa.list_(pa.int32())
 MAX_REMEMBERED_WORDS = 1 << 20
 
-# Letters of ASCII and Latin-1, then any sentence punctuation.
-PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,!?;:]*)")
+# The letters of ASCII and Latin-1, and the marks that are cut from the end of a word and encoded on their own.
+PLAIN_WORD = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+")
+MARKS = '.,!?;:")#$%&*'
 
 # Encodes differently word by word if a tokenizer notices white space, or cuts plain words in another way.
-PROBE = " Two  spaces,\ta tab\r\nand it's 12 lines . ! ÉtéCamelCase?! Straße..."
+PROBE = " Two  spaces,\ta tab\r\nand it's 12 lines . ! ÉtéCamelCase?! Straße" + " word".join(MARKS)
 
 
 class TextEncoder:
     """Turns arrays of texts into the library's own ids, without special tokens.
 
-    If the tokenizer drops white space, a text's ids are those of its words, and the encoder remembers
-    the words that it has seen. Preparing a word costs the library several times as much as merging
+    If the tokenizer drops white space, a text's ids are those of its words and the marks after them,
+    which the encoder remembers. Preparing a word costs the library several times as much as merging
     it, so plain words are spelled from a table of its prepared characters and go straight to its
     model. Any other tokenizer gets each text whole.
     """
@@ -39,15 +40,19 @@ class TextEncoder:
         self._spelling = {code: self._prepared(chr(code)) for code in range(256)}
         self._known_words, self._known_ids = pa.array([], pa.string()), pa.array([], IDS)
 
-        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
-        by_word = self._encode_words(pa.array(PROBE.split())).flatten().to_pylist()
-        self._by_word = by_word == self._encode(PROBE) and not any(PLAIN_WORD.fullmatch(f"a{text}") for text in added)
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        could_miss_added = any(PLAIN_WORD.fullmatch(text) or set(text) & set(f"{MARKS} ") for text in added)
+        agrees = self._encode_by_word(pa.array([PROBE]))[0].as_py() == self._encode(PROBE)
+        self._by_word = agrees and not could_miss_added
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
-        if not self._by_word:
-            return pa.array(map(self._encode, texts.to_pylist()), IDS)
+        return self._encode_by_word(texts) if self._by_word else pa.array(map(self._encode, texts.to_pylist()), IDS)
+
+    def _encode_by_word(self, texts: pa.Array) -> pa.ListArray:
         words = split_words(texts.cast(pa.string()))
-        ids = self._ids_of_words(words.vocabulary).take(words.codes)
+        halves = _stems_and_marks(words.vocabulary).dictionary_encode()
+        by_half = self._ids_of_words(halves.dictionary).take(halves.indices)
+        ids = as_lists(by_half.flatten(), by_half.offsets.to_numpy()[::2]).take(words.codes)
         return as_lists(ids.flatten(), ids.offsets.to_numpy()[words.offsets])
 
     def _ids_of_words(self, words: pa.Array) -> pa.ListArray:
@@ -64,8 +69,8 @@ class TextEncoder:
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         ids, offsets, merge = [], [0], self._tokenizer.model.tokenize
         for word in words.to_numpy(zero_copy_only=False):
-            if plain := PLAIN_WORD.fullmatch(word):
-                ids += [token.id for run in plain.groups() if run for token in merge(run.translate(self._spelling))]
+            if PLAIN_WORD.fullmatch(word):
+                ids += [token.id for token in merge(word.translate(self._spelling))]
             else:
                 ids += self._encode(word)
             offsets.append(len(ids))
@@ -80,3 +85,13 @@ class TextEncoder:
         normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
         text = character if normalizer is None else normalizer.normalize_str(character)
         return text if splitter is None else "".join(part for part, _ in splitter.pre_tokenize_str(text))
+
+
+def _stems_and_marks(words: pa.Array) -> pa.StringArray:
+    """Each word in two halves. The second holds the :data:`MARKS` after a final ASCII letter, if there are any."""
+    data, offsets = bytes_of(words), offsets_from(lengths_of(words))
+    stem_ends = offsets[:-1] + lengths_of(pc.ascii_rtrim(words, MARKS))
+    last = data[stem_ends - 1] | 0x20
+    cuts = np.repeat(offsets, 2)[1:]
+    cuts[1::2] = np.where((last >= ord("a")) & (last <= ord("z")), stem_ends, offsets[1:])
+    return as_binary(data, cuts).view(pa.string())
