@@ -35,10 +35,12 @@ class Mixture:
             source's ``source_size`` and ``target``.
         draws: One row for each time that a document is taken: ``doc_id``, ``source``, ``size``,
             ``epoch`` (0 the first time), ``shard`` and ``order``, by which a shard is sorted.
+        shards: Their number.
     """
 
     sizes: DataFrame
     draws: DataFrame
+    shards: int
 
     def apply(self, documents: DataFrame, shard_as: str = "shard") -> DataFrame:
         """The drawn documents, shuffled within each shard, with the column ``shard_as`` added or replaced."""
@@ -46,7 +48,7 @@ class Mixture:
         draw = F.col(name)
         draws = self.draws.select(F.struct("doc_id", "source", "shard", "order").alias(name))
         taken = documents.join(draws, [F.col(key).eqNullSafe(draw[key]) for key in ("doc_id", "source")])
-        shuffled = taken.repartition(draw["shard"]).sortWithinPartitions(draw["shard"], draw["order"])
+        shuffled = taken.repartitionById(self.shards, draw["shard"]).sortWithinPartitions(draw["shard"], draw["order"])
         return shuffled.withColumn(shard_as, draw["shard"]).drop(name)
 
 
@@ -98,6 +100,7 @@ def plan_mixture(
     return Mixture(
         sizes.select("doc_id", "source", "size", "source_size", "target"),
         draws.select("doc_id", "source", "size", "epoch", "shard", order),
+        shards,
     )
 
 
