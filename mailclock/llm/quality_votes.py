@@ -27,7 +27,7 @@ from mailclock.llm.batches import (
     scramble,
     split_words,
 )
-from mailclock.llm.columns import whole_text
+from mailclock.llm.columns import WORD, whole_text
 
 # Hash buckets for the three kinds of term: words, pairs of word shapes, and how far back a pair of words last occurred.
 WORD_TERMS, SHAPE_TERMS, ECHO_TERMS = 992, 1024, 32
@@ -136,18 +136,19 @@ def fit_voting_model(
     labelled = labels.where(F.col("label").isin(0, 1)).groupBy("doc_id").agg(F.avg("label").alias("label"))
     usable = labelled.join(documents.select("doc_id"), "doc_id", "left_semi")
     picked = usable.orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id").limit(max_examples)
-    joined = documents.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
+    joined = documents.select("doc_id", "text").where(F.col("text").rlike(WORD)).join(F.broadcast(picked), "doc_id")
     texts = joined.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
 
     def as_terms(texts: pa.Array) -> pa.ListArray:
         return matrix_as_lists(term_vectors(texts).astype(np.float32))
 
     weights = map_slices(as_terms, whole_text("text"), "array<float>", max_rows=BLOCK_ROWS)
-    examples = texts.select("doc_id", "label", weights.alias("terms")).toArrow().sort_by("doc_id")
-    terms = examples["terms"].combine_chunks().flatten().to_numpy().reshape(-1, TERMS)
-    has_words = terms.any(axis=1)
-    basis = _leading_directions(terms[has_words], dimensions, seed)
-    return VotingModel(basis, _unit_rows(terms[has_words] @ basis), examples["label"].to_numpy()[has_words])
+    examples = texts.select("doc_id", "label", weights.alias("terms")).toArrow()
+    order = np.argsort(examples["doc_id"].to_numpy())
+    terms = np.array(list(examples["terms"].to_numpy()[order]), np.float32).reshape(-1, TERMS)
+    basis = _leading_directions(terms, dimensions, seed)
+    latent = np.array([row @ basis for row in terms]).reshape(len(terms), basis.shape[1])
+    return VotingModel(basis, _unit_rows(latent), examples["label"].to_numpy()[order])
 
 
 def quality_score(text: Column | str, model: VotingModel, neighbours: int = 15) -> Column:
