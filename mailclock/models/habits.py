@@ -7,6 +7,7 @@ start, that gives the same groups however the log is partitioned, and it needs o
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -14,7 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mailclock.functions.numbers import bigint_array, position_of_largest
+from mailclock.functions.numbers import bigint_array
 from mailclock.models.profiles import SHARE_UNITS, hourly_profiles, summed_shares
 from mailclock.sources.scratch import materialize
 
@@ -50,13 +51,19 @@ def _merge_down(groups: list[_Group], wanted: int) -> list[_Group]:
 
 
 def _nearest(groups: list[_Group]) -> Column:
-    """The place in ``groups`` of the mean that is closest to a user's shares."""
+    """The place in ``groups`` of the mean that is closest to a user's shares; ties take the first.
 
-    def closeness(mean: np.ndarray) -> str:
-        overlap = " + ".join(f"by_hour[{hour}] * {share:.17e}" for hour, share in enumerate(mean))
-        return f"{overlap} - opens * {mean @ mean / 2:.17e}"
+    The means are one constant array, so every pass runs the code that Spark compiled for the first.
+    """
+    described = [{"shares": group.mean.tolist(), "offset": group.mean @ group.mean / 2} for group in groups]
+    means = F.from_json(F.lit(json.dumps(described)), "array<struct<shares: array<double>, offset: double>>")
+
+    def ranked(mean: Column, place: Column) -> Column:
+        products = F.zip_with("by_hour", mean["shares"], lambda opens, share: opens * share)
+        overlap = F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+        return F.struct((overlap - F.col("opens") * mean["offset"]).alias("closeness"), (-place).alias("earliness"))
 
-    return position_of_largest([F.expr(closeness(group.mean)) for group in groups])
+    return -F.array_max(F.transform(means, ranked))["earliness"]
 
 
 def _fit_of(groups: list[_Group]) -> float:
