@@ -39,7 +39,28 @@ def hypergeometric(marked: Column, total: Column, draws: Column, key: Column) ->
 
 
 def multivariate_hypergeometric(counts: Column, total: Column, draws: Column, key: Column) -> Column:
-    """How many items of each kind come up, given an array of ``counts`` that add up to ``total``."""
+    """How many items of each kind come up, given a non-empty array of ``counts`` that add up to ``total``.
+
+    The draws are shared among runs of kinds first and then within each run. The law is the same, and
+    no array that is built up element by element is longer than the square root of the number of kinds.
+    """
+
+    def runs_of(kinds: Column) -> Column:
+        width = F.ceil(F.sqrt(F.size(kinds))).cast("int")
+        return F.transform(F.sequence(F.lit(1), F.size(kinds), width), lambda start: F.slice(kinds, start, width))
+
+    def items(run: Column) -> Column:
+        return F.aggregate(run, F.lit(0).cast("long"), lambda so_far, count: so_far + count)
+
+    def draw_runs(runs: Column) -> Column:
+        drawn = _draw_in_turn(F.transform(runs, items), total, draws, key)
+        return F.transform(drawn, lambda got, at: _draw_in_turn(runs[at], items(runs[at]), got, F.xxhash64(at, key)))
+
+    return F.flatten(let(let(counts, runs_of), draw_runs))
+
+
+def _draw_in_turn(counts: Column, total: Column, draws: Column, key: Column) -> Column:
+    """Draw each kind against all that follow it."""
 
     def state(unseen: Column, wanted: Column, drawn: Column) -> Column:
         return F.struct(unseen.alias("unseen"), wanted.alias("wanted"), drawn.alias("drawn"))
@@ -57,20 +78,22 @@ def multivariate_hypergeometric(counts: Column, total: Column, draws: Column, ke
 def split_quotas(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
     """Share each ``source_no``'s ``blocks`` among shards whose totals differ by one block at most.
 
-    A node of the tree is one row with a few numbers per source.
+    A node of the tree is one row with a few numbers for each source that has blocks in it, so a level
+    of the tree never holds more entries than there are blocks.
 
     Returns:
         ``shard``, ``source_no``, ``first`` and ``blocks``. The ranges of ``blocks`` numbers from
         ``first`` are disjoint, and together they cover a source's quota from 0.
     """
     quota = F.struct("source_no", F.lit(0).cast("long").alias("first"), F.col("blocks").cast("long").alias("blocks"))
-    nodes = quotas.agg(F.sort_array(F.collect_list(quota)).alias("quotas"), F.sum("blocks").alias("total"))
+    giving = quotas.where(F.col("blocks") > 0)
+    nodes = giving.agg(F.sort_array(F.collect_list(quota)).alias("quotas"), F.sum("blocks").alias("total"))
     nodes = nodes.withColumns({"shard": F.lit(0), "width": F.lit(shards)}).where(F.col("total") > 0)
     for level in range(1, (shards - 1).bit_length() + 1):
         if level % LEVELS_PER_STAGE == 0:
             nodes = nodes.repartition(int(quotas.sparkSession.conf.get("spark.sql.shuffle.partitions")), "shard")
         nodes = nodes.select(F.inline(_children(seed)))
-    return nodes.select("shard", F.inline("quotas")).where(F.col("blocks") > 0)
+    return nodes.select("shard", F.inline("quotas"))
 
 
 def _children(seed: int) -> Column:
@@ -82,7 +105,8 @@ def _children(seed: int) -> Column:
     def quota(of: Column, first: Column, blocks: Column) -> Column:
         return F.struct(of["source_no"].alias("source_no"), first.alias("first"), blocks.alias("blocks"))
 
-    def node(*values: Column) -> Column:
+    def node(shares: Column, *sizes: Column) -> Column:
+        values = F.filter(shares, lambda share: share["blocks"] > 0), *sizes
         return F.struct(*(value.alias(name) for value, name in zip(values, ("quotas", "total", "shard", "width"))))
 
     def halves(drawn: Column) -> Column:

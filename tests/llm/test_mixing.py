@@ -1,12 +1,12 @@
 from collections import Counter, defaultdict
-from itertools import groupby
-from math import comb
+from itertools import groupby, product
+from math import comb, prod
 
 import pytest
 from pyspark.sql import functions as F
 
 from mailclock.llm.mixing import cycled_weights, plan_mixture
-from mailclock.llm.splitting_tree import hypergeometric, split_quotas
+from mailclock.llm.splitting_tree import hypergeometric, multivariate_hypergeometric, split_quotas
 from tests.llm.corpus import corpus, with_extras
 from tests.support import executed_plan, rows, settings
 
@@ -41,9 +41,20 @@ def test_draws_follow_the_hypergeometric_law(spark):
     assert variance == pytest.approx(18_750, rel=0.15)
 
 
-@pytest.mark.parametrize("shards", [1, 7, 300])
-def test_the_tree_shares_every_quota_exactly_and_evenly(spark, shards):
-    quotas = {1: 1000, 2: 0, 3: 37, 4: 2500, 5: 1}
+def test_joint_draws_follow_the_multivariate_law(spark):
+    kinds = [3, 1, 0, 4, 2]
+    total, draws = (F.lit(value).cast("long") for value in (10, 4))
+    drawn = multivariate_hypergeometric(F.lit(kinds).cast("array<long>"), total, draws, F.col("id"))
+    counts = {tuple(got): count for got, count in spark.range(40_000).groupBy(drawn).count().collect()}
+    outcomes = [got for got in product(*(range(count + 1) for count in kinds)) if sum(got) == 4]
+    law = {got: 40_000 * prod(map(comb, kinds, got)) / comb(10, 4) for got in outcomes}
+    assert counts.keys() == law.keys()
+    assert all(abs(counts[got] - mean) < 4 * mean**0.5 for got, mean in law.items())
+
+
+@pytest.mark.parametrize(("shards", "small_sources"), [(1, 0), (7, 0), (300, 0), (32, 20_000)])
+def test_the_tree_shares_every_quota_exactly_and_evenly(spark, shards, small_sources):
+    quotas = {1: 1000, 2: 0, 3: 37, 4: 2500, 5: 1} | {6 + number: number % 3 for number in range(small_sources)}
     shares = split_quotas(spark.createDataFrame(quotas.items(), "source_no int, blocks long"), shards, seed=3)
     numbers, totals = defaultdict(list), Counter()
     for shard, source, first, blocks in rows(shares):
