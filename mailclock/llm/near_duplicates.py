@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailclock.llm.batches import lengths_of, offsets_from, row_numbers
+from mailclock.llm.columns import spare_name
 from mailclock.llm.components import connected_components, relabel
 from mailclock.llm.odd_sketches import max_distance, shingle_set, signature, sketch_distance, sketch_distances
 from mailclock.operators.skew import join_dimension, join_facts
@@ -34,7 +35,12 @@ TILE = ("pivot", "left", "right")
 
 
 def near_duplicate_groups(
-    documents: DataFrame, shingle_words: int = 5, min_percent: int = 80, bands: int = 64, block_load: int = 1 << 20
+    documents: DataFrame,
+    shingle_words: int = 5,
+    min_percent: int = 80,
+    bands: int = 64,
+    block_load: int = 1 << 20,
+    with_hash: bool = False,
 ) -> DataFrame:
     """Link documents whose shingle sets have a Jaccard similarity of ``min_percent`` or more.
 
@@ -50,13 +56,15 @@ def near_duplicate_groups(
 
     Returns:
         For each row ``doc_id``, ``n_shingles``, ``component_id`` (the smallest ``doc_id`` that links
-        lead to) and ``kept`` (whether that is the document itself).
+        lead to) and ``kept`` (whether that is the document itself). ``with_hash`` adds ``text_hash``,
+        the text's ``xxhash64``, which tells the texts of one ``doc_id`` apart.
     """
     if shingle_words < 1 or not 0 < min_percent <= 100:
         raise ValueError("shingle_words must be positive and min_percent from 1 to 100")
     documents = documents.select(F.col("doc_id").cast("long"), "text")
-    signed = documents.select("doc_id", signature("text", shingle_words, bands).alias("signature"))
-    signatures = materialize(signed.select("doc_id", "signature.*"))
+    signed = documents.withColumn("signature", signature("text", shingle_words, bands))
+    identity = ["doc_id", "text_hash"] if with_hash else ["doc_id"]
+    signatures = materialize(signed.withColumn("text_hash", F.xxhash64("text")).select(*identity, "signature.*"))
 
     linkable = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
     firsts = signatures.where(linkable).groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"))
@@ -69,17 +77,35 @@ def near_duplicate_groups(
     mates = relabel(mates.withColumn("component", F.col("doc_id")), "component", around_pivots)
     between_mates = connected_components(_mate_links(materialize(mates), sets, min_percent, block_load))
 
-    rows = signatures.select("doc_id", "n_shingles", F.when(linkable, F.col("fingerprint")).alias("fingerprint"))
+    rows = signatures.select(*identity, "n_shingles", F.when(linkable, F.col("fingerprint")).alias("fingerprint"))
     rows = join_facts(rows, firsts.withColumnRenamed("doc_id", "component_id"), ["fingerprint"])
-    rows = rows.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    rows = rows.select(*identity, "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
     rows = relabel(relabel(rows, "component_id", around_pivots), "component_id", between_mates)
     return rows.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
 def drop_near_duplicates(documents: DataFrame, **options: int) -> DataFrame:
-    """The rows, with all their columns, of the first document of each of the :func:`near_duplicate_groups`."""
-    copies = near_duplicate_groups(documents, **options).where(~F.col("kept")).select("doc_id")
-    return documents.join(copies, documents["doc_id"] == copies["doc_id"], "left_anti")
+    """One row, with all its columns, for the first document of each of the :func:`near_duplicate_groups`.
+
+    Rows that repeat a ``doc_id`` and its text are copies too: one stays, picked by a hash of all its
+    columns. Different texts under one ``doc_id`` stay or go each by its own verdict. Rows without an
+    id or without words are linked with nothing, and all stay.
+    """
+    groups = near_duplicate_groups(documents, with_hash=True, **options)
+    linkable = groups.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
+    affected = materialize(linkable.groupBy("doc_id", "text_hash", "kept").count().where("NOT kept OR count > 1"))
+    name = spare_name(documents, "copy")
+
+    def joined(texts: DataFrame, how: str) -> DataFrame:
+        same = [F.col("doc_id") == F.col(name)["doc_id"], F.xxhash64("text") == F.col(name)["text_hash"]]
+        return documents.join(texts.select(F.struct("doc_id", "text_hash").alias(name)), same, how)
+
+    single, repeated = joined(affected, "left_anti"), affected.where("kept")
+    if repeated.isEmpty():
+        return single
+    one_row = F.min_by(F.struct("*"), F.xxhash64(F.to_json(F.struct("*"))))
+    firsts = joined(repeated, "left_semi").groupBy("doc_id", F.xxhash64("text")).agg(one_row.alias(name))
+    return single.union(firsts.select(f"{name}.*"))
 
 
 def _is_similar(shared: Column | np.ndarray, sizes: Column | np.ndarray, min_percent: int) -> Column | np.ndarray:

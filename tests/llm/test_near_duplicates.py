@@ -85,11 +85,15 @@ def test_odd_texts_and_the_exact_threshold(spark):
     assert [label for _, _, label, _ in found[-5:]] == [12, 12, 14, 14, 16]
 
 
-def test_repeated_and_missing_ids_keep_their_rows(spark):
-    first, second = prose(40, 1), prose(40, 2)
-    records = [(None, first), (3, first), (3, first), (4, first), (5, second), (6, second + " more")]
-    kept = drop_near_duplicates(with_extras(corpus(spark, records), "kept"))
-    assert rows(kept, "doc_id", "kept") == [(None, "mine"), (3, "mine"), (3, "mine"), (5, "mine")]
+def test_one_row_of_each_group_stays_where_ids_repeat_or_are_missing(spark):
+    first, second, third = prose(40, 1), prose(40, 2), prose(40, 3)
+    records = [(None, first), (3, first), (3, first), (4, first), (4, third), (5, second), (6, second + " more")]
+    documents = with_extras(corpus(spark, [*records, (7, None), (7, None)]), "kept", "copy", "count", "text_hash")
+    documents = documents.withColumn("tags", F.create_map(F.lit("id"), "doc_id"))
+    kept = drop_near_duplicates(documents)
+    assert kept.dtypes == documents.dtypes
+    expected = [(None, first), (3, first), (4, third), (5, second), (7, None), (7, None)]
+    assert rows(kept, "doc_id", "text", "kept", "copy") == [(*row, "mine", "mine") for row in expected]
 
 
 def test_an_empty_corpus_has_no_groups(spark):
