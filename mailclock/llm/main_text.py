@@ -26,7 +26,7 @@ MARKUP = re.compile(
 )
 NAMING = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
 HIDING = re.compile(r"""\shidden(?:\s*$|=|\s+[\w-]+=)|display\s*:\s*none""", re.IGNORECASE)
-DESCRIBING = re.compile(r"\b(?:has|with|without|no|tag|category)[-_]\S+")
+DESCRIBING = re.compile(r"\b(?:has|with|without|no|tag|category|layout)[-_]\S+|\b\w++-(?:layout|open|closed|enabled)\b")
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 OVERLONG_REFERENCE = re.compile(r"&#[0-9]{16,}")
 
@@ -46,6 +46,14 @@ FURNITURE_NAMES = frozenset(
     "popup promo related replies share sidebar social sponsor sponsored subscribe widget".split()
 )
 
+# Subheadings that announce reader comments or teasers. The rest of the element that holds one is furniture.
+SUBHEADINGS = frozenset("h2 h3 h4 h5 h6".split())
+FURNITURE_HEADING = re.compile(
+    r"(?:(?:\d+ |no |reader )?comments?(?: \(\d+\))?|\d+ (?:responses?|reply|replies)|leave a (?:comment|reply)"
+    r"|related (?:articles|posts|stories)|most (?:popular|read)|you (?:may|might) also like):?",
+    re.IGNORECASE,
+)
+
 # Text inside <article> or <main> counts this many times, and is set off from other text by this many blank lines.
 ARTICLE_WEIGHT = 10
 ARTICLE_GAP = 3
@@ -92,13 +100,16 @@ class _Stripper:
         for found in MARKUP.finditer(html):
             between, end, tag = html[end : found.start()], found.end(), (found["tag"] or "").lower()
             self._add_text(between)
-            if tag in BLOCKS or (tag == "br" and after_break and not between.strip()):
-                self._end_line()
+            ends_line = tag in BLOCKS or (tag == "br" and after_break and not between.strip())
+            ended = self._end_line() if ends_line else ""
             after_break = tag == "br"
             if after_break:
                 self._add_text(" ")
             elif found["closes"]:
                 self._close(tag)
+                if tag in SUBHEADINGS and FURNITURE_HEADING.fullmatch(ended):
+                    self._lines[-1] = Line()
+                    self._stack[-1] = self._stack[-1]._replace(in_furniture=True)
             elif tag and tag not in VOID and (tag == "a" or not found["attributes"].endswith("/")):
                 self._start(tag, found["attributes"])
         self._add_text(html[end:])
@@ -110,7 +121,9 @@ class _Stripper:
             self._runs.append(unescape(OVERLONG_REFERENCE.sub("&#65533", raw)) if "&" in raw else raw)
             self._link_length += len(" ".join(self._runs[-1].split())) if self._open["a"] else 0
 
-    def _end_line(self) -> None:
+    def _end_line(self) -> str:
+        """Finish the current block, and return its text if that made a line."""
+        kept = ""
         if text := " ".join("".join(self._runs).split()):
             in_prose = self._links <= 1 and any(self._open[tag] for tag in ("p", "h1", "h2", "h3"))
             if in_prose or 3 * self._link_length <= 2 * len(text):
@@ -118,10 +131,11 @@ class _Stripper:
                 weight = ARTICLE_WEIGHT if self._stack[-1].in_article else 1
                 blanks = ARTICLE_GAP if weight != self._last_weight else moves and moves + self._paragraph_edge
                 self._lines += [Line()] * blanks
-                self._last_weight = weight
+                self._last_weight, kept = weight, text
                 self._lines.append(Line(text, weight * max(len(text) - self._link_length, 1)))
                 self._boxes_left = self._boxes_entered = self._paragraph_edge = 0
         self._runs, self._links, self._link_length = [], 0, 0
+        return kept
 
     def _start(self, tag: str, attributes: str) -> None:
         if tag in BLOCKS:
@@ -181,10 +195,10 @@ def main_text(html: str, window: int = 3, surge: float = 0.4) -> str:
 def extract_main_text(pages: DataFrame, window: int = 3, surge: float = 0.4) -> DataFrame:
     """Add, or replace, ``text``: the :func:`main_text` of each row's whole ``html``.
 
-    Scripts, styles, forms, lists of links and elements marked as menus, adverts, comments and the
-    like go with the markup. A null or empty page, or one with nothing else, has the empty text. Of
-    equally full windows all surge. Malformed markup is read as far as it goes. Rows are independent,
-    repeats too, and other columns pass through.
+    Scripts, styles, forms, lists of links and elements marked or headed as menus, adverts, comments
+    and the like go with the markup. A null or empty page, or one with nothing else, has the empty
+    text. Of equally full windows all surge. Malformed markup is read as far as it goes. Rows are
+    independent, repeats too, and other columns pass through.
     """
     if window < 1 or not 0 < surge <= 1:
         raise ValueError("window must be positive and surge a share above 0")

@@ -30,6 +30,10 @@ LAYOUTS = {
     "wrapped": f'<body class="has-sidebar"><form><div class="with-ads"><main>{BODY}</main>{ASIDE}</div></form>',
     "page-wide form": f'<FORM><div class="post tag-social has-comments">{BODY}</div><div>{ASIDE}</div></FORM>',
     "titled": f"<article><header><h1>{BLOCKS[0]}</h1>by nobody</header>" + BODY.partition("</h1>")[2],
+    "announced comments": f"<div>{BODY}</div><div><h3>2 Comments</h3><div><p>{COMMENT}</div><p>{ASIDE}</div>",
+    "comments in the article": f"<article>{BODY}<h2><span>Leave a reply</span></h2><p>{COMMENT}</article>",
+    "related stories": f"<main><div><h4>Most read:</h4><p>{ASIDE}</div>{BODY}<h2>Related posts</h2><p>{ASIDE}</main>",
+    "layout names": f'<div class="layout-sidebar"><div class="post comments-open">{BODY}</div></div><div>{ASIDE}</div>',
     "unclosed": f"<div class=ad>{ASIDE}</div><ARTICLE>" + BODY.replace("</p>", "<br>").replace("<p>", "<P><b>"),
 }
 
@@ -40,6 +44,11 @@ def test_the_article_is_found(layout):
     assert main_text(f"{head}<!-- <p>x -->{LAYOUTS[layout]}") == ARTICLE
 
 
+def test_an_article_may_speak_of_comments():
+    html = f"<h1>Comments</h1><p>{BLOCKS[1]}<h2>Comments on the plan</h2><p>Comments<p>{BLOCKS[3]}"
+    assert main_text(html).split("\n\n") == ["Comments", BLOCKS[1], "Comments on the plan", "Comments", BLOCKS[3]]
+
+
 def test_surges_and_dives():
     lengths = [9, 0, 0, 0, 5, 80, 0, 3, 0, 0, 0, 12]
     assert lengths[between_surge_and_dive(lengths, 3, 0.4)] == [0, 0, 0, 5, 80, 0, 3]
