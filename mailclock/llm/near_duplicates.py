@@ -14,6 +14,8 @@ and only those that pass are confirmed on their full sets. A bucket's pairs are
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -68,9 +70,11 @@ def near_duplicate_groups(
 
     linkable = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
     firsts = signatures.where(linkable).groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"))
-    originals = signatures.join(firsts, ["doc_id", "fingerprint"], "left_semi")
-    candidates = materialize(_candidates(materialize(_shared_buckets(originals)), signatures, min_percent))
-    sets = materialize(_full_sets(documents, candidates, shingle_words))
+    once = _without_repeats(signatures.where(linkable))
+    originals = once(signatures.join(firsts, ["doc_id", "fingerprint"], "left_semi").select("doc_id", "bands"))
+    sketches = once(signatures.select("doc_id", "n_shingles", "sketch"))
+    candidates = materialize(_candidates(materialize(_shared_buckets(originals)), sketches, min_percent))
+    sets = materialize(once(_full_sets(documents, candidates, shingle_words)))
 
     around_pivots = connected_components(_pivot_links(candidates, sets, min_percent))
     mates = candidates.where("has_mates").select("pivot", "doc_id", "n_shingles", "sketch")
@@ -113,6 +117,12 @@ def _is_similar(shared: Column | np.ndarray, sizes: Column | np.ndarray, min_per
     return 100 * shared >= min_percent * (sizes - shared)
 
 
+def _without_repeats(signatures: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A step that keeps repeated rows from multiplying in joins on ``doc_id``. It shuffles only if there are any."""
+    repeated = signatures.groupBy("doc_id", "fingerprint").count().where(F.col("count") > 1)
+    return (lambda rows: rows) if repeated.isEmpty() else (lambda rows: rows.distinct())
+
+
 def _with_both_sides(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
     """Give each pair the member's row of a table, and the pivot's value of one column as ``theirs``."""
     pivots = table.select(F.col("doc_id").alias("pivot"), F.col(column).alias("theirs"))
@@ -126,7 +136,7 @@ def _shared_buckets(originals: DataFrame) -> DataFrame:
     return join_facts(entries, sizes.where(F.col("size") > 1), ["bucket"], "inner")
 
 
-def _candidates(entries: DataFrame, signatures: DataFrame, min_percent: int) -> DataFrame:
+def _candidates(entries: DataFrame, sketches: DataFrame, min_percent: int) -> DataFrame:
     """Pair each document with its buckets' pivots.
 
     ``plausible`` is the sketches' verdict on the pair. ``has_mates`` says that a third document
@@ -137,7 +147,7 @@ def _candidates(entries: DataFrame, signatures: DataFrame, min_percent: int) ->
     pivots = ranked.groupBy("bucket").agg(most_central.alias("pivot"))
     members = join_facts(entries, pivots, ["bucket"], "inner").where("doc_id != pivot")
     pairs = members.groupBy("pivot", "doc_id").agg((F.max("size") > 2).alias("has_mates"))
-    sketched = _with_both_sides(pairs, signatures.select("doc_id", "n_shingles", "sketch"), "sketch")
+    sketched = _with_both_sides(pairs, sketches, "sketch")
     plausible = sketch_distance(F.col("sketch"), F.col("theirs")) <= max_distance(min_percent / 100)
     return sketched.withColumn("plausible", plausible).where("plausible OR has_mates").drop("theirs")
 

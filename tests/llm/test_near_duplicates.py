@@ -96,6 +96,22 @@ def test_one_row_of_each_group_stays_where_ids_repeat_or_are_missing(spark):
     assert rows(kept, "doc_id", "text", "kept", "copy") == [(*row, "mine", "mine") for row in expected]
 
 
+def test_repeats_of_a_row_do_not_multiply_its_candidate_pairs(spark, monkeypatch):
+    sizes, with_both_sides = [], near_duplicates._with_both_sides
+
+    def counted(*given):
+        pairs = with_both_sides(*given)
+        sizes.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(near_duplicates, "_with_both_sides", counted)
+    text = prose(40, 1)
+    documents = corpus(spark, [(1, text), (2, text + " more"), (3, prose(40, 2))] * 12)
+    expected = [(1, 1)] * 12 + [(2, 1)] * 12 + [(3, 3)] * 12
+    assert rows(near_duplicate_groups(documents), "doc_id", "component_id") == expected
+    assert sizes == [1, 1]
+
+
 def test_an_empty_corpus_has_no_groups(spark):
     assert rows(near_duplicate_groups(corpus(spark, []))) == []
 
