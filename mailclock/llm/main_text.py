@@ -46,6 +46,9 @@ FURNITURE_NAMES = frozenset(
     "popup promo related replies share sidebar social sponsor sponsored subscribe widget".split()
 )
 
+# The only kinds of furniture in which an article's own headline may stand.
+HEADER_MARKS = frozenset("banner header masthead".split())
+
 # Subheadings that announce reader comments or teasers. The rest of the element that holds one is furniture.
 SUBHEADINGS = frozenset("h2 h3 h4 h5 h6".split())
 FURNITURE_HEADING = re.compile(
@@ -70,13 +73,15 @@ class _Element(NamedTuple):
     tag: str
     is_box: bool = False
     in_article: bool = False
-    in_furniture: bool = False
+    furniture: frozenset[str] = frozenset()
 
 
-def _marks_furniture(attributes: str) -> bool:
-    """Whether attributes hide an element or name it as furniture. A class like ``has-sidebar`` only describes it."""
+def _furniture_marks(attributes: str) -> frozenset[str]:
+    """How attributes hide an element or name it as furniture. A class like ``has-sidebar`` only describes it."""
+    if HIDING.search(attributes):
+        return frozenset(["hidden"])
     names = NAME_PART.findall(DESCRIBING.sub("", " ".join(NAMING.findall(attributes))))
-    return bool(HIDING.search(attributes)) or not FURNITURE_NAMES.isdisjoint(map(str.lower, names))
+    return FURNITURE_NAMES.intersection(map(str.lower, names))
 
 
 def _is_one_form(html: str) -> bool:
@@ -109,7 +114,7 @@ class _Stripper:
                 self._close(tag)
                 if tag in SUBHEADINGS and FURNITURE_HEADING.fullmatch(ended):
                     self._lines[-1] = Line()
-                    self._stack[-1] = self._stack[-1]._replace(in_furniture=True)
+                    self._stack[-1] = self._stack[-1]._replace(furniture=frozenset(["announced"]))
             elif tag and tag not in VOID and (tag == "a" or not found["attributes"].endswith("/")):
                 self._start(tag, found["attributes"])
         self._add_text(html[end:])
@@ -117,7 +122,7 @@ class _Stripper:
         return self._lines
 
     def _add_text(self, raw: str) -> None:
-        if raw and not self._stack[-1].in_furniture:
+        if raw and not self._stack[-1].furniture:
             self._runs.append(unescape(OVERLONG_REFERENCE.sub("&#65533", raw)) if "&" in raw else raw)
             self._link_length += len(" ".join(self._runs[-1].split())) if self._open["a"] else 0
 
@@ -144,11 +149,15 @@ class _Stripper:
             self._close(tag)
         outer = self._stack[-1]
         # Whatever holds the main content is a wrapper, and an article's header holds its title.
-        is_content = tag == "main" or (tag == "h1" and outer.in_article) or (tag == "article" and self._is_unread())
-        is_marked = bool(attributes) and tag not in ("html", "body", "main") and _marks_furniture(attributes)
-        in_furniture = is_marked or tag in self._furniture_tags
+        is_title = tag == "h1" and outer.in_article and outer.furniture <= HEADER_MARKS
+        is_content = is_title or tag == "main" or (tag == "article" and self._is_unread())
+        furniture = frozenset() if is_content else outer.furniture
+        if tag in self._furniture_tags:
+            furniture |= {tag}
+        if attributes and tag not in ("html", "body", "main"):
+            furniture |= _furniture_marks(attributes)
         is_box, in_article = tag in BOXES and not outer.in_article, outer.in_article or tag in ("article", "main")
-        self._stack.append(_Element(tag, is_box, in_article, in_furniture or (outer.in_furniture and not is_content)))
+        self._stack.append(_Element(tag, is_box, in_article, furniture))
         self._open[tag] += 1
         self._links += tag == "a"
         self._boxes_entered += is_box

@@ -30,6 +30,8 @@ LAYOUTS = {
     "wrapped": f'<body class="has-sidebar"><form><div class="with-ads"><main>{BODY}</main>{ASIDE}</div></form>',
     "page-wide form": f'<FORM><div class="post tag-social has-comments">{BODY}</div><div>{ASIDE}</div></FORM>',
     "titled": f"<article><header><h1>{BLOCKS[0]}</h1>by nobody</header>" + BODY.partition("</h1>")[2],
+    "headlines beside the article": f"<main>{BODY}<aside><header><h1>More</h1></header></aside>"
+    f"<section id=comments><h1>Said</h1><p>{COMMENT}</section><div hidden><h1>Thanks</h1></div></main>",
     "announced comments": f"<div>{BODY}</div><div><h3>2 Comments</h3><div><p>{COMMENT}</div><p>{ASIDE}</div>",
     "comments in the article": f"<article>{BODY}<h2><span>Leave a reply</span></h2><p>{COMMENT}</article>",
     "related stories": f"<main><div><h4>Most read:</h4><p>{ASIDE}</div>{BODY}<h2>Related posts</h2><p>{ASIDE}</main>",
