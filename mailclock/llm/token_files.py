@@ -37,8 +37,8 @@ def write_token_files(
     """Encode every whole text, append ``end_id`` and write the ids in ``doc_id`` order to a new folder.
 
     A null or empty text is just the end id. Rows without a ``doc_id`` come first, and rows that
-    repeat one are all written, in the order of their texts. Other columns are ignored. An empty
-    corpus gives a folder without rows. Fails if the folder already holds tokens.
+    repeat one are all written, shorter texts first, by as many tasks as they fill. Other columns are
+    ignored. An empty corpus gives a folder without rows. Fails if the folder already holds tokens.
     """
 
     def pack_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -61,7 +61,9 @@ def write_token_files(
             yield pa.record_batch(columns)
 
     texts = documents.select(F.col("doc_id").cast("long"), whole_text("text").alias("text"))
-    ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    order = ["doc_id", F.octet_length("text"), F.xxhash64("text")]
+    # Identical rows differ only in where they lie, and their order does not show in the stream.
+    ordered = texts.repartitionByRange(*order, F.spark_partition_id()).sortWithinPartitions(*order)
     tokens = ordered.withColumn("part", F.spark_partition_id()).mapInArrow(pack_part, TOKENS)
     tokens.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(f"{folder}/tokens")
 
