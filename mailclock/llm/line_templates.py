@@ -105,13 +105,13 @@ class RecurringLines:
 
 
 def find_recurring_lines(
-    documents: DataFrame, min_texts: int = 5, leading_tokens: int = 2, min_tokens: int = 2
+    documents: DataFrame, min_texts: int = 5, leading_tokens: int = 2, min_tokens: int = 1
 ) -> RecurringLines:
     """Find the lines whose template occurs in ``min_texts`` or more different texts.
 
     Lines end at ``\\n`` and tokens at ASCII white space; case matters. Lines with fewer than
-    ``min_tokens`` tokens never recur. In a line that is mostly values, such as a row of figures,
-    the values are its content and are compared as they are.
+    ``min_tokens`` tokens, by default only blank ones, never recur. In a line that is mostly values,
+    such as a row of figures or a bare link, the values are its content and are compared as they are.
 
     Repeats within a text count once. So do repeated rows and exact copies of a text, which would
     otherwise erase each other. Null and empty texts have no lines. A null ``doc_id`` is treated

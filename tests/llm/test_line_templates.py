@@ -16,7 +16,7 @@ def templates_of(line):
     rest = tokens[2:]
     parts = [(part, *rest[len(rest) * part // 4 : len(rest) * (part + 1) // 4]) for part in range(4)]
     choices = combinations(parts, 4 - min(max(n_words - 4, 0), 2))
-    return [(len(tokens), *tokens[:2], fixed) for fixed in choices if len(tokens) >= 2]
+    return [(len(tokens), *tokens[:2], fixed) for fixed in choices if tokens]
 
 
 def brute_force(texts, min_texts):
@@ -56,6 +56,14 @@ def test_variable_fields_become_wildcards(spark):
     assert rows(found.dropped(keep_first=True)) == [(0, texts[0], 0), *cleaned[1:]]
 
 
+def test_lines_of_one_token_recur_when_they_are_equal(spark):
+    # The footers and links are made up for the test.
+    footer = "Advertisement\nhttps://example.com/terms\n版权所有"
+    bodies = [f"{prose(9, number)}\n\n \n{number}\nhttps://example.com/{number}" for number in range(5)]
+    found = find_recurring_lines(corpus(spark, enumerate(f"{body}\n{footer}" for body in bodies)))
+    assert rows(found.dropped()) == [(number, body, 3) for number, body in enumerate(bodies)]
+
+
 def test_only_different_texts_make_a_template_recur(spark):
     texts = ["a copied text"] * 9 + ["the same refrain\n" * 9]
     texts += [f"{prose(9, number)}\njust four times\n{number} {number + 1} {number + 2}" for number in range(4)]

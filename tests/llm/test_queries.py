@@ -68,7 +68,7 @@ def test_the_mix_meets_each_target(spark, sample_export, texts):
 def test_no_frequent_line_survives_and_little_else_goes(spark, sample_export, texts):
     cleaned = dict(rows(queries.deduplicated_lines(spark, sample_export), "doc_id", "text"))
     assert cleaned.keys() == texts.keys()
-    times = Counter(line for text in set(texts.values()) for line in set(text.split("\n")) if len(words_of(line)) > 1)
+    times = Counter(line for text in set(texts.values()) for line in set(text.split("\n")) if words_of(line))
     survivors = {line for text in cleaned.values() for line in text.split("\n")}
     assert max(times[line] for line in survivors) < 5 < max(times.values())
     assert np.mean([line in survivors for line, count in times.items() if count == 1]) > 0.98
