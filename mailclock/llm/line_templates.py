@@ -9,6 +9,9 @@ equal parts, and lines that differ in no more than two given parts share a templ
 find such lines by visiting a leaf's lines in turn. Here each line names the few templates that it
 fits and those are counted, so a leaf of any size is spread over the cluster and the result does not
 depend on the order of the lines.
+
+A long line is also a passage. Two texts do not share one word for word by chance, so a passage
+recurs from its second text on, and stays in its first.
 """
 
 from __future__ import annotations
@@ -45,7 +48,10 @@ VARIABLE_PARTS = 2
 # A line may vary in one part for each word that it has beyond these, so that short sentences stay distinct.
 FIXED_WORDS = 4
 
-PARSED_LINE = f"line_no: int, leaf: long, freedom: int, {', '.join(f'{part}: int' for part in PARTS)}"
+# A line with more tokens than these is a passage.
+PASSAGE_TOKENS = 50
+
+PARSED_LINE = f"line_no: int, leaf: long, passage: long, freedom: int, {', '.join(f'{part}: int' for part in PARTS)}"
 
 
 @dataclass(frozen=True)
@@ -56,6 +62,7 @@ class RecurringLines:
         documents: The corpus.
         matches: One row per line and recurring template that it fits: ``doc_id``, ``text_hash``,
             ``line_no`` from 0, ``template_id``, the template's ``n_texts`` and its ``first_doc_id``.
+            A repeated passage is a template too, which has no rows for its first text.
     """
 
     documents: DataFrame
@@ -113,9 +120,12 @@ def find_recurring_lines(
     ``min_tokens`` tokens, by default only blank ones, never recur. In a line that is mostly values,
     such as a row of figures or a bare link, the values are its content and are compared as they are.
 
+    A line of more than :data:`PASSAGE_TOKENS` tokens is also found if an earlier text has a line of
+    exactly the same tokens. Texts are ordered by their smallest ``doc_id``, nulls last, then by hash.
+
     Repeats within a text count once. So do repeated rows and exact copies of a text, which would
     otherwise erase each other. Null and empty texts have no lines. A null ``doc_id`` is treated
-    like any other, except that it comes neither before nor after one.
+    like any other, except that for ``keep_first`` it comes neither before nor after one.
     """
     if min_texts < 2 or leading_tokens < 1 or min_tokens < 1:
         raise ValueError("min_texts must be at least 2, and leading_tokens and min_tokens at least 1")
@@ -131,7 +141,22 @@ def find_recurring_lines(
         F.count_distinct("text_hash").alias("n_texts"), F.min("doc_id").alias("first_doc_id")
     )
     recurring = templates.where(F.col("n_texts") >= min_texts)
-    return RecurringLines(documents, join_facts(fits, recurring, ["template_id"], "inner"))
+    matches = join_facts(fits, recurring, ["template_id"], "inner")
+    return RecurringLines(documents, matches.unionByName(_repeated_passages(lines)))
+
+
+def _repeated_passages(lines: DataFrame) -> DataFrame:
+    """The matches of passages outside their first text. Exact copies of that text thus remain copies."""
+    fits = lines.where(F.col("passage").isNotNull()).select(
+        "doc_id", "text_hash", "line_no", F.col("passage").alias("template_id")
+    )
+    passages = fits.groupBy("template_id").agg(
+        F.count_distinct("text_hash").alias("n_texts"),
+        F.min("doc_id").alias("first_doc_id"),
+        F.min(F.struct(F.isnull("doc_id"), "doc_id", "text_hash"))["text_hash"].alias("first_text"),
+    )
+    repeated = join_facts(fits, passages.where(F.col("n_texts") > 1), ["template_id"], "inner")
+    return repeated.where(F.col("text_hash") != F.col("first_text")).drop("first_text")
 
 
 def _fitting_templates() -> Column:
@@ -144,6 +169,13 @@ def _fitting_templates() -> Column:
     return F.coalesce(*(F.when(F.col("freedom") == count, leaving_open(count)) for count in range(VARIABLE_PARTS + 1)))
 
 
+def _running_sums(hashes: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """Each token is hashed with its position, so the hash of a run of tokens is a difference of these sums."""
+    sums = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(scramble(hashes + positions), out=sums[1:])
+    return sums
+
+
 def _parse_lines(texts: pa.Array, leading_tokens: int, min_tokens: int) -> pa.ListArray:
     """For each text, a :data:`PARSED_LINE` for each of its lines that is long enough."""
     lines = pc.split_pattern(texts, "\n")
@@ -153,11 +185,11 @@ def _parse_lines(texts: pa.Array, leading_tokens: int, min_tokens: int) -> pa.Li
     is_value = pc.match_substring_regex(tokens.vocabulary, VALUE_TOKEN).to_numpy(zero_copy_only=False)[tokens.codes]
     n_words = counts - np.diff(offsets_from(is_value)[tokens.offsets])
     hashes = hash_strings(tokens.vocabulary)[tokens.codes]
+    positions = positions_in_rows(tokens.offsets).view(np.uint64)
+    verbatim = np.diff(_running_sums(hashes, positions)[tokens.offsets])
     hashes[is_value & np.repeat(2 * n_words >= counts, counts)] = 0
 
-    # Each token is hashed with its position, so the hash of a run of tokens is a difference of running sums.
-    sums = np.zeros(len(hashes) + 1, np.uint64)
-    np.cumsum(scramble(hashes + positions_in_rows(tokens.offsets).view(np.uint64)), out=sums[1:])
+    sums = _running_sums(hashes, positions)
     lead = np.minimum(counts, leading_tokens)
     edges = [sums[starts + lead + (counts - lead) * part // len(PARTS)] for part in range(len(PARTS) + 1)]
 
@@ -165,6 +197,7 @@ def _parse_lines(texts: pa.Array, leading_tokens: int, min_tokens: int) -> pa.Li
     fields = {
         "line_no": positions_in_rows(line_offsets).astype(np.int32),
         "leaf": (scramble(edges[0] - sums[starts]) + counts.view(np.uint64)).view(np.int64),
+        "passage": np.ma.array(verbatim.view(np.int64), mask=counts <= PASSAGE_TOKENS),
         "freedom": np.clip(n_words - FIXED_WORDS, 0, VARIABLE_PARTS).astype(np.int32),
         **dict(zip(PARTS, np.diff(edges, axis=0).astype(np.int32))),
     }

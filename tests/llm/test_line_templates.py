@@ -64,6 +64,18 @@ def test_lines_of_one_token_recur_when_they_are_equal(spark):
     assert rows(found.dropped()) == [(number, body, 3) for number, body in enumerate(bodies)]
 
 
+def test_a_long_passage_stays_only_in_its_first_text(spark):
+    passage, shorter, common = f"{prose(50, 1)} 1999", prose(50, 2), prose(60, 3)
+    first, similar = f"{passage}\n{shorter}", passage.replace("1999", "2000")
+    records = [(None, f"{passage}\nunnumbered"), (1, first), (2, f"{shorter}\n{passage}"), (3, first), (4, similar)]
+    records += [(number, f"{common}\n{number}") for number in range(5, 10)]
+    found = find_recurring_lines(corpus(spark, records))
+    few = [(1, first, 0), (2, shorter, 1), (3, first, 0), (4, similar, 0)]
+    many = [(number, str(number), 1) for number in range(5, 10)]
+    assert rows(found.dropped()) == [(None, "unnumbered", 1), *few, *many]
+    assert rows(found.dropped(keep_first=True)) == [(*records[0], 0), *few, (*records[5], 0), *many[1:]]
+
+
 def test_only_different_texts_make_a_template_recur(spark):
     texts = ["a copied text"] * 9 + ["the same refrain\n" * 9]
     texts += [f"{prose(9, number)}\njust four times\n{number} {number + 1} {number + 2}" for number in range(4)]
