@@ -2,7 +2,8 @@
 
 Stripping the markup leaves a line for each block of text, and blank lines where the layout moves
 from one box to another. Summed over a sliding window of lines, the text's length surges where an
-article starts and dives to zero where it ends. What lies between is kept.
+article starts and dives to zero where it ends. What lies between is kept. Sibling boxes that
+hold one block each are read as running text, so the sum does not dive between them.
 """
 
 from __future__ import annotations
@@ -74,6 +75,9 @@ class _Element(NamedTuple):
     is_box: bool = False
     in_article: bool = False
     furniture: frozenset[str] = frozenset()
+    # The number of lines when it started, and when the last of its children that hold a single block ended.
+    start: int = 0
+    single_end: int | None = None
 
 
 def _furniture_marks(attributes: str) -> frozenset[str]:
@@ -92,9 +96,12 @@ def _is_one_form(html: str) -> bool:
 class _Stripper:
     """Reads a page into lines in one pass, closing the elements that its author left open."""
 
-    def __init__(self, furniture_tags: frozenset[str]):
-        self._furniture_tags = furniture_tags
+    def __init__(self, furniture_tags: frozenset[str], sibling_gap: int):
+        self._furniture_tags, self._sibling_gap = furniture_tags, sibling_gap
         self._lines: list[Line] = []
+        # Where the gap before the last line starts, and whether it sets off an article or the first headline.
+        self._gap_start: int | None = None
+        self._sets_off = self._has_headline = False
         self._last_weight = 1
         self._stack, self._open = [_Element("")], Counter()
         self._runs, self._links, self._link_length = [], 0, 0
@@ -119,6 +126,8 @@ class _Stripper:
                 self._start(tag, found["attributes"])
         self._add_text(html[end:])
         self._end_line()
+        while len(self._stack) > 1:
+            self._close(self._stack[-1].tag)
         return self._lines
 
     def _add_text(self, raw: str) -> None:
@@ -135,6 +144,10 @@ class _Stripper:
                 moves = self._boxes_left + self._boxes_entered
                 weight = ARTICLE_WEIGHT if self._stack[-1].in_article else 1
                 blanks = ARTICLE_GAP if weight != self._last_weight else moves and moves + self._paragraph_edge
+                is_headline = self._open["h1"] > 0 and not self._has_headline
+                self._gap_start = len(self._lines)
+                self._sets_off = is_headline or ARTICLE_WEIGHT in (weight, self._last_weight)
+                self._has_headline |= is_headline
                 self._lines += [Line()] * blanks
                 self._last_weight, kept = weight, text
                 self._lines.append(Line(text, weight * max(len(text) - self._link_length, 1)))
@@ -157,7 +170,7 @@ class _Stripper:
         if attributes and tag not in ("html", "body", "main"):
             furniture |= _furniture_marks(attributes)
         is_box, in_article = tag in BOXES and not outer.in_article, outer.in_article or tag in ("article", "main")
-        self._stack.append(_Element(tag, is_box, in_article, furniture))
+        self._stack.append(_Element(tag, is_box, in_article, furniture, len(self._lines)))
         self._open[tag] += 1
         self._links += tag == "a"
         self._boxes_entered += is_box
@@ -177,6 +190,15 @@ class _Stripper:
                 self._boxes_entered -= 1
             else:
                 self._boxes_left += element.is_box
+            if element.start == self._gap_start and element.tag != "p":
+                self._join_sibling(element.start)
+
+    def _join_sibling(self, start: int) -> None:
+        """Narrow the gap before an element that held a single block, if the sibling before it did too."""
+        parent = self._stack[-1]
+        if parent.single_end == start and not self._sets_off:
+            del self._lines[start + self._sibling_gap : -1]
+        self._stack[-1] = parent._replace(single_end=len(self._lines))
 
 
 def between_surge_and_dive(lengths: list[int], window: int, surge: float) -> slice:
@@ -196,7 +218,7 @@ def between_surge_and_dive(lengths: list[int], window: int, surge: float) -> sli
 
 def main_text(html: str, window: int = 3, surge: float = 0.4) -> str:
     """One page's main text: its blocks with references decoded and white space reduced, joined by blank lines."""
-    lines = _Stripper(FURNITURE_TAGS - {"form"} if _is_one_form(html) else FURNITURE_TAGS).strip(html)
+    lines = _Stripper(FURNITURE_TAGS - {"form"} if _is_one_form(html) else FURNITURE_TAGS, window - 1).strip(html)
     kept = lines[between_surge_and_dive([line.length for line in lines], window, surge)]
     return "\n\n".join(line.text for line in kept if line.text)
 

@@ -11,6 +11,8 @@ from tests.support import rows
 BLOCKS = ["A title", prose(70, 1), "Short.", prose(90, 2), "The end."]
 ARTICLE = "\n\n".join(BLOCKS)
 BODY = f"<h1>{BLOCKS[0]}</h1>" + "".join(f"<p>{block}</p>" for block in BLOCKS[1:])
+ELEMENTS = [f"<h1>{BLOCKS[0]}</h1>", *(f"<p>{block}</p>" for block in BLOCKS[1:])]
+BOXED = [f"<div>{element}</div>" for element in ELEMENTS]
 LINKS = "".join(f'<li><a href="/{number}">{prose(2, number)}</a></li>' for number in range(8))
 ASIDE, COMMENT = prose(20, 3), prose(400, 4)
 
@@ -27,6 +29,11 @@ LAYOUTS = {
     + f"</div><div>{ASIDE}</div>",
     "line breaks": f"<div>{'<br> <br/>'.join(BLOCKS)}</div>",
     "boxed paragraphs": "".join(f"<div>{block}</div>" for block in BLOCKS),
+    "a box for each paragraph": ELEMENTS[0] + "".join(BOXED[1:]),
+    "a box for the headline too": f"<div><p>{ASIDE}</p></div>" + "".join(BOXED),
+    "two boxes for each paragraph": ELEMENTS[0] + "".join(f"<div>{box}</div>" for box in BOXED[1:]),
+    "paragraph boxes between others": f"<div><p>{ASIDE}</div><div>{''.join(BOXED)}</div><div><p>{ASIDE}</div>",
+    "last paragraph box unclosed": "".join(BOXED).removesuffix("</p></div>"),
     "wrapped": f'<body class="has-sidebar"><form><div class="with-ads"><main>{BODY}</main>{ASIDE}</div></form>',
     "page-wide form": f'<FORM><div class="post tag-social has-comments">{BODY}</div><div>{ASIDE}</div></FORM>',
     "titled": f"<article><header><h1>{BLOCKS[0]}</h1>by nobody</header>" + BODY.partition("</h1>")[2],
@@ -46,6 +53,11 @@ def test_the_article_is_found(layout):
     assert main_text(f"{head}<!-- <p>x -->{LAYOUTS[layout]}") == ARTICLE
 
 
+def test_an_article_of_one_paragraph_stays_apart_from_its_siblings():
+    beside = f"<div><p>{ASIDE}</p></div>"
+    assert main_text(f"{beside}<div><article><p>{BLOCKS[1]}</p></article></div>{beside}") == BLOCKS[1]
+
+
 def test_an_article_may_speak_of_comments():
     html = f"<h1>Comments</h1><p>{BLOCKS[1]}<h2>Comments on the plan</h2><p>Comments<p>{BLOCKS[3]}"
     assert main_text(html).split("\n\n") == ["Comments", BLOCKS[1], "Comments on the plan", "Comments", BLOCKS[3]]
