@@ -5,7 +5,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from mailclock.llm.pieces import PieceModel, encode_documents, piece_ids, piece_text
+from mailclock.llm.pieces import KnownWords, PieceModel, encode_documents, piece_ids, piece_text
 from tests.llm.corpus import corpus, prose, tokenizer_file, with_extras
 from tests.support import rows
 
@@ -41,6 +41,19 @@ def test_tied_and_overlapping_pairs_merge_from_the_left(model, library):
     assert model.encode(pa.array(texts)).to_pylist() == library.encode(texts)
 
 
+def test_words_of_many_blocks_and_every_piece_equal_the_librarys(model, library):
+    texts = [library.decode([number, number // 2]) for number in range(259, 32_000)]
+    assert model.encode(pa.array(texts)).to_pylist() == library.encode(texts)
+
+
+def test_remembered_words_stay_within_their_size_and_change_no_ids(model, library, monkeypatch):
+    monkeypatch.setattr("mailclock.llm.pieces.KNOWN_WORD_BYTES", 300)
+    known = KnownWords()
+    for texts in ([""], [prose(20, 1)], [prose(500, 2), prose(20, 1)], [prose(500, 2)], [prose(20, 1), ""]):
+        assert model.encode(pa.array(texts), known).to_pylist() == library.encode(texts)
+    assert 250 < len(b"".join(known.words.to_pylist())) <= 300
+
+
 def test_unknown_ids_are_refused(model):
     for ids in ([32_000], [-1], [None]):
         with pytest.raises(ValueError):

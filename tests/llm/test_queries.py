@@ -14,7 +14,7 @@ import corpus_pipeline
 from mailclock.llm import queries
 from mailclock.sources.scratch import materialize
 from tests.llm.corpus import corpus, prose, tokenizer_file, with_extras, words_of
-from tests.support import as_bag, rows
+from tests.support import as_bag, executed_plan, rows
 
 
 @pytest.fixture(scope="module")
@@ -92,6 +92,20 @@ def test_piece_digests_equal_the_librarys(spark, sample_export, texts, pieces):
     assert rows(queries.piece_round_trip(spark, sample_export)) == expected
 
 
+@pytest.mark.parametrize("given", [[None, ""], [None, "one word", "", " é\n語 ", "a"]])
+def test_the_piece_round_trip_passes_through_python_once(spark, tmp_path, pieces, given):
+    documents = spark.createDataFrame(list(enumerate(given)), "doc_id long, text string")
+    documents.coalesce(1).write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.piece_round_trip(spark, str(tmp_path))
+    assert executed_plan(found).count("ArrowEvalPython") == 1
+
+    def digests(ids):
+        return [sha256(text.encode()).hexdigest() for text in (",".join(map(str, ids)), pieces.decode(ids))]
+
+    encoded = pieces.encode([text or "" for text in given])
+    assert rows(found) == [(doc_id, len(ids), *digests(ids)) for doc_id, ids in enumerate(encoded)]
+
+
 def test_token_checksums_equal_the_librarys(spark, sample_export, texts):
     tokenizer, expected, start = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json")), [], 0
     for doc_id, encoding in zip(texts, tokenizer.encode_batch(list(texts.values()), add_special_tokens=False)):
