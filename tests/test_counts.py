@@ -11,6 +11,7 @@ from mailclock.operators.numbering import number_rows
 from mailclock.plans import history
 from mailclock.settings import Rules
 from mailclock.sources.export import Export
+from mailclock.sources.scratch import materialize
 from tests.support import CLICK, NOW, OPEN, SEND, at, cell, event, member, rows, table, write_export
 
 
@@ -113,3 +114,13 @@ def test_ids_have_no_gaps_although_partitions_are_empty_and_rows_are_equal(spark
     numbers = spark.range(0, 1000, numPartitions=10)
     sparse = numbers.where("id BETWEEN 250 AND 399 OR id >= 950").select(F.lit(0).alias("key"))
     assert rows(number_rows(sparse), "id") == [(number,) for number in range(1, 201)]
+
+
+def test_events_are_counted_before_they_meet_an_audience_that_looks_small(spark):
+    activity = table(spark, "activity", [event(user, OPEN, NOW) for user in (1, 1, 1, 2, 3, None)])
+    taxonomy = table(spark, "taxonomy", [(1, 3), (1, 4), (2, 3), (None, 3)])
+    enrolled = spark.createDataFrame([(1,), (1,), (3,), (None,)], "userid long")
+    cells = counts.count_opens(activity, taxonomy, materialize(enrolled), 1, NOW)
+    plan = cells._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join") < plan.index("count(1)")
+    assert rows(cells) == [(1, 1, 4, 0, 3)]
