@@ -3,12 +3,14 @@
 from datetime import timedelta, timezone
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from mailclock.operators import counts
 from mailclock.operators.activity import campaigns_of_kind, restrict_campaigns
 from mailclock.operators.numbering import number_rows
 from mailclock.plans import history
+from mailclock.queries.catalog import ready_made_queries
 from mailclock.settings import Rules
 from mailclock.sources.export import Export
 from mailclock.sources.scratch import materialize
@@ -124,3 +126,26 @@ def test_events_are_counted_before_they_meet_an_audience_that_looks_small(spark)
     plan = cells._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Join") < plan.index("count(1)")
     assert rows(cells) == [(1, 1, 4, 0, 3)]
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "classify_send_times",
+        "daily_campaign_run",
+    ],
+)
+def test_a_rebuild_joins_no_raw_events_to_its_audience(spark, sample_export, monkeypatch, name):
+    write = DataFrameWriter.parquet
+
+    def stop_at_the_log(writer, *args):
+        plan = writer._df._jdf.queryExecution().optimizedPlan().toString()
+        if "probeid" in plan:
+            raise InterruptedError(plan)
+        write(writer, *args)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", stop_at_the_log)
+    with pytest.raises(InterruptedError) as stopped:
+        ready_made_queries()[name].run(spark, sample_export)
+    counted = str(stopped.value).partition("count(1) AS count_opens")[2].partition("Relation")[0]
+    assert "probeid" in counted and "Join" not in counted
