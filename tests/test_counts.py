@@ -137,6 +137,7 @@ def test_events_are_counted_before_they_meet_an_audience_that_looks_small(spark)
         "resume_classification",
         "weekly_campaign_run",
         "classification_changes",
+        "classify_send_times_as_written",
     ],
 )
 def test_a_rebuild_joins_no_raw_events_to_its_audience(spark, sample_export, monkeypatch, name):
