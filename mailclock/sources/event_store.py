@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
@@ -16,17 +17,39 @@ _NO_DATE = "__HIVE_DEFAULT_PARTITION__"
 
 _MAX_SCANS = 16
 
+# The ids of a batch up to this size are broadcast.
+SMALL_BATCH_ROWS = 250_000
+
+# A task sorts about this many rows at most, which it can do in memory.
+ROWS_PER_TASK = 2_000_000
+
+
+class Span(NamedTuple):
+    """The lowest and highest id of some events, and their number."""
+
+    lowest: int
+    highest: int
+    rows: int
+
 
 def event_date() -> Column:
     """The date under which an event is stored."""
     return F.col("dt").cast("date").alias("event_date")
 
 
-def date_folders(events: DataFrame) -> dict[str, tuple[int, int]]:
-    """The folders that the events belong in, one per calendar date, with the lowest and highest id."""
-    spans = events.groupBy(event_date()).agg(F.min("id"), F.max("id"))
+def date_folders(events: DataFrame) -> dict[str, Span]:
+    """The folders that the events belong in, one per calendar date, with the span of each one's events."""
+    spans = events.groupBy(event_date()).agg(F.min("id"), F.max("id"), F.count("*"))
     named = spans.withColumn("event_date", F.col("event_date").cast("string")).collect()
-    return {f"event_date={date or _NO_DATE}": (lowest, highest) for date, lowest, highest in named}
+    return {f"event_date={date or _NO_DATE}": Span(*span) for date, *span in named}
+
+
+def _in_ranges(rows: DataFrame, size: int) -> DataFrame:
+    """Deal out up to ``size`` rows by date and id, so that quiet days share a task and a busy day has many."""
+    tasks = size // ROWS_PER_TASK + 1
+    if tasks > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return rows.repartitionByRange(tasks, "event_date", "id")
+    return rows.repartitionByRange("event_date", "id")
 
 
 class EventStore:
@@ -54,24 +77,36 @@ class EventStore:
         return reader.option("basePath", self.path).parquet(*paths) if paths else reader.parquet()
 
     def add(self, events: DataFrame) -> None:
-        """Append one copy of each event whose id is not stored yet."""
-        unseen = events.select(*self._schema.names).dropDuplicates(["id"])
-        if files.exists(self.spark, self.path):
-            unseen = unseen.join(self._stored_ids_among(events), "id", "left_anti")
-        # Rebalancing gives a quiet day one file and splits a busy day over many tasks.
-        by_date = unseen.select("*", event_date()).hint("rebalance", "event_date")
-        by_date.sortWithinPartitions("event_date", "id").write.partitionBy("event_date").parquet(self.path, "append")
+        """Append one copy of each event whose id is not stored yet.
 
-    def _stored_ids_among(self, events: DataFrame) -> DataFrame:
-        """Files are sorted by id, so a date's own range skips most of them, and a small batch is broadcast to the rest.
+        A single shuffle and sort puts each event behind its stored id or its earlier copies, and
+        leaves the new events in the order of the table's files.
+        """
+        spans = date_folders(events)
+        size = sum(span.rows for span in spans.values())
+        rows = events.select(*self._schema.names, event_date(), F.lit(True).alias("_arriving"))
+        if files.exists(self.spark, self.path):
+            stored = self._stored_ids_within(spans)
+            if size <= SMALL_BATCH_ROWS:
+                stored = stored.join(F.broadcast(events.select("id")), "id", "left_semi")
+            else:
+                size += stored.count()
+            rows = rows.unionByName(stored.withColumn("_arriving", F.lit(False)), allowMissingColumns=True)
+        copies = Window.partitionBy("event_date", "id").orderBy("_arriving")
+        numbered = _in_ranges(rows, size).withColumn("_copy", F.row_number().over(copies))
+        unseen = numbered.where(F.col("_arriving") & (F.col("_copy") == 1)).drop("_arriving", "_copy")
+        unseen.sortWithinPartitions("event_date", "id").write.partitionBy("event_date").parquet(self.path, "append")
+
+    def _stored_ids_within(self, spans: Mapping[str, Span]) -> DataFrame:
+        """Files are sorted by id, so a date's own range skips most of them.
 
         Each range takes a scan of its own. When very many dates arrive, neighbours share one.
         """
-        ranges = sorted(date_folders(events).items())
+        ranges = sorted(spans.items())
         step = len(ranges) // _MAX_SCANS + 1
-        nearby = self.read(()).select("id")
+        nearby = self.read(())
         for start in range(0, len(ranges), step):
-            folders, spans = zip(*ranges[start : start + step])
-            lowest, highest = zip(*spans)
-            nearby = nearby.union(self.read(folders).where(F.col("id").between(min(lowest), max(highest))).select("id"))
-        return nearby.join(events.select("id").distinct(), "id", "left_semi")
+            folders, shared = zip(*ranges[start : start + step])
+            lowest, highest, _ = zip(*shared)
+            nearby = nearby.union(self.read(folders).where(F.col("id").between(min(lowest), max(highest))))
+        return nearby.select("id", "event_date")
