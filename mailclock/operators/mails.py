@@ -6,6 +6,7 @@ reactions from then on belong to it. Lists, resends and repeated rows make no di
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -51,25 +52,42 @@ def mail_outcomes(activity: DataFrame) -> DataFrame:
     )
 
 
-def _first_open_from_send(events: DataFrame) -> DataFrame:
-    first = F.min(_time_of(is_open() & (F.col("dt") >= F.col("sent_dt"))))
-    return events.where(present("sent_dt")).groupBy(*MAIL, "sent_dt").agg(first.alias("first_open_dt"))
+def _first_open_from_send(events: DataFrame, keep_early: bool, marks: Sequence[str]) -> DataFrame:
+    in_time = holds(F.col("dt") >= F.col("sent_dt"))
+    if keep_early:
+        groups = events.groupBy(*MAIL, "sent_dt", _time_of(~in_time).alias("early_dt"))
+    else:
+        groups = events.where(present("sent_dt")).groupBy(*MAIL, "sent_dt")
+    first = F.min(_time_of(is_open() & in_time))
+    return groups.agg(first.alias("first_open_dt"), *[F.bool_or(mark).alias(mark) for mark in marks])
 
 
-def first_opens(activity: DataFrame) -> DataFrame:
+def first_opens(
+    activity: DataFrame, keep_early: bool = False, marks: Sequence[str] = (), by_campaign: bool = False
+) -> DataFrame:
     """Each mail's ``sent_dt`` and ``first_open_dt``, which is null if it was never opened.
 
     Wrong clocks date some opens before their send, so each open has to meet its mail's send time.
     Ordinary mails do that in a single shuffle. For a mail with too many events for one task, the
     send time is aggregated first and joined to the events wherever they lie.
+
+    Args:
+        keep_early: add a row for each distinct open that no send precedes, with its time as
+            ``early_dt``. That column is null in the mails' own rows.
+        marks: boolean columns to carry along. A row is marked if any of its events is.
+        by_campaign: shuffle by ranges, so that a task returns neighbouring campaigns. That takes one more scan.
     """
-    ordinary, crowded = split_crowded(mail_events(activity).select(*MAIL, "probeid", "dt"), MAIL)
+    ordinary, crowded = split_crowded(mail_events(activity).select(*MAIL, "probeid", "dt", *marks), MAIL)
+    if by_campaign:
+        ordinary = ordinary.repartitionByRange("campaignid", "userid")
     sent = F.min(_time_of(is_send()))
-    found = _first_open_from_send(ordinary.withColumn("sent_dt", sent.over(Window.partitionBy(*MAIL))))
+    timed = ordinary.withColumn("sent_dt", sent.over(Window.partitionBy(*MAIL)))
+    found = _first_open_from_send(timed, keep_early, marks)
     if crowded is None:
         return found
     send_times = checkpoint(crowded.groupBy(*MAIL).agg(sent.alias("sent_dt")))
-    return found.unionByName(_first_open_from_send(join_dimension(crowded.distinct(), send_times, MAIL)))
+    timed = join_dimension(crowded.distinct(), send_times, MAIL)
+    return found.unionByName(_first_open_from_send(timed, keep_early, marks))
 
 
 def open_rate_columns() -> list[Column]:

@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from mailclock.functions.codes import holds, is_open
+from mailclock.functions.codes import present
 from mailclock.functions.numbers import quotient
 from mailclock.operators.mails import MAIL, first_opens, mail_events
-from mailclock.operators.skew import join_salted
-from mailclock.sources.published import PART, TableSet, parts_of
+from mailclock.operators.skew import join_dimension
+from mailclock.sources.published import PART, TableSet
 from mailclock.sources.scratch import materialize
 from mailclock.streaming.feed import pin_settings, start_job
 
@@ -20,6 +20,9 @@ WAITING_OPENS = "waiting_opens"
 CAMPAIGNS_PER_PART = 100
 USER_BUCKETS = 2
 
+# A batch up to this size picks its own mails out of the stored ones before the shuffle.
+SMALL_BATCH_ROWS = 250_000
+
 _SEND, _OPEN = 0, -1
 
 
@@ -37,23 +40,28 @@ def merge_outcomes(tables: TableSet, batch: DataFrame, part: Column) -> None:
 
     A send time can only move earlier, so an open after a mail's first open will never matter and is
     forgotten. An open before any known send waits, until an earlier send arrives and settles it.
+
+    Stored outcomes and waiting opens are read as events, and meet the batch in a single shuffle. An
+    outdated outcome still names a true send and a true open, so it need not be filtered out first.
     """
-    events = waiting = mail_events(batch).select(*MAIL, "probeid", "dt")
-    touched = materialize(events.select(*MAIL, part.alias(PART)).distinct())
-    parts = parts_of(touched)
+    events = mail_events(batch).select(*MAIL, "probeid", "dt", F.lit(True).alias("touched"))
+    parts = dict(events.groupBy(part).count().collect())
     if tables.has(MAIL_OUTCOMES):
-        nearby = tables.read(MAIL_OUTCOMES).where(F.col(PART).isin(sorted(parts)))
+        nearby = tables.read_unmerged(MAIL_OUTCOMES).where(F.col(PART).isin(sorted(parts)))
+        if sum(parts.values()) <= SMALL_BATCH_ROWS:
+            nearby = join_dimension(nearby, events.select(*MAIL).distinct(), MAIL, "left_semi")
         known = F.inline(F.array(_event(_SEND, "sent_dt"), _event(_OPEN, "first_open_dt")))
-        settled = nearby.join(touched, list(MAIL), "left_semi").select(*MAIL, known)
-        stored = tables.read_parts(WAITING_OPENS, parts).drop(PART)
-        remembered = settled.unionByName(join_salted(stored, touched, MAIL, "left_semi"))
-        events, waiting = events.unionByName(materialize(remembered)), waiting.unionByName(stored)
-
+        remembered = nearby.select(*MAIL, known).unionByName(tables.read_parts(WAITING_OPENS, parts).drop(PART))
+        events = events.unionByName(remembered.withColumn("touched", F.lit(False)))
+
+    waits = present("early_dt")
+    paired = first_opens(events, keep_early=True, marks=["touched"], by_campaign=True)
+    found = materialize(paired.where(waits | F.col("touched")))
+    outcomes = found.where(~waits).select(*MAIL, "sent_dt", "first_open_dt")
+    waiting = found.where(waits).select(*MAIL, F.lit(_OPEN).alias("probeid"), F.col("early_dt").alias("dt"))
     with tables.publishing() as draft:
-        outcomes = draft.upsert(MAIL_OUTCOMES, first_opens(events).withColumn(PART, part), [*MAIL, PART])
-        opens = join_salted(waiting.where(is_open()), outcomes.select(*MAIL, "sent_dt"), MAIL)
-        unsettled = opens.where(~holds(F.col("dt") >= F.col("sent_dt"))).drop("sent_dt").distinct()
-        draft.replace_parts(WAITING_OPENS, unsettled.withColumn(PART, part), parts)
+        draft.upsert(MAIL_OUTCOMES, outcomes.withColumn(PART, part), [*MAIL, PART], rebalance=False)
+        draft.replace_parts(WAITING_OPENS, waiting.withColumn(PART, part), parts, rebalance=False)
 
 
 def start_mail_outcomes(

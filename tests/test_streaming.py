@@ -255,6 +255,28 @@ def test_a_batch_of_outcomes_reads_only_its_own_parts(spark, output):
     assert rows(tables.read(outcomes.WAITING_OPENS), "userid", "campaignid") == [(2, 5)]
 
 
+def test_a_large_batch_of_outcomes_takes_one_shuffle_and_writes_only_its_mails(spark, output, monkeypatch, shuffles):
+    monkeypatch.setattr(outcomes, "SMALL_BATCH_ROWS", 0, raising=False)
+    tables, users = TableSet(spark, output), range(2000)
+
+    def merge(users, *steps):
+        batch = [event(user, probe, NOW.replace(hour=hour)) for user in users for probe, hour in steps]
+        outcomes.merge_outcomes(tables, table(spark, "activity", batch), outcomes.mail_part(10, 2))
+
+    with settings(spark, NO_BROADCASTS):
+        merge(users, (OPEN, 3), (OPEN, 8), (SEND, 12))
+        merge(users, (OPEN, 3), (OPEN, 15))
+        merge(users[:500], (SEND, 5))
+    assert len(shuffles) == 3
+    hours = [(5, 8)] * 500 + [(12, 15)] * 1500
+    assert rows(tables.read(outcomes.MAIL_OUTCOMES).drop(PART)) == [
+        (user, 1, NOW.replace(hour=sent), NOW.replace(hour=opened)) for user, (sent, opened) in zip(users, hours)
+    ]
+    early = [(user, NOW.replace(hour=hour)) for user, (sent, _) in zip(users, hours) for hour in (3, 8) if hour < sent]
+    assert rows(tables.read(outcomes.WAITING_OPENS), "userid", "dt") == early
+    assert spark.read.parquet(tables.locations(outcomes.MAIL_OUTCOMES)[-1]).count() == 500
+
+
 def test_a_batch_of_opt_ins_reads_no_whole_table_until_another_job_enrols_someone(spark, output, tmp_path):
     users = range(1, 6)
     folder = write_export(tmp_path / "export", mail_users=[(n, 1) for n in users], locales=[(n, 22, 10) for n in users])
