@@ -15,11 +15,14 @@ from pyspark.sql import functions as F
 from mailclock.functions.clock import slot_of, whole_periods
 from mailclock.functions.codes import holds, is_click, is_open, is_send, present
 from mailclock.operators.activity import campaign_kinds
-from mailclock.operators.skew import join_dimension, split_crowded
+from mailclock.operators.skew import TASK, RowCounts, deal_by_group, join_dimension, split_crowded
 from mailclock.sources.scratch import checkpoint
 
 MAIL = ("userid", "campaignid")
 
+# Of events that were counted beforehand, a task sorts and groups about this many at most.
+EVENTS_PER_TASK = 500_000
+
 # No person opens a mail this soon after it was sent.
 SCANNER_DELAY = timedelta(seconds=10)
 
@@ -52,18 +55,18 @@ def mail_outcomes(activity: DataFrame) -> DataFrame:
     )
 
 
-def _first_open_from_send(events: DataFrame, keep_early: bool, marks: Sequence[str]) -> DataFrame:
+def _first_open_from_send(events: DataFrame, mail: Sequence[str], keep_early: bool, marks: Sequence[str]) -> DataFrame:
     in_time = holds(F.col("dt") >= F.col("sent_dt"))
     if keep_early:
-        groups = events.groupBy(*MAIL, "sent_dt", _time_of(~in_time).alias("early_dt"))
+        groups = events.groupBy(*mail, "sent_dt", _time_of(~in_time).alias("early_dt"))
     else:
-        groups = events.where(present("sent_dt")).groupBy(*MAIL, "sent_dt")
+        groups = events.where(present("sent_dt")).groupBy(*mail, "sent_dt")
     first = F.min(_time_of(is_open() & in_time))
     return groups.agg(first.alias("first_open_dt"), *[F.bool_or(mark).alias(mark) for mark in marks])
 
 
 def first_opens(
-    activity: DataFrame, keep_early: bool = False, marks: Sequence[str] = (), by_campaign: bool = False
+    activity: DataFrame, keep_early: bool = False, marks: Sequence[str] = (), counts: RowCounts | None = None
 ) -> DataFrame:
     """Each mail's ``sent_dt`` and ``first_open_dt``, which is null if it was never opened.
 
@@ -75,19 +78,22 @@ def first_opens(
         keep_early: add a row for each distinct open that no send precedes, with its time as
             ``early_dt``. That column is null in the mails' own rows.
         marks: boolean columns to carry along. A row is marked if any of its events is.
-        by_campaign: shuffle by ranges, so that a task returns neighbouring campaigns. That takes one more scan.
+        counts: those of the :func:`mail_events`, by mail and by a group that follows from the mail. They
+            spare the scan for crowded mails, and each task then returns the mails of few groups.
     """
-    ordinary, crowded = split_crowded(mail_events(activity).select(*MAIL, "probeid", "dt", *marks), MAIL)
-    if by_campaign:
-        ordinary = ordinary.repartitionByRange("campaignid", "userid")
+    ordinary, crowded = split_crowded(mail_events(activity).select(*MAIL, "probeid", "dt", *marks), MAIL, counts)
+    mail = list(MAIL)
+    if counts:
+        ordinary = deal_by_group(ordinary, counts.group, counts.per_group, MAIL, EVENTS_PER_TASK)
+        mail.append(TASK)
     sent = F.min(_time_of(is_send()))
-    timed = ordinary.withColumn("sent_dt", sent.over(Window.partitionBy(*MAIL)))
-    found = _first_open_from_send(timed, keep_early, marks)
+    timed = ordinary.withColumn("sent_dt", sent.over(Window.partitionBy(*mail)))
+    found = _first_open_from_send(timed, mail, keep_early, marks).drop(TASK)
     if crowded is None:
         return found
     send_times = checkpoint(crowded.groupBy(*MAIL).agg(sent.alias("sent_dt")))
     timed = join_dimension(crowded.distinct(), send_times, MAIL)
-    return found.unionByName(_first_open_from_send(timed, keep_early, marks))
+    return found.unionByName(_first_open_from_send(timed, MAIL, keep_early, marks))
 
 
 def open_rate_columns() -> list[Column]:

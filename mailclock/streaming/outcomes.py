@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from mailclock.functions.codes import present
 from mailclock.functions.numbers import quotient
 from mailclock.operators.mails import MAIL, first_opens, mail_events
-from mailclock.operators.skew import join_dimension
+from mailclock.operators.skew import count_rows, join_dimension
 from mailclock.sources.published import PART, TableSet
 from mailclock.sources.scratch import materialize
 from mailclock.streaming.feed import pin_settings, start_job
@@ -30,12 +32,12 @@ def _event(probe: int, time: str) -> Column:
     return F.struct(F.lit(probe).alias("probeid"), F.col(time).alias("dt"))
 
 
-def mail_part(campaigns_per_part: int, user_buckets: int) -> Column:
-    """The part in which a mail is stored. Campaigns are numbered as they are made, so old parts fall idle."""
-    return F.concat_ws("_", quotient(F.col("campaignid"), campaigns_per_part), F.pmod(F.hash("userid"), user_buckets))
+def mail_part(campaigns_per_part: int, user_buckets: int) -> list[Column]:
+    """The numbers that name a mail's part. Campaigns are numbered as they are made, so old parts fall idle."""
+    return [quotient(F.col("campaignid"), campaigns_per_part), F.pmod(F.hash("userid"), user_buckets)]
 
 
-def merge_outcomes(tables: TableSet, batch: DataFrame, part: Column) -> None:
+def merge_outcomes(tables: TableSet, batch: DataFrame, part: Sequence[Column]) -> None:
     """Recompute the outcome of each mail that the batch touches, reading only those mails' parts.
 
     A send time can only move earlier, so an open after a mail's first open will never matter and is
@@ -43,25 +45,29 @@ def merge_outcomes(tables: TableSet, batch: DataFrame, part: Column) -> None:
 
     Stored outcomes and waiting opens are read as events, and meet the batch in a single shuffle. An
     outdated outcome still names a true send and a true open, so it need not be filtered out first.
+    One count of each side tells which parts to read, which mails are crowded and how to fill the tasks.
     """
     events = mail_events(batch).select(*MAIL, "probeid", "dt", F.lit(True).alias("touched"))
-    parts = dict(events.groupBy(part).count().collect())
+    counts = count_rows(events, part, MAIL)
+    parts = {"_".join(map(str, numbers)): size for numbers, size in counts.per_group.items()}
+    part_name = F.concat_ws("_", *part)
     if tables.has(MAIL_OUTCOMES):
         nearby = tables.read_unmerged(MAIL_OUTCOMES).where(F.col(PART).isin(sorted(parts)))
         if sum(parts.values()) <= SMALL_BATCH_ROWS:
             nearby = join_dimension(nearby, events.select(*MAIL).distinct(), MAIL, "left_semi")
         known = F.inline(F.array(_event(_SEND, "sent_dt"), _event(_OPEN, "first_open_dt")))
         remembered = nearby.select(*MAIL, known).unionByName(tables.read_parts(WAITING_OPENS, parts).drop(PART))
+        counts += count_rows(mail_events(remembered), part, MAIL)
         events = events.unionByName(remembered.withColumn("touched", F.lit(False)))
 
     waits = present("early_dt")
-    paired = first_opens(events, keep_early=True, marks=["touched"], by_campaign=True)
+    paired = first_opens(events, keep_early=True, marks=["touched"], counts=counts)
     found = materialize(paired.where(waits | F.col("touched")))
     outcomes = found.where(~waits).select(*MAIL, "sent_dt", "first_open_dt")
     waiting = found.where(waits).select(*MAIL, F.lit(_OPEN).alias("probeid"), F.col("early_dt").alias("dt"))
     with tables.publishing() as draft:
-        draft.upsert(MAIL_OUTCOMES, outcomes.withColumn(PART, part), [*MAIL, PART], rebalance=False)
-        draft.replace_parts(WAITING_OPENS, waiting.withColumn(PART, part), parts, rebalance=False)
+        draft.upsert(MAIL_OUTCOMES, outcomes.withColumn(PART, part_name), [*MAIL, PART], rebalance=False)
+        draft.replace_parts(WAITING_OPENS, waiting.withColumn(PART, part_name), parts, rebalance=False)
 
 
 def start_mail_outcomes(

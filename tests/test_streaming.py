@@ -28,6 +28,7 @@ from tests.support import (
     SEND,
     arrow_table,
     at,
+    counting_reads,
     event,
     member,
     payload,
@@ -277,6 +278,30 @@ def test_a_large_batch_of_outcomes_takes_one_shuffle_and_writes_only_its_mails(s
     assert spark.read.parquet(tables.locations(outcomes.MAIL_OUTCOMES)[-1]).count() == 500
 
 
+def test_a_large_batch_of_outcomes_is_read_once_to_count_and_once_to_merge(spark, output, monkeypatch):
+    monkeypatch.setattr(outcomes, "SMALL_BATCH_ROWS", 0)
+    tables, users = TableSet(spark, output), range(50)
+    for probe in (OPEN, SEND):
+        batch, reads = counting_reads(table(spark, "activity", [event(user, probe, NOW) for user in users]))
+        outcomes.merge_outcomes(tables, batch, outcomes.mail_part(10, 2))
+        assert reads.value == 2 * len(users)
+    assert rows(tables.read(outcomes.MAIL_OUTCOMES).drop(PART)) == [(user, 1, NOW, NOW) for user in users]
+
+
+@pytest.mark.parametrize("small_batch_rows", [0, outcomes.SMALL_BATCH_ROWS])
+def test_outcomes_survive_nulls_copies_empty_batches_and_a_crowded_mail(spark, output, monkeypatch, small_batch_rows):
+    monkeypatch.setattr(outcomes, "SMALL_BATCH_ROWS", small_batch_rows)
+    monkeypatch.setattr("mailclock.operators.mails.EVENTS_PER_TASK", 10)
+    tables, times = TableSet(spark, output), [NOW + timedelta(minutes=minute) for minute in range(60)]
+    crowd = [event(1, OPEN, time) for time in times]
+    odd = [event(None, SEND, NOW), event(2, None, NOW), event(2, SEND, None), event(2, SEND, NOW, campaignid=None)]
+    sent, opened = event(-3, SEND, NOW, campaignid=-15), event(-3, OPEN, times[1], campaignid=-15)
+    for batch in ([], [*crowd, *odd, opened, opened], odd, [event(1, SEND, times[2]), sent, sent]):
+        outcomes.merge_outcomes(tables, table(spark, "activity", batch), outcomes.mail_part(10, 2))
+    assert rows(tables.read(outcomes.MAIL_OUTCOMES).drop(PART)) == [(-3, -15, NOW, times[1]), (1, 1, *[times[2]] * 2)]
+    assert rows(tables.read(outcomes.WAITING_OPENS), "userid", "dt") == [(1, times[0]), (1, times[1])]
+
+
 def test_a_batch_of_opt_ins_reads_no_whole_table_until_another_job_enrols_someone(spark, output, tmp_path):
     users = range(1, 6)
     folder = write_export(tmp_path / "export", mail_users=[(n, 1) for n in users], locales=[(n, 22, 10) for n in users])
