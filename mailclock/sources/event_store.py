stream_activity_ingest: fill tasks from counts by date

Symptom: Each batch was read three or four times, and the stored ids of its dates three times, for one append.
Evidence: On 8.6 million events the job read 74,349,805 rows in 15 scanning stages. Five of those stages, with 22,888,602 rows, only sampled the bounds of the range shuffle.
Fix: Deal events out by date and by a hash of their id, using the counts that the store takes anyway. Quiet days still share a task, a busy day is still split, and files stay sorted by id.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 870 -> 858 s, shuffle 2.26 -> 2.30 GB, spill 0.00 -> 0.00 GB, read 7.99 -> 5.29 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 772 -> 604 MB; at 6 GB of input CPU 3217 -> 3008 s, shuffle 13.27 -> 13.55 GB, spill 0.00 -> 0.00 GB, read 46.66 -> 30.34 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 705 -> 772 MB; with hot keys, at 1 GB of input CPU 915 -> 885 s, shuffle 2.25 -> 2.29 GB, spill 0.00 -> 0.00 GB, read 7.88 -> 5.22 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 772 -> 604 MB.

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections import Counter
+from collections.abc import Collection, Iterable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
+from mailclock.operators.skew import TASK, deal_by_group
 from mailclock.sources import files
 from mailclock.sources.schemas import SCHEMAS
 
@@ -25,11 +27,12 @@ ROWS_PER_TASK = 2_000_000
 
 
 class Span(NamedTuple):
-    """The lowest and highest id of some events, and their number."""
+    """The lowest and highest id of one date's events, their number, and that date in days since 1970."""
 
     lowest: int
     highest: int
     rows: int
+    day: int
 
 
 def event_date() -> Column:
@@ -37,19 +40,28 @@ def event_date() -> Column:
     return F.col("dt").cast("date").alias("event_date")
 
 
+def _day() -> Column:
+    """The ``event_date`` in days since 1970. Undated events are dealt out with those of day 0."""
+    return F.zeroifnull(F.unix_date("event_date"))
+
+
 def date_folders(events: DataFrame) -> dict[str, Span]:
     """The folders that the events belong in, one per calendar date, with the span of each one's events."""
     spans = events.groupBy(event_date()).agg(F.min("id"), F.max("id"), F.count("*"))
-    named = spans.withColumn("event_date", F.col("event_date").cast("string")).collect()
+    named = spans.withColumn("day", _day()).withColumn("event_date", F.col("event_date").cast("string")).collect()
     return {f"event_date={date or _NO_DATE}": Span(*span) for date, *span in named}
 
 
-def _in_ranges(rows: DataFrame, size: int) -> DataFrame:
-    """Deal out up to ``size`` rows by date and id, so that quiet days share a task and a busy day has many."""
-    tasks = size // ROWS_PER_TASK + 1
-    if tasks > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")):
-        return rows.repartitionByRange(tasks, "event_date", "id")
-    return rows.repartitionByRange("event_date", "id")
+def _in_ranges(rows: DataFrame, sizes: Iterable[tuple[int, int]]) -> DataFrame:
+    """Deal out rows by date and id, so that quiet days share a task and a busy day has many.
+
+    Args:
+        sizes: pairs of a day and a number of rows, which add up to that day's rows.
+    """
+    per_day = Counter()
+    for day, size in sizes:
+        per_day[(day,)] += size
+    return deal_by_group(rows, [_day()], per_day, ["id"], ROWS_PER_TASK)
 
 
 class EventStore:
@@ -80,25 +92,25 @@ class EventStore:
         """Append one copy of each event whose id is not stored yet.
 
         A single shuffle and sort puts each event behind its stored id or its earlier copies, and
-        leaves the new events in the order of the table's files.
+        leaves the new events in the order of the table's files. Counts by date fill its tasks evenly.
         """
         spans = date_folders(events)
-        size = sum(span.rows for span in spans.values())
+        sizes = [(span.day, span.rows) for span in spans.values()]
         rows = events.select(*self._schema.names, event_date(), F.lit(True).alias("_arriving"))
         if files.exists(self.spark, self.path):
             stored = self._stored_ids_within(spans)
-            if size <= SMALL_BATCH_ROWS:
+            if sum(size for _, size in sizes) <= SMALL_BATCH_ROWS:
                 stored = stored.join(F.broadcast(events.select("id")), "id", "left_semi")
             else:
-                size += stored.count()
+                sizes += stored.groupBy(_day()).count().collect()
             rows = rows.unionByName(stored.withColumn("_arriving", F.lit(False)), allowMissingColumns=True)
-        copies = Window.partitionBy("event_date", "id").orderBy("_arriving")
-        numbered = _in_ranges(rows, size).withColumn("_copy", F.row_number().over(copies))
-        unseen = numbered.where(F.col("_arriving") & (F.col("_copy") == 1)).drop("_arriving", "_copy")
+        copies = Window.partitionBy("event_date", "id", TASK).orderBy("_arriving")
+        numbered = _in_ranges(rows, sizes).withColumn("_copy", F.row_number().over(copies))
+        unseen = numbered.where(F.col("_arriving") & (F.col("_copy") == 1)).drop("_arriving", "_copy", TASK)
         unseen.sortWithinPartitions("event_date", "id").write.partitionBy("event_date").parquet(self.path, "append")
 
     def _stored_ids_within(self, spans: Mapping[str, Span]) -> DataFrame:
-        """Files are sorted by id, so a date's own range skips most of them.
+        """Files are sorted by id, so a date's own range skips most of their pages.
 
         Each range takes a scan of its own. When very many dates arrive, neighbours share one.
         """
@@ -107,6 +119,6 @@ class EventStore:
         nearby = self.read(())
         for start in range(0, len(ranges), step):
             folders, shared = zip(*ranges[start : start + step])
-            lowest, highest, _ = zip(*shared)
+            lowest, highest, *_ = zip(*shared)
             nearby = nearby.union(self.read(folders).where(F.col("id").between(min(lowest), max(highest))))
         return nearby.select("id", "event_date")

@@ -14,7 +14,7 @@ from mailclock.sources.event_store import EventStore
 from mailclock.sources.export import Export
 from mailclock.sources.published import TableSet
 from mailclock.sources.schemas import SchemaError
-from tests.support import NOW, OPEN, event, rows, table
+from tests.support import NOW, OPEN, as_bag, counting_reads, event, rows, table
 
 
 def viewed(spark, *records):
@@ -123,6 +123,32 @@ def test_the_event_store_shuffles_a_batch_once(spark, tmp_path, monkeypatch, shu
     assert rows(store.read().drop("event_date")) == rows(table(spark, "activity", events))
 
 
+def test_the_event_store_reads_a_large_batch_once_to_count_and_once_to_store(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("mailclock.sources.event_store.SMALL_BATCH_ROWS", 0)
+    events = [event(user, OPEN, day) for user in range(20) for day in ("2024-01-29", "2024-01-30")]
+    store = EventStore(spark, f"{tmp_path}/log")
+    for records in (events[:30], events[10:]):
+        batch, reads = counting_reads(table(spark, "activity", records))
+        store.add(batch)
+        assert reads.value == 2 * len(records)
+    assert rows(store.read().drop("event_date")) == rows(table(spark, "activity", events))
+
+
+def test_a_busy_day_is_split_and_odd_events_are_still_stored_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("mailclock.sources.event_store.SMALL_BATCH_ROWS", 0)
+    monkeypatch.setattr("mailclock.sources.event_store.ROWS_PER_TASK", 50)
+    busy = [event(user, OPEN, NOW) for user in range(200)]
+    odd = [event(None, None, day) for day in (None, "0001-01-01", "1970-01-01", "9999-12-31")]
+    odd += [event(1, OPEN, NOW, id=-(2**63)), event(1, OPEN, NOW, id=2**63 - 1)]
+    store = EventStore(spark, f"{tmp_path}/log")
+    for batch in ([], busy + odd * 2, [], odd + busy[:20]):
+        store.add(table(spark, "activity", batch))
+    expected = table(spark, "activity", busy + odd)
+    assert as_bag(store.read().drop("event_date").toArrow()) == as_bag(expected.toArrow())
+    day = spark.read.parquet(f"{store.path}/event_date={NOW.date()}")
+    assert day.columns == expected.columns and len(day.inputFiles()) >= 4
+
+
 def test_a_look_back_does_not_open_the_folders_of_older_days(spark, tmp_path):
     events = [event(1, OPEN, "2023-10-01"), event(2, OPEN, "2024-01-26 00:00:01"), event(3, OPEN, "2024-01-26")]
     EventStore(spark, f"{tmp_path}/log").add(table(spark, "activity", events))
