rebuild_with_campaign_lists: count the log once for all lists

Symptom: Comparing two campaign lists scanned the event log and selected the same audience three times.
Evidence: On 8.6 million events the job read 33,007,687 rows in 100 stages. Its three costliest stages were scans of the log, with 8,590,103 rows each.
Fix: Select the audience once and count its cells once per campaign; each rebuild adds up the campaigns that it permits. The join to the audience sorts nothing and can split a busy user.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 541 -> 461 s, shuffle 0.59 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 3.11 -> 1.31 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 188 -> 188 MB; at 6 GB of input CPU 1599 -> 1478 s, shuffle 4.75 -> 4.70 GB, spill 0.00 -> 0.00 GB, read 17.80 -> 7.74 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 532 -> 638 s, shuffle 0.54 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 3.03 -> 1.26 GB, longest task 4 -> 10 s, peak JVM execution memory of a task 188 -> 188 MB.

@@ -18,7 +18,7 @@ from mailclock.functions.codes import is_open, is_reaction, present
 from mailclock.operators.activity import look_back, look_back_from
 from mailclock.operators.audience import engaged_users
 from mailclock.operators.numbering import as_new_rows, last_id, number_rows
-from mailclock.operators.skew import join_salted
+from mailclock.operators.skew import join_facts, join_salted
 from mailclock.settings import STANDARD_RULES, Rules
 from mailclock.sources.schemas import COUNTS
 
@@ -27,14 +27,14 @@ SLOT = ("for_weekday", "for_hourofday")
 CELL = (*MEMBER, *SLOT)
 
 
-def by_cell(events: DataFrame, owner: Sequence[str] = MEMBER) -> GroupedData:
-    """Group the events that have an owner and a time by that owner and their slot."""
-    return events.where(present(*owner, "dt")).groupBy(*owner, *slot_of("dt", *SLOT))
+def by_cell(events: DataFrame, owner: Sequence[str] = MEMBER, split_by: Sequence[str] = ()) -> GroupedData:
+    """Group the events that have an owner and a time by that owner, their slot and any ``split_by`` columns."""
+    return events.where(present(*owner, "dt")).groupBy(*owner, *slot_of("dt", *SLOT), *split_by)
 
 
-def count_cells(events: DataFrame, owner: Sequence[str] = MEMBER) -> DataFrame:
+def count_cells(events: DataFrame, owner: Sequence[str] = MEMBER, split_by: Sequence[str] = ()) -> DataFrame:
     """``count_opens`` per owner and slot. Every event counts, repeats too."""
-    return by_cell(events, owner).agg(F.count("*").alias("count_opens"))
+    return by_cell(events, owner, split_by).agg(F.count("*").alias("count_opens"))
 
 
 def reactions(activity: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
@@ -64,14 +64,27 @@ def count_opens(
     listid: int | None,
     as_of: datetime,
     rules: Rules = STANDARD_RULES,
+    split_by: Sequence[str] = (),
 ) -> DataFrame:
     """The cells of enrolled, engaged users, from their recent reactions on one list.
 
     With ``listid=None``, each user is counted on the list under which they are enrolled.
+
+    Args:
+        split_by: give a cell one row per value of these columns, null included, for :func:`sum_cells` to add up.
     """
     keys = list(MEMBER) if listid is None else ["userid"]
-    cells = count_cells(recent_reactions(activity, listid, as_of, rules))
-    return cells.join(counted_users(enrolled, taxonomy, rules, keys), keys)
+    cells = count_cells(recent_reactions(activity, listid, as_of, rules), split_by=split_by)
+    users = counted_users(enrolled, taxonomy, rules, keys)
+    if not split_by:
+        return cells.join(users, keys)
+    # A busy user has many split cells. Several tasks may share them, and each holds only user ids and sorts nothing.
+    return join_facts(cells, users.hint("shuffle_hash"), keys, "inner")
+
+
+def sum_cells(split_cells: DataFrame) -> DataFrame:
+    """Whole cells from those that :func:`count_opens` split."""
+    return split_cells.groupBy(*CELL).agg(F.sum("count_opens").alias("count_opens"))
 
 
 def count_first_opens(activity: DataFrame, as_of: datetime, rules: Rules = STANDARD_RULES) -> DataFrame:

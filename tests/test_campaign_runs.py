@@ -2,19 +2,37 @@
 
 from collections import Counter
 from datetime import timedelta
+from types import SimpleNamespace
 
 import pytest
 
 from mailclock.operators.experiments import random_firings
 from mailclock.operators.recipients import scheduled_recipients
+from mailclock.operators.skew import BROADCAST_SETTING
 from mailclock.plans import campaigns
-from mailclock.plans.rebuild import rebuild_under_lists
+from mailclock.plans.rebuild import build_send_times, rebuild_under_lists
 from mailclock.plans.refresh import Refresh
-from mailclock.settings import WEEKLY, CampaignList, Tenant
+from mailclock.plans.tenants import tenant_tables
+from mailclock.settings import WEEKLY, CampaignList, Rules, Tenant
 from mailclock.sources.export import Export
 from mailclock.sources.published import TableSet
-from mailclock.sources.schemas import CLASSIFICATION, TRIGGERS
-from tests.support import NOW, OPEN, SEND, at, event, executed_plan, member, payload, rows, table, trigger, write_export
+from mailclock.sources.schemas import CLASSIFICATION, COUNTS, TRIGGERS
+from tests.support import (
+    NOW,
+    OPEN,
+    SEND,
+    at,
+    counting_reads,
+    event,
+    executed_plan,
+    member,
+    payload,
+    rows,
+    settings,
+    table,
+    trigger,
+    write_export,
+)
 
 MEMBERS = {
     "mail_users": [(1, 1), (2, 1), (3, 1)],
@@ -47,6 +65,30 @@ def test_a_campaign_list_shows_whose_times_the_excluded_campaigns_decided(export
     assert rows(refresh.run(), "preferred_hour") == [("15",)] * 3
 
 
+def test_rebuilds_under_several_lists_read_the_log_and_the_user_tables_once(spark, export, tmp_path):
+    stored = export(activity=[event(1, OPEN, MONDAY), event(1, OPEN, TUESDAY, campaignid=2)])
+    watched = {name: counting_reads(stored.read(name)) for name in ("activity", "mail_users", "optins", "taxonomy")}
+    source = SimpleNamespace(spark=spark, read=lambda name: watched[name][0] if name in watched else stored.read(name))
+    lists = {str(tmp_path / rule): CampaignList(rule, ("promo",)) for rule in ("allow", "deny")}
+    assert rows(rebuild_under_lists(source, lists, HOME, NOW).where("userid = 1"), "perfect_hour") == [("10",), ("15",)]
+    for name, (_, reads) in watched.items():
+        assert reads.value == stored.read(name).count(), name
+
+
+def test_each_list_publishes_what_a_rebuild_of_its_own_would_despite_nulls_and_copies(spark, awkward_export, tmp_path):
+    source, rules = Export(spark, awkward_export), Rules(lookback_days=60, opens_only=True)
+    kinds = [CampaignList("allow", ("newsletter",), (1, 1)), CampaignList("deny", ("promo",)), CampaignList("allow")]
+    lists = {str(tmp_path / str(number)): listed for number, listed in enumerate(kinds)}
+    with settings(spark, {BROADCAST_SETTING: "-1"}):
+        rebuild_under_lists(source, lists, HOME, NOW, rules)
+    for output, listed in lists.items():
+        for name, alone in build_send_times(source, HOME, NOW, rules, listed).items():
+            shared, expected = tenant_tables(spark, output, 1).read(name), rows(alone.drop("id"))
+            assert rows(shared.drop("id")) == expected
+            assert rows(shared, "id") == [(number + 1,) for number in range(len(expected))]
+            assert expected or (name, listed) == (COUNTS, CampaignList("allow"))
+
+
 def test_later_runs_mail_further_users_and_weeks_but_nobody_twice(spark, export, tmp_path):
     def run(source, tenant, *starts):
         requests = table(spark, "campaign_starts", [(2, at(start)) for start in starts])

@@ -128,6 +128,15 @@ def test_events_are_counted_before_they_meet_an_audience_that_looks_small(spark)
     assert rows(cells) == [(1, 1, 4, 0, 3)]
 
 
+def test_cells_split_by_campaign_are_not_sorted_and_add_up_to_whole_ones(spark):
+    activity = table(spark, "activity", [event(1, OPEN, NOW, campaignid=campaign) for campaign in (1, 1, 2, None)])
+    taxonomy, enrolled = table(spark, "taxonomy", [(1, 3)]), spark.range(2).toDF("userid")
+    split = counts.count_opens(activity, taxonomy, enrolled, 1, NOW, split_by=["campaignid"])
+    assert "ShuffledHashJoin" in split._jdf.queryExecution().executedPlan().toString()
+    assert rows(split, "campaignid", "count_opens") == [(None, 1), (1, 2), (2, 1)]
+    assert rows(counts.sum_cells(split)) == rows(counts.count_opens(activity, taxonomy, enrolled, 1, NOW))
+
+
 @pytest.mark.parametrize(
     "name",
     [
